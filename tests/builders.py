@@ -28,7 +28,7 @@ def _text(document) -> str:
 
 
 def money(amount) -> dict:
-    return {"amount": amount, "currency": "USD"}
+    return _with({"currency": "USD"}, {"amount": amount})
 
 
 def location_document(source: str, location: str = "L1", **changes) -> dict:
