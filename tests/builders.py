@@ -38,12 +38,19 @@ def location_document(source: str, location: str = "L1", **changes) -> dict:
         "toast": "guid line1 city state zip country",
     }[source].split()
     values = ["1 Main St", "Springfield", "ZZ", "00001", "US"]
-    defaults = {id_field: location, "name": "Downtown", "timezone": "America/Chicago", "address": dict(zip(address, values))}
+    defaults = {
+        id_field: location,
+        "name": "Downtown",
+        "timezone": "America/Chicago",
+        "address": dict(zip(address, values)),
+    }
     return _with(defaults, changes)
 
 
 def doordash_line(item_id="burger", **changes) -> dict:
-    return _with({"name": "burger", "category": "Mains", "quantity": 2, "unit_price": 500}, {"item_id": item_id, **changes})
+    return _with(
+        {"name": "burger", "category": "Mains", "quantity": 2, "unit_price": 500}, {"item_id": item_id, **changes}
+    )
 
 
 def doordash_order(order: str = "D1", **changes) -> dict:
@@ -92,7 +99,13 @@ def square_payment(payment: str = "P1", order_id="S1", **changes) -> dict:
 
 
 def toast_selection(guid="s1", **changes) -> dict:
-    defaults = {"displayName": "Taco", "quantity": 2, "price": 700, "item": {"guid": "taco"}, "itemGroup": {"name": "Mains"}}
+    defaults = {
+        "displayName": "Taco",
+        "quantity": 2,
+        "price": 700,
+        "item": {"guid": "taco"},
+        "itemGroup": {"name": "Mains"},
+    }
     return _with(defaults, {"guid": guid, **changes})
 
 
@@ -126,7 +139,13 @@ def raw(source: str, entity_type: str, document, landed: float = 0, entity: str
 
 
 def feed_file(source: str, body, arrived: float = 0, name: str = "export.json") -> dict:
-    return {"file_id": next(_numbers), "source_name": source, "file_name": name, "arrived_at": hours(arrived), "body": _text(body)}
+    return {
+        "file_id": next(_numbers),
+        "source_name": source,
+        "file_name": name,
+        "arrived_at": hours(arrived),
+        "body": _text(body),
+    }
 
 
 def menu_category(category: str, name: str | None) -> dict:
@@ -135,7 +154,10 @@ def menu_category(category: str, name: str | None) -> dict:
 
 def menu_item(name: str | None, *variations: tuple, category: str | None = "C1") -> dict:
     """A menu item whose variations are (id, name, price)."""
-    listed = [{"id": key, "item_variation_data": {"name": size, "price_money": money(price)}} for key, size, price in variations]
+    listed = [
+        {"id": key, "item_variation_data": {"name": size, "price_money": money(price)}}
+        for key, size, price in variations
+    ]
     data = {"name": name, "category_id": category, "variations": listed or None}
     return {"object_no": next(_numbers), "type": "ITEM", "id": f"item-{name}", "item_data": data}
 
@@ -145,7 +167,13 @@ def entry(source: str, item_id: str, name: str | None, category: str | None = "M
 
 
 def account(account_id: str = "A1", name: str = "First Franchise") -> dict:
-    return {"account_id": account_id, "email": "owner@example.com", "franchise_name": name, "created_at": NOON, "updated_at": NOON}
+    return {
+        "account_id": account_id,
+        "email": "owner@example.com",
+        "franchise_name": name,
+        "created_at": NOON,
+        "updated_at": NOON,
+    }
 
 
 def location(location_id: str, source: str = "toast", **changes) -> dict:
@@ -208,7 +236,9 @@ def line(order_id: str, item_name: str = "Taco", quantity: int = 1, price: int =
     return _with(defaults, changes)
 
 
-def conversation(conversation_id: str = "C1", account_id: str = "A1", title: str = "New Conversation", updated: float = 0) -> dict:
+def conversation(
+    conversation_id: str = "C1", account_id: str = "A1", title: str = "New Conversation", updated: float = 0
+) -> dict:
     return {
         "conversation_id": conversation_id,
         "account_id": account_id,

@@ -8,7 +8,17 @@ import json
 from tests import builders as b
 from tests.builders import MISSING, at, hours, money
 
-_NOT_ONE_OBJECT = ["", " ", "null", "[]", '"text"', '{"id": "x"', '{"id": "x"} and more', '{"id": "x"}{}', "{'id': 'x'}"]
+_NOT_ONE_OBJECT = [
+    "",
+    " ",
+    "null",
+    "[]",
+    '"text"',
+    '{"id": "x"',
+    '{"id": "x"} and more',
+    '{"id": "x"}{}',
+    "{'id': 'x'}",
+]
 _TIMES = [
     "2025-01-02T12:00:00+05:30",
     "2025-01-02T23:59:59.999-08:00",
@@ -36,11 +46,20 @@ def _doordash_orders() -> list[dict]:
         {"order_status": "", "order_fulfillment_method": "merchant_delivery"},
         {"store_id": "elsewhere"},
         {"order_items": None},
-        {"order_items": [b.doordash_line(), b.doordash_line(quantity=1), b.doordash_line("new", category="🍔  ENTREES")]},
+        {
+            "order_items": [
+                b.doordash_line(),
+                b.doordash_line(quantity=1),
+                b.doordash_line("new", category="🍔  ENTREES"),
+            ],
+        },
         {"order_items": [b.doordash_line("cola", name="Lg Coke", category=None), None]},
         *({"created_at": time} for time in _TIMES),
         *({field: amount} for amount in _AMOUNTS for field in ("tax_amount", "dasher_tip")),
-        *({"order_items": [b.doordash_line(), b.doordash_line("fries", quantity=quantity)]} for quantity in _QUANTITIES),
+        *(
+            {"order_items": [b.doordash_line(), b.doordash_line("fries", quantity=quantity)]}
+            for quantity in _QUANTITIES
+        ),
         *({"order_items": [b.doordash_line(item_id), b.doordash_line(unit_price="1.50")]} for item_id in _IDS),
     ]
     return [b.doordash_order(f"D{number}", **change) for number, change in enumerate(changes, 1)]
@@ -55,8 +74,14 @@ def _square_orders() -> list[dict]:
         {"line_items": [b.square_line(catalog_object_id="V-free", gross_sales_money=money(-7))]},
         {"line_items": [b.square_line(catalog_object_id="V-unlisted", gross_sales_money=MISSING), b.square_line()]},
         *({"closed_at": time} for time in _TIMES),
-        *({"line_items": [b.square_line(), b.square_line("u2", gross_sales_money=money(amount))]} for amount in _AMOUNTS),
-        *({"line_items": [b.square_line(catalog_object_id="V-free", quantity=quantity)]} for quantity in _TEXT_QUANTITIES),
+        *(
+            {"line_items": [b.square_line(), b.square_line("u2", gross_sales_money=money(amount))]}
+            for amount in _AMOUNTS
+        ),
+        *(
+            {"line_items": [b.square_line(catalog_object_id="V-free", quantity=quantity)]}
+            for quantity in _TEXT_QUANTITIES
+        ),
         *({"line_items": [b.square_line(uid)]} for uid in _IDS),
     ]
     return [b.square_order(f"S{number}", **change) for number, change in enumerate(changes, 1)]
@@ -71,7 +96,13 @@ def _toast_orders() -> list[dict]:
         {"voided": "true", "deleted": True, "diningOption": None},
         {"closedDate": "", "paidDate": "2025-01-02T14:00:00Z", "businessDate": "2025-01-02"},
         {"closedDate": None, "checks": None},
-        {"checks": [b.toast_check(skipped, b.toast_selection(), **paid), None, b.toast_check(b.toast_selection("s2", price=-7))]},
+        {
+            "checks": [
+                b.toast_check(skipped, b.toast_selection(), **paid),
+                None,
+                b.toast_check(b.toast_selection("s2", price=-7)),
+            ],
+        },
         {"checks": [b.toast_check(selections=None, payments=[]), b.toast_check(b.toast_selection(item=None), **paid)]},
         {"checks": [b.toast_check(b.toast_selection(displayName="", item={"guid": "wrap", "name": "chiken\twrap"}))]},
         *({"openedDate": time} for time in _TIMES),
@@ -110,7 +141,11 @@ _RAW = [
     *(b.raw("square", "payment", payment) for payment in _PAYMENTS),
     *(b.raw("square", "payment", _PAYMENTS[4], landed) for landed in (-24.001, -24, 24, 24.001, 30)),
     *(b.raw("square", "order", _ORDERS["square"][4], landed) for landed in (0, 6, 100)),
-    *(b.raw("toast", kind, text, entity=f"broken-{n}") for n, text in enumerate(_NOT_ONE_OBJECT) for kind in ("order", "location")),
+    *(
+        b.raw("toast", kind, text, entity=f"broken-{n}")
+        for n, text in enumerate(_NOT_ONE_OBJECT)
+        for kind in ("order", "location")
+    ),
     b.raw("doordash", "order", b.doordash_order("resent", order_subtotal=1), landed=5),
     b.raw("doordash", "order", b.doordash_order("resent", order_subtotal=2), landed=5),
     b.raw("doordash", "order", b.doordash_order("resent", order_subtotal=3), landed=4),
@@ -123,14 +158,22 @@ _RAW = [
 ]
 
 _FILES = [
-    b.feed_file("doordash", {"stores": _LOCATIONS["doordash"], "orders": _ORDERS["doordash"], "payments": [{"id": "x"}]}),
+    b.feed_file(
+        "doordash", {"stores": _LOCATIONS["doordash"], "orders": _ORDERS["doordash"], "payments": [{"id": "x"}]}
+    ),
     b.feed_file("square", {"locations": _LOCATIONS["square"]}, name="square/locations.json"),
-    b.feed_file("square", json.dumps({"orders": _ORDERS["square"], "cursor": None}, indent=2), name="square/orders.json"),
+    b.feed_file(
+        "square", json.dumps({"orders": _ORDERS["square"], "cursor": None}, indent=2), name="square/orders.json"
+    ),
     b.feed_file("square", {"payments": _PAYMENTS}, name="square/payments.json"),
     b.feed_file("square", {"payments": _PAYMENTS[:1]}, arrived=48, name="../odd name?.json"),
     b.feed_file("toast", {"locations": _LOCATIONS["toast"], "orders": _ORDERS["toast"]}),
-    b.feed_file("toast", {"orders": [None, {"guid": ""}, {}, "T1", b.toast_order(note="first"), b.toast_order(note="é\n")]}),
-    b.feed_file("toast", {"orders": [b.toast_order("T2", checks=[b.toast_check(b.toast_selection(displayName="tAco"))])]}, -9),
+    b.feed_file(
+        "toast", {"orders": [None, {"guid": ""}, {}, "T1", b.toast_order(note="first"), b.toast_order(note="é\n")]}
+    ),
+    b.feed_file(
+        "toast", {"orders": [b.toast_order("T2", checks=[b.toast_check(b.toast_selection(displayName="tAco"))])]}, -9
+    ),
     b.feed_file("toast", {"locations": {"guid": "not a list"}, "orders": [b.toast_order("after a wrong shape")]}),
     b.feed_file("toast", {}, name=""),
     b.feed_file("Toast", {"orders": [b.toast_order("wrong case")]}),
@@ -173,7 +216,9 @@ _UUID = "0F0f0f0f-0000-4000-8000-00000000000a"
 _STORED_LOCATIONS = [
     *b.ONE_LOCATION_EACH,
     b.location("at-toast-again", updated_at=hours(-50), state="zz", timezone=""),
-    b.location(_UUID, source_location_id="L9", name="downtown AIRPORT university", account_id="gone", timezone="+02:00"),
+    b.location(
+        _UUID, source_location_id="L9", name="downtown AIRPORT university", account_id="gone", timezone="+02:00"
+    ),
     b.location("mall", source_location_id="L8", name="Smallville Mall", postal_code=" ", timezone="America/New_York"),
     b.location("idle", source_location_id="L7", name="", city="", timezone="Store Time"),
 ]
@@ -182,17 +227,32 @@ _STORED_ORDERS = [
     b.order("o1", source_order_id="T1", metadata='{"payment_type": "CARD", "server_name": "Sam", "old": null}'),
     b.order("o1-copy", source_order_id="T1", record_created_at=hours(9)),
     b.order("o1-tied", source_order_id="T1", record_created_at=hours(9), total=-5),
-    b.order("o2", "at-doordash", 900, source_name="doordash", source_order_id="D8", fulfillment_method="DELIVERY", metadata=_FEES),
+    b.order(
+        "o2",
+        "at-doordash",
+        900,
+        source_name="doordash",
+        source_order_id="D8",
+        fulfillment_method="DELIVERY",
+        metadata=_FEES,
+    ),
     b.order("o3", "at-doordash", 0, source_name="doordash", source_order_id="D3", metadata='{"commission": 1.5'),
-    b.order("o4", "at-square", -300, source_name="square", source_order_id="S1", fulfillment_method="PICKUP", metadata="[]"),
+    b.order(
+        "o4", "at-square", -300, source_name="square", source_order_id="S1", fulfillment_method="PICKUP", metadata="[]"
+    ),
     b.order("o5", _UUID, 2595, closed_at=None, fulfillment_method="", metadata='{"Payment_Type": "CASH"}'),
-    b.order("o6", "nowhere", created_at=at("2025-01-03T00:00"), source_name="kiosk", metadata='{"payment_type": "CASH"}'),
+    b.order(
+        "o6", "nowhere", created_at=at("2025-01-03T00:00"), source_name="kiosk", metadata='{"payment_type": "CASH"}'
+    ),
     b.order("o7", "mall", 700, created_at=at("2024-11-03T05:30"), fulfillment_method="DELIVERY"),
     b.order("o8", "mall", 300, created_at=at("2024-11-03T06:30"), fulfillment_method="delivery"),
     b.order("o9", "mall", 1, created_at=at("2025-01-10T18:00"), closed_at=at("2025-01-10T17:00")),
     b.order("o10", "mall", 2, created_at=at("2024-12-31T23:59:59.999999"), metadata='{"payment_type": ""}'),
     b.order("o11", status="Completed", source_order_id="spoiled"),
-    *(b.order(f"lost-{status}", "mall", status=status, created_at=hours(3)) for status in ("cancelled", "voided", "deleted")),
+    *(
+        b.order(f"lost-{status}", "mall", status=status, created_at=hours(3))
+        for status in ("cancelled", "voided", "deleted")
+    ),
 ]
 _STORED_LINES = [
     *(b.line(f"o{number}", name) for number in range(1, 8) for name in ("Taco", "Éclair", "Zebra Cake")),
@@ -232,7 +292,10 @@ _MESSAGES = [
     b.message("m0", " \t ", posted=-1),
     *[b.message("m1", "  Show me total sales by location, 🍔 and all, with a long tail  of words\n")] * 2,
     b.message("m2", "same again, but only card payments"),
-    *(b.message(f"r{number:02}", "Here you go.", number / 2, metadata, role="ai") for number, metadata in enumerate(_METADATA)),
+    *(
+        b.message(f"r{number:02}", "Here you go.", number / 2, metadata, role="ai")
+        for number, metadata in enumerate(_METADATA)
+    ),
     b.message("r00", "Here you go.", 0, _METADATA[0], role="ai"),
     b.message("x1", account_id=None, metadata=_METADATA[8], posted=99),
     b.message("x2", account_id="", role=None),

@@ -18,7 +18,10 @@ def _columns(kind: pa.DataType, names: str) -> list[tuple[str, pa.DataType]]:
 
 
 _VARIATION = pa.struct(
-    [("id", _TEXT), ("item_variation_data", pa.struct([("name", _TEXT), ("price_money", pa.struct([("amount", _WHOLE)]))]))]
+    [
+        ("id", _TEXT),
+        ("item_variation_data", pa.struct([("name", _TEXT), ("price_money", pa.struct([("amount", _WHOLE)]))])),
+    ]
 )
 SCHEMAS = {
     "feed_files": [("file_id", _WHOLE), *_columns(_TEXT, "source_name file_name body"), ("arrived_at", _INSTANT)],
@@ -90,7 +93,9 @@ def dicts(rows: DataFrame) -> list[dict]:
 def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     """A mapping from each row's key to the value, or the tuple of values, in the given columns."""
     found = dicts(rows)
-    mapping = {row[key]: row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in found}
+    mapping = {
+        row[key]: row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in found
+    }
     assert len(mapping) == len(found), f"{key} repeats"
     return mapping
 

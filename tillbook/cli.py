@@ -48,6 +48,7 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per command and entry point."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Unify and analyse restaurant sales on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in {**COMMANDS, **ENTRY_POINTS}.items():

@@ -10,8 +10,9 @@ from tillbook.plans.assistant.answers import answer_messages
 from tillbook.plans.assistant.gate import SqlGate
 from tillbook.plans.extract.jobs import extract
 from tillbook.sources.catalog_files import read_catalog, read_menu_export
-from tillbook.sources.landing import read_exports
+from tillbook.sources.landing import read_exports, watch_exports
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.ingest import land_exports
 
 
 def import_catalog(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
@@ -35,6 +36,15 @@ def extract_folder(spark: SparkSession, landing_dir: str, output_dir: str, sourc
     return raw.groupBy("source_name", "entity_type", "action").agg(F.count("*").alias("entities"))
 
 
+def watch_folder(spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None) -> DataFrame:
+    """Land the export files that are new since the last call; with an ``interval`` such as '1 minute', keep doing so.
+
+    The warehouse's raw table then belongs to this stream, and no batch extraction may write it.
+    """
+    raw = land_exports(watch_exports(spark, landing_dir), Warehouse(spark, output_dir), interval).finish()
+    return raw.groupBy("source_name", "entity_type").agg(F.count("*").alias("entities"))
+
+
 def ask(spark: SparkSession, data_dir: str, question: str, as_of: datetime | None = None) -> DataFrame:
     """Answer one question about sales with a reply, the SQL behind it and a chart."""
     posted = {"message_id": "1", "conversation_id": "1", "role": "user", "created_at": as_of or datetime.now(UTC)}
@@ -43,4 +53,7 @@ def ask(spark: SparkSession, data_dir: str, question: str, as_of: datetime | Non
     return answer.select("reply", F.col("statement").alias("sql"), "chart")
 
 
-COMMANDS = {command.__name__: command for command in (import_catalog, import_menu, archive_exports, extract_folder, ask)}
+COMMANDS = {
+    command.__name__: command
+    for command in (import_catalog, import_menu, archive_exports, extract_folder, watch_folder, ask)
+}

@@ -1,78 +1,126 @@
 """Strict reading of JSON text.
 
-``from_json`` cannot tell ``12`` from ``"12"`` in a text field, nor a cut-off document from one
-with a field of the wrong shape, and the load rules depend on both. Documents are therefore parsed
-once into a VARIANT and read from there with explicit schemas. A part of the wrong shape becomes
-null on its own, and a leaf whose JSON type matters is declared ``variant`` and converted below.
+The fields to read are given as a shape that looks like the document: a dict for an object, a list of
+one element for an array, and a ``Leaf`` or the name of a Spark type for anything else.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label, using
+# Stands for a value that is present but no JSON integer, such as "12" or 12.0. See ``integer``.
+_NO_INTEGER = -(2**63)
 
-_END_MARK = "end of document"
 
+class Leaf(NamedTuple):
+    """A strictly typed value: its Spark type, and the SQL that gets it from the variant ``{0}``."""
 
-def json_object(text: Column | str) -> Column:
-    """Parse text for ``fields`` and ``entries``; null unless it is exactly one JSON object.
+    kind: str
+    from_variant: str
 
-    Spark's parser stops after the first value. Parsing ``[text, mark]`` and finding the mark in
-    second place proves that nothing trails the object.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = using(parsed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, pair))
-    return F.when(text.rlike(r"^\s*\{"), whole)
 
+def _strictly(kind: str, otherwise: str = "NULL") -> Leaf:
+    return Leaf(kind, f"IF(schema_of_variant({{0}}) = '{kind}', {{0}}::{kind}, {otherwise})")
 
-def fields(document: Column | str, schema: str) -> Column:
-    """Read a ``json_object`` as a struct. Keys are case-sensitive and unknown keys are ignored."""
-    return F.try_variant_get(document, "$[0]", f"struct<{schema}>")
 
+TEXT = "string"
+VARIANT = "variant"
+BOOLEAN = _strictly("BOOLEAN")
+INTEGER = _strictly("BIGINT", f"IF({{0}}::string IS NOT NULL, {_NO_INTEGER}, NULL)")
+# An integer for which empty text counts as absent.
+AMOUNT = _strictly("BIGINT", f"IF({{0}}::string <> '', {_NO_INTEGER}, NULL)")
 
-def entries(document: Column | str, value_type: str = "variant") -> Column:
-    """Read a ``json_object`` as a map from every top-level key to its value."""
-    return F.try_variant_get(document, "$[0]", f"map<string,{value_type}>")
+type Shape = str | Leaf | list[Shape] | dict[str, Shape]
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 
-def integer(value: Column) -> Column:
-    """A JSON integer as bigint; null for anything else, such as ``"12"`` or ``12.0``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
 
+def merge_shapes(*shapes: Shape) -> Shape:
+    """The shape that has the fields of all the given ones."""
+    if isinstance(shapes[0], dict):
+        keys = dict.fromkeys(key for shape in shapes for key in shape)
+        return {key: merge_shapes(*(shape[key] for shape in shapes if key in shape)) for key in keys}
+    if isinstance(shapes[0], list):
+        return [merge_shapes(*(element for (element,) in shapes))]
+    return shapes[0]
 
-def boolean(value: Column) -> Column:
-    """A JSON boolean; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.to_json(value) == "true")
 
+def _type_of(shape: Shape, leaves_as: str | None = None) -> str:
+    if isinstance(shape, dict):
+        return f"struct<{','.join(f'{key}:{_type_of(value, leaves_as)}' for key, value in shape.items())}>"
+    if isinstance(shape, list):
+        return f"array<{_type_of(shape[0], leaves_as)}>"
+    return (leaves_as or shape.kind) if isinstance(shape, Leaf) else shape
+
+
+def _with_typed_leaves(value: str, shape: Shape) -> str:
+    """SQL that turns a value whose leaves were read as variants into the shape's own type."""
+    if _type_of(shape, VARIANT) == _type_of(shape):
+        return value
+    if isinstance(shape, dict):
+        fields = ", ".join(f"{_with_typed_leaves(f'{value}.{key}', part)} AS {key}" for key, part in shape.items())
+        return f"IF({value} IS NULL, NULL, struct({fields}))"
+    if isinstance(shape, list):
+        return f"transform({value}, element -> {_with_typed_leaves('element', shape[0])})"
+    return shape.from_variant.format(value)
 
-def string(value: Column) -> Column:
-    """A JSON string without its quotes; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
+def _single_value(column: str, shape: Shape) -> Column:
+    """The text read in a shape, if it is exactly one JSON value.
 
-def is_null(value: Column) -> Column:
-    """True when the key is missing or holds JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    Spark's parsers stop after the first value, so the text is read as the first of two array
+    elements: finding two proves that nothing trails it. ``from_json`` is fast, but it reports a
+    value of the wrong type just like a cut-off document. The few texts that it leaves unread go to
+    the variant parser, which tells the two apart. One-element arrays make Spark parse only once.
+    """
+    wrapped = f"""concat('{{"pair":[', {column}, ',null]}}')"""
+    quick = f"from_json({wrapped}, 'pair {_type_of([shape])}, unread string', {_STRICT})"
+    careful = f"try_variant_get(try_parse_json(quick.unread), '$.pair', '{_type_of([shape], VARIANT)}')"
+    either = f"IF(quick.unread IS NULL, quick.pair, {_with_typed_leaves(careful, [shape])})"
+    pairs = f"transform(array({quick}), quick -> {either})"
+    return F.expr(f"transform({pairs}, pair -> IF(size(pair) = 2, pair[0], NULL))[0]")
+
+
+def json_object(column: str, shape: dict[str, Shape]) -> Column:
+    """Read a text column as a struct; null unless it is exactly one JSON object.
+
+    Keys are case-sensitive, unknown keys are skipped, and a part of the wrong shape is null.
+    """
+    return _single_value(column, shape)
 
 
-def is_absent(value: Column) -> Column:
-    """True when the key is missing or holds JSON null or empty text."""
-    return value.isNull() | F.to_json(value).isin("null", '""')
+def json_entries(column: str, value_type: str = VARIANT) -> Column:
+    """Like ``json_object``, as a map from every top-level key to its last value."""
+    return F.try_variant_get(_single_value(column, VARIANT), "$", f"map<string,{value_type}>")
+
+
+def integer(leaf: Column) -> Column:
+    """The value of an ``INTEGER`` or ``AMOUNT`` leaf; null if it is absent or no JSON integer.
+
+    The leaf itself is null only if it is absent, and must not be used as a number.
+    """
+    return F.when(leaf != _NO_INTEGER, leaf)
+
+
+def integer_or_zero(leaf: Column) -> Column:
+    """Like ``integer``, with 0 for an absent value."""
+    return integer(F.ifnull(leaf, F.lit(0)))
+
+
+def string(value: Column) -> Column:
+    """The text of a ``VARIANT`` that is a JSON string; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def json_type(value: Column) -> Column:
-    """Name the JSON type: string, object, array, null, boolean or number."""
-
-    def by_opening(opening: Column) -> Column:
-        return first_label(
-            {
-                "string": opening == '"',
-                "object": opening == "{",
-                "array": opening == "[",
-                "null": opening == "n",
-                "boolean": opening.isin("t", "f"),
-            }
-        ).otherwise("number")
-
-    return using(F.substring(F.to_json(value), 1, 1), by_opening)
+    """Name a ``VARIANT``'s JSON type: object, array, null, string, boolean or number."""
+    scalar = F.schema_of_variant(value)
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )

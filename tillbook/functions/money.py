@@ -1,22 +1,15 @@
 """Exact arithmetic on amounts in cents."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions import json_values
-
-
-def cents(value: Column) -> Column:
-    """An optional JSON amount: its integer, 0 when absent, null when it is anything else."""
-    return F.ifnull(json_values.integer(value), F.when(json_values.is_absent(value), 0))
+from tillbook.functions.json_values import integer_or_zero
 
 
-def summed_cents(parts: Column, amount_of: Callable[[Column], Column]) -> Column:
-    """Add up one optional amount per array element: 0 without an array, null if any is invalid."""
-    total = F.aggregate(parts, F.lit(0).cast("bigint"), lambda so_far, part: F.try_add(so_far, cents(amount_of(part))))
-    return F.when(parts.isNull(), 0).otherwise(total)
+def summed_cents(amounts: Column) -> Column:
+    """Add up an array of optional JSON amounts: 0 without an array, null if any is invalid."""
+    total = F.aggregate(amounts, F.expr("0L"), lambda so_far, amount: F.try_add(so_far, integer_or_zero(amount)))
+    return F.when(amounts.isNull(), 0).otherwise(total)
 
 
 def unit_price(total: Column, quantity: Column) -> Column:

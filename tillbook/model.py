@@ -6,6 +6,7 @@ Money is always whole cents and timestamps are always UTC instants.
 from collections.abc import Mapping
 
 SOURCES = ("doordash", "square", "toast")
+ENTITY_TYPES = ("location", "order", "payment")
 COMPLETED = "completed"
 LOST_STATUSES = ("cancelled", "voided", "deleted")
 STATUSES = (COMPLETED, *LOST_STATUSES)

@@ -1,6 +1,6 @@
-"""Choosing among versions of a row, looking rows up, and upserting."""
+"""Choosing among versions of a row, looking rows up, and updating."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,23 +44,17 @@ def lookup(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return facts.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_insert: Mapping[str, Column]) -> DataFrame:
-    """The stored table after an upsert, with an ``action`` of 'updated', 'inserted' or 'kept'.
+def update(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows after an update, with an ``action`` of 'updated' or 'kept'.
 
-    ``incoming`` has one row per key. Every stored row with that key takes all its values, nulls
-    too, and keeps its other columns; for a new key those come from ``on_insert``. This is a left
-    join and an anti join because Spark can neither broadcast nor split a full outer join.
+    ``changes`` has one row per key. Every stored row with that key takes all its values, nulls too,
+    and keeps its other columns. Upserts add their new rows to this left join, because Spark can
+    neither broadcast nor split a full outer join.
     """
-    changes = [name for name in incoming.columns if name not in keys]
-    matched = F.col("_incoming").isNotNull()
-    existing = (
-        stored.join(incoming.select(*keys, F.struct(*changes).alias("_incoming")), list(keys), "left")
-        .withColumns({name: F.when(matched, F.col(f"_incoming.{name}")).otherwise(F.col(name)) for name in changes})
+    names = [name for name in changes.columns if name not in keys]
+    matched = F.col("_changed").isNotNull()
+    return (
+        stored.join(changes.select(*keys, F.struct(*names).alias("_changed")), list(keys), "left")
+        .withColumns({name: F.when(matched, F.col(f"_changed.{name}")).otherwise(F.col(name)) for name in names})
         .select(*stored.columns, F.when(matched, "updated").otherwise("kept").alias("action"))
     )
-    inserted = (
-        incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-        .withColumns(dict(on_insert))
-        .select(*stored.columns, F.lit("inserted").alias("action"))
-    )
-    return existing.unionByName(inserted)

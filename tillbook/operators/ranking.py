@@ -39,6 +39,11 @@ def _weight_before(rows: DataFrame, group: Column, order: Order, weight: Column)
     )
 
 
+def sum_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
+    """Add the sum of a column over all rows that precede each row. ``order`` must break every tie."""
+    return _weight_before(rows, F.lit(0), order, F.col(weight)).withColumnRenamed("_before", name)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, within: str | None = None) -> DataFrame:
     """Number rows from 1 without gaps, overall or ``within`` each value of a column.
 

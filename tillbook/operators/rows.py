@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import record
-from tillbook.functions.json_values import fields, json_object
+from tillbook.functions.json_values import Shape, json_object
 
 
 def pin(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,21 +19,32 @@ def pin(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
-def allow_repeated_json_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key win; by default Spark calls such a document malformed."""
+def _allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win; by default the variant parser calls such a document malformed."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the parsed text column, null unless it is one complete JSON object."""
-    allow_repeated_json_keys(rows.sparkSession)
-    return pin(rows, document=json_object(text))
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``pin``, for columns that parse JSON text."""
+    _allow_repeated_json_keys(rows.sparkSession)
+    return pin(rows, **columns)
 
 
-def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
+def readable_documents(rows: DataFrame, text: str, shape: dict[str, Shape]) -> DataFrame:
+    """The rows whose text column is one complete JSON object, with that object as the struct ``document``."""
+    return with_parsed(rows, document=json_object(text, shape)).where(F.col("document").isNotNull())
+
+
+def with_fields(rows: DataFrame, text: str, shape: dict[str, Shape]) -> DataFrame:
     """Add the struct ``fields`` read from a JSON text column. Queries that don't use it skip the parse."""
-    allow_repeated_json_keys(rows.sparkSession)
-    return rows.withColumn("fields", fields(json_object(text), schema))
+    _allow_repeated_json_keys(rows.sparkSession)
+    return rows.withColumn("fields", json_object(text, shape))
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal stored rows out over all cores if they are too few to fill them, before a step that multiplies them."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,4 +59,5 @@ def listed(spark: SparkSession, column: str, values: Sequence) -> DataFrame:
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns.items())} LIMIT 0")
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named
-from tillbook.operators.rows import union_all
+from tillbook.operators.rows import spread, union_all
 from tillbook.sources.folders import checkpoint
 
 MAX_DISTANCE = 2
@@ -32,7 +32,8 @@ def _cuts(growth: int) -> list[tuple[int, int, int, int]]:
     it doesn't matter which of them grew.
     """
     shares = [(first, growth - first) for first in (0, 1, -1) if abs(growth - first) <= 1]
-    return [(i, j, *share) for i, j in combinations(range(SEGMENTS), 2) for share in (shares[:1] if j == i + 1 else shares)]
+    pairs = combinations(range(SEGMENTS), 2)
+    return [(i, j, *share) for i, j in pairs for share in (shares[:1] if j == i + 1 else shares)]
 
 
 def _cuts_by_growth() -> Column:
@@ -98,7 +99,7 @@ def near_pairs(texts: DataFrame, column: str, bucket_limit: int = BUCKET_LIMIT)
     )
     found = []
     while True:
-        filed = _split(checkpoint(pending))
+        filed = _split(spread(checkpoint(pending)))
         crowded = checkpoint(
             filed.where(F.col("anchor") & (F.length("rest") > MAX_DISTANCE))
             .groupBy("bucket")

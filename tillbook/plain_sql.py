@@ -28,6 +28,7 @@ def _needed(name: str) -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """False for estimates, models and free-form answers, which SQL cannot state."""
     return name in _texts()
 
 

@@ -2,6 +2,13 @@
 
 from tillbook.plans.assistant.answers import answer_question
 from tillbook.plans.assistant.gate import gated_sql_query
-from tillbook.plans.assistant.sql_log import replay_logged_sql, sql_field_usage, sql_gate_audit
+from tillbook.plans.assistant.sql_log import replay_logged_sql, sql_field_usage, sql_gate_audit, sql_relation_usage
 
-__all__ = ["answer_question", "gated_sql_query", "replay_logged_sql", "sql_field_usage", "sql_gate_audit"]
+__all__ = [
+    "answer_question",
+    "gated_sql_query",
+    "replay_logged_sql",
+    "sql_field_usage",
+    "sql_gate_audit",
+    "sql_relation_usage",
+]

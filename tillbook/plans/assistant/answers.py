@@ -1,20 +1,21 @@
 """Answering questions: from a message to gated SQL, a chart and a stored reply.
 
 Every stage is a transformation of the table of all questions. To use a language model instead of the
-keyword rules, give ``reply_to`` questions whose ``statement``, ``chart_type`` and ``title`` it wrote.
+keyword rules, give ``reply_to`` questions with the columns that ``write_statements`` would add.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label, named, or_empty, or_zero, record, stable_uuid
+from tillbook.functions.basics import choose, first_label, stable_uuid
 from tillbook.operators.merging import lookup
 from tillbook.plans.assistant.bulk import run_statements, statement_id
 from tillbook.plans.assistant.gate import SqlGate
 from tillbook.plans.assistant.questions import read_questions
 from tillbook.plans.assistant.statements import write_statements
+from tillbook.plans.charts.building import chart_document, gather_points, highest_first, summary
 from tillbook.plans.chat.intake import touch_conversations, valid_messages
-from tillbook.sources.folders import checkpoint
+from tillbook.sources.folders import stage
 from tillbook.sources.warehouse import Warehouse, read_table
 
 _STOCK_REPLIES = {
@@ -22,79 +23,37 @@ _STOCK_REPLIES = {
     "unclear": "I'm not sure what to look up. Which figure would you like, for which site and period?",
     "no_data": "I found no orders that match.",
 }
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
-def _chart_points(results: DataFrame) -> DataFrame:
-    """Per statement, its ``error`` or its ``points``: each a label with a value per series and their total."""
-    cell = F.col("cell")
-    entry = F.when(cell["value"].isNotNull(), F.struct(F.ifnull(cell["series"], F.lit("value")), cell["value"]))
-    point = F.when(F.col("total").isNotNull(), F.struct("label", "total", "values"))
-    return (
-        results.withColumn("cell", F.from_json("row", "label string, series string, value double"))
-        .groupBy("statement_id", or_empty(cell["label"]).alias("label"))
-        .agg(*named(error=F.max("error"), total=F.round(F.sum(cell["value"]), 2), values=F.collect_list(entry)))
-        .groupBy("statement_id")
-        .agg(*named(error=F.max("error"), points=F.sort_array(F.collect_list(point))))
-    )
-
-
-def _by_total(points: Column | str) -> Column:
-    return F.array_sort(points, lambda left, right: F.signum(right["total"] - left["total"]).cast("int"))
-
-
-def _chart() -> Column:
-    kind, points = F.col("chart_type"), F.col("points")
-    series = F.sort_array(F.array_distinct(F.flatten(points["values"])["col1"]))
-
-    def data_point(point: Column) -> Column:
-        values = F.transform(series, lambda name: or_zero(F.map_from_entries(point["values"])[name]).cast("variant"))
-        return F.map_from_arrays(F.array_prepend(series, "label"), F.concat(F.array(point["label"].cast("variant")), values))
-
-    has_axes = kind.rlike("^(bar|line)")
-    columns = F.array(record(key=F.lit("label"), label=F.lit("Name")), record(key=F.lit("value"), label=F.col("title")))
-    return record(
-        type=kind,
-        title=F.col("title"),
-        data=F.transform(F.when(F.col("statement").rlike(r"LIMIT \d+$"), _by_total(points)).otherwise(points), data_point),
-        xAxis=F.when(has_axes, "label"),
-        yAxis=F.when(has_axes & F.array_contains(series, "value"), "value"),
-        series=F.when(~F.array_contains(series, "value"), series),
-        nameKey=F.when(kind == "pie", "label"),
-        valueKey=F.when(kind == "pie", "value"),
-        value=F.when(kind == "card", points[0]["total"]),
-        label=F.when(kind == "card", F.col("title")),
-        columns=F.when(kind == "table", columns),
-    )
-
-
-def _summary() -> Column:
-    def spoken(point: Column) -> Column:
-        return F.trim(F.concat_ws(" ", point["label"], F.concat(F.lit("**"), F.call_function("format_number", point["total"], F.lit("#,##0.##")), F.lit("**"))))
-
-    ranked = _by_total("points")
-    highest, lowest = spoken(F.element_at(ranked, 1)), spoken(F.element_at(ranked, -1))
-    several = F.format_string("%s ranges from %s down to %s.", "title", highest, lowest)
-    return F.when(F.size("points") > 1, several).otherwise(F.format_string("%s: %s.", "title", highest))
+def _answers_by_statement(questions: DataFrame, gate: SqlGate) -> DataFrame:
+    """Run each distinct statement once, for its ``points`` or its ``error``."""
+    results = run_statements(gate, questions.where(F.col("statement").isNotNull()))
+    cell = F.from_json("row", "label string, series string, value double")
+    points = gather_points(results.withColumn("cell", cell).select("statement_id", "cell.*"), "statement_id")
+    errors = results.where(F.col("error").isNotNull()).select("statement_id", "error")
+    return points.unionByName(errors, allowMissingColumns=True)
 
 
 def reply_to(questions: DataFrame, gate: SqlGate) -> DataFrame:
     """Run each question's ``statement`` through the gate, and add its ``outcome``, ``reply`` and ``chart``."""
-    questions = checkpoint(questions.withColumn("statement_id", statement_id("statement")))
-    points = _chart_points(run_statements(gate, questions.where(F.col("statement").isNotNull())))
+    questions = stage(questions.withColumn("statement_id", statement_id("statement")))
     outcome = first_label(
         {
             "thanks": F.col("statement").isNull() & F.col("thanks"),
             "unclear": F.col("statement").isNull(),
             "failed": F.col("error").isNotNull(),
-            "answered": F.size("points") > 0,
+            "no_data": F.col("points").isNull(),
         }
-    ).otherwise("no_data")
-    answered = F.col("outcome") == "answered"
-    stock = first_label({text: F.col("outcome") == name for name, text in _STOCK_REPLIES.items()})
+    ).otherwise("answered")
+    answered, title, points = F.col("outcome") == "answered", F.col("title"), F.col("points")
+    stock_reply = choose((F.col("outcome") == name, text) for name, text in _STOCK_REPLIES.items())
+    in_order = F.when(F.col("is_ranking"), highest_first(points)).otherwise(points)
     return (
-        lookup(questions, points, ["statement_id"], "left")
+        lookup(questions, _answers_by_statement(questions, gate), ["statement_id"], "left")
         .withColumn("outcome", outcome)
-        .withColumns({"reply": F.coalesce(F.when(answered, _summary()), stock, "error"), "chart": F.when(answered, _chart())})
+        .withColumn("reply", F.coalesce(F.when(answered, summary(title, points)), stock_reply, "error"))
+        .withColumn("chart", F.when(answered, chart_document(F.col("chart_type"), title, in_order)))
         .drop("points", "error", "statement_id")
     )
 
@@ -112,26 +71,23 @@ def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None =
     metadata and each just after its question, and their conversations are marked as active.
     """
     messages = valid_messages(spark, data_dir, "account_id", "role", "content")
-    answers = checkpoint(
-        answer_messages(messages, data_dir, SqlGate(spark, data_dir, precompute=True)).withColumns(
-            {"reply_id": stable_uuid(F.lit("reply"), "message_id"), "sql": F.col("statement")}
-        )
+    answers = stage(
+        answer_messages(messages, data_dir, SqlGate(spark, data_dir, for_many=True))
+        .withColumn("reply_id", stable_uuid(F.lit("reply"), "message_id"))
+        .withColumnRenamed("statement", "sql")
+        .withColumn("metadata", F.to_json(F.struct("sql", "chart"), _WITHOUT_NULLS))
+        .withColumn("chart", F.to_json("chart", _WITHOUT_NULLS))
     )
-    without_nulls = {"ignoreNullFields": "true"}
     replies = answers.select(
-        *named(
-            message_id=F.col("reply_id"),
-            conversation_id=F.col("conversation_id"),
-            account_id=F.col("account_id"),
-            role=F.lit("ai"),
-            content=F.col("reply"),
-            metadata=F.to_json(F.struct("sql", "chart"), without_nulls),
-            created_at=F.timestamp_micros(F.unix_micros("created_at") + 1),
-        )
+        F.col("reply_id").alias("message_id"),
+        "conversation_id",
+        "account_id",
+        F.lit("ai").alias("role"),
+        F.col("reply").alias("content"),
+        "metadata",
+        F.timestamp_micros(F.unix_micros("created_at") + 1).alias("created_at"),
     )
     warehouse = Warehouse(spark, output_dir, data_dir)
     conversations = touch_conversations(warehouse.read("chat_conversations"), replies)
     warehouse.replace_all({"assistant_replies": replies, "chat_conversations": conversations})
-    return answers.select(
-        "message_id", "conversation_id", "outcome", "sql", F.to_json("chart", without_nulls).alias("chart"), "reply_id", "reply"
-    )
+    return answers.select("message_id", "conversation_id", "outcome", "sql", "chart", "reply_id", "reply")

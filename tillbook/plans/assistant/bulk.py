@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import named
 from tillbook.model import ddl
 from tillbook.operators.rows import no_rows, union_all
-from tillbook.plans.assistant import dialect
+from tillbook.plans.assistant.dialect import COMMENT, LITERAL, QUOTED_NAME
 from tillbook.plans.assistant.gate import STATEMENT_ERRORS, Refused, SqlGate, describe
 from tillbook.sources.folders import new_run_folder
 
@@ -27,7 +27,7 @@ RESULT_COLUMNS = {"statement_id": "string", "row": "string", "error": "string"}
 STATEMENTS_PER_JOB = 8
 CONCURRENT_JOBS = 8
 
-_TOKEN = rf"[<>!]=|=\s*{dialect.LITERAL}|{dialect.LITERAL}|{dialect.QUOTED_NAME}|{dialect.COMMENT}|[\w\s,.()*]++|[\s\S]"
+_TOKEN = rf"[<>!]=|=\s*{LITERAL}|{LITERAL}|{QUOTED_NAME}|{COMMENT}|[\w\s,.()*]++|[\s\S]"
 _AS_JSON = "to_json({}, map('ignoreNullFields', 'false')) AS row"
 _NO_ERROR = "CAST(NULL AS string) AS error"
 
@@ -77,9 +77,9 @@ class _Run:
         return [path]
 
     def jobs(self) -> Iterator[Callable[[], list[str]]]:
-        templates = self._statements.groupBy("template_id").agg(
-            F.count("*").alias("uses"), *(F.first(name).alias(name) for name in ("template", "statement_id", "statement"))
-        )
+        """One job per shared template, and one per few statements that have a template to themselves."""
+        example = (F.first(name).alias(name) for name in ("template", "statement_id", "statement"))
+        templates = self._statements.groupBy("template_id").agg(F.count("*").alias("uses"), *example)
         for batch in batched(templates.toLocalIterator(), STATEMENTS_PER_JOB):
             yield from (partial(self._run_template, row) for row in batch if row.uses > 1)
             yield partial(self._run_together, [row for row in batch if row.uses == 1])

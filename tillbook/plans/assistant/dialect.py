@@ -47,7 +47,8 @@ def _parenthesized(depth: int = 8) -> str:
 
 
 _ARGUMENT = rf"(?:[^(),]++|{_parenthesized()})++"
-_SORT_ITEM = rf"(?:(?!\b(?:LIMIT|OFFSET|(?:ROWS|RANGE)\s+(?:BETWEEN|UNBOUNDED|CURRENT|\d+))\b)[^(),]|{_parenthesized()})++"
+_AFTER_SORT = r"\b(?:LIMIT|OFFSET|(?:ROWS|RANGE)\s+(?:BETWEEN|UNBOUNDED|CURRENT|\d+))\b"
+_SORT_ITEM = rf"(?:(?!{_AFTER_SORT})[^(),]|{_parenthesized()})++"
 _TYPE = rf"({'|'.join(_TYPES)})\b(?!\s*\()"
 
 
@@ -82,7 +83,8 @@ class Statement:
         return f"get_json_object({match[1]}, {self._literal('$' + path)})"
 
     def _date_format(self, match: re.Match) -> str:
-        pattern = re.sub("|".join(_DATE_PATTERNS), lambda part: _DATE_PATTERNS[part[0]], self._literals[int(match[2])])
+        written = self._literals[int(match[2])]
+        pattern = re.sub("|".join(_DATE_PATTERNS), lambda part: _DATE_PATTERNS[part[0]], written)
         return f"to_char({match[1]}, {self._literal(pattern)})"
 
     def for_spark(self) -> str:
@@ -90,12 +92,10 @@ class Statement:
         code = self.code
         for pattern, rewrite in (
             (r"([\w.`]++)(?:::jsonb?)?((?:\s*->>?\s*'\d+')+)", self._json_path),
-            (rf"(::\s*){_TYPE}|(\bAS\s+){_TYPE}(?=\s*\))", lambda m: (m[1] or m[3]) + _TYPES[(m[2] or m[4]).lower()]),
+            (rf"(::\s*){_TYPE}|(\bAS\s+){_TYPE}(?=\s*\))", _type_name),
             (rf"\bto_char\s*\(({_ARGUMENT}),\s*'(\d+)'\s*\)", self._date_format),
-            (
-                rf"\bEXTRACT\s*\(\s*({'|'.join(_DATE_FIELDS)})\s+FROM\b({_ARGUMENT})\)",
-                lambda m: _DATE_FIELDS[m[1].lower()].format(m[2].strip()),
-            ),
+            (rf"\bEXTRACT\s*\(\s*({'|'.join(_DATE_FIELDS)})\s+FROM\b({_ARGUMENT})\)", _date_field),
+            (r"\bFETCH\s+(?:FIRST|NEXT)\s+(\d+)\s+ROWS?\s+ONLY\b", r"LIMIT \1"),
             (rf"(\bORDER\s+BY\b)({_SORT_ITEM}(?:,{_SORT_ITEM})*)", _nulls_as_largest),
             (r"(['`])(\d+)\1", self._unmask),
         ):
@@ -103,6 +103,14 @@ class Statement:
         return code
 
 
+def _type_name(cast: re.Match) -> str:
+    return (cast[1] or cast[3]) + _TYPES[(cast[2] or cast[4]).lower()]
+
+
+def _date_field(extract: re.Match) -> str:
+    return _DATE_FIELDS[extract[1].lower()].format(extract[2].strip())
+
+
 def _nulls_as_largest(order_by: re.Match) -> str:
     def explicit(match: re.Match) -> str:
         last_word = "".join(match[0].upper().split()[-1:])

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -29,8 +30,10 @@ _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.parser.escapedStringLiterals": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
-_LEAVES_WITHOUT_DATA = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+_FEW_ORDERS = 1_000_000
+_NO_RELATIONS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 _OTHER_RELATION = f"Only these relations may be read: {', '.join(RELATIONS)}."
 
 CATEGORY_ATTACH_RATES = """
@@ -83,7 +86,7 @@ def _relations_read(plan: JavaObject) -> Iterator[str]:
         yield plan.desc().identifier().unquotedString()
         return
     children, subqueries = plan.children(), plan.subqueries()
-    if children.isEmpty() and kind not in _LEAVES_WITHOUT_DATA:
+    if children.isEmpty() and kind not in _NO_RELATIONS:
         yield kind
     for plans in (children, subqueries):
         for index in range(plans.size()):
@@ -93,16 +96,19 @@ def _relations_read(plan: JavaObject) -> Iterator[str]:
 class SqlGate:
     """A session of its own that offers the five relations to statements in the dashboard's dialect.
 
-    With ``precompute`` the two views are joined once up front, which pays off over many statements.
+    A gate ``for_many`` statements joins the two views once up front. Over few orders it also has
+    Spark skip whole-stage compilation, which would take longer than running a statement does.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, precompute: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, for_many: bool = False):
         self.session = side_session(spark, _SETTINGS)
         tables = {table: read_table(self.session, data_dir, table) for table in STORED_RELATIONS.values()}
         views = both_views(tables)
-        if precompute:
-            views = dict(zip(views, concurrently(spark, *(lambda view=view: stage(view) for view in views.values()))))
-        publish({**{name: tables[table] for name, table in STORED_RELATIONS.items()}, **views})
+        if for_many:
+            views = dict(zip(views, concurrently(spark, *(partial(stage, view) for view in views.values()))))
+            if views["ai_orders"].count() < _FEW_ORDERS:
+                self.session.conf.set("spark.sql.codegen.wholeStage", "false")
+        publish({name: tables[table] for name, table in STORED_RELATIONS.items()} | views)
 
     def _admit(self, text: str, before: str = "", after: str = "", own_view: str | None = None) -> DataFrame:
         statement = Statement(text)

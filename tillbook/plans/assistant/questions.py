@@ -1,150 +1,47 @@
-"""Reading owners' questions as requests for a measure, a breakdown and filters, by keyword rules."""
-
-from collections.abc import Mapping
+"""Reading every question of a chat log in its context, and against the names of sites and items."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import choose, first_label, named, present, record
-from tillbook.functions.clock import utc_date
-from tillbook.model import SOURCES
+from tillbook.functions.basics import record
 from tillbook.operators.merging import latest
 from tillbook.operators.ranking import number_rows
+from tillbook.plans.assistant import wording
 from tillbook.plans.chat.conversations import CONTEXT_MESSAGES
 from tillbook.plans.chat.intake import MESSAGE_ORDER
 from tillbook.sources.folders import checkpoint
 
-# The wording that stands for each value of a request, as patterns over lower-cased text. Where a
-# request holds one value, the first that fits is taken.
-_MEASURES = {
-    "peak_hour": r"(peak|busiest) hours? (for|at|of|by|per) (each |every )?(location|site)",
-    "average": r"average (order|ticket|check)|order value",
-    "tips": r"tips?\b|propinas?\b",
-    "units": r"selling|sellers?\b|units\b|worth its place",
-    "orders": r"how many|orders\b|voids?\b|cancellations?\b|popular|busiest|pedidos\b",
-    "revenue": r"revenue|sales\b|takings\b|how much|how did|vendimos\b|ventas\b",
-}
-_BREAKDOWNS = {
-    "hour": r"hourly|(by|per) hour",
-    "weekday": r"weekdays?\b|days? of the week",
-    "day": r"daily|(by|per) day|over time|trend|(plot|graph|chart)\b.*\bsince\b",
-    "week": r"weekly|(by|per) week\b|still worth",
-    "item": r"(items?|dish(es)?|products?)\b",
-    "category": r"categor(y|ies)",
-    "payment": r"payment (method|type)",
-    "channel": r"channels?\b",
-    "site": r"(by|each|every|per|which|all|best|top) (\d+ )?(location|site)s?\b|why\b",
-}
-_STATUSES = {"voided": r"void(s|ed)?\b", "cancelled": r"cancel", "deleted": r"deleted\b"}
-_PAYMENTS = {"CARD": r"cards?\b|tarjeta", "CASH": r"cash\b|efectivo", "WALLET": r"wallets?\b"}
-_METHODS = {"DELIVERY": r"deliver(y|ies)", "PICKUP": r"pick[ -]?up|take[ -]?(out|away)", "DINE_IN": r"dine[ -]?in\b"}
-_CHANNELS = {source: rf"(from|on|via|through|and|vs|versus|against|compare) {source}\b" for source in SOURCES}
-_SITE_KINDS = {
-    kind: rf"(^|(the|at|in|and|vs|versus|between|me|our|for|against|compare) ){kind}\b"
-    for kind in ("downtown", "airport", "mall", "university")
-}
-_MONTHS = "january february march april may june july august september october november december".split()
-_FOLLOW_UP = r"^\W*(same|again|and|but|now|only|just|(what|how) about)\b"
-_THANKS = r"thank|gracias"
-_PROPER_NAME = r"\b(at|en|did) (the )?\p{Lu}\p{L}+ \p{Lu}"
-
-
-def _says(pattern: str) -> Column:
-    return F.col("text").rlike(rf"(?U)(?<!\w)(?:{pattern})")
-
-
-def _first_said(wording: Mapping[str, str]) -> Column:
-    return first_label({value: _says(pattern) for value, pattern in wording.items()})
-
-
-def _unless_empty(values: Column) -> Column:
-    return F.when(F.size(values) > 0, values)
-
-
-def _all_said(wording: Mapping[str, str]) -> Column:
-    return _unless_empty(F.array_compact(F.array(*(F.when(_says(pattern), value) for value, pattern in wording.items()))))
-
-
-def _number(pattern: str) -> Column:
-    return present(F.regexp_extract("text", pattern, 1)).try_cast("int")
-
-
-def _period() -> Column:
-    """The first and last day that is meant, counted from the day of asking. The last is null if it is open."""
-    today = utc_date("created_at")
-    monday, first_of_month, new_year = (F.trunc(today, unit) for unit in ("week", "month", "year"))
-
-    def days(first: Column, last: Column | None = None) -> Column:
-        return record(first=first, last=first if last is None else last)
-
-    def most_recent(months_in: Column, day: Column, start: Column, months_back: int) -> Column:
-        now, before = (F.date_add(F.add_months(start, months_in - back), day - 1) for back in (0, months_back))
-        return F.when(now <= today, now).otherwise(before)
-
-    written = F.regexp_extract_all("text", F.lit(r"\d{4}-\d\d-\d\d"), 0).try_cast("array<date>")
-    earliest, last_written = F.array_min(written), F.array_max(written)
-    month_names = "|".join(_MONTHS)
-    month = F.array_position(F.lit(_MONTHS), F.regexp_extract("text", rf"({month_names}) \d", 1)).cast("int")
-    day_of_month = _number(rf"(?:{month_names}|\bon the) (\d\d?)(?:st|nd|rd|th)?\b")
-    return choose(
-        [
-            (earliest.isNotNull() & (earliest == last_written) & _says("since|desde"), days(earliest, F.lit(None))),
-            (earliest.isNotNull(), days(earliest, last_written)),
-            ((month > 0) & day_of_month.isNotNull(), days(most_recent(month - 1, day_of_month, new_year, 12))),
-            (day_of_month.isNotNull(), days(most_recent(F.lit(0), day_of_month, first_of_month, 1))),
-            (_says(r"today|hoy\b"), days(today)),
-            (_says(r"yesterday|ayer\b"), days(today - 1)),
-            (_says("this week"), days(monday, today)),
-            (_says("last week"), days(monday - 7, monday - 1)),
-            (_says("this month"), days(first_of_month, today)),
-            (_says("last month"), days(F.add_months(first_of_month, -1), first_of_month - 1)),
-            (_says("first week"), days(new_year, new_year + 6)),
-        ]
-    )
-
-
-def _request() -> Column:
-    """What a question says by itself; a field is null if it says nothing about it."""
-    count = _number(r"\b(?:top|best|worst|bottom|which) (\d{1,3})\b")
-    return record(
-        measure=_first_said(_MEASURES),
-        breakdown=_first_said(_BREAKDOWNS),
-        count=F.ifnull(count, F.when(_says(r"which (location|site|category|item|dish)\b"), 1)),
-        lowest=F.when(_says(r"stop selling|worst|least\b|lowest|bottom"), True),
-        status=_first_said(_STATUSES),
-        payments=_all_said(_PAYMENTS),
-        methods=_all_said(_METHODS),
-        channels=_all_said(_CHANNELS),
-        sites=_unless_empty(F.col("sites")),
-        site_kinds=_all_said(_SITE_KINDS),
-        item=F.col("item"),
-        drinks=F.when(_says(r"(beverage|drink|bebida)s?\b"), True),
-        period=_period(),
-    )
+_NAMES_A_PLACE = r"\b(at|en|did) (the )?\p{Lu}\p{L}+ \p{Lu}"
+_TURN = ["conversation_id", "turn_no"]
 
 
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?U)\w+"), 0)
 
 
-def _named_things(questions: DataFrame, locations: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``sites`` and the longest ``item`` name in each question, by joining its word runs to the names."""
-    spellings = [
-        rows.select(F.lower(F.trim(column)).alias("name"), F.lit(is_site).alias("is_site"))
-        for rows, column, is_site in ((locations, "name", True), (lines.select("item_name").distinct(), "item_name", False))
-    ]
-    names = checkpoint(spellings[0].union(spellings[1]).distinct().withColumn("phrase", _words("name")))
-    longest = names.agg(F.max(F.size("phrase"))).first()[0] or 1
+def _known_names(locations: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lower-cased names of all sites and items, with their ``words``."""
+    sites = locations.select("name", F.lit(True).alias("is_site"))
+    items = lines.select("item_name", F.lit(False)).distinct()
+    names = sites.union(items).withColumn("name", F.lower(F.trim("name"))).distinct()
+    return checkpoint(names.withColumn("words", _words("name")).where(F.size("words") > 0))
+
+
+def _named_things(questions: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``sites`` and the longest ``item`` name in each question, by joining its runs of words to the names."""
 
     def runs_from(_: Column, start: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda size: F.array_join(F.slice("words", start + 1, size), " "))
+        return F.transform("name_sizes", lambda size: F.array_join(F.slice("words", start + 1, size), " "))
 
-    runs = questions.withColumn("words", _words("text")).select(
+    name_sizes = names.agg(F.collect_set(F.size("words"))).scalar()
+    runs = questions.withColumns({"words": _words("text"), "name_sizes": name_sizes}).select(
         "message_id", F.explode(F.array_distinct(F.flatten(F.transform("words", runs_from)))).alias("phrase")
     )
     is_site = F.col("is_site")
+    # Spark's size estimates ignore how many runs a question has, so it must not choose to broadcast them.
+    phrases = names.withColumn("phrase", F.array_join("words", " ")).hint("merge")
     return (
-        runs.join(names.withColumn("phrase", F.array_join("phrase", " ")).hint("shuffle_hash"), "phrase")
+        runs.join(phrases, "phrase")
         .groupBy("message_id")
         .agg(
             F.sort_array(F.collect_set(F.when(is_site, F.col("name")))).alias("sites"),
@@ -153,37 +50,42 @@ def _named_things(questions: DataFrame, locations: DataFrame, lines: DataFrame)
     )
 
 
-def read_questions(messages: DataFrame, locations: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to every 'user' message its ``request``, which is null if none is recognised, and whether it is ``thanks``.
-
-    A follow-up such as "same again, but only card payments" takes what it leaves open from the last
-    full question among the messages in the assistant's context. A question about a place that isn't
-    a known site is not recognised, rather than answered for all sites.
-    """
-    questions = (
-        number_rows(messages, MESSAGE_ORDER, "turn_no", within="conversation_id")
-        .where(F.col("role") == "user")
-        .withColumn("text", F.lower("content"))
-    )
+def _own_requests(questions: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace each question's text by what it asks on its ``own``, and whether it ``follows`` up or says ``thanks``."""
     own = F.col("own")
     says_something = F.to_json(own, {"ignoreNullFields": "true"}) != "{}"
-    unknown_site = F.col("content").rlike(_PROPER_NAME) & own["sites"].isNull() & own["site_kinds"].isNull()
-    read = checkpoint(
-        questions.join(_named_things(questions, locations, lines), "message_id", "left")
-        .withColumn("own", _request())
-        .select(
-            *(name for name in messages.columns if name != "content"),
-            "turn_no",
-            *named(own=F.when(says_something & ~unknown_site, own), follows=F.col("text").rlike(_FOLLOW_UP), thanks=_says(_THANKS)),
-        )
+    unknown_site = F.col("content").rlike(_NAMES_A_PLACE) & own["sites"].isNull() & own["site_kinds"].isNull()
+    return (
+        questions.join(_named_things(questions, names), "message_id", "left")
+        .withColumn("own", wording.request(F.col("sites"), F.col("item")))
+        .withColumn("own", F.when(says_something & ~unknown_site, own))
+        .withColumns({"follows": wording.says(wording.FOLLOW_UP), "thanks": wording.says(wording.THANKS)})
+        .drop("content", "text", "sites", "item")
     )
-    in_context = F.explode(F.sequence(F.col("turn_no") + 1, F.col("turn_no") + CONTEXT_MESSAGES - 1))
+
+
+def _with_context(read: DataFrame) -> DataFrame:
+    """Complete each follow-up from the last full question that is still in the assistant's context."""
+    own, turn = F.col("own"), F.col("turn_no")
     offered = read.where(~F.col("follows") & own.isNotNull()).select(
-        "conversation_id", *named(asked_at=F.col("turn_no"), earlier=own, turn_no=in_context)
-    )
-    turn = ["conversation_id", "turn_no"]
-    combined = record(**{name: F.ifnull(own[name], f"earlier.{name}") for name in read.schema["own"].dataType.names})
-    request = F.when(~F.col("follows"), own).when(F.col("earlier").isNotNull(), combined)
-    return read.join(latest(offered, turn, ["asked_at"]), turn, "left").select(
-        *(name for name in messages.columns if name != "content"), "thanks", request.alias("request")
+        "conversation_id",
+        F.explode(F.sequence(turn + 1, turn + CONTEXT_MESSAGES - 1)).alias("turn_no"),
+        turn.alias("asked_at"),
+        own.alias("earlier"),
     )
+    completed = record(**{name: F.ifnull(own[name], f"earlier.{name}") for name in read.schema["own"].dataType.names})
+    request = F.when(~F.col("follows"), own).when(F.col("earlier").isNotNull(), completed)
+    in_context = read.join(latest(offered, _TURN, ["asked_at"]), _TURN, "left")
+    return in_context.withColumn("request", request).drop("turn_no", "own", "follows", "asked_at", "earlier")
+
+
+def read_questions(messages: DataFrame, locations: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every 'user' message with its ``request``, which is null if none is recognised, and whether it is ``thanks``.
+
+    A follow-up such as "same again, but only card payments" takes what it leaves open from an
+    earlier question. A question about a place that isn't a known site is not recognised, rather
+    than answered for all sites.
+    """
+    turns = number_rows(messages, MESSAGE_ORDER, "turn_no", within="conversation_id")
+    questions = turns.where(F.col("role") == "user").withColumn("text", F.lower("content"))
+    return _with_context(checkpoint(_own_requests(questions, _known_names(locations, lines))))

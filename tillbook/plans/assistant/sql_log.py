@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import first_label, named, or_zero
-from tillbook.functions.json_values import fields, string
+from tillbook.functions.json_values import VARIANT, string
 from tillbook.operators.merging import lookup
-from tillbook.operators.rows import pin, with_document
+from tillbook.operators.rows import pin, readable_documents
 from tillbook.plans.assistant.bulk import run_statements, statement_id
 from tillbook.plans.assistant.gate import RELATIONS, WRITE_KEYWORDS, SqlGate
 from tillbook.plans.gold.views import METADATA_COLUMNS
@@ -14,13 +14,18 @@ from tillbook.sources.folders import checkpoint
 from tillbook.sources.warehouse import Warehouse, read_table
 
 _SPACE = r"\p{IsWhite_Space}"
+# Literals, comments, and the uses of FROM that name no relation, as in EXTRACT(HOUR FROM ...).
+_NO_RELATION_HERE = r"'[^']*'|--[^\n]*|\(\s*\w+\s+from\b|\bdistinct\s+from\b"
 
 
 def logged_statements(messages: DataFrame) -> DataFrame:
     """Each message that stores a ``statement``, once."""
-    documents = with_document(messages.where(F.col("metadata").isNotNull()), "metadata")
-    logged = pin(documents, statement=string(fields("document", "sql:variant")["sql"]))
-    return logged.where(F.col("statement").isNotNull()).select("message_id", "account_id", "created_at", "statement").distinct()
+    return (
+        readable_documents(messages.where(F.col("metadata").isNotNull()), "metadata", {"sql": VARIANT})
+        .select("message_id", "account_id", "created_at", string(F.col("document.sql")).alias("statement"))
+        .where(F.col("statement").isNotNull())
+        .distinct()
+    )
 
 
 def _word(*choices: str) -> str:
@@ -46,7 +51,8 @@ def with_textual_verdict(logged: DataFrame) -> DataFrame:
             "allowed": has(f"{_word('FROM', 'JOIN')}{_SPACE}+[\"`]?{_word(*RELATIONS)}"),
         }
     ).otherwise("no_allowed_table")
-    return logged.withColumn("verdict", verdict).withColumn("keyword", F.when(F.col("verdict") == "forbidden_keyword", forbidden))
+    keyword = F.when(F.col("verdict") == "forbidden_keyword", forbidden)
+    return logged.withColumn("verdict", verdict).withColumn("keyword", keyword)
 
 
 def _audited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +83,27 @@ def sql_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sql_relation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which relations logged statements name together, to decide which joins deserve a view of their own.
+
+    ``all_offered`` is false where owners ask for data that the gate doesn't offer.
+    """
+    code = F.regexp_replace(F.lower("statement"), _NO_RELATION_HERE, " ")
+    read = F.regexp_extract_all("code", F.lit(r'\b(?:from|join)\s+["`]?([a-z_][\w.]*)'), 1)
+    defined = F.regexp_extract_all("code", F.lit(r"\b(\w+)\s+as\s*\("), 1)
+    return (
+        pin(logged_statements(read_table(spark, data_dir, "chat_messages")), code=code)
+        .groupBy(F.sort_array(F.array_except(read, defined)).alias("relations"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_distinct("account_id").alias("account_count"),
+            F.max("created_at").alias("last_used"),
+        )
+        .where(F.size("relations") > 0)
+        .withColumn("all_offered", F.forall("relations", lambda name: name.isin(*RELATIONS)))
+    )
+
+
 def replay_logged_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every logged statement that the dashboard allowed, and tell per message how it went.
 
@@ -85,7 +112,7 @@ def replay_logged_sql(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     logged = checkpoint(_audited(spark, data_dir).select("message_id", "statement", "verdict"))
     allowed = F.col("verdict") == "allowed"
-    results = run_statements(SqlGate(spark, data_dir, precompute=True), logged.where(allowed))
+    results = run_statements(SqlGate(spark, data_dir, for_many=True), logged.where(allowed))
     outcomes = (
         Warehouse(spark, output_dir)
         .replace("replay_results", results)
@@ -95,7 +122,8 @@ def replay_logged_sql(spark: SparkSession, data_dir: str, output_dir: str | None
     status = first_label(
         {"not_allowed": ~allowed, "ok": F.col("error").isNull(), "refused": F.col("error").startswith("Refused")}
     ).otherwise("failed")
-    return lookup(logged.withColumn("statement_id", statement_id("statement")), outcomes, ["statement_id"], "left").select(
+    filed = logged.withColumn("statement_id", statement_id("statement"))
+    return lookup(filed, outcomes, ["statement_id"], "left").select(
         "message_id",
         "statement_id",
         "statement",

@@ -41,6 +41,10 @@ _GROUPS = {
     "method": "fulfillment_method",
     "site": "location_name",
 }
+# The groups that a request compares when it lists several values in the given field.
+_COMPARABLE = {"method": "methods", "channel": "channels", "site": "sites", "kind": "site_kinds"}
+_SITE = "lower(trim(location_name))"
+_IS_BEVERAGE = " OR ".join(f"category ILIKE '%{word}%'" for word in BEVERAGE_WORDS)
 _TITLES = {
     "revenue": "Revenue ($)",
     "tips": "Tips ($)",
@@ -67,7 +71,9 @@ def _quoted(value: Column) -> Column:
 
 
 def _each(values: Column, template: str, separator: str) -> Column:
-    return F.array_join(F.transform(values, lambda value: _text(template, *[value] * template.count("{}"))), separator)
+    """The template once per value, which takes the place of every {}."""
+    filled = F.transform(values, lambda value: _text(template, *[value] * template.count("{}")))
+    return F.array_join(filled, separator)
 
 
 def _among(column: str, values: Column) -> Column:
@@ -75,91 +81,102 @@ def _among(column: str, values: Column) -> Column:
 
 
 def _conditions(request: Column) -> Column:
-    on_lines = F.col("on_lines")
+    """The WHERE clause. A single day, site or item is compared with =, so that such statements share a template."""
+    on_lines, sites = F.col("on_lines"), request["sites"]
+    status = F.when(on_lines, "order_status").otherwise("status")
     day = F.when(on_lines, "DATE(order_created_at)").otherwise("DATE(created_at)")
     first, last = (request["period"][end].cast("string") for end in ("first", "last"))
     paid = _among("payment_type", request["payments"])
-    site = "lower(trim(location_name))"
     return F.concat_ws(
         " AND ",
-        _text("{} IN ('{}')", F.when(on_lines, "order_status").otherwise("status"), F.ifnull(request["status"], F.lit(COMPLETED))),
+        _text("{} IN ('{}')", status, F.ifnull(request["status"], F.lit(COMPLETED))),
         F.when(first == last, _text("{} = '{}'", day, first)).otherwise(_text("{} >= '{}'", day, first)),
         F.when(first != last, _text("{} <= '{}'", day, last)),
-        F.when(F.size(request["sites"]) == 1, _text(f"{site} = {{}}", _quoted(F.get(request["sites"], 0)))).otherwise(
-            _among(site, request["sites"])
-        ),
+        F.when(F.size(sites) == 1, _text(f"{_SITE} = {{}}", _quoted(F.get(sites, 0)))).otherwise(_among(_SITE, sites)),
         _text("({})", _each(request["site_kinds"], "location_name ILIKE '%{}%'", " OR ")),
         _among("fulfillment_method", request["methods"]),
         _among("source_name", request["channels"]),
         F.when(on_lines, _text("order_id IN (SELECT order_id FROM ai_orders WHERE {})", paid)).otherwise(paid),
         _text("lower(trim(item_name)) = {}", _quoted(request["item"])),
-        F.when(request["drinks"], f"({' OR '.join(f'category ILIKE {f"%{word}%"!r}' for word in BEVERAGE_WORDS)})"),
+        F.when(request["drinks"], f"({_IS_BEVERAGE})"),
         F.when(F.col("label_by") == "item", "item_name <> ''"),
         F.when(F.col("label_by") == "payment", "payment_type IS NOT NULL"),
     )
 
 
-def write_statements(questions: DataFrame) -> DataFrame:
-    """Turn each ``request`` into a ``statement``, a ``chart_type`` and a ``title``.
+def _layout(request: Column) -> dict[str, Column]:
+    """Which view answers a request, and what its labels and series stand for."""
+    breakdown = request["breakdown"]
+    about_products = breakdown.isin("item", "category") | request["item"].isNotNull() | request["drinks"]
+    compared = first_label({group: F.size(request[field]) > 1 for group, field in _COMPARABLE.items()})
+    over_time = F.ifnull(breakdown.isin(*_TIMELINES), F.lit(False))
+    label_by = F.ifnull(breakdown, compared)
+    return {
+        "on_lines": F.ifnull(about_products | (request["measure"] == "units"), F.lit(False)),
+        "measure": F.when(request.isNotNull(), F.ifnull(request["measure"], F.lit("revenue"))),
+        "label_by": label_by,
+        "series_by": F.when(over_time, compared),
+        "is_ranking": label_by.isNotNull() & ~over_time,
+        "places": F.ifnull(request["count"], F.lit(DEFAULT_RANKING_SIZE)).cast("string"),
+    }
 
-    Breakdowns over time are complete. Others are rankings, of the size that was asked for or a
-    default one. The statement is null if the views cannot answer the request.
-    """
-    request = F.col("request")
-    on_lines = (
-        request["breakdown"].isin("item", "category")
-        | (request["measure"] == "units")
-        | request["item"].isNotNull()
-        | request["drinks"]
-    )
-    compared = first_label(
-        {
-            group: F.size(request[field]) > 1
-            for group, field in (("method", "methods"), ("channel", "channels"), ("site", "sites"), ("kind", "site_kinds"))
-        }
-    )
-    over_time = request["breakdown"].isin(*_TIMELINES)
-    planned = questions.withColumns(
-        {
-            "on_lines": F.ifnull(on_lines, F.lit(False)),
-            "measure": F.when(request.isNotNull(), F.ifnull(request["measure"], F.lit("revenue"))),
-            "label_by": F.ifnull(request["breakdown"], compared),
-            "series_by": F.when(over_time, compared),
-        }
-    )
-    measure, label_by, series_by = F.col("measure"), F.col("label_by"), F.col("series_by")
+
+def _statement(request: Column) -> Column:
+    on_lines, measure, label_by, series_by = map(F.col, ("on_lines", "measure", "label_by", "series_by"))
+    site_kind = _text("CASE {} END", _each(request["site_kinds"], "WHEN location_name ILIKE '%{}%' THEN '{}'", " "))
 
     def grouping(name: Column) -> Column:
-        by_kind = _text("CASE {} END", _each(request["site_kinds"], "WHEN location_name ILIKE '%{}%' THEN '{}'", " "))
-        return F.when(name == "kind", by_kind).otherwise(_by_name({**_TIMELINES, **_GROUPS}, name))
+        return F.when(name == "kind", site_kind).otherwise(_by_name(_TIMELINES | _GROUPS, name))
 
-    value = F.when(F.col("on_lines"), _by_name(_LINE_MEASURES, measure)).otherwise(_by_name(_ORDER_MEASURES, measure))
-    size = F.ifnull(request["count"], F.lit(DEFAULT_RANKING_SIZE)).cast("string")
+    direction = F.when(request["lowest"], "ASC").otherwise("DESC")
     ending = (
-        F.when(series_by.isNotNull(), " GROUP BY 1, 2 ORDER BY 1, 2")
-        .when(over_time, " GROUP BY 1 ORDER BY 1")
-        .when(label_by.isNull(), "")
-        .otherwise(_text(" GROUP BY 1 ORDER BY 2 {}, 1 LIMIT {}", F.when(request["lowest"], "ASC").otherwise("DESC"), size))
+        F.when(F.col("is_ranking"), _text(" GROUP BY 1 ORDER BY 2 {}, 1 LIMIT {}", direction, F.col("places")))
+        .when(series_by.isNotNull(), " GROUP BY 1, 2 ORDER BY 1, 2")
+        .when(label_by.isNotNull(), " GROUP BY 1 ORDER BY 1")
+        .otherwise("")
     )
-    statement = _text(
+    return _text(
         "SELECT {}{} AS value FROM {} WHERE {}{}",
         F.concat_ws("", _text("{} AS label, ", grouping(label_by)), _text("{} AS series, ", grouping(series_by))),
-        value,
-        F.when(F.col("on_lines"), "ai_order_items").otherwise("ai_orders"),
+        F.when(on_lines, _by_name(_LINE_MEASURES, measure)).otherwise(_by_name(_ORDER_MEASURES, measure)),
+        F.when(on_lines, "ai_order_items").otherwise("ai_orders"),
         _conditions(request),
         ending,
     )
-    chart_type = first_label(
+
+
+def _chart_type() -> Column:
+    measure, label_by, has_series = F.col("measure"), F.col("label_by"), F.col("series_by").isNotNull()
+    return first_label(
         {
             "card": label_by.isNull(),
             "table": measure == "peak_hour",
-            "line-multi": label_by.isin("day", "week") & series_by.isNotNull(),
+            "line-multi": label_by.isin("day", "week") & has_series,
             "line": label_by.isin("day", "week"),
-            "bar-grouped": series_by.isNotNull(),
+            "bar-grouped": has_series,
             "pie": label_by.isin("payment", "channel") & (measure != "average"),
             "bar-horizontal": label_by == "item",
         }
     ).otherwise("bar")
-    ranking = F.when(ending.contains("LIMIT"), _text("({} {})", F.when(request["lowest"], "bottom").otherwise("top"), size))
-    title = F.concat_ws(" ", _by_name(_TITLES, measure), request["status"], _text("by {}", label_by), ranking)
-    return planned.select(*questions.columns, statement.alias("statement"), chart_type.alias("chart_type"), title.alias("title"))
+
+
+def _title(request: Column) -> Column:
+    ranking = _text("({} {})", F.when(request["lowest"], "bottom").otherwise("top"), F.col("places"))
+    measure, breakdown = _by_name(_TITLES, F.col("measure")), _text("by {}", F.col("label_by"))
+    return F.concat_ws(" ", measure, request["status"], breakdown, F.when(F.col("is_ranking"), ranking))
+
+
+def write_statements(questions: DataFrame) -> DataFrame:
+    """Turn each ``request`` into a ``statement``, a ``chart_type``, a ``title``, and whether it ``is_ranking``.
+
+    Breakdowns over time are complete. Others are rankings, of the size that was asked for or a
+    default one. The statement is null if the views cannot answer the request.
+    """
+    request = F.col("request")
+    return questions.withColumns(_layout(request)).select(
+        *questions.columns,
+        _statement(request).alias("statement"),
+        _chart_type().alias("chart_type"),
+        _title(request).alias("title"),
+        "is_ranking",
+    )

@@ -10,10 +10,11 @@ from tillbook.plans.catalog.building import (
 )
 from tillbook.plans.catalog.matching import product_match_groups, similar_item_names
 from tillbook.plans.catalog.suggestions import suggest_item_categories
-from tillbook.plans.catalog.verification import catalog_verification_summary, verify_item_catalog
+from tillbook.plans.catalog.verification import catalog_coverage, catalog_verification_summary, verify_item_catalog
 
 __all__ = [
     "build_item_catalog",
+    "catalog_coverage",
     "catalog_verification_summary",
     "clean_categories",
     "clean_item_names",

@@ -77,7 +77,7 @@ def _generated(warehouse: Warehouse) -> DataFrame:
 
 
 def _save(warehouse: Warehouse, name: str, catalog: DataFrame) -> str:
-    return warehouse.table(name).commit_next(lambda path: write_catalog(catalog, path)).path
+    return warehouse.table(name).write_files(lambda path: write_catalog(catalog, path)).path
 
 
 def build_item_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,10 +25,12 @@ def similar_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.col("a").alias("name_a"), F.col("b").alias("name_b")),
         F.struct(F.col("b").alias("name_a"), F.col("a").alias("name_b")),
     )
-    pairs = near_pairs(names, "name").select(F.inline(both_ways), "distance").union(names.select("name", "name", F.lit(0)))
+    equal = names.select("name", "name", F.lit(0))
+    pairs = near_pairs(names, "name").select(F.inline(both_ways), "distance").union(equal)
     for side in ("a", "b"):
         pairs = lookup(pairs, uses.toDF(f"source_{side}", f"name_{side}"), [f"name_{side}"])
-    return pairs.where(F.col("source_a") < F.col("source_b")).select("source_a", "name_a", "source_b", "name_b", "distance")
+    across_sources = pairs.where(F.col("source_a") < F.col("source_b"))
+    return across_sources.select("source_a", "name_a", "source_b", "name_b", "distance")
 
 
 def product_match_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, or_empty, or_zero, using
-from tillbook.functions.json_values import fields
+from tillbook.functions.json_values import json_object
 from tillbook.functions.menu_text import clean_item_name, variation_suffix
 from tillbook.model import CATALOG_COMMENT, ITEM_KEY, SOURCES
 from tillbook.operators.merging import earliest, latest, lookup
-from tillbook.operators.rows import with_document
+from tillbook.operators.rows import with_parsed
 from tillbook.sources.channels import per_channel, square
 from tillbook.sources.channels.layout import Channel
 
@@ -25,7 +25,7 @@ def curated_entries(item_catalog: DataFrame) -> DataFrame:
 @cache
 def _mentions_in_file() -> Column:
     def of_all_orders(channel: Channel) -> Column:
-        orders = fields("document", f"orders:array<struct<{channel.mentions.schema}>>")["orders"]
+        orders = json_object("body", {"orders": [channel.mentions.shape]})["orders"]
         return F.flatten(F.filter(F.transform(orders, channel.mentions.convert), lambda found: found.isNotNull()))
 
     return per_channel(of_all_orders)
@@ -34,8 +34,8 @@ def _mentions_in_file() -> Column:
 def sold_items(files: DataFrame) -> DataFrame:
     """Every item id on an order in the export files, as it was first spelled, with its ``occurrences``."""
     mentions = (
-        with_document(files.where(F.col("source_name").isin(*SOURCES)), "body")
-        .select("source_name", "arrived_at", "file_id", F.posexplode(_mentions_in_file()).alias("position", "mention"))
+        with_parsed(files.where(F.col("source_name").isin(*SOURCES)), mentions=_mentions_in_file())
+        .select("source_name", "arrived_at", "file_id", F.posexplode("mentions").alias("position", "mention"))
         .select("source_name", "arrived_at", "file_id", "position", "mention.*")
         .where(F.col("item_id").isNotNull())
     )

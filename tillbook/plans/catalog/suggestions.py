@@ -1,49 +1,83 @@
 """Learning categories from the words in curated item names."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import named
+from tillbook.functions.basics import named, record
 from tillbook.model import ITEM_KEY, UNKNOWN_CATEGORY
 from tillbook.operators.merging import lookup
+from tillbook.operators.ranking import top_per_group
+from tillbook.operators.rows import spread
 from tillbook.plans.catalog.menu import curated_entries
-from tillbook.sources.warehouse import Warehouse, read_table
+from tillbook.sources.folders import checkpoint
+from tillbook.sources.warehouse import Warehouse
 
-_ANY_NAME = ""
+_WORD_KEY = ["source_name", "word"]
+_IN_EVERY_NAME = ""
 _DECISIVENESS = 3
 
 
-def suggest_categories(item_catalog: DataFrame) -> DataFrame:
-    """Suggest a category for every named entry, from the labels of the other entries of its source.
-
-    Each word of a name votes for a label with the share of other labelled names containing it that
-    carry the label. Shares are raised to a power, so one telling word ("latte") outvotes several
-    that go with anything ("smoky"). A word that every name has adds the source's overall shares,
-    which decide when nothing else is known. The entry's own label is taken out of every count it
-    sees, which makes each suggestion an exact leave-one-out prediction.
-    """
-    words = F.array_distinct(F.array_append(F.regexp_extract_all(F.lower("name"), F.lit(r"(?U)\w+"), 0), _ANY_NAME))
+def _entry_words(item_catalog: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("name"), F.lit(r"(?U)\w+"), 0)
     label = F.when(~F.col("category").isin("", UNKNOWN_CATEGORY), F.col("category"))
-    entry_words = (
+    return (
         curated_entries(item_catalog)
         .where(F.col("name") != "")
-        .select(*ITEM_KEY, label.alias("curated_category"), F.explode(words).alias("word"))
+        .select(
+            *ITEM_KEY,
+            label.alias("curated_category"),
+            F.explode(F.array_distinct(F.array_append(words, _IN_EVERY_NAME))).alias("word"),
+        )
     )
-    word_key = ["source_name", "word"]
-    counts = (
-        entry_words.where(F.col("curated_category").isNotNull())
-        .groupBy(*word_key, F.col("curated_category").alias("label"))
-        .agg(F.count("*").alias("with_label"))
-        .withColumn("with_word", F.sum("with_label").over(Window.partitionBy(*word_key)))
+
+
+def _word_model(entry_words: DataFrame) -> DataFrame:
+    """Per word, the number of labelled ``names`` that contain it and their two ``commonest`` labels.
+
+    Two are enough: with any one name taken out, the commonest label is still among them.
+    """
+    labelled = entry_words.where(F.col("curated_category").isNotNull())
+    counts = checkpoint(labelled.groupBy(*_WORD_KEY, F.col("curated_category").alias("label")).count())
+    commonest = (
+        top_per_group(counts, _WORD_KEY, [F.desc("count"), F.desc("label")], 2, "place")
+        .groupBy(*_WORD_KEY)
+        .agg(F.collect_list(F.struct("count", "label")).alias("commonest"))
+    )
+    return commonest.join(counts.groupBy(*_WORD_KEY).agg(F.sum("count").alias("names")), _WORD_KEY)
+
+
+def _commonest_among_others(own_label: Column) -> Column:
+    def without_own(place: int) -> Column:
+        candidate = F.get("commonest", place)
+        own = candidate["label"].eqNullSafe(own_label).cast("int")
+        return record(count=candidate["count"] - own, label=candidate["label"])
+
+    return F.greatest(without_own(0), without_own(1))
+
+
+def suggest_categories(item_catalog: DataFrame) -> DataFrame:
+    """Suggest a category for every named entry, from the labels of the other entries of its source.
+
+    Each word of a name votes for the commonest label of the other names that contain it, with the
+    share of them that carry it. Shares are raised to a power, so one telling word ("latte") outvotes
+    several that go with anything ("smoky"). A word that every name has decides when nothing else is
+    known. The entry's own label is taken out of every count it sees, which makes each suggestion an
+    exact leave-one-out prediction.
+    """
+    entry, own_label = [*ITEM_KEY, "curated_category"], F.col("curated_category")
+    supporters, others = F.col("choice.count"), F.col("names") - own_label.isNotNull().cast("int")
+    entry_words = _entry_words(item_catalog)
+    scores = (
+        lookup(entry_words, _word_model(entry_words), _WORD_KEY, "left")
+        .withColumn("choice", _commonest_among_others(own_label))
+        .groupBy(*entry, "choice.label")
+        .agg(F.sum(F.when(supporters > 0, F.pow(supporters / (others + 1), _DECISIVENESS))).alias("score"))
     )
-    others_with_label = F.col("with_label") - F.col("label").eqNullSafe(F.col("curated_category")).cast("int")
-    others_with_word = F.col("with_word") - F.col("curated_category").isNotNull().cast("int")
-    vote = F.when(others_with_label > 0, F.pow(others_with_label / (others_with_word + 1), _DECISIVENESS))
-    entry = [*ITEM_KEY, "curated_category"]
-    scores = lookup(entry_words, counts, word_key, "left").groupBy(*entry, "label").agg(F.sum(vote).alias("score"))
     # Single precision hides the last bits of a sum, which depend on the order of its terms.
-    best = F.min(F.when(F.col("score") > 0, F.struct(-F.col("score").cast("float"), "label")))
-    return scores.groupBy(*entry).agg(*named(suggested_category=best["label"], confidence=F.max("score") / F.sum("score")))
+    best = F.max(F.when(F.col("score") > 0, F.struct(F.col("score").cast("float"), "label")))
+    return scores.groupBy(*entry).agg(
+        best["label"].alias("suggested_category"), (F.max("score") / F.sum("score")).alias("confidence")
+    )
 
 
 def agreement(suggestions: DataFrame) -> DataFrame:
@@ -55,7 +89,7 @@ def agreement(suggestions: DataFrame) -> DataFrame:
 
 def suggest_item_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest categories to fill gaps and question doubtful ones; held-out accuracy goes to ``category_agreement``."""
-    warehouse = Warehouse(spark, output_dir)
-    suggestions = warehouse.replace("category_suggestions", suggest_categories(read_table(spark, data_dir, "item_catalog")))
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    suggestions = warehouse.replace("category_suggestions", suggest_categories(spread(warehouse.read("item_catalog"))))
     warehouse.replace("category_agreement", agreement(suggestions))
     return suggestions

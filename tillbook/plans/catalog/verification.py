@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.basics import first_label, named, present
 from tillbook.functions.menu_text import clean_category
-from tillbook.model import ITEM_KEY, SOURCES
+from tillbook.functions.clock import utc_date
+from tillbook.model import ITEM_KEY, SOURCES, UNKNOWN_CATEGORY
 from tillbook.operators.filling import with_total
 from tillbook.plans.catalog import menu
+from tillbook.plans.facts import sold_lines, sum_where
 from tillbook.sources.folders import checkpoint
 from tillbook.sources.warehouse import Warehouse, read_table
 
@@ -54,7 +56,8 @@ def summarize(checked: DataFrame) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_catalog(*(read_table(spark, data_dir, name) for name in ("item_catalog", "feed_files", "square_catalog")))
+    tables = (read_table(spark, data_dir, name) for name in ("item_catalog", "feed_files", "square_catalog"))
+    return check_catalog(*tables)
 
 
 def verify_item_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,3 +79,20 @@ def catalog_verification_summary(spark: SparkSession, data_dir: str) -> DataFram
         ),
         "verdict",
     )
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and UTC month, the sold lines and revenue that product reports miss for lack of a catalog entry."""
+    unnamed = F.col("item_name") == ""
+    return (
+        sold_lines(spark, data_dir, "created_at")
+        .groupBy("source_name", F.trunc(utc_date("created_at"), "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(unnamed).alias("unnamed_lines"),
+            F.count_if(F.col("category").isin("", UNKNOWN_CATEGORY)).alias("uncategorized_lines"),
+            F.sum("total_price").alias("revenue"),
+            sum_where(unnamed, "total_price").alias("unnamed_revenue"),
+        )
+        .withColumn("unnamed_share", F.try_divide("unnamed_revenue", "revenue"))
+    )

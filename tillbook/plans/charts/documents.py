@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label, named, or_empty
-from tillbook.functions.json_values import fields, string
-from tillbook.operators.rows import pin, with_document
+from tillbook.functions.basics import first_label, or_empty
+from tillbook.functions.json_values import VARIANT, string
+from tillbook.operators.rows import readable_documents
 from tillbook.sources.warehouse import read_table
 
 # The chart types that the dashboard draws, and the settings that name one key of the data points.
 CHART_TYPES = ("bar", "bar-horizontal", "bar-grouped", "line", "line-multi", "pie", "card", "table")
 KEY_SETTINGS = ("xAxis", "yAxis", "nameKey", "valueKey")
 
-_CHART_SCHEMA = f"""chart:struct<type:variant, title:variant, data:array<map<string,variant>>, series:array<variant>,
-    {",".join(f"{setting}:variant" for setting in KEY_SETTINGS)}>"""
+_CHART = {
+    **dict.fromkeys(("type", "title", *KEY_SETTINGS), VARIANT),
+    "series": [VARIANT],
+    "data": ["map<string,string>"],
+}
 
 
 def _verdict(chart: Column) -> Column:
@@ -34,14 +37,15 @@ def _verdict(chart: Column) -> Column:
 
 def validate_charts(messages: DataFrame) -> DataFrame:
     """For each message that stores a chart: its type, its number of points, and what is wrong with it, or 'ok'."""
-    documents = with_document(messages.where(F.col("metadata").isNotNull()), "metadata")
-    chart = F.col("chart")
+    chart = F.col("document.chart")
     return (
-        pin(documents, chart=fields("document", _CHART_SCHEMA)["chart"])
+        readable_documents(messages.where(F.col("metadata").isNotNull()), "metadata", {"chart": _CHART})
         .where(chart.isNotNull())
         .select(
             "message_id",
-            *named(chart_type=string(chart["type"]), point_count=F.array_size(chart["data"]), verdict=_verdict(chart)),
+            string(chart["type"]).alias("chart_type"),
+            F.array_size(chart["data"]).alias("point_count"),
+            _verdict(chart).alias("verdict"),
         )
         .distinct()
     )

@@ -86,4 +86,5 @@ def chart_location_table(spark: SparkSession, data_dir: str) -> DataFrame:
             "average_minutes": F.try_divide(F.col("micros").cast("double"), "timed_orders") / _MICROS_PER_MINUTE,
         }
     )
-    return scorecard.select(*(F.col(key).alias(key, metadata={"label": label}) for key, label in SCORECARD_LABELS.items()))
+    labelled = (F.col(key).alias(key, metadata={"label": label}) for key, label in SCORECARD_LABELS.items())
+    return scorecard.select(*labelled)

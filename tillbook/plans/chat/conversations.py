@@ -31,7 +31,8 @@ def conversation_list(spark: SparkSession, data_dir: str) -> DataFrame:
             *named(message_count=or_zero("messages"), last_activity=F.greatest("updated_at", "last_posted")),
         )
     )
-    return number_rows(conversations, [F.desc("last_activity"), "conversation_id"], "list_position", within="account_id")
+    newest_first = [F.desc("last_activity"), "conversation_id"]
+    return number_rows(conversations, newest_first, "list_position", within="account_id")
 
 
 def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,9 @@ def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_context(spark: SparkSession, data_dir: str, count: int = CONTEXT_MESSAGES) -> DataFrame:
     """Each conversation's last ``count`` messages, oldest first, and how many came before them."""
     newest_first = [F.desc(name) for name in MESSAGE_ORDER]
+    messages = valid_messages(spark, data_dir, "role", "content")
     recent = (
-        top_per_group(valid_messages(spark, data_dir, "role", "content"), ["conversation_id"], newest_first, count, "age")
+        top_per_group(messages, ["conversation_id"], newest_first, count, "age")
         .groupBy("conversation_id")
         .agg(F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, "role", "content"))).alias("recent"))
     )

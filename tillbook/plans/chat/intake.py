@@ -42,8 +42,9 @@ def judge_messages(posted: DataFrame, conversations: DataFrame) -> DataFrame:
 
 def touch_conversations(conversations: DataFrame, messages: DataFrame) -> DataFrame:
     """Move each conversation's ``updated_at`` forward to its latest reply among ``messages``."""
-    replies = messages.where(F.col("role") == "ai").groupBy("conversation_id").agg(F.max("created_at").alias("replied_at"))
-    touched = conversations.join(replies, "conversation_id", "left")
+    replies = messages.where(F.col("role") == "ai")
+    last_replies = replies.groupBy("conversation_id").agg(F.max("created_at").alias("replied_at"))
+    touched = conversations.join(last_replies, "conversation_id", "left")
     return touched.withColumn("updated_at", F.greatest("updated_at", "replied_at")).select(*conversations.columns)
 
 
@@ -69,6 +70,7 @@ def chat_message_intake(spark: SparkSession, data_dir: str, output_dir: str | No
         }
     )
     activity = written["chat_conversations"].select("conversation_id", "updated_at")
+    updated_at = F.when(accepted, F.col("updated_at")).alias("conversation_updated_at")
     return judged.join(activity, "conversation_id", "left").select(
-        "message_id", "conversation_id", "outcome", F.when(accepted, F.col("updated_at")).alias("conversation_updated_at")
+        "message_id", "conversation_id", "outcome", updated_at
     )

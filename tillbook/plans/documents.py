@@ -1,13 +1,15 @@
 """Reading the raw table: which versions of an entity to use, and parsing their documents."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label
+from tillbook.functions.json_values import json_object, merge_shapes
 from tillbook.model import ENTITY_KEY, SOURCES
 from tillbook.operators.merging import latest
-from tillbook.operators.rows import pin, with_document
-from tillbook.sources.channels import document_part
+from tillbook.operators.rows import pin, with_parsed
+from tillbook.sources.channels import CHANNELS, per_channel
 
 VERSION_ORDER = ["landed_at", "raw_id"]
 
@@ -19,14 +21,29 @@ def all_versions(raw: DataFrame, *entity_types: str) -> DataFrame:
 
 
 def latest_versions(raw: DataFrame, *entity_types: str) -> DataFrame:
-    """Each entity's last landed row. Older versions are dropped before anything is parsed."""
-    return latest(all_versions(raw, *entity_types), ENTITY_KEY, VERSION_ORDER)
+    """Each entity's last landed row. Older versions are dropped before anything is parsed.
+
+    Rows of a single type are grouped by source and id alone, so that a join on those moves no
+    document a second time.
+    """
+    keys = ENTITY_KEY if len(entity_types) > 1 else ["source_name", "source_entity_id"]
+    return latest(all_versions(raw, *entity_types), keys, VERSION_ORDER)
+
+
+def read_parts(versions: DataFrame, *parts: str, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """Parse each document once, with its channel's schema, and add the named parts of a ``Channel``.
+
+    ``unreadable`` tells why a document has none: it is 'malformed', or from an 'unknown_source'.
+    """
+
+    def document(source: str) -> Column:
+        shape = merge_shapes(*(getattr(CHANNELS[source], part).shape for part in parts))
+        return F.when(F.col("source_name") == source, json_object("data", shape))
 
+    def converted(part: str) -> Column:
+        return per_channel(lambda channel: getattr(channel, part).of(channel.name), sources)
 
-def read_parts(versions: DataFrame, *parts: str) -> DataFrame:
-    """Parse each document once and add the named parts, plus ``unreadable``: why there are none."""
-    unreadable = first_label(
-        {"unknown_source": ~F.col("source_name").isin(*SOURCES), "malformed": F.col("document").isNull()}
-    )
-    documents = with_document(versions, "data")
-    return pin(documents, unreadable=unreadable, **{part: document_part(part) for part in parts}).drop("document")
+    malformed = per_channel(lambda channel: F.when(F.isnull(channel.name), "malformed"), sources)
+    parsed = with_parsed(versions, **{source: document(source) for source in sources})
+    read = pin(parsed, unreadable=malformed.otherwise("unknown_source"), **{part: converted(part) for part in parts})
+    return read.drop(*sources)

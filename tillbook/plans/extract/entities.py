@@ -5,57 +5,52 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label, present, record, using
-from tillbook.functions.json_values import fields
-from tillbook.model import ENTITY_KEY, SOURCES, TABLES
-from tillbook.operators.rows import pin, with_document
+from tillbook.functions.basics import first_label, or_zero, present, record, using
+from tillbook.functions.json_values import TEXT, json_object
+from tillbook.model import ENTITY_KEY, ENTITY_TYPES, SOURCES, TABLES
+from tillbook.operators.rows import with_parsed
 from tillbook.sources.channels import per_channel
 from tillbook.sources.channels.layout import Channel
 
 ARRIVAL_ORDER = ["created_at", "file_id", "element_no"]
 
 
+@cache
 def _id_arrays(channel: Channel) -> Column:
-    """For each of the channel's arrays in ``document``, its entity type and its elements' ids."""
-    arrays = channel.entity_arrays
-    bundle = fields("document", ",".join(f"{array.key}:array<struct<{array.id_field}:string>>" for array in arrays))
-    return using(
-        bundle,
-        lambda file: F.array(*(record(entity_type=F.lit(a.entity_type), ids=file[a.key][a.id_field]) for a in arrays)),
-    )
+    """For each of the channel's arrays, its entity type and its elements' ids; null if the file is malformed."""
 
+    def listing(file: Column) -> Column:
+        arrays = (record(entity_type=F.lit(a.entity_type), ids=file[a.key][a.id_field]) for a in channel.entity_arrays)
+        return F.when(file.isNotNull(), F.array(*arrays))
 
-def _text_arrays(channel: Channel) -> Column:
-    """The same arrays' elements as text. Printing the variant instead would turn 12.0 into 12."""
-    arrays = channel.entity_arrays
-    bundle = F.from_json("body", ",".join(f"{array.key} array<string>" for array in arrays))
-    return using(bundle, lambda file: F.array(*(file[array.key] for array in arrays)))
+    return using(json_object("body", {array.key: [{array.id_field: TEXT}] for array in channel.entity_arrays}), listing)
 
 
 @cache
-def _arrays() -> Column:
-    def paired(array: Column, texts: Column) -> Column:
-        elements = F.zip_with(array["ids"], texts, lambda key, text: record(source_entity_id=present(key), data=text))
-        return record(entity_type=array["entity_type"], elements=elements)
-
-    return F.zip_with(per_channel(_id_arrays), per_channel(_text_arrays), paired)
+def _text_arrays(channel: Channel) -> Column:
+    """The elements of the same arrays as JSON text."""
+    keys = [array.key for array in channel.entity_arrays]
+    bundle = F.from_json("body", ",".join(f"{key} array<string>" for key in keys))
+    return using(bundle, lambda file: F.array(*(file[key] for key in keys)))
 
 
 def unpack(files: DataFrame) -> DataFrame:
-    """One row per file: its entity ``arrays``, or its ``body`` and the ``reason`` it can't be read."""
+    """One row per file: its entity ``arrays`` and their ``texts``, or its ``body`` and the ``reason`` it has none."""
+    malformed = F.col("arrays").isNull()
     reason = first_label(
         {
             "unknown_source": ~F.col("source_name").isin(*SOURCES),
-            "empty": ~F.col("body").rlike(r"\S"),
-            "malformed": F.col("document").isNull(),
+            "empty": malformed & ~F.col("body").rlike(r"\S"),
+            "malformed": malformed,
         }
     )
-    readable = F.col("reason").isNull()
-    return (
-        with_document(files, "body")
-        .withColumn("reason", reason)
-        .withColumns({"arrays": F.when(readable, _arrays()), "body": F.when(~readable, F.col("body"))})
-        .drop("document")
+    return with_parsed(files, arrays=per_channel(_id_arrays)).withColumns(
+        {
+            "reason": reason,
+            "texts": F.when(~malformed, per_channel(_text_arrays)),
+            "longest_array": or_zero(F.array_max(F.transform("arrays.ids", F.array_size))),
+            "body": F.when(malformed, F.col("body")),
+        }
     )
 
 
@@ -64,36 +59,34 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNotNull()).select(*TABLES["unreadable_files"])
 
 
-def occurrences(unpacked: DataFrame) -> DataFrame:
+def occurrences(unpacked: DataFrame, *file_columns: str) -> DataFrame:
     """One row each time a file carries an entity. Elements without an id are dropped."""
+    file = ["source_name", "created_at", "file_id", *file_columns]
+    elements = F.arrays_zip(F.col("arrays.ids").alias("source_entity_id"), F.col("texts").alias("data"))
     return (
-        unpacked.select("source_name", "arrived_at", "file_id", F.inline_outer("arrays"))
-        .select("*", F.posexplode("elements").alias("position", "element"))
-        .select("*", "element.*", F.col("arrived_at").alias("created_at"), (F.col("position") + 1).alias("element_no"))
-        .where(F.col("source_entity_id").isNotNull())
-        .select(*ENTITY_KEY, *ARRIVAL_ORDER, "data")
+        unpacked.withColumnRenamed("arrived_at", "created_at")
+        .select(*file, F.inline(F.arrays_zip("arrays", "texts")))
+        .select(*file, "arrays.entity_type", F.posexplode(elements).alias("position", "element"))
+        .select("*", "element.*", (F.col("position") + 1).alias("element_no"))
+        .where(F.col("source_entity_id") != "")
+        .select(*ENTITY_KEY, *ARRIVAL_ORDER, "data", *file_columns)
     )
 
 
 def tally(files: DataFrame) -> DataFrame:
     """Per known source: files, unreadable files, elements of each type, and elements without an id."""
-
-    def elements(count) -> Column:
-        return F.sum(F.aggregate("arrays", F.lit(0), lambda total, array: total + F.greatest(count(array), F.lit(0))))
-
-    def of_type(entity_type: str) -> Column:
-        return elements(
-            lambda array: F.when(array["entity_type"] == entity_type, F.size(F.filter(array["ids"], lambda key: key != "")))
-        )
-
-    known = with_document(files.where(F.col("source_name").isin(*SOURCES)), "body")
-    return (
-        pin(known, arrays=per_channel(_id_arrays))
-        .groupBy("source_name")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.count_if(F.col("document").isNull()).alias("unreadable_files"),
-            *(of_type(entity_type).alias(f"{entity_type}_count") for entity_type in ("location", "order", "payment")),
-            elements(lambda array: F.size(F.filter(array["ids"], lambda key: present(key).isNull()))).alias("dropped_count"),
-        )
+    identified = F.array_size(F.filter("array.ids", lambda key: present(key).isNotNull()))
+    arrays = (
+        with_parsed(files.where(F.col("source_name").isin(*SOURCES)), arrays=per_channel(_id_arrays))
+        .select("source_name", F.posexplode_outer("arrays").alias("position", "array"))
+        .withColumn("identified", identified)
+    )
+    return arrays.groupBy("source_name").agg(
+        F.count_if(or_zero("position") == 0).alias("file_count"),
+        F.count_if(F.isnull("position")).alias("unreadable_files"),
+        *(
+            F.sum(F.when(F.col("array.entity_type") == entity_type, F.col("identified"))).alias(f"{entity_type}_count")
+            for entity_type in ENTITY_TYPES
+        ),
+        F.sum(F.array_size("array.ids") - F.col("identified")).alias("dropped_count"),
     )

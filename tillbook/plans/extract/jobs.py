@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import first_label
-from tillbook.model import ENTITY_KEY, SOURCES
+from tillbook.model import ENTITY_KEY, ENTITY_TYPES, SOURCES
 from tillbook.operators.filling import with_total
 from tillbook.operators.merging import latest
-from tillbook.operators.rows import union_all
+from tillbook.operators.ranking import sum_before
 from tillbook.plans.extract import entities
 from tillbook.sources.channels import CHANNELS
 from tillbook.sources.folders import new_run_folder, stage
@@ -20,36 +20,40 @@ from tillbook.sources.warehouse import Warehouse, read_table
 log = logging.getLogger(__name__)
 
 
+def number_occurrences(unpacked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The files' entities with a ``raw_id`` above all stored ones, which rises in order of arrival.
+
+    Each file reserves a range of ids, so only the list of files is sorted and no document is.
+    """
+    arrival = ["arrived_at", "file_id", "file_name"]
+    ranges = sum_before(unpacked.select(*arrival, "longest_array"), arrival, "longest_array", "reserved")
+    highest_id = stored.agg(F.greatest(F.max("raw_id"), F.lit(0))).scalar()
+    slot = (F.col("reserved") + F.col("element_no") - 1) * len(ENTITY_TYPES)
+    raw_id = highest_id + slot + F.array_position(F.lit(list(ENTITY_TYPES)), F.col("entity_type"))
+    landed = entities.occurrences(unpacked.join(ranges.drop("longest_array"), arrival, "left"), "reserved")
+    return landed.withColumn("raw_id", raw_id).drop("reserved")
+
+
 def merge_raw(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """One current document per entity, with the ``action`` taken and what was stored before.
 
-    A landed document wins unless the stored one is newer. Stored entities keep their ``raw_id``;
-    new ones get higher ids that rise in order of arrival.
+    A landed document wins unless the stored one is newer. Stored entities keep their ``raw_id``.
     """
-    versions = union_all([stored.withColumn("landed", F.lit(False)), landed.withColumn("landed", F.lit(True))])
+    versions = stored.withColumn("landed", F.lit(False)).unionByName(landed.withColumn("landed", F.lit(True)))
     stored_version = F.when(~F.col("landed"), F.struct("created_at", "raw_id"))
-    is_new = F.col("stored_versions") == 0
     merged = latest(
         versions,
         ENTITY_KEY,
-        ["created_at", "landed", "raw_id", "file_id", "element_no"],
+        ["created_at", "landed", "raw_id"],
         F.max(stored_version)["raw_id"].alias("stored_raw_id"),
         F.count(stored_version).alias("stored_versions"),
-    ).withColumn("action", first_label({"inserted": is_new, "updated": F.col("landed")}).otherwise("kept"))
-
-    highest_id = stored.agg(F.greatest(F.max("raw_id"), F.lit(0))).scalar()
-    inserted = (
-        merged.where(is_new)
-        .repartitionByRange(*entities.ARRIVAL_ORDER)
-        .sortWithinPartitions(*entities.ARRIVAL_ORDER, *ENTITY_KEY)
-        .withColumn("raw_id", highest_id + 1 + F.monotonically_increasing_id())
     )
-    existing = merged.where(~is_new).withColumn("raw_id", F.col("stored_raw_id"))
-    return existing.unionByName(inserted).drop("landed")
+    action = first_label({"inserted": F.col("stored_versions") == 0, "updated": F.col("landed")}).otherwise("kept")
+    return merged.withColumns({"raw_id": F.ifnull("stored_raw_id", "raw_id"), "action": action}).drop("landed")
 
 
 def _warn_about_absent_files(unpacked: DataFrame, sources: Sequence[str]) -> None:
-    expected = [(channel.name, file) for channel in CHANNELS if channel.name in sources for file in channel.export_files]
+    expected = [(source, file) for source in sources for file in CHANNELS[source].export_files]
     counts = [F.count_if((F.col("source_name") == name) & F.col("file_name").contains(file)) for name, file in expected]
     for (name, file), count in zip(expected, unpacked.select(*counts).first()):
         if not count:
@@ -67,10 +71,11 @@ def extract(warehouse: Warehouse, files: DataFrame, source: str | None = None) -
         files = files.where(F.col("source_name") == source)
     unpacked = stage(entities.unpack(files))
     _warn_about_absent_files(unpacked, [source] if source else SOURCES)
+    stored = warehouse.read_or_empty("raw_data")
     set_aside = warehouse.read_or_empty("unreadable_files").unionByName(entities.unreadable(unpacked))
     written = warehouse.replace_all(
         {
-            "raw_data": merge_raw(warehouse.read_or_empty("raw_data"), entities.occurrences(unpacked)),
+            "raw_data": merge_raw(stored, number_occurrences(unpacked, stored)),
             "unreadable_files": latest(set_aside, ["file_id"], ["arrived_at"]),
         }
     )

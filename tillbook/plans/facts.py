@@ -16,6 +16,7 @@ from tillbook.sources.warehouse import read_table
 
 
 def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that count as sales, whether or not their location is known."""
     return read_table(spark, data_dir, "pos_orders").where(F.col("status") == COMPLETED)
 
 

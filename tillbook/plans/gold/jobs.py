@@ -8,7 +8,7 @@ from tillbook.functions.clock import utc_date
 from tillbook.model import COMPLETED, UNKNOWN_CATEGORY
 from tillbook.plans.extract.jobs import extract, restored_landing
 from tillbook.plans.gold import views
-from tillbook.plans.load.steps import UNASSIGNED_ACCOUNT, Load
+from tillbook.plans.load.run import UNASSIGNED_ACCOUNT, run_load
 from tillbook.sources.landing import read_exports
 from tillbook.sources.warehouse import Warehouse, read_table
 
@@ -55,7 +55,7 @@ def daily_sales(ai_orders: DataFrame, ai_order_items: DataFrame) -> DataFrame:
 def landing_to_gold(warehouse: Warehouse, landing_dir: str, account_id: str = UNASSIGNED_ACCOUNT) -> DataFrame:
     """Extract a landing folder, load it, publish both views and return the daily sales in them."""
     extract(warehouse, read_exports(warehouse.spark, landing_dir))
-    gold = views.both_views(Load(warehouse, account_id=account_id).run().tables)
+    gold = views.both_views(run_load(warehouse, account_id=account_id))
     views.publish(gold)
     return daily_sales(gold["ai_orders"], gold["ai_order_items"])
 

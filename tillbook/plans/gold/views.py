@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.json_values import TEXT
 from tillbook.operators.rows import with_fields
 
 # The metadata keys that have a column of their own in the orders view.
@@ -35,7 +36,16 @@ _ORDER_COLUMNS = (
     "tip_amount",
     "total_amount",
 )
-_LINE_COLUMNS = ("order_item_id", "order_id", "source_name", "item_name", "quantity", "unit_price", "total_price", "category")
+_LINE_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "source_name",
+    "item_name",
+    "quantity",
+    "unit_price",
+    "total_price",
+    "category",
+)
 
 
 def _places(locations: DataFrame, *columns: str) -> DataFrame:
@@ -45,7 +55,7 @@ def _places(locations: DataFrame, *columns: str) -> DataFrame:
 def orders_view(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Orders at known locations, with the location's fields and common metadata keys as text."""
     located = orders.join(_places(locations, "name", "city", "state"), "location_id")
-    flattened = with_fields(located, "metadata", ",".join(f"{key}:string" for key in METADATA_COLUMNS))
+    flattened = with_fields(located, "metadata", dict.fromkeys(METADATA_COLUMNS, TEXT))
     return flattened.select(*_ORDER_COLUMNS, "location_name", "location_city", "location_state", "fields.*")
 
 

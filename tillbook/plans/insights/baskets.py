@@ -22,7 +22,8 @@ def frequent_item_sets(spark: SparkSession, data_dir: str, min_baskets: int = 5,
     basket by the number of frequent items, however many lines its order has, and parallel FP-growth
     never enumerates the combinations within one.
     """
-    contents = checkpoint(sold_lines(spark, data_dir).where(F.col("item_name") != "").select("order_id", "item_name").distinct())
+    named_lines = sold_lines(spark, data_dir).where(F.col("item_name") != "")
+    contents = checkpoint(named_lines.select("order_id", "item_name").distinct())
     basket_total = contents.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(basket_total / one_in), 1)
     if needed > basket_total:

@@ -18,8 +18,8 @@ _MEDIAN_WEIGHT = 0.75
 def _weekday_factors(daily: DataFrame, history_days: int) -> Column:
     """Each weekday's revenue relative to the average day, over all sites; the first is the forecast's first day."""
     day = F.col("day")
-    overall = F.sum("revenue")
-    factors = (F.try_divide(sum_where(F.pmod(day, F.lit(WEEK)) == weekday, "revenue") * WEEK, overall) for weekday in range(WEEK))
+    by_weekday = (sum_where(F.pmod(day, F.lit(WEEK)) == weekday, "revenue") for weekday in range(WEEK))
+    factors = (F.try_divide(revenue * WEEK, F.sum("revenue")) for revenue in by_weekday)
     usable = F.transform(F.array(*factors), lambda factor: F.when(factor > 0, factor).otherwise(0.0))
     return daily.where((day >= -history_days) & (day < 0)).agg(usable).scalar()
 
@@ -29,7 +29,8 @@ def _typical(values: Column) -> Column:
 
     def blend(ordered: Column) -> Column:
         size = F.size(ordered)
-        median = (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+        lower, upper = (F.get(ordered, F.floor(middle / 2).cast("int")) for middle in (size - 1, size))
+        median = (lower + upper) / 2
         mean = F.try_divide(F.aggregate(ordered, F.lit(0.0), lambda total, value: total + value), size)
         return F.greatest(_MEDIAN_WEIGHT * median + (1 - _MEDIAN_WEIGHT) * mean, F.lit(0.0))
 
@@ -85,8 +86,12 @@ def forecast_week(orders: DataFrame, locations: DataFrame, start: date, history_
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The summed absolute error in cents of the forecast and of repeating the week before."""
-    errors = {f"{name}_error": F.sum(F.abs(F.col(f"{name}_revenue") - F.col("actual_revenue"))) for name in ("forecast", "baseline")}
-    return forecasts.agg(*named(site_days=F.count("*"), **errors))
+    actual = F.col("actual_revenue")
+    return forecasts.agg(
+        F.count("*").alias("site_days"),
+        F.sum(F.abs(F.col("forecast_revenue") - actual)).alias("forecast_error"),
+        F.sum(F.abs(F.col("baseline_revenue") - actual)).alias("baseline_error"),
+    )
 
 
 def forecast_daily_revenue(

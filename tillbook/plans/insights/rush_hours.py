@@ -50,7 +50,9 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_id").agg(*named(site_count=F.count("*"), mean_profile=mean_profile))
 
 
-def cluster_sites_by_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def cluster_sites_by_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Assign each site to a cluster of similar daily rhythms; the clusters are described in ``site_clusters``."""
     clustered = cluster_profiles(hourly_profiles(local_orders(spark, data_dir)), clusters)
     Warehouse(spark, output_dir).replace("site_clusters", describe_clusters(clustered))

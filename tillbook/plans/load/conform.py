@@ -15,7 +15,7 @@ from tillbook.functions.clock import parse_instant
 from tillbook.functions.money import unit_price
 from tillbook.model import ITEM_KEY, LOCATION_KEY, ORDER_KEY, UNKNOWN_CATEGORY
 from tillbook.operators.merging import latest, lookup
-from tillbook.operators.rows import pin, with_document
+from tillbook.operators.rows import readable_documents
 from tillbook.plans.documents import VERSION_ORDER, latest_versions, read_parts
 from tillbook.sources.channels import square
 from tillbook.sources.channels.layout import ADDRESS_COLUMNS, DETAIL_TYPES
@@ -95,10 +95,8 @@ def unnest_lines(orders: DataFrame, catalog: DataFrame, price_list: DataFrame |
     line's total per unit.
     """
     carried = [name for name in orders.columns if name != "lines"]
-    lines = (
-        orders.select(*carried, F.posexplode("lines").alias("position", "line"))
-        .select(*carried, (F.col("position") + 1).alias("line_no"), "line.*")
-    )
+    numbered = orders.select(*carried, F.posexplode("lines").alias("position", "line"))
+    lines = numbered.select(*carried, (F.col("position") + 1).alias("line_no"), "line.*")
     if price_list is None:
         products = catalog.withColumn("price", F.lit(None).cast("bigint"))
     else:
@@ -119,7 +117,8 @@ def unnest_lines(orders: DataFrame, catalog: DataFrame, price_list: DataFrame |
 def _last_tenders(raw: DataFrame) -> DataFrame:
     payments = latest_versions(raw.where(F.col("source_name") == square.CHANNEL.name), "payment")
     tenders = (
-        pin(with_document(payments, "data"), tender=square.tender.of("document"))
+        readable_documents(payments, "data", square.tender.shape)
+        .withColumn("tender", square.tender.of("document"))
         .select("source_name", *VERSION_ORDER, "tender.*")
         .where(F.col("source_order_id").isNotNull())
     )

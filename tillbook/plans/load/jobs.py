@@ -1,4 +1,7 @@
-"""Entry points that run load steps and show what they did."""
+"""Entry points that run load steps and show what they did.
+
+Every load also writes the documents that it rejects to ``quarantine`` and its counts to ``load_report``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, or_empty, or_zero
-from tillbook.functions.json_values import entries
+from tillbook.functions.json_values import TEXT, json_entries
 from tillbook.model import LOCATION_KEY, ORDER_KEY, TABLES
-from tillbook.operators.rows import pin, with_document
+from tillbook.operators.rows import with_parsed
 from tillbook.plans.documents import latest_versions, read_parts
 from tillbook.plans.load import conform
-from tillbook.plans.load.steps import STEPS, UNASSIGNED_ACCOUNT, Load
+from tillbook.plans.load.run import STEPS, UNASSIGNED_ACCOUNT, run_load
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -23,14 +26,14 @@ def transform_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, account_id: str = UNASSIGNED_ACCOUNT
 ) -> DataFrame:
     """Upsert raw locations into the locations table; new ones go to ``account_id``."""
-    load = Load(Warehouse(spark, output_dir, data_dir), ["locations"], account_id).run()
-    return load.tables["pos_locations"].select(*LOCATION_KEY, _id_if_stored("location_id"), "action", *conform.LOCATION_VALUES)
+    locations = run_load(Warehouse(spark, output_dir, data_dir), ["locations"], account_id)["pos_locations"]
+    return locations.select(*LOCATION_KEY, _id_if_stored("location_id"), "action", *conform.LOCATION_VALUES)
 
 
 def transform_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert raw orders at known locations into the orders table."""
-    load = Load(Warehouse(spark, output_dir, data_dir), ["orders"]).run()
-    return load.tables["pos_orders"].select(*ORDER_KEY, _id_if_stored("order_id"), "action", "location_id", *conform.ORDER_VALUES)
+    orders = run_load(Warehouse(spark, output_dir, data_dir), ["orders"])["pos_orders"]
+    return orders.select(*ORDER_KEY, _id_if_stored("order_id"), "action", "location_id", *conform.ORDER_VALUES)
 
 
 def transform_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,12 +42,12 @@ def transform_order_items(spark: SparkSession, data_dir: str, output_dir: str |
     Lines of an order that isn't stored yet already carry the id that the orders step will give it.
     """
     warehouse = Warehouse(spark, output_dir, data_dir)
-    lines = Load(warehouse, ["order_items"]).run().tables["pos_order_items"]
+    lines = run_load(warehouse, ["order_items"])["pos_order_items"]
     orders = warehouse.read_or_empty("pos_orders").select("order_id", "source_order_id")
     return lines.join(orders, "order_id", "left").select(
         "source_name",
-        F.ifnull("source_order_id", "awaited_order").alias("source_order_id"),
-        F.when(F.col("awaited_order").isNull(), F.col("order_id")).otherwise("").alias("stored_order_id"),
+        F.ifnull("source_order_id", "new_order").alias("source_order_id"),
+        F.when(F.col("new_order").isNull(), F.col("order_id")).otherwise("").alias("stored_order_id"),
         "source_order_item_id",
         "action",
         *conform.LINE_VALUES,
@@ -53,16 +56,14 @@ def transform_order_items(spark: SparkSession, data_dir: str, output_dir: str |
 
 def transform_order_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh stored orders' metadata from their raw orders and payments."""
-    orders = Load(Warehouse(spark, output_dir, data_dir), ["metadata"]).run().tables["pos_orders"]
-    values = F.col("values")
-    return pin(with_document(orders, "metadata"), values=entries("document", "string")).select(
+    orders = run_load(Warehouse(spark, output_dir, data_dir), ["metadata"])["pos_orders"]
+    entries = F.col("entries")
+    return with_parsed(orders, entries=json_entries("metadata", TEXT)).select(
         "order_id",
-        *named(
-            replaced=F.col("action") == "updated",
-            metadata_keys=or_empty(F.array_join(F.sort_array(F.map_keys(values)), ",")),
-            payment_type=values["payment_type"],
-            commission=values["commission"],
-        ),
+        (F.col("action") == "updated").alias("replaced"),
+        or_empty(F.array_join(F.sort_array(F.map_keys(entries)), ",")).alias("metadata_keys"),
+        entries["payment_type"].alias("payment_type"),
+        entries["commission"].alias("commission"),
         "metadata",
     )
 
@@ -75,15 +76,15 @@ def transform_all(
     account_id: str = UNASSIGNED_ACCOUNT,
 ) -> DataFrame:
     """Run the load, or some of its steps, and count documents, loaded rows and errors per step and source."""
-    return Load(Warehouse(spark, output_dir, data_dir), steps, account_id).run().report
+    return run_load(Warehouse(spark, output_dir, data_dir), steps, account_id)["load_report"]
 
 
 def silver_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, account_id: str = UNASSIGNED_ACCOUNT
 ) -> DataFrame:
     """Rebuild the clean tables from the raw table alone, and total them up per location."""
-    tables = Load(Warehouse(spark, output_dir, data_dir), account_id=account_id, from_scratch=True).run().tables
-    lines = tables["pos_order_items"].groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("total_price").alias("price"))
+    tables = run_load(Warehouse(spark, output_dir, data_dir), account_id=account_id, from_scratch=True)
+    lines = tables["pos_order_items"].groupBy("order_id").agg(*named(lines=F.count("*"), price=F.sum("total_price")))
     measures = {
         "order_count": F.count("*"),
         "total_amount": F.sum("total_amount"),
@@ -109,9 +110,13 @@ def quarantine_records(spark: SparkSession, data_dir: str, output_dir: str | Non
     raw = warehouse.read("raw_data")
     locations = conform.judge_locations(raw).withColumn("step", F.lit("locations"))
     parsed = read_parts(latest_versions(raw, "order"), "header", "lines")
-    orders = conform.judge_orders(parsed, warehouse.read("pos_locations"))
-    orders = conform.judge_lines(orders.withColumn("step", F.when(F.col("reason").isNull(), "order_items").otherwise("orders")))
+    orders = (
+        conform.judge_orders(parsed, warehouse.read("pos_locations"))
+        .withColumn("step", F.when(F.col("reason").isNull(), "order_items").otherwise("orders"))
+        .transform(conform.judge_lines)
+    )
     judged = locations.select(*TABLES["quarantine"]).union(orders.select(*TABLES["quarantine"]))
     rejected = warehouse.replace("rejected_documents", judged.where(F.col("reason").isNotNull()))
-    warehouse.replace("rejection_counts", rejected.groupBy("source_name", "step", "reason").agg(F.count("*").alias("documents")))
+    counts = rejected.groupBy("source_name", "step", "reason").agg(F.count("*").alias("documents"))
+    warehouse.replace("rejection_counts", counts)
     return rejected.drop("data")

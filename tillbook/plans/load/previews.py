@@ -13,7 +13,7 @@ from tillbook.sources.warehouse import read_table
 
 def _judged_orders(spark: SparkSession, data_dir: str, source: str, *more_parts: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_data").where(F.col("source_name") == source)
-    orders = read_parts(latest_versions(raw, "order"), "header", *more_parts)
+    orders = read_parts(latest_versions(raw, "order"), "header", *more_parts, sources=[source])
     return conform.judge_orders(orders, read_table(spark, data_dir, "pos_locations"))
 
 
@@ -24,7 +24,8 @@ def _orders(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def _items(spark: SparkSession, data_dir: str, source: str, prices: DataFrame | None = None) -> DataFrame:
     orders = conform.accepted(conform.judge_lines(_judged_orders(spark, data_dir, source, "lines")))
-    lines = conform.unnest_lines(orders.select(*ORDER_KEY, "lines"), read_table(spark, data_dir, "item_catalog"), prices)
+    catalog = read_table(spark, data_dir, "item_catalog")
+    lines = conform.unnest_lines(orders.select(*ORDER_KEY, "lines"), catalog, prices)
     return lines.select("source_order_id", "line_no", "source_order_item_id", *conform.LINE_VALUES)
 
 

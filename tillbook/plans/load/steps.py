@@ -1,209 +1,83 @@
-"""The four steps of a load, each of which merges accepted documents into one clean table.
+"""What each step of a load does to its table. Every step maps the stored table to its next content.
 
-New rows get ids derived from their natural keys and every table is replaced atomically. A step can
-therefore be repeated at will, and a stopped load is restarted by running it again.
+New rows get ids derived from their natural keys, so a step can be repeated at will. Each row of a
+result has an ``action``: 'inserted', 'updated' or 'kept'.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import cached_property
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_zero, stable_uuid
+from tillbook.functions.basics import stable_uuid
 from tillbook.model import LOCATION_KEY, ORDER_KEY, TABLES
-from tillbook.operators.merging import latest, lookup, upsert
-from tillbook.operators.rows import no_rows, union_all
-from tillbook.plans.catalog.menu import price_list
-from tillbook.plans.documents import latest_versions, read_parts
+from tillbook.operators.merging import update
+from tillbook.operators.rows import union_all
 from tillbook.plans.load import conform
 from tillbook.sources.channels.layout import DETAIL_TYPES
-from tillbook.sources.folders import checkpoint, stage
-from tillbook.sources.warehouse import Warehouse
-
-STEPS = ("locations", "orders", "order_items", "metadata")
-UNASSIGNED_ACCOUNT = "00000000-0000-0000-0000-000000000000"
 
-_ORDER_PARTS = {"locations": (), "orders": ("header",), "order_items": ("header", "lines"), "metadata": ("details",)}
 _LINE_KEY = ["order_id", "source_order_item_id"]
 
 
-class LoadResult(NamedTuple):
-    """The tables as last written, each with an ``action`` per row, and the counts per step and source."""
-
-    tables: dict[str, DataFrame]
-    report: DataFrame
-
-
-def verdicts(judged: DataFrame, step: str, rows: Column | None = None) -> DataFrame:
-    """What a step made of each document: how many rows it ``loaded``, or the reason and the data."""
-    rejected = F.col("reason").isNotNull()
-    return judged.withColumns(
+def upsert_locations(stored: DataFrame, accepted: DataFrame, account_id: str, run_at: Column) -> DataFrame:
+    """Every stored copy of an accepted location takes its values; a new location goes to ``account_id``."""
+    incoming = accepted.select(*LOCATION_KEY, *conform.LOCATION_VALUES, run_at.alias("updated_at"))
+    inserted = incoming.join(stored.select(*LOCATION_KEY).distinct(), LOCATION_KEY, "left_anti").withColumns(
         {
-            "step": F.lit(step),
-            "data": F.when(rejected, F.col("data")),
-            "loaded": F.when(rejected, 0).otherwise(1 if rows is None else rows),
+            "location_id": stable_uuid(F.lit("location"), *LOCATION_KEY),
+            "account_id": F.lit(account_id),
+            "created_at": run_at,
+            "action": F.lit("inserted"),
         }
-    ).select(*TABLES["quarantine"], "loaded")
-
-
-def _stage_judged(judged: DataFrame) -> DataFrame:
-    """Stage parsed documents, keeping the original text only where the quarantine may need it."""
-    return stage(judged.withColumn("data", F.when(F.col("reason").isNotNull(), F.col("data"))))
+    )
+    return update(stored, incoming, LOCATION_KEY).unionByName(inserted)
 
 
-def _new_order_id() -> Column:
-    return stable_uuid(F.lit("order"), *ORDER_KEY)
+def upsert_orders(stored: DataFrame, accepted: DataFrame, run_at: Column) -> DataFrame:
+    """Every stored copy of an accepted order takes its values and keeps its own id and metadata."""
+    values = [*ORDER_KEY, "location_id", *conform.ORDER_VALUES, run_at.alias("record_updated_at")]
+    inserted = accepted.where(~F.col("is_stored")).select(
+        *values, "order_id", run_at.alias("record_created_at"), F.lit("inserted").alias("action")
+    )
+    return union_all([update(stored, accepted.where("is_stored").select(*values), ORDER_KEY), inserted])
 
 
-class Load:
-    """One run of some or all steps over a warehouse's raw table.
+def upsert_lines(
+    stored: DataFrame, accepted: DataFrame, catalog: DataFrame, prices: DataFrame, run_at: Column
+) -> DataFrame:
+    """All stored lines with an incoming key give way to all incoming lines with that key.
 
-    Each step sees what the earlier ones wrote. With ``from_scratch`` the clean tables count as
-    empty at the start, while readers keep seeing each old table until its new one is complete.
+    ``new_order`` is the source's id of a line's order if that order wasn't stored before this load.
     """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        steps: Sequence[str] = STEPS,
-        account_id: str = UNASSIGNED_ACCOUNT,
-        run_at: datetime | None = None,
-        from_scratch: bool = False,
-    ):
-        if not steps or set(steps) - set(STEPS):
-            raise ValueError(f"Steps must be among {', '.join(STEPS)}; got {list(steps)}.")
-        self._warehouse = warehouse
-        self._steps = [step for step in STEPS if step in steps]
-        self._account_id = F.lit(account_id)
-        self._run_at = F.lit(run_at or datetime.now(UTC))
-        self._from_scratch = from_scratch
-        self._raw = warehouse.read("raw_data")
-        self._written: dict[str, DataFrame] = {}
-
-    def run(self) -> LoadResult:
-        """Run the steps in dependency order, then write the tables ``quarantine`` and ``load_report``."""
-        actions = {
-            "locations": self._load_locations,
-            "orders": self._load_orders,
-            "order_items": self._load_order_items,
-            "metadata": self._load_metadata,
-        }
-        judged = union_all([actions[step]() for step in self._steps])
-        from_other_steps = self._stored("quarantine").where(~F.col("step").isin(self._steps))
-        written = self._warehouse.replace_all(
-            {
-                "quarantine": from_other_steps.unionByName(judged.where(F.col("reason").isNotNull()).drop("loaded")),
-                "load_report": judged.groupBy("step", "source_name").agg(
-                    F.count("*").alias("documents"), F.sum("loaded").alias("loaded"), F.count("reason").alias("errors")
-                ),
-            }
-        )
-        return LoadResult(self._written, written["load_report"])
-
-    def _stored(self, name: str) -> DataFrame:
-        if name in self._written:
-            return self._written[name].select(*TABLES[name])
-        if self._from_scratch:
-            return no_rows(self._warehouse.spark, TABLES[name])
-        return self._warehouse.read_or_empty(name)
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        self._written[name] = self._warehouse.replace(name, rows)
-
-    def _stored_order_ids(self) -> DataFrame:
-        """Of an order's stored copies, the last loaded one receives its lines and metadata."""
-        copies = self._stored("pos_orders").select(*ORDER_KEY, "record_created_at", "order_id")
-        return latest(copies, ORDER_KEY, ["record_created_at", "order_id"]).drop("record_created_at")
-
-    @cached_property
-    def _orders(self) -> DataFrame:
-        """Every order's latest document, parsed and judged once for all steps of this run.
-
-        ``order_id`` is the id that the order has in the table once this run's orders step is done.
-        """
-        parts = sorted({part for step in self._steps for part in _ORDER_PARTS[step]})
-        versions = latest_versions(self._raw, "order").withColumn("source_order_id", F.col("source_entity_id"))
-        orders = read_parts(versions.join(self._stored_order_ids(), ORDER_KEY, "left"), *parts)
-        reasons = []
-        if "header" in parts:
-            orders = conform.judge_orders(orders, self._stored("pos_locations")).withColumn("orders_reason", F.col("reason"))
-            reasons.append("orders_reason")
-        if "orders" in self._steps:
-            orders = orders.withColumn("order_id", F.ifnull("order_id", F.when(F.col("reason").isNull(), _new_order_id())))
-        if "lines" in parts:
-            orders = conform.judge_lines(orders).withColumn("lines_reason", F.col("reason"))
-            reasons.append("lines_reason")
-        if "details" in parts:
-            no_order = F.when(F.col("order_id").isNull(), "unknown_order")
-            orders = orders.withColumn("metadata_reason", F.ifnull("unreadable", no_order))
-            reasons.append("metadata_reason")
-        return _stage_judged(orders.withColumn("reason", F.coalesce(*reasons))).drop("reason")
-
-    def _load_locations(self) -> DataFrame:
-        judged = _stage_judged(conform.judge_locations(self._raw))
-        incoming = conform.accepted(judged).select(*LOCATION_KEY, *conform.LOCATION_VALUES, self._run_at.alias("updated_at"))
-        on_insert = {
-            "location_id": stable_uuid(F.lit("location"), *LOCATION_KEY),
-            "account_id": self._account_id,
-            "created_at": self._run_at,
-        }
-        self._write("pos_locations", upsert(self._stored("pos_locations"), incoming, LOCATION_KEY, on_insert))
-        return verdicts(judged, "locations")
-
-    def _load_orders(self) -> DataFrame:
-        judged = self._orders.withColumnRenamed("orders_reason", "reason")
-        incoming = conform.accepted(judged).select(
-            *ORDER_KEY, "location_id", *conform.ORDER_VALUES, self._run_at.alias("record_updated_at")
-        )
-        on_insert = {"order_id": _new_order_id(), "metadata": F.lit(None).cast("string"), "record_created_at": self._run_at}
-        self._write("pos_orders", upsert(self._stored("pos_orders"), incoming, ORDER_KEY, on_insert))
-        return verdicts(judged, "orders")
-
-    def _load_order_items(self) -> DataFrame:
-        """All stored lines with an incoming key give way to all incoming lines with that key."""
-        judged = self._orders.withColumnRenamed("lines_reason", "reason")
-        orders = conform.accepted(judged).select(
-            *ORDER_KEY,
-            F.ifnull("order_id", _new_order_id()).alias("order_id"),
-            F.when(F.col("order_id").isNull(), F.col("source_order_id")).alias("awaited_order"),
-            "lines",
-        )
-        incoming = conform.unnest_lines(
-            orders, self._warehouse.read_or_empty("item_catalog"), price_list(self._warehouse.read_or_empty("square_catalog"))
-        )
-        stored = self._stored("pos_order_items")
-        first_loaded = stored.groupBy(*_LINE_KEY).agg(F.min("record_created_at").alias("first_loaded_at"))
-        loaded = lookup(incoming, first_loaded, _LINE_KEY, "left").withColumns(
+    new_order = F.when(~F.col("is_stored"), F.col("source_order_id"))
+    orders = accepted.select("source_name", "order_id", new_order.alias("new_order"), "lines")
+    incoming_keys = orders.select("order_id", F.explode("lines.source_order_item_id").alias("source_order_item_id"))
+    # For a small load Spark runs this semi join first, and then shuffles only the lines that are replaced.
+    replaced = (
+        stored.groupBy(*_LINE_KEY)
+        .agg(F.min("record_created_at").alias("first_loaded_at"))
+        .join(incoming_keys, _LINE_KEY, "left_semi")
+    )
+    loaded = (
+        conform.unnest_lines(orders, catalog, prices)
+        .join(replaced, _LINE_KEY, "left")
+        .withColumns(
             {
                 "order_item_id": stable_uuid(F.lit("line"), *_LINE_KEY, F.col("line_no").cast("string")),
-                "record_created_at": F.ifnull("first_loaded_at", self._run_at),
-                "record_updated_at": self._run_at,
+                "record_created_at": F.ifnull("first_loaded_at", run_at),
+                "record_updated_at": run_at,
                 "action": F.when(F.col("first_loaded_at").isNull(), "inserted").otherwise("updated"),
             }
         )
-        incoming_keys = orders.select("order_id", F.explode("lines.source_order_item_id").alias("source_order_item_id"))
-        kept = stored.join(incoming_keys, _LINE_KEY, "left_anti").withColumn("action", F.lit("kept"))
-        self._write("pos_order_items", union_all([kept, loaded]).select(*stored.columns, "action", "awaited_order"))
-        return verdicts(judged, "order_items", rows=or_zero(F.array_size("lines")))
-
-    def _load_metadata(self) -> DataFrame:
-        """An order's metadata is replaced as a whole, unless its documents yield no field at all."""
-        judged = self._orders.withColumnRenamed("metadata_reason", "reason")
-        updates = (
-            conform.with_metadata_fields(conform.accepted(judged).select(*ORDER_KEY, "order_id", "details"), self._raw)
-            .dropna("all", subset=list(DETAIL_TYPES))
-            .select("order_id", F.to_json(F.struct(*DETAIL_TYPES), {"ignoreNullFields": "true"}).alias("new_metadata"))
-        )
-        replaced = F.col("new_metadata").isNotNull()
-        orders = self._stored("pos_orders").join(updates, "order_id", "left").withColumns(
-            {
-                "metadata": F.ifnull("new_metadata", "metadata"),
-                "record_updated_at": F.when(replaced, self._run_at).otherwise(F.col("record_updated_at")),
-                "action": F.when(replaced, "updated").otherwise("kept"),
-            }
-        )
-        self._write("pos_orders", orders.drop("new_metadata"))
-        return verdicts(judged, "metadata")
+    )
+    kept = stored.join(incoming_keys, _LINE_KEY, "left_anti").withColumn("action", F.lit("kept"))
+    return union_all([kept, loaded]).select(*stored.columns, "action", "new_order")
+
+
+def refresh_metadata(orders: DataFrame, accepted: DataFrame, raw: DataFrame, run_at: Column) -> DataFrame:
+    """An order's metadata is replaced as a whole, unless its documents yield no field at all."""
+    metadata = F.to_json(F.struct(*DETAIL_TYPES), {"ignoreNullFields": "true"})
+    changes = (
+        conform.with_metadata_fields(accepted.select(*ORDER_KEY, "order_id", "details"), raw)
+        .dropna("all", subset=list(DETAIL_TYPES))
+        .select("order_id", metadata.alias("metadata"), run_at.alias("record_updated_at"))
+    )
+    return update(orders.select(*TABLES["pos_orders"]), changes, ["order_id"])

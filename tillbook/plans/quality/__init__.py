@@ -1,5 +1,6 @@
 """Checks of the raw and the clean layer, and the repair of orders that were loaded twice."""
 
+from tillbook.plans.quality.backlog import load_backlog
 from tillbook.plans.quality.clean_tables import (
     item_price_identity,
     location_agreement,
@@ -13,6 +14,7 @@ from tillbook.plans.quality.reloads import dedupe_reloaded_orders
 __all__ = [
     "dedupe_reloaded_orders",
     "item_price_identity",
+    "load_backlog",
     "location_agreement",
     "order_total_reconciliation",
     "raw_field_profile",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import UUID_PATTERN, first_label, named, or_zero
-from tillbook.functions.json_values import integer
+from tillbook.functions.json_values import AMOUNT, integer
 from tillbook.model import SOURCES, STATUSES, TABLES
 from tillbook.operators.rows import pin, union_all, with_fields
 from tillbook.sources.warehouse import read_table
@@ -106,8 +106,9 @@ def item_price_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose subtotal differs from their lines, or whose total differs from its components."""
-    orders = with_fields(read_table(spark, data_dir, "pos_orders"), "metadata", "delivery_fee:variant")
-    charged = F.col("subtotal") + F.col("tax_amount") + F.col("tip_amount") + or_zero(integer(F.col("fields.delivery_fee")))
+    orders = with_fields(read_table(spark, data_dir, "pos_orders"), "metadata", {"delivery_fee": AMOUNT})
+    delivery_fee = or_zero(integer(F.col("fields.delivery_fee")))
+    charged = F.col("subtotal") + F.col("tax_amount") + F.col("tip_amount") + delivery_fee
     gaps = pin(orders, total_gap=F.col("total_amount") - charged)
     lines = (
         read_table(spark, data_dir, "pos_order_items")

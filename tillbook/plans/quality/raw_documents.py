@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import codes
 from tillbook.functions.basics import first_label, named, or_zero
-from tillbook.functions.json_values import entries, json_type
+from tillbook.functions.json_values import json_entries, json_type
 from tillbook.model import FULFILLMENT_METHODS, STATUSES
 from tillbook.operators.merging import lookup
-from tillbook.operators.rows import pin, with_document
+from tillbook.operators.rows import pin, readable_documents, with_parsed
 from tillbook.plans.documents import all_versions, latest_versions, read_parts
 from tillbook.sources.channels import square
 from tillbook.sources.folders import checkpoint
@@ -18,7 +18,7 @@ from tillbook.sources.warehouse import read_table
 def square_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Square order against its completed payments, including payments whose order is missing."""
     raw = read_table(spark, data_dir, "raw_data").where(F.col("source_name") == square.CHANNEL.name)
-    documents = with_document(latest_versions(raw, "order", "payment"), "data").where(F.col("document").isNotNull())
+    documents = readable_documents(latest_versions(raw, "order", "payment"), "data", square.settlement.shape)
     is_order, amount = F.col("entity_type") == "order", F.col("settlement.amount")
     order_id = F.when(is_order, F.col("source_entity_id")).otherwise(F.col("settlement.settled_order_id"))
     outcome = first_label(
@@ -57,26 +57,26 @@ def source_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     is_status, source, code = F.col("field_name") == "status", F.col("source_name"), F.col("raw_value")
     mapped = F.when(is_status, codes.status(source, code)).otherwise(codes.fulfillment_method(source, code))
     canonical = F.when(is_status, mapped.isin(*STATUSES)).otherwise(mapped.isin(*FULFILLMENT_METHODS))
-    return counts.select("source_name", "field_name", "raw_value", *named(mapped_value=mapped, canonical=canonical), "row_count")
+    return counts.select(
+        "source_name", "field_name", "raw_value", *named(mapped_value=mapped, canonical=canonical), "row_count"
+    )
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level keys raw documents have, with what JSON type, how often and since when."""
     kind = ["source_name", "entity_type"]
-    documents = with_document(read_table(spark, data_dir, "raw_data"), "data").where(F.col("document").isNotNull())
-    types = F.transform_values(entries("document"), lambda _, value: json_type(value))
+    documents = with_parsed(read_table(spark, data_dir, "raw_data"), entries=json_entries("data"))
     profile = checkpoint(
-        documents.select(*kind, "created_at", F.posexplode_outer(types).alias("position", "field_name", "json_type"))
-        .groupBy(*kind, "field_name", "json_type")
+        documents.where(F.col("entries").isNotNull())
+        .select(*kind, "created_at", F.posexplode_outer("entries").alias("position", "field_name", "value"))
+        .groupBy(*kind, "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
-            *named(
-                row_count=F.count("*"),
-                first_seen=F.min("created_at"),
-                last_seen=F.max("created_at"),
-                documents=F.count_if(or_zero("position") == 0),
-            )
+            F.count("*").alias("row_count"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
+            F.count_if(or_zero("position") == 0).alias("documents"),
         )
     )
     totals = profile.groupBy(*kind).agg(F.sum("documents").alias("documents"))
-    found = profile.where(F.col("field_name").isNotNull()).drop("documents")
-    return lookup(found, totals, kind).withColumn("presence", F.col("row_count") / F.col("documents")).drop("documents")
+    found = lookup(profile.where(F.col("field_name").isNotNull()).drop("documents"), totals, kind)
+    return found.withColumn("presence", F.col("row_count") / F.col("documents")).drop("documents")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import named, or_zero
 from tillbook.model import ORDER_KEY
 from tillbook.operators.merging import latest
+from tillbook.sources.folders import stage
 from tillbook.sources.warehouse import Warehouse
 
 
 def dedupe_reloaded_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each source order's last loaded copy, remove the others with their lines, and tell what went.
 
-    The lines are written first, so a stop between the two writes leaves no line without its order.
+    The lines are committed first, so a stop between the two commits leaves no line without its order.
     """
     warehouse = Warehouse(spark, output_dir, data_dir)
     orders, lines = warehouse.read("pos_orders"), warehouse.read("pos_order_items")
@@ -33,7 +34,13 @@ def dedupe_reloaded_orders(spark: SparkSession, data_dir: str, output_dir: str |
     report = warehouse.replace("reload_report", survivors)
 
     reloaded = report.where(F.col("removed_orders") > 0).select(*ORDER_KEY, F.col("order_id").alias("survivor_id"))
-    removed = orders.join(reloaded, ORDER_KEY).where(F.col("order_id") != F.col("survivor_id")).select("order_id")
-    for name, rows in (("pos_order_items", lines), ("pos_orders", orders)):
-        warehouse.replace(name, rows.join(removed, "order_id", "left_anti").select(*rows.columns))
+    superseded = orders.join(reloaded, ORDER_KEY).where(F.col("order_id") != F.col("survivor_id"))
+    # Staged, the ids have a known size: if they are few, Spark filters both tables without shuffling them.
+    removed = stage(superseded.select("order_id"))
+    warehouse.replace_all(
+        {
+            name: rows.join(removed, "order_id", "left_anti").select(*rows.columns)
+            for name, rows in (("pos_order_items", lines), ("pos_orders", orders))
+        }
+    )
     return report

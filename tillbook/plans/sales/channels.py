@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, or_empty, or_zero
 from tillbook.functions.clock import utc_date
-from tillbook.functions.json_values import integer
+from tillbook.functions.json_values import AMOUNT, TEXT, integer
 from tillbook.functions.money import dollars, whole_percent
 from tillbook.operators.filling import zero_fill
 from tillbook.operators.ranking import rank_descending
@@ -16,7 +16,9 @@ from tillbook.plans.facts import completed_orders, order_totals, sites, sum_by_s
 from tillbook.sources.channels import doordash
 
 
-def delivery_vs_dine_in(spark: SparkSession, data_dir: str, methods: Sequence[str] = ("DELIVERY", "DINE_IN")) -> DataFrame:
+def delivery_vs_dine_in(
+    spark: SparkSession, data_dir: str, methods: Sequence[str] = ("DELIVERY", "DINE_IN")
+) -> DataFrame:
     """Orders, revenue and tips of some fulfillment methods, and each one's share of their revenue."""
     orders = completed_orders(spark, data_dir).where(F.col("fulfillment_method").isin(*methods))
     totals = orders.groupBy("fulfillment_method").agg(*named(**order_totals(), tip_amount=F.sum("tip_amount")))
@@ -44,7 +46,7 @@ def average_order_value_by_channel(spark: SparkSession, data_dir: str) -> DataFr
 
 def payment_method_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment types ranked by their number of orders. Orders without one are listed unranked under ''."""
-    orders = with_fields(completed_orders(spark, data_dir), "metadata", "payment_type:string")
+    orders = with_fields(completed_orders(spark, data_dir), "metadata", {"payment_type": TEXT})
     totals = orders.groupBy(or_empty("fields.payment_type").alias("payment_type")).agg(*named(**order_totals()))
     contenders = totals.withColumn("ranked_orders", F.when(F.col("payment_type") != "", F.col("order_count")))
     return rank_descending(contenders, "ranked_orders", "popularity_rank").select(*totals.columns, "popularity_rank")
@@ -53,7 +55,7 @@ def payment_method_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_fee_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery platform's fees and payouts per site and UTC month, and its commission rate."""
     deliveries = completed_orders(spark, data_dir).where(F.col("source_name") == doordash.CHANNEL.name)
-    orders = with_fields(deliveries, "metadata", ",".join(f"{fee}:variant" for fee in doordash.FEES)).withColumns(
+    orders = with_fields(deliveries, "metadata", dict.fromkeys(doordash.FEES, AMOUNT)).withColumns(
         {fee: integer(F.col(f"fields.{fee}")) for fee in doordash.FEES}
     )
     measures = {
@@ -61,5 +63,6 @@ def delivery_fee_economics(spark: SparkSession, data_dir: str) -> DataFrame:
         **{fee: or_zero(F.sum(fee)) for fee in doordash.FEES},
         "commissioned": sum_where(F.col("commission").isNotNull(), "subtotal"),
     }
-    monthly = sum_by_site(orders, sites(spark, data_dir), measures, month_start=F.trunc(utc_date("created_at"), "month"))
+    month = F.trunc(utc_date("created_at"), "month")
+    monthly = sum_by_site(orders, sites(spark, data_dir), measures, month_start=month)
     return monthly.withColumn("commission_rate", F.try_divide("commission", "commissioned")).drop("commissioned")

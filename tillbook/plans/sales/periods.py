@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, or_zero, record
@@ -33,7 +33,7 @@ def relative_period_sales(
     starts, ends = zip(*periods.values())
     created = F.col("created_at")
 
-    def totals(name: str, start: datetime, end: datetime):
+    def totals(name: str, start: datetime, end: datetime) -> Column:
         inside = (created >= start) & (created < end)
         return record(
             period_name=F.lit(name),
@@ -50,11 +50,12 @@ def relative_period_sales(
 
 def sales_on_date(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 2)) -> DataFrame:
     """One day's orders, subtotal, tax, tips and revenue, each as recorded."""
-    amounts = {"subtotal": "subtotal", "tax_amount": "tax_amount", "tip_amount": "tip_amount", "revenue": "total_amount"}
     orders = completed_orders(spark, data_dir).where(on_days("created_at", day, day))
     return orders.agg(
-        *named(order_date=F.lit(day), order_count=F.count("*")),
-        *(or_zero(F.sum(column)).alias(name) for name, column in amounts.items()),
+        F.lit(day).alias("order_date"),
+        F.count("*").alias("order_count"),
+        *(or_zero(F.sum(name)).alias(name) for name in ("subtotal", "tax_amount", "tip_amount")),
+        or_zero(F.sum("total_amount")).alias("revenue"),
     )
 
 

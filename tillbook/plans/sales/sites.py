@@ -9,7 +9,15 @@ from tillbook.functions.basics import named, or_empty, or_zero
 from tillbook.functions.clock import utc_date, utc_hour
 from tillbook.functions.money import dollars
 from tillbook.operators.filling import zero_fill
-from tillbook.plans.facts import completed_orders, local_orders, name_contains, order_totals, sites, sum_by_site, sum_where
+from tillbook.plans.facts import (
+    completed_orders,
+    local_orders,
+    name_contains,
+    order_totals,
+    sites,
+    sum_by_site,
+    sum_where,
+)
 from tillbook.sources.warehouse import read_table
 
 
@@ -18,10 +26,13 @@ def sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     units = read_table(spark, data_dir, "pos_order_items").groupBy("order_id").agg(F.sum("quantity").alias("units"))
     orders = completed_orders(spark, data_dir).join(units, "order_id", "left")
     totals = sum_by_site(orders, sites(spark, data_dir), {**order_totals(), "units": or_zero(F.sum("units"))})
-    return totals.select("location_name", "order_count", "revenue", dollars("revenue").alias("revenue_dollars"), "units")
+    in_dollars = dollars("revenue").alias("revenue_dollars")
+    return totals.select("location_name", "order_count", "revenue", in_dollars, "units")
 
 
-def downtown_vs_airport(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("Downtown", "Airport")) -> DataFrame:
+def downtown_vs_airport(
+    spark: SparkSession, data_dir: str, groups: Sequence[str] = ("Downtown", "Airport")
+) -> DataFrame:
     """Sales of the sites whose name contains each of ``groups``; a site can be in several."""
     memberships = F.array_compact(F.array(*(F.when(name_contains(group), group) for group in groups)))
     members = sites(spark, data_dir).withColumn("site_group", F.explode(memberships))

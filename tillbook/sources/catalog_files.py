@@ -1,22 +1,22 @@
 """Catalogs as JSON files: the item catalog that curators edit, and Square's menu export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import record
-from tillbook.functions.json_values import entries, fields
+from tillbook.functions.json_values import json_entries, json_object
 from tillbook.model import CATALOG_COMMENT, ITEM_KEY, TABLES
 from tillbook.operators.merging import latest
-from tillbook.operators.rows import with_document
+from tillbook.operators.rows import with_parsed
 
 ENTRIES_PER_FILE = 20_000
 
 
-def _read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One parsed document per file. A broken file fails the job, as skipping it would lose entries."""
+def _read_documents(spark: SparkSession, path: str, document: Column) -> DataFrame:
+    """Parse each file's text, the column ``value``. A broken file fails the job, as skipping it would lose entries."""
     files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))
     complaint = F.raise_error(F.concat("file", F.lit(" is not a complete JSON object")))
-    return with_document(files, "value").select("file", F.ifnull("document", complaint).alias("document"))
+    return with_parsed(files, document=F.ifnull(document, complaint)).drop("value")
 
 
 def write_catalog(catalog: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE) -> None:
@@ -36,10 +36,9 @@ def write_catalog(catalog: DataFrame, path: str, entries_per_file: int = ENTRIES
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read one nested catalog file, or a folder of them, as ``item_catalog`` rows without comments."""
-    sources = F.explode(entries("document", "map<string,struct<name:string,category:string>>"))
     items = (
-        _read_documents(spark, path)
-        .select("file", sources.alias("source_name", "items"))
+        _read_documents(spark, path, json_entries("value", "map<string,struct<name:string,category:string>>"))
+        .select("file", F.explode("document").alias("source_name", "items"))
         .select("file", "source_name", F.explode("items").alias("item_id", "entry"))
         .where(F.col("item_id") != CATALOG_COMMENT)
     )
@@ -48,7 +47,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_menu_export(spark: SparkSession, path: str) -> DataFrame:
     """Read Square's menu export, a file with an ``objects`` array, as ``square_catalog`` rows."""
-    schema = ",".join(f"{name}:{kind}" for name, kind in TABLES["square_catalog"].items() if name != "object_no")
-    objects = fields("document", f"objects:array<struct<{schema}>>")["objects"]
-    numbered = _read_documents(spark, path).select(F.posexplode(objects).alias("position", "object"))
+    shape = {name: kind for name, kind in TABLES["square_catalog"].items() if name != "object_no"}
+    export = _read_documents(spark, path, json_object("value", {"objects": [shape]}))
+    numbered = export.select(F.posexplode("document.objects").alias("position", "object"))
     return numbered.select((F.col("position") + 1).cast("bigint").alias("object_no"), "object.*")

@@ -1,30 +1,18 @@
 """The sales channels. Everything that differs between their formats is declared in this package."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import choose
+from tillbook.model import SOURCES
 from tillbook.sources.channels import doordash, square, toast
 from tillbook.sources.channels.layout import Channel
 
-CHANNELS = (doordash.CHANNEL, square.CHANNEL, toast.CHANNEL)
+CHANNELS = {channel.name: channel for channel in (doordash.CHANNEL, square.CHANNEL, toast.CHANNEL)}
 
 
-def per_channel(expression_for: Callable[[Channel], Column | None]) -> Column:
+def per_channel(expression_for: Callable[[Channel], Column], sources: Iterable[str] = SOURCES) -> Column:
     """Evaluate each row by the expression for its ``source_name``, so one scan serves all channels."""
-    expressions = ((channel.name, expression_for(channel)) for channel in CHANNELS)
-    return choose((F.col("source_name") == name, value) for name, value in expressions if value is not None)
-
-
-@cache
-def document_part(part: str) -> Column:
-    """Read the column ``document`` as its channel's location, header, lines, mentions or details."""
-
-    def read(channel: Channel) -> Column | None:
-        reading = getattr(channel, part)
-        return reading.of("document") if reading else None
-
-    return per_channel(read)
+    return choose((F.col("source_name") == source, expression_for(CHANNELS[source])) for source in sources)

@@ -3,20 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import present
-from tillbook.functions.json_values import boolean, integer, is_absent
-from tillbook.functions.money import cents
+from tillbook.functions.basics import any_null, present
+from tillbook.functions.json_values import AMOUNT, BOOLEAN, INTEGER, TEXT, integer, integer_or_zero
 from tillbook.sources.channels import layout
 
 FEES = ("delivery_fee", "service_fee", "commission", "merchant_payout")
 
 
 @layout.reads(
-    """store_id:string, created_at:string, pickup_time:string, delivery_time:string,
-    order_status:string, order_fulfillment_method:string,
-    order_subtotal:variant, tax_amount:variant, dasher_tip:variant, total_charged_to_consumer:variant"""
+    store_id=TEXT,
+    created_at=TEXT,
+    pickup_time=TEXT,
+    delivery_time=TEXT,
+    order_status=TEXT,
+    order_fulfillment_method=TEXT,
+    order_subtotal=AMOUNT,
+    tax_amount=AMOUNT,
+    dasher_tip=AMOUNT,
+    total_charged_to_consumer=AMOUNT,
 )
 def header(order: Column) -> Column:
+    """An order is closed when it was delivered, else picked up, else created. Only the tip is optional."""
     subtotal, tax, total = order["order_subtotal"], order["tax_amount"], order["total_charged_to_consumer"]
     return layout.order_header(
         location=order["store_id"],
@@ -26,9 +33,9 @@ def header(order: Column) -> Column:
         fulfillment=order["order_fulfillment_method"],
         subtotal=integer(subtotal),
         tax=integer(tax),
-        tip=cents(order["dasher_tip"]),
+        tip=integer_or_zero(order["dasher_tip"]),
         total=integer(total),
-        incomplete=is_absent(subtotal) | is_absent(tax) | is_absent(total),
+        incomplete=any_null(subtotal, tax, total),
     )
 
 
@@ -43,27 +50,33 @@ def _line(item: Column) -> Column:
     )
 
 
-@layout.reads("order_items:array<struct<item_id:string, quantity:variant, unit_price:variant>>")
+@layout.reads(order_items=[{"item_id": TEXT, "quantity": INTEGER, "unit_price": INTEGER}])
 def lines(order: Column) -> Column:
+    """Lines have no id of their own, so an item that comes twice on an order repeats its line id."""
     return F.transform(order["order_items"], _line)
 
 
-@layout.reads("order_items:array<struct<item_id:string, name:string, category:string>>")
+def _mention(item: Column) -> Column:
+    return layout.mention(item["item_id"], item["name"], item["category"])
+
+
+@layout.reads(order_items=[{"item_id": TEXT, "name": TEXT, "category": TEXT}])
 def mentions(order: Column) -> Column:
-    return F.transform(order["order_items"], lambda item: layout.mention(item["item_id"], item["name"], item["category"]))
+    """Every line spells out its item's name and category."""
+    return F.transform(order["order_items"], _mention)
 
 
 @layout.reads(
-    """delivery_fee:variant, service_fee:variant, commission:variant, merchant_payout:variant,
-    pickup_time:string, delivery_time:string, contains_alcohol:variant, is_catering:variant"""
+    **dict.fromkeys(FEES, AMOUNT), pickup_time=TEXT, delivery_time=TEXT, contains_alcohol=BOOLEAN, is_catering=BOOLEAN
 )
 def details(order: Column) -> Column:
+    """The platform's fees, the courier's times, and two flags."""
     return layout.order_details(
         **{fee: integer(order[fee]) for fee in FEES},
         pickup_time=present(order["pickup_time"]),
         delivery_time=present(order["delivery_time"]),
-        contains_alcohol=boolean(order["contains_alcohol"]),
-        is_catering=boolean(order["is_catering"]),
+        contains_alcohol=order["contains_alcohol"],
+        is_catering=order["is_catering"],
     )
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_empty, present, record, using
-from tillbook.functions.json_values import fields
+from tillbook.functions.basics import or_empty, present, record
+from tillbook.functions.json_values import TEXT, Shape
 
 ADDRESS_COLUMNS = ["address_line_1", "city", "state", "postal_code", "country"]
 DETAIL_TYPES = {
@@ -36,28 +37,33 @@ class EntityArray(NamedTuple):
     id_field: str
 
 
-@dataclass(frozen=True)
-class Reading:
-    """The schema of one part of a channel's document, and its conversion to the common shape."""
+@cache
+def _converted(convert: Callable[[Column], Column], document: str) -> Column:
+    return convert(F.col(document))
 
-    schema: str
+
+class Reading(NamedTuple):
+    """The fields of one part of a channel's document, and their conversion to the common shape."""
+
+    shape: dict[str, Shape]
     convert: Callable[[Column], Column]
 
-    def of(self, document: Column | str) -> Column:
-        return using(fields(document, self.schema), self.convert)
+    def of(self, document: str) -> Column:
+        """Convert a column that was parsed with at least these fields."""
+        return _converted(self.convert, document)
 
 
-def reads(schema: str) -> Callable[[Callable[[Column], Column]], Reading]:
+def reads(**shape: Shape) -> Callable[[Callable[[Column], Column]], Reading]:
     """Declare the fields that a conversion reads."""
-    return lambda convert: Reading(schema, convert)
+    return lambda convert: Reading(shape, convert)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Channel:
     """A channel's export files, and how each part of its documents is read.
 
     ``mentions`` lists the products on an order in the channel's own words, whether or not the
-    order or its ``lines`` are valid. ``details`` is None if orders carry no metadata themselves.
+    order or its ``lines`` are valid. ``details`` is the metadata that the order itself carries.
     """
 
     name: str
@@ -67,7 +73,7 @@ class Channel:
     header: Reading
     lines: Reading
     mentions: Reading
-    details: Reading | None
+    details: Reading
 
 
 def location_reading(*address_fields: str) -> Reading:
@@ -77,8 +83,7 @@ def location_reading(*address_fields: str) -> Reading:
         address = {ours: location["address"][theirs] for ours, theirs in zip(ADDRESS_COLUMNS, address_fields)}
         return record(name=location["name"], **address, timezone=or_empty(location["timezone"]))
 
-    address_schema = ",".join(f"{field}:string" for field in address_fields)
-    return Reading(f"name:string, timezone:string, address:struct<{address_schema}>", convert)
+    return Reading({"name": TEXT, "timezone": TEXT, "address": dict.fromkeys(address_fields, TEXT)}, convert)
 
 
 def order_header(
@@ -113,7 +118,9 @@ def order_header(
     )
 
 
-def order_line(*, line_id: Column, item_id: Column, quantity: Column, total: Column, unit: Column | None = None) -> Column:
+def order_line(
+    *, line_id: Column, item_id: Column, quantity: Column, total: Column, unit: Column | None = None
+) -> Column:
     """An order line. Quantity and total are null when invalid; ``unit`` is a price the line itself states."""
     return record(
         source_order_item_id=present(line_id),
@@ -126,7 +133,7 @@ def order_line(*, line_id: Column, item_id: Column, quantity: Column, total: Col
 
 def order_details(**known: Column) -> Column:
     """An order's metadata, with nulls for what the channel doesn't send."""
-    return record(**{name: F.lit(known.get(name)).cast(kind) for name, kind in DETAIL_TYPES.items()})
+    return record(**{name: F.expr(f"CAST(NULL AS {kind})") for name, kind in DETAIL_TYPES.items()} | known)
 
 
 def mention(item_id: Column, name: Column, category: Column) -> Column:

@@ -5,58 +5,73 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import codes
 from tillbook.functions.basics import or_zero, present, record
-from tillbook.functions.json_values import integer, string
-from tillbook.functions.money import cents, summed_cents
+from tillbook.functions.json_values import AMOUNT, TEXT, VARIANT, integer, integer_or_zero, string
+from tillbook.functions.money import summed_cents
 from tillbook.sources.channels import layout
 
-_MONEY = "struct<amount:variant>"
+_MONEY = {"amount": AMOUNT}
 
 
 @layout.reads(
-    f"""location_id:string, created_at:string, closed_at:string, state:string,
-    fulfillments:array<struct<type:string>>, line_items:array<struct<gross_sales_money:{_MONEY}>>,
-    total_tax_money:{_MONEY}, total_tip_money:{_MONEY}, total_money:{_MONEY}"""
+    location_id=TEXT,
+    created_at=TEXT,
+    closed_at=TEXT,
+    state=TEXT,
+    fulfillments=[{"type": TEXT}],
+    line_items=[{"gross_sales_money": _MONEY}],
+    total_tax_money=_MONEY,
+    total_tip_money=_MONEY,
+    total_money=_MONEY,
 )
 def header(order: Column) -> Column:
+    """The subtotal is the sum of the lines, and the first fulfillment tells the method."""
     return layout.order_header(
         location=order["location_id"],
         created=order["created_at"],
         closed=[order["closed_at"]],
         status=order["state"],
         fulfillment=F.get(order["fulfillments"], 0)["type"],
-        subtotal=summed_cents(order["line_items"], lambda line: line["gross_sales_money"]["amount"]),
-        tax=cents(order["total_tax_money"]["amount"]),
-        tip=cents(order["total_tip_money"]["amount"]),
-        total=cents(order["total_money"]["amount"]),
+        subtotal=summed_cents(order["line_items"]["gross_sales_money"]["amount"]),
+        tax=integer_or_zero(order["total_tax_money"]["amount"]),
+        tip=integer_or_zero(order["total_tip_money"]["amount"]),
+        total=integer_or_zero(order["total_money"]["amount"]),
         incomplete=present(order["closed_at"]).isNull(),
     )
 
 
 def _line(line: Column) -> Column:
-    digits = present(F.regexp_extract(string(line["quantity"]), r"^ *([+-]?[0-9]+) *\z", 1))
+    quantity = line["quantity"]
     return layout.order_line(
         line_id=line["uid"],
         item_id=line["catalog_object_id"],
-        quantity=F.ifnull(digits.try_cast("bigint"), integer(line["quantity"])),
-        total=cents(line["gross_sales_money"]["amount"]),
+        quantity=F.when(quantity.rlike(r"^ *[+-]?[0-9]+ *\z"), quantity),
+        total=integer_or_zero(line["gross_sales_money"]["amount"]),
     )
 
 
-@layout.reads(
-    f"line_items:array<struct<uid:string, catalog_object_id:string, quantity:variant, gross_sales_money:{_MONEY}>>"
-)
+@layout.reads(line_items=[{"uid": TEXT, "catalog_object_id": TEXT, "quantity": TEXT, "gross_sales_money": _MONEY}])
 def lines(order: Column) -> Column:
+    """Quantities are sent as text, and unit prices only in the menu export."""
     return F.transform(order["line_items"], _line)
 
 
-@layout.reads("line_items:array<struct<catalog_object_id:string>>")
+def _mention(line: Column) -> Column:
+    return layout.mention(line["catalog_object_id"], name=F.lit(""), category=F.lit(""))
+
+
+@layout.reads(line_items=[{"catalog_object_id": TEXT}])
 def mentions(order: Column) -> Column:
-    return F.transform(order["line_items"], lambda line: layout.mention(line["catalog_object_id"], F.lit(""), F.lit("")))
+    """Lines carry only the id of a menu variation."""
+    return F.transform(order["line_items"], _mention)
 
 
-@layout.reads(
-    "order_id:string, source_type:string, card_details:struct<entry_method:string, card:struct<card_brand:string>>"
-)
+@layout.reads()
+def details(_: Column) -> Column:
+    """An order says nothing about how it was paid; that is in its payment's ``tender``."""
+    return layout.order_details()
+
+
+@layout.reads(order_id=TEXT, source_type=TEXT, card_details={"entry_method": TEXT, "card": {"card_brand": TEXT}})
 def tender(payment: Column) -> Column:
     """The order that a payment names, and how it was paid."""
     card = F.when(payment["source_type"] == "CARD", payment["card_details"])
@@ -68,7 +83,7 @@ def tender(payment: Column) -> Column:
     )
 
 
-@layout.reads(f"order_id:variant, status:string, total_money:{_MONEY}")
+@layout.reads(order_id=VARIANT, status=TEXT, total_money=_MONEY)
 def settlement(document: Column) -> Column:
     """The total of an order or a payment, and for a completed payment the order that it settles."""
     return record(
@@ -91,5 +106,5 @@ CHANNEL = layout.Channel(
     header=header,
     lines=lines,
     mentions=mentions,
-    details=None,
+    details=details,
 )

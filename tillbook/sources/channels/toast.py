@@ -5,30 +5,34 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import codes
 from tillbook.functions.basics import present
-from tillbook.functions.json_values import boolean, integer, is_null
+from tillbook.functions.json_values import AMOUNT, BOOLEAN, INTEGER, TEXT, integer_or_zero
 from tillbook.functions.money import summed_cents
 from tillbook.sources.channels import layout
 
 
 @layout.reads(
-    """restaurantGuid:string, openedDate:string, closedDate:string, paidDate:string,
-    voided:variant, deleted:variant, diningOption:struct<behavior:string>,
-    checks:array<struct<amount:variant, taxAmount:variant, tipAmount:variant, totalAmount:variant>>"""
+    restaurantGuid=TEXT,
+    openedDate=TEXT,
+    closedDate=TEXT,
+    paidDate=TEXT,
+    voided=BOOLEAN,
+    deleted=BOOLEAN,
+    diningOption={"behavior": TEXT},
+    checks=[{"amount": AMOUNT, "taxAmount": AMOUNT, "tipAmount": AMOUNT, "totalAmount": AMOUNT}],
 )
 def header(order: Column) -> Column:
-    def over_checks(field: str) -> Column:
-        return summed_cents(order["checks"], lambda check: check[field])
-
+    """Money is summed over the checks, and the status code lists the flags that are set."""
+    checks = order["checks"]
     return layout.order_header(
         location=order["restaurantGuid"],
         created=order["openedDate"],
         closed=[order["closedDate"], order["paidDate"]],
-        status=F.concat_ws(",", *(F.when(boolean(order[flag]), flag) for flag in ("voided", "deleted"))),
+        status=F.concat_ws(",", *(F.when(order[flag], flag) for flag in ("voided", "deleted"))),
         fulfillment=order["diningOption"]["behavior"],
-        subtotal=over_checks("amount"),
-        tax=over_checks("taxAmount"),
-        tip=over_checks("tipAmount"),
-        total=over_checks("totalAmount"),
+        subtotal=summed_cents(checks["amount"]),
+        tax=summed_cents(checks["taxAmount"]),
+        tip=summed_cents(checks["tipAmount"]),
+        total=summed_cents(checks["totalAmount"]),
         incomplete=F.lit(False),
     )
 
@@ -38,28 +42,26 @@ def _selections(order: Column) -> Column:
 
 
 def _line(selection: Column) -> Column:
-    def number(field: str) -> Column:
-        return F.when(is_null(selection[field]), 0).otherwise(integer(selection[field]))
-
     return layout.order_line(
-        line_id=selection["guid"], item_id=selection["item"]["guid"], quantity=number("quantity"), total=number("price")
+        line_id=selection["guid"],
+        item_id=selection["item"]["guid"],
+        quantity=integer_or_zero(selection["quantity"]),
+        total=integer_or_zero(selection["price"]),
     )
 
 
-@layout.reads(
-    """checks:array<struct<selections:array<struct<
-    guid:string, quantity:variant, price:variant, item:struct<guid:string>>>>>"""
-)
+@layout.reads(checks=[{"selections": [{"guid": TEXT, "quantity": INTEGER, "price": INTEGER, "item": {"guid": TEXT}}]}])
 def lines(order: Column) -> Column:
     """Selections that name no menu item are not order lines."""
     return F.filter(F.transform(_selections(order), _line), lambda line: line["item_id"].isNotNull())
 
 
 @layout.reads(
-    """checks:array<struct<selections:array<struct<
-    displayName:string, item:struct<guid:string, name:string>, itemGroup:struct<name:string>>>>>"""
+    checks=[{"selections": [{"displayName": TEXT, "item": {"guid": TEXT, "name": TEXT}, "itemGroup": {"name": TEXT}}]}]
 )
 def mentions(order: Column) -> Column:
+    """A selection goes by its display name, or failing that by its item's name."""
+
     def mention(selection: Column) -> Column:
         name = F.ifnull(present(selection["displayName"]), selection["item"]["name"])
         return layout.mention(selection["item"]["guid"], name, selection["itemGroup"]["name"])
@@ -67,10 +69,9 @@ def mentions(order: Column) -> Column:
     return F.transform(_selections(order), mention)
 
 
-@layout.reads(
-    "paidDate:string, businessDate:string, checks:array<struct<payments:array<struct<type:string, cardType:string>>>>"
-)
+@layout.reads(paidDate=TEXT, businessDate=TEXT, checks=[{"payments": [{"type": TEXT, "cardType": TEXT}]}])
 def details(order: Column) -> Column:
+    """The first payment of the first check stands for the whole order."""
     payment = F.get(F.get(order["checks"], 0)["payments"], 0)
     return layout.order_details(
         paid_date=present(order["paidDate"]),

@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._folder)
 
+    def is_directory(self) -> bool:
+        return self._files.isDirectory(self._folder)
+
     def names(self) -> list[str]:
         """The names of the folder's direct children."""
         if not self.exists():

@@ -2,9 +2,9 @@
 
 A file belongs to the source that its subfolder or its name begins with, as in
 ``square/orders.json`` or ``toast_pos_export.json``. A name that starts with
-``<microseconds since 1970>_<file id>_`` says when the file arrived and which one it is; otherwise
-its modification time and a hash of its name do. Spark passes over files of zero bytes until they
-have content.
+``at<microseconds since 1970>_id<file id>_`` says when the file arrived and which one it is;
+otherwise its modification time and a hash of its name do. Spark passes over files of zero bytes
+until they have content.
 """
 
 import logging
@@ -13,25 +13,29 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, present
 from tillbook.model import SOURCES, TABLES
 from tillbook.operators.rows import no_rows
+from tillbook.session import side_session
 from tillbook.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SOURCE = r"^(?:source=)?([^/_.]*)"
-_STAMP = r"(?:^|[/=])(-?\d+)_(-?\d+)_"
+_STAMP = r"(?:^|[/=])at(-?\d+)_id(-?\d+)_"
+
+# Most exports are a few kilobytes. Spark counts every file as 4 MB, and would start a task for every 32 of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def _as_feed_files(files: DataFrame, landing: Folder) -> DataFrame:
     name = F.substr("path", F.lit(len(landing.path) + 2))
 
-    def stamped(part: int):
+    def stamped(part: int) -> Column:
         return present(F.regexp_extract(name, _STAMP, part)).try_cast("bigint")
 
     return files.select(
@@ -51,15 +55,16 @@ def read_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
     if not landing.exists():
         log.warning("The landing folder %s does not exist.", landing_dir)
         return no_rows(spark, TABLES["feed_files"])
-    return _as_feed_files(spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True), landing)
+    reader = side_session(spark, _SMALL_FILES).read
+    return _as_feed_files(reader.load(landing.path, "binaryFile", recursiveFileLookup=True), landing)
 
 
 def watch_exports(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_exports``, as a stream of the files that haven't been read yet."""
     landing = Folder(spark, landing_dir)
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    files = spark.readStream.load(landing.path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **options)
-    return _as_feed_files(files, landing)
+    reader = side_session(spark, _SMALL_FILES).readStream.options(recursiveFileLookup=True, **options)
+    return _as_feed_files(reader.load(landing.path, "binaryFile", _FILE_SCHEMA), landing)
 
 
 def _write_to_mounted_folder(files: DataFrame, root: str) -> None:
@@ -91,7 +96,7 @@ def restore_exports(feed_files: DataFrame, landing_dir: str) -> None:
     files = feed_files.select(
         *named(
             source=F.when(F.col("source_name").isin(*SOURCES), F.col("source_name")).otherwise("other"),
-            file=F.concat_ws("_", F.unix_micros("arrived_at"), "file_id", safe_name),
+            file=F.format_string("at%d_id%d_%s", F.unix_micros("arrived_at"), "file_id", safe_name),
             body=F.col("body"),
         )
     )

@@ -8,6 +8,7 @@ version that it is replacing. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,20 @@ SNAPSHOT = "snapshot"
 _MARKER = re.compile(r"(?P<folder>(?P<kind>[a-z]+)-(?P<number>\d+)-\w+)\.committed")
 
 
-class Commit(NamedTuple):
-    """One finished write."""
+class Version(NamedTuple):
+    """The subfolder of one write."""
 
     number: int
     path: str
 
 
+class Draft(NamedTuple):
+    """Rows as they were written, which readers of their table see only after ``commit``."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
 class Table:
     """The numbered writes in the folder ``root/name``."""
 
@@ -39,48 +47,60 @@ class Table:
         self._folder = Folder(spark, f"{root}/{name}")
         self._partition_columns = PARTITION_COLUMNS.get(name, [])
 
-    def commits(self, kind: str = SNAPSHOT) -> list[Commit]:
-        """The finished writes of one kind, oldest first. Of two attempts with one number, one counts."""
+    def versions(self, kind: str = SNAPSHOT) -> list[Version]:
+        """The committed writes of one kind, oldest first. Of two attempts with one number, one counts."""
         markers = filter(None, map(_MARKER.fullmatch, sorted(self._folder.names())))
         folders = {int(marker["number"]): marker["folder"] for marker in markers if marker["kind"] == kind}
-        return [Commit(number, f"{self._folder.path}/{folders[number]}") for number in sorted(folders)]
-
-    def commit(self, write: Callable[[str], None], kind: str, number: int) -> Commit:
-        """Have ``write`` fill a new subfolder, then mark it as finished."""
-        folder = f"{kind}-{number:09d}-{uuid.uuid4().hex}"
-        commit = Commit(number, f"{self._folder.path}/{folder}")
-        write(commit.path)
-        self._folder.touch(f"{folder}.committed")
-        return commit
-
-    def commit_next(self, write: Callable[[str], None]) -> Commit:
-        """Commit the snapshot that follows the current one."""
-        return self.commit(write, SNAPSHOT, max((commit.number for commit in self.commits()), default=0) + 1)
-
-    def write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
-        """Commit rows under a given number and return them as written."""
-        return self.scan(self.commit(self._writer(rows), kind, number), rows.schema)
-
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.write.partitionBy(*self._partition_columns).parquet
-
-    def scan(self, commit: Commit, schema: StructType | str | None) -> DataFrame:
+        return [Version(number, f"{self._folder.path}/{folders[number]}") for number in sorted(folders)]
+
+    def _new_version(self, kind: str = SNAPSHOT, number: int | None = None) -> Version:
+        if number is None:
+            number = max((version.number for version in self.versions(kind)), default=0) + 1
+        return Version(number, f"{self._folder.path}/{kind}-{number:09d}-{uuid.uuid4().hex}")
+
+    def _commit(self, version: Version) -> None:
+        self._folder.touch(f"{version.path.rpartition('/')[2]}.committed")
+
+    def draft(self, rows: DataFrame, kind: str = SNAPSHOT, number: int | None = None) -> Draft:
+        """Write rows as the next version of a kind, or as the one with the given number."""
+        version = self._new_version(kind, number)
+        rows.write.partitionBy(*self._partition_columns).parquet(version.path)
+        return Draft(self.scan(version, rows.schema), partial(self._commit, version))
+
+    def write(self, rows: DataFrame, kind: str = SNAPSHOT, number: int | None = None) -> DataFrame:
+        """Draft and commit rows, and return them as written."""
+        draft = self.draft(rows, kind, number)
+        draft.commit()
+        return draft.rows
+
+    def write_files(self, fill: Callable[[str], None]) -> Version:
+        """Commit a next snapshot that isn't Parquet, once ``fill`` has written it to the path it is given."""
+        version = self._new_version()
+        fill(version.path)
+        self._commit(version)
+        return version
+
+    def scan(self, version: Version, schema: StructType | str | None) -> DataFrame:
+        """The rows of one version."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        rows = reader.parquet(commit.path)
+        rows = reader.parquet(version.path)
         # Spark reads an empty partition value back as null.
         return rows.withColumns({name: or_empty(name) for name in self._partition_columns})
 
     def current(self) -> DataFrame | None:
         """The newest snapshot, or None if the table was never written."""
-        snapshots = self.commits()
+        snapshots = self.versions()
         if not snapshots:
             return None
         columns = TABLES.get(self.name)
         return self.scan(snapshots[-1], ddl(columns)).select(*columns) if columns else self.scan(snapshots[-1], None)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return them as written, audit columns included."""
-        return self.scan(self.commit_next(self._writer(rows)), rows.schema)
+
+def commit_all(drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
+    """Commit drafts in the order given, and return their rows by table name."""
+    for draft in drafts.values():
+        draft.commit()
+    return {name: draft.rows for name, draft in drafts.items()}
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
@@ -139,13 +159,18 @@ class Warehouse:
         return no_rows(self.spark, TABLES[name]) if rows is None else rows
 
     def table(self, name: str) -> Table:
+        """The versions of a table under ``root``."""
         return Table(self.spark, self.root, name)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return them as written."""
-        return self.table(name).replace(rows)
+        """Make ``rows`` the table's content and return them as written, audit columns included."""
+        return self.table(name).write(rows)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables at once; each commits on its own."""
-        writes = [lambda name=name: self.replace(name, tables[name]) for name in tables]
+    def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
+        """Write the next content of several tables side by side."""
+        writes = (partial(self.table(name).draft, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables. None changes until all are written; then they do in the order given."""
+        return commit_all(self.draft_all(tables))

@@ -15,7 +15,7 @@ from tillbook.session import concurrently
 from tillbook.sources.landing import restore_exports, watch_exports
 from tillbook.sources.warehouse import Warehouse, read_table
 from tillbook.streaming.live_table import LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, replay, start
+from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stream_table
 
 _RAW_COLUMNS = {**TABLES["raw_data"], "occurrences": "bigint", "first_arrived": "timestamp"}
 _ORDER_COLUMNS = {
@@ -64,13 +64,18 @@ def stream_feed_ingest(
     warehouse = Warehouse(spark, output_dir)
     archive = read_table(spark, data_dir, "feed_files")
     landing = warehouse.table("landing")
-    if not landing.commits():
-        landing.commit_next(lambda path: restore_exports(archive, path))
-    files = watch_exports(spark, landing.commits()[-1].path, files_per_batch=math.ceil(archive.count() / batches))
+    if not landing.versions():
+        landing.write_files(lambda path: restore_exports(archive, path))
+    files = watch_exports(spark, landing.versions()[-1].path, files_per_batch=math.ceil(archive.count() / batches))
     raw = land_exports(files, warehouse).finish().withColumnRenamed("created_at", "last_arrived")
     return raw.select(*ENTITY_KEY, "file_id", "element_no", "occurrences", "first_arrived", "last_arrived", "data")
 
 
+def order_versions(warehouse: Warehouse, batches: int) -> DataFrame:
+    """The raw table's order rows as a stream."""
+    return stream_table(warehouse, "raw_data", lambda raw: raw.where("entity_type = 'order'"), "orders_inbox", batches)
+
+
 def _merge_orders(rows: DataFrame) -> DataFrame:
     return latest(rows.select(*_ORDER_COLUMNS), ORDER_KEY, VERSION_ORDER)
 
@@ -101,8 +106,6 @@ def stream_orders_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the raw table's order versions into a clean orders table."""
-    warehouse = Warehouse(spark, output_dir)
-    versions = read_table(spark, data_dir, "raw_data").where(F.col("entity_type") == "order")
-    raw = replay(versions, warehouse, "order_versions_inbox", batches)
-    orders = upsert_orders(raw, read_table(spark, data_dir, "pos_locations"), warehouse).finish()
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    orders = upsert_orders(order_versions(warehouse, batches), warehouse.read("pos_locations"), warehouse).finish()
     return orders.drop("location_id", "landed_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.rows import no_rows, union_all
-from tillbook.sources.warehouse import SNAPSHOT, Commit, Warehouse
+from tillbook.sources.warehouse import SNAPSHOT, Version, Warehouse
 
 BATCH = "batch"
 BATCHES_PER_SNAPSHOT = 32
@@ -28,22 +28,23 @@ class LiveTable:
         columns: dict[str, str],
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
+        self.spark = warehouse.spark
         self.checkpoint_dir = f"{warehouse.root}/{name}/checkpoint"
         self._table = warehouse.table(name)
         self._nothing = no_rows(warehouse.spark, columns)
         self._merge = merge
 
-    def _parts(self, before: float = float("inf")) -> tuple[list[Commit], list[Commit]]:
-        snapshot = [commit for commit in self._table.commits(SNAPSHOT) if commit.number < before][-1:]
+    def _parts(self, before: float = float("inf")) -> tuple[list[Version], list[Version]]:
+        snapshot = [version for version in self._table.versions(SNAPSHOT) if version.number < before][-1:]
         covered = snapshot[0].number if snapshot else -1
-        return snapshot, [commit for commit in self._table.commits(BATCH) if covered < commit.number < before]
+        return snapshot, [version for version in self._table.versions(BATCH) if covered < version.number < before]
 
     def rows(self, before: float = float("inf")) -> DataFrame:
         """What the batches before a given one stored, not yet merged."""
         snapshot, batches = self._parts(before)
         parts = [
-            self._table.scan(commit, self._nothing.schema).withColumn("batch_no", F.lit(commit.number))
-            for commit in snapshot + batches
+            self._table.scan(version, self._nothing.schema).withColumn("batch_no", F.lit(version.number))
+            for version in snapshot + batches
         ]
         return union_all(parts or [self._nothing.withColumn("batch_no", F.lit(0))])
 

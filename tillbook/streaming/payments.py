@@ -7,17 +7,17 @@ counted in a sweep over time without forming a pair.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, record
-from tillbook.functions.json_values import fields
-from tillbook.operators.rows import pin, union_all, with_document
+from tillbook.functions.json_values import TEXT
+from tillbook.operators.rows import readable_documents, union_all
 from tillbook.plans.documents import all_versions
 from tillbook.sources.channels import square
-from tillbook.sources.warehouse import Warehouse, read_table
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.live_table import LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, replay, start
+from tillbook.streaming.running import REPLAY_BATCHES, Running, start, stream_table
 
 MAX_GAP = timedelta(hours=24)
 
@@ -25,61 +25,73 @@ _SIGHTING_COLUMNS = {"source_order_id": "string", "payment_id": "string", "micro
 _MATCH_COLUMNS = {"source_order_id": "string", "payment_id": "string", "matched_at": "timestamp", "meetings": "bigint"}
 
 
+def _from_square(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("source_name") == square.CHANNEL.name)
+
+
 def _sightings(raw: DataFrame) -> DataFrame:
     """When each readable version of an order, or of a payment for it, landed. Orders have no ``payment_id``."""
-    versions = all_versions(raw.where(F.col("source_name") == square.CHANNEL.name), "order", "payment")
-    documents = with_document(versions, "data").where(F.col("document").isNotNull())
+    versions = all_versions(_from_square(raw), "order", "payment")
     is_payment, own_id = F.col("entity_type") == "payment", F.col("source_entity_id")
-    order_id = F.when(is_payment, fields("document", "order_id:string")["order_id"]).otherwise(own_id)
     return (
-        pin(documents, source_order_id=order_id)
+        readable_documents(versions, "data", {"order_id": TEXT})
+        .select(
+            F.when(is_payment, F.col("document.order_id")).otherwise(own_id).alias("source_order_id"),
+            F.when(is_payment, own_id).alias("payment_id"),
+            F.unix_micros("landed_at").alias("micros"),
+        )
         .where(F.col("source_order_id").isNotNull())
-        .select("source_order_id", *named(payment_id=F.when(is_payment, own_id), micros=F.unix_micros("landed_at")))
     )
 
 
 def _merge_matches(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("source_order_id", "payment_id").agg(*named(matched_at=F.min("matched_at"), meetings=F.sum("meetings")))
+    totals = named(matched_at=F.min("matched_at"), meetings=F.sum("meetings"))
+    return rows.groupBy("source_order_id", "payment_id").agg(*totals)
 
 
-def new_meetings(sightings: DataFrame, gap: int) -> DataFrame:
-    """Per order and payment, the meetings within ``gap`` microseconds in which a ``fresh`` sighting takes part.
+def _timeline(sightings: DataFrame, gap: int) -> DataFrame:
+    """Sightings as events at a ``time`` in a ``span``: a payment, or a ``change`` in the number of open orders.
 
     An order sighting is open from a gap before it to a gap after it. Time is cut into spans of one
-    gap, which also splits the rows of a much-resent order, and in each of the three spans that it
-    touches the sighting opens and, in the last, closes. Running sums then tell each payment how many
-    are open. They open in time order, so the earliest of them is the one that closes next.
+    gap, which also splits the rows of a much-resent order, and the sighting opens and closes in
+    each of the three spans that it touches.
     """
-    at, copies = F.col("micros"), F.col("copies")
-    span_start = at - F.pmod(at, F.lit(gap))
+    at = F.col("micros")
+    own_span = at - F.pmod(at, F.lit(gap))
 
-    def event(span, time, change):
-        return record(span=span_start + span * gap, time=time, change=change * copies)
+    def change(span: int, after: int, sign: int) -> Column:
+        return record(span=own_span + span * gap, time=at + after, change=sign * F.col("copies"))
 
-    opening_and_closing = (event(span, at + side, change) for span in (-1, 0, 1) for side, change in ((-gap, 1), (gap + 1, -1)))
-    orders = sightings.where(F.col("payment_id").isNull()).select(
-        "source_order_id", "fresh", F.inline(F.array(*opening_and_closing))
-    )
-    payments = sightings.where(F.col("payment_id").isNotNull()).withColumns({"span": span_start, "time": at})
+    changes = F.array(*(change(span, after, sign) for span in (-1, 0, 1) for after, sign in ((-gap, 1), (gap + 1, -1))))
+    orders = sightings.where(F.col("payment_id").isNull()).select("source_order_id", "fresh", F.inline(changes))
+    payments = sightings.where(F.col("payment_id").isNotNull()).withColumns({"span": own_span, "time": at})
+    return union_all([payments, orders])
 
-    span = Window.partitionBy("source_order_id", "span")
-    so_far = span.orderBy("time", F.asc_nulls_first("payment_id")).rowsBetween(Window.unboundedPreceding, 0)
-    still_to_come = span.orderBy(F.desc("time"), F.desc_nulls_last("payment_id")).rowsBetween(Window.unboundedPreceding, 0)
-    swept = union_all([payments, orders]).withColumns(
+
+def new_meetings(sightings: DataFrame, gap: int) -> DataFrame:
+    """Per order and payment, the meetings within ``gap`` microseconds in which a ``fresh`` sighting takes part.
+
+    Running sums over the timeline tell each payment how many order sightings are open. They open in
+    time order, so the earliest of them is the one that closes next.
+    """
+    span = Window.partitionBy("source_order_id", "span").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = span.orderBy("time", F.asc_nulls_first("payment_id"))
+    still_to_come = span.orderBy(F.desc("time"), F.desc_nulls_last("payment_id"))
+    swept = _timeline(sightings, gap).withColumns(
         {
             "open": F.sum("change").over(so_far),
             "open_fresh": F.sum(F.when(F.col("fresh"), F.col("change"))).over(so_far),
             "earliest_open": F.min(F.when(F.col("change") < 0, F.col("time") - gap - 1)).over(still_to_come),
         }
     )
-    meetings = copies * F.when(F.col("fresh"), F.col("open")).otherwise(F.col("open_fresh"))
-    met = swept.where(meetings > 0).select(
-        "source_order_id", "payment_id", *named(matched_at=F.timestamp_micros(F.greatest(at, "earliest_open")), meetings=meetings)
-    )
-    return _merge_matches(met)
+    meetings = F.col("copies") * F.when(F.col("fresh"), F.col("open")).otherwise(F.col("open_fresh"))
+    matched_at = F.timestamp_micros(F.greatest("micros", "earliest_open"))
+    return _merge_matches(swept.where(meetings > 0).withColumns({"matched_at": matched_at, "meetings": meetings}))
 
 
-def match_payments(raw: DataFrame, warehouse: Warehouse, max_gap: timedelta = MAX_GAP, interval: str | None = None) -> Running:
+def match_payments(
+    raw: DataFrame, warehouse: Warehouse, max_gap: timedelta = MAX_GAP, interval: str | None = None
+) -> Running:
     """Keep in ``order_payments`` when, and how often, each payment landed within ``max_gap`` of its order."""
     gap = max_gap // timedelta(microseconds=1)
     matches = LiveTable(warehouse, "order_payments", _MATCH_COLUMNS, _merge_matches)
@@ -103,6 +115,6 @@ def stream_order_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream Square's raw rows into a table of the orders and payments that landed within a day of each other."""
-    warehouse = Warehouse(spark, output_dir)
-    stored = read_table(spark, data_dir, "raw_data").where(F.col("source_name") == square.CHANNEL.name)
-    return match_payments(replay(stored, warehouse, "square_inbox", batches), warehouse).finish()
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    raw = stream_table(warehouse, "raw_data", _from_square, "square_inbox", batches)
+    return match_payments(raw, warehouse).finish()

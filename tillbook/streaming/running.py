@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import side_session
-from tillbook.sources.warehouse import Warehouse
+from tillbook.session import concurrently, side_session
+from tillbook.sources.folders import Folder
+from tillbook.sources.warehouse import Table, Warehouse, read_table
 from tillbook.streaming.live_table import LiveTable
 
 REPLAY_BATCHES = 3
@@ -31,7 +32,7 @@ class Running:
             self.query.awaitTermination()
         finally:
             self.query.stop()
-        return [table.compact() for table in self.tables][0]
+        return concurrently(self.tables[0].spark, *(table.compact for table in self.tables))[0]
 
 
 def start(
@@ -78,18 +79,35 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     )
 
 
-def replay(
-    rows: DataFrame, warehouse: Warehouse, name: str, batches: int, session: SparkSession | None = None
+def _inbox(warehouse: Warehouse, name: str, rows: DataFrame, batches: int) -> str:
+    """A copy of the rows in at least ``batches`` files. It is made once, so a resumed query goes on reading it."""
+    inbox = warehouse.table(name)
+    if not inbox.versions():
+        too_few_files = len(rows.inputFiles()) < batches
+        inbox.write(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)) if too_few_files else rows)
+    return inbox.versions()[-1].path
+
+
+def stream_table(
+    warehouse: Warehouse,
+    table: str,
+    needed: Callable[[DataFrame], DataFrame],
+    inbox: str,
+    batches: int,
+    session: SparkSession | None = None,
 ) -> DataFrame:
-    """Stored rows as a stream of about ``batches`` batches, to bring a live table up to date with them.
+    """The ``needed`` part of a stored table as a stream, whose present rows take about ``batches`` batches.
 
-    They are written once to the inbox ``name``, which a resumed query goes on reading.
+    A table that is a plain folder of files is followed where it lies, so a later run picks up the
+    files added since. A single file or a snapshot cannot grow, and is replayed from an ``inbox``.
     """
-    inbox = warehouse.table(name)
-    if not inbox.commits():
-        spread = rows if len(rows.inputFiles()) >= batches else rows.repartition(batches * rows.rdd.getNumPartitions())
-        inbox.replace(spread)
-    filled = inbox.commits()[-1]
-    files_per_batch = math.ceil(len(inbox.scan(filled, rows.schema).inputFiles()) / batches)
-    reader = (session or warehouse.spark).readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(filled.path)
+    spark, rows = warehouse.spark, read_table(warehouse.spark, warehouse.seed_dir, table)
+    folder = Folder(spark, f"{warehouse.seed_dir}/{table}.parquet")
+    if folder.is_directory() and not Table(spark, warehouse.seed_dir, table).versions():
+        path = folder.path
+    else:
+        path = _inbox(warehouse, inbox, needed(rows), batches)
+        rows = spark.read.schema(needed(rows).schema).parquet(path)
+    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
+    reader = (session or spark).readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return needed(reader.parquet(path))

@@ -11,11 +11,12 @@ from tillbook.functions.clock import utc_hour_start
 from tillbook.model import COMPLETED, LOST_STATUSES, ORDER_KEY
 from tillbook.operators.merging import latest
 from tillbook.plans.facts import order_totals, sites, sum_by_site, sum_where
-from tillbook.sources.warehouse import Warehouse, read_table
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.live_table import LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, replay, start, stateful_session
+from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stateful_session, stream_table
 
 _SAME_SALE = [*ORDER_KEY, "location_id", "created_at", "total_amount"]
+_OUTCOME = ["location_id", "created_at", "status", "total_amount"]
 _HOURLY_COLUMNS = {"location_name": "string", "hour_start": "timestamp", "order_count": "bigint", "revenue": "bigint"}
 _ALERT_COLUMNS = {
     "location_id": "string",
@@ -28,16 +29,25 @@ _ALERT_COLUMNS = {
 
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("location_name", "hour_start").agg(*named(order_count=F.sum("order_count"), revenue=F.sum("revenue")))
+    totals = named(order_count=F.sum("order_count"), revenue=F.sum("revenue"))
+    return rows.groupBy("location_name", "hour_start").agg(*totals)
 
 
-def keep_hourly_sales(orders: DataFrame, site_names: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Running:
+def _stored_orders(warehouse: Warehouse, columns: list[str], inbox: str, batches: int) -> DataFrame:
+    session = stateful_session(warehouse.spark)
+    return stream_table(warehouse, "pos_orders", lambda orders: orders.select(*columns), inbox, batches, session)
+
+
+def keep_hourly_sales(
+    orders: DataFrame, site_names: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> Running:
     """Keep ``hourly_sales`` per site and UTC hour. A reloaded copy counts once, however late it comes."""
     hourly = LiveTable(warehouse, "hourly_sales", _HOURLY_COLUMNS, _add_up_hours)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as new_sales:
-            hourly.upsert(sum_by_site(new_sales, site_names, order_totals(), hour_start=utc_hour_start("created_at")), batch_no)
+            added = sum_by_site(new_sales, site_names, order_totals(), hour_start=utc_hour_start("created_at"))
+            hourly.upsert(added, batch_no)
 
     sales = orders.where(F.col("status") == COMPLETED).select(*_SAME_SALE).dropDuplicates()
     return start(sales, on_batch, [hourly], interval)
@@ -47,9 +57,8 @@ def stream_hourly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the stored orders into a table of hourly sales per site."""
-    warehouse = Warehouse(spark, output_dir)
-    stored = read_table(spark, data_dir, "pos_orders").select(*_SAME_SALE, "status")
-    orders = replay(stored, warehouse, "sales_inbox", batches, stateful_session(spark))
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    orders = _stored_orders(warehouse, [*_SAME_SALE, "status"], "sales_inbox", batches)
     return keep_hourly_sales(orders, sites(spark, data_dir), warehouse).finish()
 
 
@@ -97,7 +106,6 @@ def stream_cancellation_alerts(
     min_share: float = 0.25,
 ) -> DataFrame:
     """Stream the stored orders into a table of alerts about bursts of cancelled, voided or deleted orders."""
-    warehouse = Warehouse(spark, output_dir)
-    stored = read_table(spark, data_dir, "pos_orders").select("location_id", "created_at", "status", "total_amount")
-    orders = replay(stored, warehouse, "outcomes_inbox", batches, stateful_session(spark))
-    return watch_cancellations(orders, read_table(spark, data_dir, "pos_locations"), warehouse, min_lost, min_share).finish()
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    orders = _stored_orders(warehouse, _OUTCOME, "outcomes_inbox", batches)
+    return watch_cancellations(orders, warehouse.read("pos_locations"), warehouse, min_lost, min_share).finish()

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import named
 from tillbook.model import ITEM_KEY
 from tillbook.plans.documents import all_versions, read_parts
-from tillbook.sources.warehouse import Warehouse, read_table
+from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.ingest import order_versions
 from tillbook.streaming.live_table import LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, replay, start
+from tillbook.streaming.running import REPLAY_BATCHES, Running, start
 
 _SALE_KEY = [*ITEM_KEY, "source_entity_id"]
 _SEEN = {"first_seen": "timestamp", "last_seen": "timestamp"}
@@ -21,7 +22,9 @@ def _merge_worklist(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ITEM_KEY).agg(*totals)
 
 
-def track_uncatalogued(raw: DataFrame, item_catalog: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Running:
+def track_uncatalogued(
+    raw: DataFrame, item_catalog: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> Running:
     """Keep in ``uncatalogued_items`` on how many orders each unknown id was, and since when.
 
     The sales of unknown ids are logged, so that an order sent again in a later batch counts once.
@@ -33,7 +36,8 @@ def track_uncatalogued(raw: DataFrame, item_catalog: DataFrame, warehouse: Wareh
         unknown = batch.join(item_catalog, ITEM_KEY, "left_anti")
         seen = named(first_seen=F.min("landed_at"), last_seen=F.max("landed_at"))
         sales = log.upsert(unknown.groupBy(*_SALE_KEY).agg(*seen), batch_no)
-        counted = log.rows(before=batch_no).select(*_SALE_KEY, F.lit(0).alias("order_count")).distinct()
+        repeated = log.rows(before=batch_no).join(sales, _SALE_KEY, "left_semi")
+        counted = repeated.select(*_SALE_KEY, F.lit(0).alias("order_count")).distinct()
         worklist.upsert(_merge_worklist(sales.join(counted, _SALE_KEY, "left").fillna(1, ["order_count"])), batch_no)
 
     sold = (
@@ -48,7 +52,5 @@ def stream_uncatalogued_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the raw table's order versions into the curators' worklist."""
-    warehouse = Warehouse(spark, output_dir)
-    versions = read_table(spark, data_dir, "raw_data").where(F.col("entity_type") == "order")
-    raw = replay(versions, warehouse, "order_versions_inbox", batches)
-    return track_uncatalogued(raw, read_table(spark, data_dir, "item_catalog"), warehouse).finish()
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    return track_uncatalogued(order_versions(warehouse, batches), warehouse.read("item_catalog"), warehouse).finish()
