@@ -1,11 +1,14 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.support import write_tables
 from tillbook.session import build_session
+from tillbook.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +38,11 @@ def sample_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
@@ -45,12 +53,34 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def tables(tmp_path_factory):
     """Write the given rows as a new data folder, with all other tables empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Stop a job as it commits the version whose path contains some text: just before, or once it is ``committed``."""
+    touch = Folder.touch
+
+    @contextmanager
+    def stopping(text: str, committed: bool = False):
+        def touch_or_stop(folder: Folder, name: str) -> None:
+            stops = text in f"{folder.path}/{name}"
+            if committed or not stops:
+                touch(folder, name)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "touch", touch_or_stop)
+            with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+                yield
+
+    return stopping
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

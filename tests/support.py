@@ -2,7 +2,9 @@
 
 import json
 from collections import Counter
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillbook import plain_sql
+
 _TEXT, _WHOLE, _INSTANT = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 
 
@@ -85,6 +89,28 @@ def in_duckdb(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def over_relations(statement: str) -> str:
+    """A statement for DuckDB with the five relations that the gate offers, and nulls sorted as in PostgreSQL."""
+    relations = {name: f"FROM pos_{name}" for name in ("locations", "orders", "order_items")}
+    relations |= {f"ai_{name}": plain_sql.statement(f"gold_{name}") for name in ("orders", "order_items")}
+    definitions = ", ".join(f"{name} AS (\n{text}\n)" for name, text in relations.items())
+    null_order = "SET default_null_order = 'nulls_last_on_asc_first_on_desc'"
+    return f"{null_order}; WITH {definitions} FROM (\n{statement.rstrip(';')}\n)"
+
+
+def as_json(rows: Iterable[dict]) -> Counter:
+    """The rows' values as they come back from JSON text, regardless of row order and column names."""
+
+    def plain(value):
+        if isinstance(value, datetime):
+            return value.astimezone(UTC).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+        if isinstance(value, date):
+            return value.isoformat()
+        return round(float(value), 6) if isinstance(value, float | Decimal) else value
+
+    return Counter(tuple(map(plain, row.values())) for row in rows)
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return rows.toArrow().to_pylist()

@@ -33,6 +33,7 @@ AMOUNT = _strictly("BIGINT", f"IF({{0}}::string <> '', {_NO_INTEGER}, NULL)")
 
 type Shape = str | Leaf | list[Shape] | dict[str, Shape]
 
+_END_MARK = "end_of_text"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 
 
@@ -66,33 +67,34 @@ def _with_typed_leaves(value: str, shape: Shape) -> str:
     return shape.from_variant.format(value)
 
 
-def _single_value(column: str, shape: Shape) -> Column:
-    """The text read in a shape, if it is exactly one JSON value.
+def _paired_with_end_mark(column: str) -> str:
+    """Spark's parsers stop after the first value, so the text is read as an array element with a mark after it."""
+    return f"""concat('{{"pair":[', {column}, ',{{"{_END_MARK}":{{}}}}]}}')"""
 
-    Spark's parsers stop after the first value, so the text is read as the first of two array
-    elements: finding two proves that nothing trails it. ``from_json`` is fast, but it reports a
-    value of the wrong type just like a cut-off document. The few texts that it leaves unread go to
-    the variant parser, which tells the two apart. One-element arrays make Spark parse only once.
-    """
-    wrapped = f"""concat('{{"pair":[', {column}, ',null]}}')"""
-    quick = f"from_json({wrapped}, 'pair {_type_of([shape])}, unread string', {_STRICT})"
-    careful = f"try_variant_get(try_parse_json(quick.unread), '$.pair', '{_type_of([shape], VARIANT)}')"
-    either = f"IF(quick.unread IS NULL, quick.pair, {_with_typed_leaves(careful, [shape])})"
-    pairs = f"transform(array({quick}), quick -> {either})"
-    return F.expr(f"transform({pairs}, pair -> IF(size(pair) = 2, pair[0], NULL))[0]")
+
+def _unless_trailed(pairs: str) -> Column:
+    """The text's value from a one-element array of pairs. A mark in second place proves that nothing trails it."""
+    return F.expr(f"transform({pairs}, pair -> IF(get(pair, 1)['{_END_MARK}'] IS NULL, NULL, pair[0]))[0]")
 
 
 def json_object(column: str, shape: dict[str, Shape]) -> Column:
-    """Read a text column as a struct; null unless it is exactly one JSON object.
+    """Read a text column as a struct with at least the shape's fields; null unless it is exactly one JSON object.
 
     Keys are case-sensitive, unknown keys are skipped, and a part of the wrong shape is null.
+    ``from_json`` is fast, but it reports a value of the wrong type just like a cut-off document. The
+    few texts that it leaves unread go to the variant parser, which tells the two apart.
     """
-    return _single_value(column, shape)
+    pair = [{**shape, _END_MARK: TEXT}]
+    quick = f"from_json({_paired_with_end_mark(column)}, 'pair {_type_of(pair)}, unread string', {_STRICT})"
+    careful = f"try_variant_get(try_parse_json(quick.unread), '$.pair', '{_type_of(pair, VARIANT)}')"
+    either = f"IF(quick.unread IS NULL, quick.pair, {_with_typed_leaves(careful, pair)})"
+    return _unless_trailed(f"transform(array({quick}), quick -> {either})")
 
 
 def json_entries(column: str, value_type: str = VARIANT) -> Column:
-    """Like ``json_object``, as a map from every top-level key to its last value."""
-    return F.try_variant_get(_single_value(column, VARIANT), "$", f"map<string,{value_type}>")
+    """Like ``json_object``, as a map from every top-level key to its last value: a variant, text or a map."""
+    parsed = f"try_parse_json({_paired_with_end_mark(column)})"
+    return _unless_trailed(f"array(try_variant_get({parsed}, '$.pair', 'array<map<string,{value_type}>>'))")
 
 
 def integer(leaf: Column) -> Column:

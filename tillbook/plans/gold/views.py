@@ -56,7 +56,8 @@ def orders_view(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Orders at known locations, with the location's fields and common metadata keys as text."""
     located = orders.join(_places(locations, "name", "city", "state"), "location_id")
     flattened = with_fields(located, "metadata", dict.fromkeys(METADATA_COLUMNS, TEXT))
-    return flattened.select(*_ORDER_COLUMNS, "location_name", "location_city", "location_state", "fields.*")
+    metadata = (f"fields.{key}" for key in METADATA_COLUMNS)
+    return flattened.select(*_ORDER_COLUMNS, "location_name", "location_city", "location_state", *metadata)
 
 
 def order_items_view(lines: DataFrame, orders: DataFrame, locations: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Grouping sites by when in the day they are busy."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +39,10 @@ def hourly_profiles(orders: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_id`` by k-means. It can settle on a poor split, so the best of a few starts is kept."""
     points = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
-    if points.isEmpty():
+    if len(points.select("profile").distinct().take(2)) < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
     starts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(_STARTS)]
-    models = concurrently(points.sparkSession, *(lambda start=start: start.fit(points) for start in starts))
+    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
