@@ -41,10 +41,14 @@ ANSWERS = {
     "Which 1 dishes should we stop selling?": ("bar-horizontal", {"Fish Taco": 1}),
     "Compare sales between Downtown and Airport": ("bar", {"Airport": 40, "Downtown": 30}),
     "Downtown vs University revenue, please": ("bar", {"Downtown": 30, "University": 2.5}),
+    "Compare Downtown and the Mall": ("bar", {"Downtown": 30, "Elm Mall": 5}),
     "Which site had the highest sales?": ("bar", {"Airport": 40}),
     "Sales for December 31st": ("card", {"": 2.5}),
     "Hourly sales on the 3rd?": ("bar", {"12:00": 20, "14:00": 40}),
     "Chart daily revenue in the first week": ("line", {"2025-01-02": 16, "2025-01-03": 60}),
+    "Daily sales at Downtown this week": ("line", {"2025-01-02": 10, "2025-01-03": 20}),
+    "Daily sales at Airport this week": ("line", {"2025-01-03": 40}),
+    "Daily sales at Elm Mall since 2025-01-01": ("line", {"2025-01-02": 5}),
     "Best selling items at the Mall?": ("bar-horizontal", {"Fish Taco": 1}),
     "Drink sales across all sites": ("bar", {"Airport": 40}),
     "Which category brings the most revenue?": ("bar", {"Hot Drinks": 40}),

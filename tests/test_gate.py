@@ -88,9 +88,14 @@ def test_understands_the_dashboards_dialect(gate, odd_dir, text):
 
 
 def test_statements_run_in_bulk_as_they_do_alone(spark, gate):
+    units, limits = "SELECT item_name, sum(quantity) AS units FROM ai_order_items", ("LIMIT 1;", "limit 3", "")
     templates = [
         "SELECT count(*) AS n, sum(total_amount) AS cents FROM ai_orders WHERE location_name = '{}'",
         "SELECT item_name FROM ai_order_items WHERE location_name='{}' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 2",
+        *(f"{units} WHERE location_name = '{{}}' GROUP BY 1 order by 2 desc, 1 {limit}" for limit in limits),
+        *(f"{units} GROUP BY 1 ORDER BY 2, 1 {limit}" for limit in limits),
+        *(f"WITH sold AS ({units} GROUP BY 1) SELECT * FROM sold WHERE units > {least}" for least in (1, 5)),
+        *(f"WITH hidden AS (SELECT id FROM secrets) SELECT * FROM hidden WHERE id > {least}" for least in (1, 5)),
         "SELECT name = '{}' AS same FROM locations",
         "SELECT 1 / (total_amount - 900) AS ratio FROM ai_orders WHERE location_name = '{}'",
         "SELECT id FROM secrets, orders WHERE status = '{}'",
@@ -99,7 +104,7 @@ def test_statements_run_in_bulk_as_they_do_alone(spark, gate):
     statements = spark.createDataFrame([(text,) for text in texts * 2], "statement string")
     ids = keyed(statements.distinct().withColumn("id", statement_id("statement")), "statement", "id")
     results = dicts(run_statements(gate, statements))
-    for text in texts:
+    for text in ids:
         rows, error = gate.submit(text)
         own = [result for result in results if result["statement_id"] == ids[text]]
         if error:

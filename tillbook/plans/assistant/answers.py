@@ -23,38 +23,57 @@ _STOCK_REPLIES = {
     "unclear": "I'm not sure what to look up. Which figure would you like, for which site and period?",
     "no_data": "I found no orders that match.",
 }
+_ANSWER_SPEC = ["statement", "chart_type", "title", "is_ranking"]
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
-def _answers_by_statement(questions: DataFrame, gate: SqlGate) -> DataFrame:
-    """Run each distinct statement once, for its ``points`` or its ``error``."""
-    results = run_statements(gate, questions.where(F.col("statement").isNotNull()))
+def _results(asked: DataFrame, gate: SqlGate) -> DataFrame:
+    """Per ``statement_id``, the ``points`` that the statement returns or its ``error``."""
+    results = run_statements(gate, asked)
     cell = F.from_json("row", "label string, series string, value double")
     points = gather_points(results.withColumn("cell", cell).select("statement_id", "cell.*"), "statement_id")
     errors = results.where(F.col("error").isNotNull()).select("statement_id", "error")
     return points.unionByName(errors, allowMissingColumns=True)
 
 
+def _answers(questions: DataFrame, gate: SqlGate) -> DataFrame:
+    """Per ``answer_id``, the ``chart`` as JSON and its ``summary``, or the ``error``."""
+    asked = questions.where(F.col("statement").isNotNull()).select("answer_id", *_ANSWER_SPEC).distinct()
+    title, points = F.col("title"), F.col("points")
+    in_order = F.when(F.col("is_ranking"), highest_first(points)).otherwise(points)
+    chart = F.to_json(chart_document(F.col("chart_type"), title, in_order), _WITHOUT_NULLS)
+    return (
+        asked.withColumn("statement_id", statement_id("statement"))
+        .join(_results(asked, gate), "statement_id")
+        .select(
+            "answer_id",
+            "error",
+            F.when(points.isNotNull(), chart).alias("chart"),
+            F.when(points.isNotNull(), summary(title, points)).alias("summary"),
+        )
+    )
+
+
 def reply_to(questions: DataFrame, gate: SqlGate) -> DataFrame:
-    """Run each question's ``statement`` through the gate, and add its ``outcome``, ``reply`` and ``chart``."""
-    questions = stage(questions.withColumn("statement_id", statement_id("statement")))
+    """Run each question's ``statement`` through the gate, and add its ``outcome``, ``reply`` and ``chart``.
+
+    An answer is worked out once, however many questions ask for it.
+    """
+    questions = stage(questions.withColumn("answer_id", F.sha2(F.to_json(F.struct(*_ANSWER_SPEC)), 256)))
     outcome = first_label(
         {
             "thanks": F.col("statement").isNull() & F.col("thanks"),
             "unclear": F.col("statement").isNull(),
             "failed": F.col("error").isNotNull(),
-            "no_data": F.col("points").isNull(),
+            "no_data": F.col("chart").isNull(),
         }
     ).otherwise("answered")
-    answered, title, points = F.col("outcome") == "answered", F.col("title"), F.col("points")
     stock_reply = choose((F.col("outcome") == name, text) for name, text in _STOCK_REPLIES.items())
-    in_order = F.when(F.col("is_ranking"), highest_first(points)).otherwise(points)
     return (
-        lookup(questions, _answers_by_statement(questions, gate), ["statement_id"], "left")
+        lookup(questions, _answers(questions, gate), ["answer_id"], "left")
         .withColumn("outcome", outcome)
-        .withColumn("reply", F.coalesce(F.when(answered, summary(title, points)), stock_reply, "error"))
-        .withColumn("chart", F.when(answered, chart_document(F.col("chart_type"), title, in_order)))
-        .drop("points", "error", "statement_id")
+        .withColumn("reply", F.coalesce("summary", "error", stock_reply))
+        .drop("summary", "error", "answer_id")
     )
 
 
@@ -75,16 +94,16 @@ def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None =
         answer_messages(messages, data_dir, SqlGate(spark, data_dir, for_many=True))
         .withColumn("reply_id", stable_uuid(F.lit("reply"), "message_id"))
         .withColumnRenamed("statement", "sql")
-        .withColumn("metadata", F.to_json(F.struct("sql", "chart"), _WITHOUT_NULLS))
-        .withColumn("chart", F.to_json("chart", _WITHOUT_NULLS))
     )
+    only_sql = F.to_json(F.struct("sql"), _WITHOUT_NULLS)
+    chart_and_sql = F.concat(F.lit('{"chart":'), "chart", F.lit(","), F.substr(only_sql, F.lit(2)))
     replies = answers.select(
         F.col("reply_id").alias("message_id"),
         "conversation_id",
         "account_id",
         F.lit("ai").alias("role"),
         F.col("reply").alias("content"),
-        "metadata",
+        F.ifnull(chart_and_sql, only_sql).alias("metadata"),
         F.timestamp_micros(F.unix_micros("created_at") + 1).alias("created_at"),
     )
     warehouse = Warehouse(spark, output_dir, data_dir)

@@ -46,9 +46,10 @@ def _parenthesized(depth: int = 8) -> str:
     return rf"\((?:[^()]++|{_parenthesized(depth - 1)})*+\)" if depth else r"\([^()]*+\)"
 
 
-_ARGUMENT = rf"(?:[^(),]++|{_parenthesized()})++"
+PARENTHESIZED = _parenthesized()
+_ARGUMENT = rf"(?:[^(),]++|{PARENTHESIZED})++"
 _AFTER_SORT = r"\b(?:LIMIT|OFFSET|(?:ROWS|RANGE)\s+(?:BETWEEN|UNBOUNDED|CURRENT|\d+))\b"
-_SORT_ITEM = rf"(?:(?!{_AFTER_SORT})[^(),]|{_parenthesized()})++"
+_SORT_ITEM = rf"(?:(?!{_AFTER_SORT})[^(),]|{PARENTHESIZED})++"
 _TYPE = rf"({'|'.join(_TYPES)})\b(?!\s*\()"
 
 

@@ -30,9 +30,11 @@ _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.parser.escapedStringLiterals": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.ui.explainMode": "simple",
 }
-_FEW_ORDERS = 1_000_000
+_FEW_ORDERS = 200_000
 _NO_RELATIONS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 _OTHER_RELATION = f"Only these relations may be read: {', '.join(RELATIONS)}."
 

@@ -80,20 +80,33 @@ def _among(column: str, values: Column) -> Column:
     return _text(f"{column} IN ({{}})", F.array_join(F.transform(values, _quoted), ", "))
 
 
+def _within(day: Column, period: Column) -> Column:
+    first, last = (period[end].cast("string") for end in ("first", "last"))
+    return (
+        F.when(first == last, _text("{} = '{}'", day, first))
+        .when(last.isNull(), _text("{} >= '{}'", day, first))
+        .otherwise(_text("{} BETWEEN '{}' AND '{}'", day, first, last))
+    )
+
+
+def _at_sites(sites: Column, kinds: Column) -> Column:
+    only_site = _text(f"{_SITE} = {{}}", _quoted(F.get(sites, 0)))
+    by_name = F.when(F.size(sites) == 1, only_site).otherwise(_among(_SITE, sites))
+    by_kind = _each(kinds, "location_name ILIKE '%{}%'", " OR ")
+    return F.coalesce(_text("({} OR {})", by_name, by_kind), _text("({})", by_kind), by_name)
+
+
 def _conditions(request: Column) -> Column:
     """The WHERE clause. A single day, site or item is compared with =, so that such statements share a template."""
-    on_lines, sites = F.col("on_lines"), request["sites"]
+    on_lines = F.col("on_lines")
     status = F.when(on_lines, "order_status").otherwise("status")
     day = F.when(on_lines, "DATE(order_created_at)").otherwise("DATE(created_at)")
-    first, last = (request["period"][end].cast("string") for end in ("first", "last"))
     paid = _among("payment_type", request["payments"])
     return F.concat_ws(
         " AND ",
         _text("{} IN ('{}')", status, F.ifnull(request["status"], F.lit(COMPLETED))),
-        F.when(first == last, _text("{} = '{}'", day, first)).otherwise(_text("{} >= '{}'", day, first)),
-        F.when(first != last, _text("{} <= '{}'", day, last)),
-        F.when(F.size(sites) == 1, _text(f"{_SITE} = {{}}", _quoted(F.get(sites, 0)))).otherwise(_among(_SITE, sites)),
-        _text("({})", _each(request["site_kinds"], "location_name ILIKE '%{}%'", " OR ")),
+        F.when(~F.col("cut_from_all_days"), _within(day, request["period"])),
+        _at_sites(request["sites"], request["site_kinds"]),
         _among("fulfillment_method", request["methods"]),
         _among("source_name", request["channels"]),
         F.when(on_lines, _text("order_id IN (SELECT order_id FROM ai_orders WHERE {})", paid)).otherwise(paid),
@@ -108,7 +121,8 @@ def _layout(request: Column) -> dict[str, Column]:
     """Which view answers a request, and what its labels and series stand for."""
     breakdown = request["breakdown"]
     about_products = breakdown.isin("item", "category") | request["item"].isNotNull() | request["drinks"]
-    compared = first_label({group: F.size(request[field]) > 1 for group, field in _COMPARABLE.items()})
+    several = first_label({group: F.size(request[field]) > 1 for group, field in _COMPARABLE.items()})
+    compared = several.when(request["sites"].isNotNull() & request["site_kinds"].isNotNull(), "site")
     over_time = F.ifnull(breakdown.isin(*_TIMELINES), F.lit(False))
     label_by = F.ifnull(breakdown, compared)
     return {
@@ -117,32 +131,35 @@ def _layout(request: Column) -> dict[str, Column]:
         "label_by": label_by,
         "series_by": F.when(over_time, compared),
         "is_ranking": label_by.isNotNull() & ~over_time,
+        "cut_from_all_days": label_by.eqNullSafe("day") & request["period"].isNotNull(),
         "places": F.ifnull(request["count"], F.lit(DEFAULT_RANKING_SIZE)).cast("string"),
     }
 
 
 def _statement(request: Column) -> Column:
+    """A daily breakdown picks its period from an inner query over all days, which other periods can share."""
     on_lines, measure, label_by, series_by = map(F.col, ("on_lines", "measure", "label_by", "series_by"))
+    value = F.when(on_lines, _by_name(_LINE_MEASURES, measure)).otherwise(_by_name(_ORDER_MEASURES, measure))
     site_kind = _text("CASE {} END", _each(request["site_kinds"], "WHEN location_name ILIKE '%{}%' THEN '{}'", " "))
 
     def grouping(name: Column) -> Column:
         return F.when(name == "kind", site_kind).otherwise(_by_name(_TIMELINES | _GROUPS, name))
 
-    direction = F.when(request["lowest"], "ASC").otherwise("DESC")
-    ending = (
-        F.when(F.col("is_ranking"), _text(" GROUP BY 1 ORDER BY 2 {}, 1 LIMIT {}", direction, F.col("places")))
-        .when(series_by.isNotNull(), " GROUP BY 1, 2 ORDER BY 1, 2")
-        .when(label_by.isNotNull(), " GROUP BY 1 ORDER BY 1")
-        .otherwise("")
-    )
-    return _text(
-        "SELECT {}{} AS value FROM {} WHERE {}{}",
-        F.concat_ws("", _text("{} AS label, ", grouping(label_by)), _text("{} AS series, ", grouping(series_by))),
-        F.when(on_lines, _by_name(_LINE_MEASURES, measure)).otherwise(_by_name(_ORDER_MEASURES, measure)),
-        F.when(on_lines, "ai_order_items").otherwise("ai_orders"),
-        _conditions(request),
-        ending,
+    keys = F.when(series_by.isNotNull(), "1, 2").when(label_by.isNotNull(), "1")
+    totals = F.concat_ws(
+        " ",
+        F.lit("SELECT"),
+        _text("{} AS label,", grouping(label_by)),
+        _text("{} AS series,", grouping(series_by)),
+        _text("{} AS value FROM {}", value, F.when(on_lines, "ai_order_items").otherwise("ai_orders")),
+        _text("WHERE {}", _conditions(request)),
+        _text("GROUP BY {}", keys),
     )
+    days = _text("WITH days AS ({}) SELECT * FROM days WHERE {}", totals, _within(F.lit("label"), request["period"]))
+    ranking = _text("2 {}, 1 LIMIT {}", F.when(request["lowest"], "ASC").otherwise("DESC"), F.col("places"))
+    order = _text("ORDER BY {}", F.when(F.col("is_ranking"), ranking).otherwise(keys))
+    unordered = F.when(F.col("cut_from_all_days"), days).otherwise(totals)
+    return F.when(value.isNotNull(), F.concat_ws(" ", unordered, order))
 
 
 def _chart_type() -> Column:

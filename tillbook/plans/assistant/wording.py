@@ -108,6 +108,7 @@ def _period() -> Column:
 def request(sites: Column, item: Column) -> Column:
     """What a question that names these sites and this item asks for; a field is null if it doesn't say."""
     count = _number(r"\b(?:top|best|worst|bottom|which) (\d{1,3})\b")
+    other_kinds = F.filter(_all_said(_SITE_KINDS), lambda kind: ~F.concat_ws(" ", sites).contains(kind))
     return record(
         measure=_first_said(_MEASURES),
         breakdown=_first_said(_BREAKDOWNS),
@@ -118,7 +119,7 @@ def request(sites: Column, item: Column) -> Column:
         methods=_all_said(_METHODS),
         channels=_all_said(_CHANNELS),
         sites=_unless_empty(sites),
-        site_kinds=_all_said(_SITE_KINDS),
+        site_kinds=_unless_empty(other_kinds),
         item=item,
         drinks=F.when(says(r"(beverage|drink|bebida)s?\b"), True),
         period=_period(),

@@ -1,6 +1,7 @@
 """Spark sessions for the jobs, and a way to run independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -21,6 +22,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_QUEUED_PER_THREAD = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,8 +41,17 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def a_few_at_a_time(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int) -> Iterator[Any]:
+    """The results of independent Spark actions, in order. New actions are fetched only as earlier ones finish."""
+    with ThreadPoolExecutor(at_once) as pool:
+        pending = deque()
+        for action in actions:
+            pending.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if len(pending) > _QUEUED_PER_THREAD * at_once:
+                yield pending.popleft().result()
+        yield from (future.result() for future in pending)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    return list(a_few_at_a_time(spark, actions, len(actions)))

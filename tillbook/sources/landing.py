@@ -28,8 +28,16 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _SOURCE = r"^(?:source=)?([^/_.]*)"
 _STAMP = r"(?:^|[/=])at(-?\d+)_id(-?\d+)_"
 
-# Most exports are a few kilobytes. Spark counts every file as 4 MB, and would start a task for every 32 of them.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """Most exports are a few kilobytes. By default Spark starts a task to read 32 of them, and one to list each."""
+    return side_session(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        },
+    )
 
 
 def _as_feed_files(files: DataFrame, landing: Folder) -> DataFrame:
@@ -55,7 +63,7 @@ def read_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
     if not landing.exists():
         log.warning("The landing folder %s does not exist.", landing_dir)
         return no_rows(spark, TABLES["feed_files"])
-    reader = side_session(spark, _SMALL_FILES).read
+    reader = _for_small_files(spark).read
     return _as_feed_files(reader.load(landing.path, "binaryFile", recursiveFileLookup=True), landing)
 
 
@@ -63,7 +71,7 @@ def watch_exports(spark: SparkSession, landing_dir: str, files_per_batch: int |
     """Like ``read_exports``, as a stream of the files that haven't been read yet."""
     landing = Folder(spark, landing_dir)
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = side_session(spark, _SMALL_FILES).readStream.options(recursiveFileLookup=True, **options)
+    reader = _for_small_files(spark).readStream.options(recursiveFileLookup=True, **options)
     return _as_feed_files(reader.load(landing.path, "binaryFile", _FILE_SCHEMA), landing)
 
 
