@@ -13,7 +13,7 @@ from tests import builders as b
 from tests.support import assert_same_rows, dicts, keyed
 from tillbook.plans.catalog.menu import curated_entries, menu_items
 from tillbook.sources.catalog_files import read_catalog, read_menu_export, write_catalog
-from tillbook.sources.folders import shared_root, stage
+from tillbook.sources.folders import Folder, shared_root, stage
 from tillbook.sources.landing import read_exports, restore_exports
 from tillbook.sources.warehouse import Warehouse, read_table
 
@@ -43,6 +43,16 @@ def test_seed_tables_are_read_until_replaced_and_never_changed(spark, tables, tm
     assert {path: path.read_bytes() for path in Path(seed_dir).iterdir()} == before
 
 
+def test_a_folder_lists_its_children_whatever_its_name(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "a, b%20é"))
+    assert folder.names() == []
+    folder.create()
+    assert folder.names() == []
+    for name in ("x,y", "z"):
+        folder.touch(name)
+    assert sorted(folder.names()) == ["x,y", "z"]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="pos_orders"):
         read_table(spark, str(tmp_path), "pos_orders")

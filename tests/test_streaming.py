@@ -10,6 +10,8 @@ from tests import builders as b
 from tests.support import SCHEMAS, assert_same_rows, dicts, in_duckdb
 from tillbook import plain_sql, streaming
 from tillbook.sources.warehouse import read_table
+from tillbook.streaming import live_table
+from tillbook.streaming.reading import read_live_table
 
 MAIN_TABLES = {
     "stream_feed_ingest": "raw_data",
@@ -46,6 +48,21 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir
     assert_same_rows(resumed, in_duckdb(odd_dir, plain_sql.statement("stream_hourly_sales")))
 
 
+def test_a_table_is_current_between_its_snapshots(spark, odd_dir, tmp_path, stop_at, monkeypatch):
+    monkeypatch.setattr(live_table, "BATCHES_PER_SNAPSHOT", 2)
+    with stop_at("/hourly_sales/snapshot-000000002"):
+        streaming.stream_hourly_sales(spark, odd_dir, str(tmp_path), batches=3)
+    current = read_live_table(spark, str(tmp_path), "hourly_sales")
+    assert {Path(file).parent.name.split("-")[0] for file in current.inputFiles()} == {"snapshot", "batch"}
+    assert_same_rows(current, in_duckdb(odd_dir, plain_sql.statement("stream_hourly_sales")))
+
+
+def test_copies_spread_over_all_batches_count_once(spark, tables):
+    copies = [b.order(f"copy{number}", source_order_id="T1") for number in range(30)]
+    hours = streaming.stream_hourly_sales(spark, tables(pos_locations=[b.location("at-toast")], pos_orders=copies))
+    assert [(row["order_count"], row["revenue"]) for row in dicts(hours)] == [(1, 1000)]
+
+
 def test_late_orders_in_a_new_file_withdraw_an_alert(spark, tmp_path):
     def add(table: str, file: str, rows: list[dict]) -> None:
         folder = Path(tmp_path, "data", f"{table}.parquet")

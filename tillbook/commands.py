@@ -13,6 +13,7 @@ from tillbook.sources.catalog_files import read_catalog, read_menu_export
 from tillbook.sources.landing import read_exports, watch_exports
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.ingest import land_exports
+from tillbook.streaming.reading import read_live_table
 
 
 def import_catalog(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
@@ -55,5 +56,5 @@ def ask(spark: SparkSession, data_dir: str, question: str, as_of: datetime | Non
 
 COMMANDS = {
     command.__name__: command
-    for command in (import_catalog, import_menu, archive_exports, extract_folder, watch_folder, ask)
+    for command in (import_catalog, import_menu, archive_exports, extract_folder, watch_folder, read_live_table, ask)
 }

@@ -143,7 +143,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# How written tables are laid out, so that a scan for one kind of entity or for some days skips the rest.
 PARTITION_COLUMNS = {"raw_data": ["source_name", "entity_type"]}
+SORT_COLUMNS = {"pos_orders": ["created_at"]}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

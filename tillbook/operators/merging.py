@@ -52,9 +52,6 @@ def update(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     neither broadcast nor split a full outer join.
     """
     names = [name for name in changes.columns if name not in keys]
-    matched = F.col("_changed").isNotNull()
-    return (
-        stored.join(changes.select(*keys, F.struct(*names).alias("_changed")), list(keys), "left")
-        .withColumns({name: F.when(matched, F.col(f"_changed.{name}")).otherwise(F.col(name)) for name in names})
-        .select(*stored.columns, F.when(matched, "updated").otherwise("kept").alias("action"))
-    )
+    columns = (f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in names else name for name in stored.columns)
+    joined = stored.join(changes.select(*keys, F.struct(*names).alias("_new")), list(keys), "left")
+    return joined.selectExpr(*columns, "IF(_new IS NULL, 'kept', 'updated') AS action")

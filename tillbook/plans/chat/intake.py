@@ -30,7 +30,7 @@ def valid_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     """
     owners = read_table(spark, data_dir, "chat_conversations")
     posted = read_table(spark, data_dir, "chat_messages").where(_defect().isNull())
-    return posted.join(owners, _OWNERSHIP, "left_semi").select("conversation_id", *MESSAGE_ORDER, *columns).distinct()
+    return posted.select(*_OWNERSHIP, *MESSAGE_ORDER, *columns).distinct().join(owners, _OWNERSHIP, "left_semi")
 
 
 def judge_messages(posted: DataFrame, conversations: DataFrame) -> DataFrame:

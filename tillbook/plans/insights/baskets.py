@@ -10,7 +10,7 @@ from tillbook.functions.basics import named
 from tillbook.operators.merging import lookup
 from tillbook.operators.rows import no_rows
 from tillbook.plans.facts import sold_lines
-from tillbook.sources.folders import checkpoint
+from tillbook.sources.folders import checkpoint, stage
 
 _COLUMNS = {"item_names": "array<string>", "set_size": "int", "basket_count": "bigint", "support": "double"}
 
@@ -18,12 +18,11 @@ _COLUMNS = {"item_names": "array<string>", "set_size": "int", "basket_count": "b
 def frequent_item_sets(spark: SparkSession, data_dir: str, min_baskets: int = 5, one_in: int = 500) -> DataFrame:
     """All sets of two or more items in at least ``min_baskets`` completed orders and in one of every ``one_in``.
 
-    Rare items can be in no such set and are dropped before baskets are gathered. That bounds a
-    basket by the number of frequent items, however many lines its order has, and parallel FP-growth
-    never enumerates the combinations within one.
+    Items on too few lines can be in no such set and are dropped before baskets are gathered. That
+    bounds a basket by the number of frequent items, however many lines its order has, and parallel
+    FP-growth never enumerates the combinations within one.
     """
-    named_lines = sold_lines(spark, data_dir).where(F.col("item_name") != "")
-    contents = checkpoint(named_lines.select("order_id", "item_name").distinct())
+    contents = stage(sold_lines(spark, data_dir).where(F.col("item_name") != "").select("order_id", "item_name"))
     basket_total = contents.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(basket_total / one_in), 1)
     if needed > basket_total:
@@ -33,7 +32,7 @@ def frequent_item_sets(spark: SparkSession, data_dir: str, min_baskets: int = 5,
     baskets = checkpoint(
         lookup(contents, frequent, ["item_name"], "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("item_name").alias("items"))
+        .agg(F.collect_set("item_name").alias("items"))
         .where(F.size("items") > 1)
         .select("items")
     )

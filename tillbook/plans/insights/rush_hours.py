@@ -20,7 +20,7 @@ _STARTS = 3
 
 def hourly_profiles(orders: DataFrame) -> DataFrame:
     """Per site, the ``profile`` of its orders' shares by local hour, and the busiest of those hours."""
-    by_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in HOURS))
+    by_hour = F.array(*(F.expr(f"count_if(hour = {hour})") for hour in HOURS))
     counts = (
         orders.withColumn("hour", utc_hour("local_time"))
         .groupBy("location_name")
@@ -48,7 +48,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of sites and their mean profile."""
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
+    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in HOURS))
     return clustered.groupBy("cluster_id").agg(*named(site_count=F.count("*"), mean_profile=mean_profile))
 
 

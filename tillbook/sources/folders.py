@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +11,32 @@ class Folder:
     """A folder, which need not exist yet. ``path`` is its absolute form with a scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._folder = self._files.makeQualified(given)
         self.path: str = self._folder.toString()
 
     def exists(self) -> bool:
+        """True for a folder or a file."""
         return self._files.exists(self._folder)
 
     def is_directory(self) -> bool:
+        """False for a file, and if there is nothing."""
         return self._files.isDirectory(self._folder)
 
     def names(self) -> list[str]:
         """The names of the folder's direct children."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._folder)]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._folder))
+        # Fetched as one text, "{path,path}", since each name would otherwise be a call into the JVM.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{self.path}/")[1:]
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
         self._files.mkdirs(self._folder)
 
     def touch(self, name: str) -> None:
@@ -53,7 +61,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="tillbook-")
+        root = Folder(spark, Path(tempfile.gettempdir()).as_uri()).new_temporary_child()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

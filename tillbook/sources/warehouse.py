@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.functions.basics import or_empty
-from tillbook.model import PARTITION_COLUMNS, TABLES, ddl
+from tillbook.model import PARTITION_COLUMNS, SORT_COLUMNS, TABLES, ddl
 from tillbook.operators.rows import no_rows
 from tillbook.session import concurrently
 from tillbook.sources.folders import Folder, new_run_folder
@@ -64,6 +64,8 @@ class Table:
     def draft(self, rows: DataFrame, kind: str = SNAPSHOT, number: int | None = None) -> Draft:
         """Write rows as the next version of a kind, or as the one with the given number."""
         version = self._new_version(kind, number)
+        if self.name in SORT_COLUMNS:
+            rows = rows.sortWithinPartitions(*SORT_COLUMNS[self.name])
         rows.write.partitionBy(*self._partition_columns).parquet(version.path)
         return Draft(self.scan(version, rows.schema), partial(self._commit, version))
 

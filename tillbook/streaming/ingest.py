@@ -14,7 +14,7 @@ from tillbook.plans.load import conform
 from tillbook.session import concurrently
 from tillbook.sources.landing import restore_exports, watch_exports
 from tillbook.sources.warehouse import Warehouse, read_table
-from tillbook.streaming.live_table import LiveTable
+from tillbook.streaming.live_table import Layout, LiveTable
 from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stream_table
 
 _RAW_COLUMNS = {**TABLES["raw_data"], "occurrences": "bigint", "first_arrived": "timestamp"}
@@ -35,14 +35,17 @@ def _merge_entities(rows: DataFrame) -> DataFrame:
     return newest.withColumns({"occurrences": F.col("all_occurrences"), "first_arrived": F.col("earliest_arrival")})
 
 
+RAW_DATA = Layout("raw_data", _RAW_COLUMNS, _merge_entities)
+UNREADABLE_FILES = Layout("unreadable_files", TABLES["unreadable_files"])
+
+
 def land_exports(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Running:
     """Upsert the entities in a stream of export files into ``raw_data``; the rest goes to ``unreadable_files``.
 
     The newest file wins by its arrival time, not by when it is read. Batches cannot number rows in
     order of arrival, so ``raw_id`` is a hash of the entity's key.
     """
-    raw = LiveTable(warehouse, "raw_data", _RAW_COLUMNS, _merge_entities)
-    set_aside = LiveTable(warehouse, "unreadable_files", TABLES["unreadable_files"])
+    raw, set_aside = LiveTable(warehouse, RAW_DATA), LiveTable(warehouse, UNREADABLE_FILES)
     counted_once = {"raw_id": F.xxhash64(*ENTITY_KEY), "occurrences": F.lit(1), "first_arrived": F.col("created_at")}
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
@@ -80,14 +83,17 @@ def _merge_orders(rows: DataFrame) -> DataFrame:
     return latest(rows.select(*_ORDER_COLUMNS), ORDER_KEY, VERSION_ORDER)
 
 
+LIVE_ORDERS = Layout("live_orders", _ORDER_COLUMNS, _merge_orders)
+REJECTED_VERSIONS = Layout("rejected_versions", TABLES["quarantine"])
+
+
 def upsert_orders(raw: DataFrame, locations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Running:
     """Keep each order's newest accepted version from a stream of raw rows in ``live_orders``.
 
     Every version is judged on its own. A rejected one goes to ``rejected_versions`` and leaves the
     accepted version before it in place.
     """
-    orders = LiveTable(warehouse, "live_orders", _ORDER_COLUMNS, _merge_orders)
-    rejects = LiveTable(warehouse, "rejected_versions", TABLES["quarantine"])
+    orders, rejects = LiveTable(warehouse, LIVE_ORDERS), LiveTable(warehouse, REJECTED_VERSIONS)
     rejected = F.col("reason").isNotNull()
     for_quarantine = {"step": F.lit("orders"), "data": F.when(rejected, F.col("data"))}
 

@@ -1,6 +1,7 @@
 """A keyed table that micro-batches upsert into at a cost proportional to the batch."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,46 +13,54 @@ BATCH = "batch"
 BATCHES_PER_SNAPSHOT = 32
 
 
+class Layout(NamedTuple):
+    """A live table's name and columns, and how the rows of several batches ``merge`` into one per key.
+
+    ``merge`` sees the rows with their ``batch_no`` and must accept its own output as input. Without
+    it the table is a plain log.
+    """
+
+    name: str
+    columns: dict[str, str]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 class LiveTable:
-    """Each batch stores only its own rows; ``merge`` reduces them to one row per key when they are read.
+    """Each batch stores only its own rows, which are merged when they are read.
 
     Every so many batches, and when a run ends, the merged rows become an ordinary warehouse
     snapshot. Writes are numbered by batch, so a batch that Spark repeats after a stop counts once.
-    ``merge`` sees the rows with their ``batch_no`` and must accept its own output as input; without
-    it the table is a plain log.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        columns: dict[str, str],
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
+    def __init__(self, warehouse: Warehouse, layout: Layout):
         self.spark = warehouse.spark
-        self.checkpoint_dir = f"{warehouse.root}/{name}/checkpoint"
-        self._table = warehouse.table(name)
-        self._nothing = no_rows(warehouse.spark, columns)
-        self._merge = merge
+        self.checkpoint_dir = f"{warehouse.root}/{layout.name}/checkpoint"
+        self._table = warehouse.table(layout.name)
+        self._nothing = no_rows(warehouse.spark, layout.columns)
+        self._merge = layout.merge
 
     def _parts(self, before: float = float("inf")) -> tuple[list[Version], list[Version]]:
         snapshot = [version for version in self._table.versions(SNAPSHOT) if version.number < before][-1:]
         covered = snapshot[0].number if snapshot else -1
         return snapshot, [version for version in self._table.versions(BATCH) if covered < version.number < before]
 
-    def rows(self, before: float = float("inf")) -> DataFrame:
-        """What the batches before a given one stored, not yet merged."""
-        snapshot, batches = self._parts(before)
+    def _scan(self, versions: list[Version]) -> DataFrame:
         parts = [
             self._table.scan(version, self._nothing.schema).withColumn("batch_no", F.lit(version.number))
-            for version in snapshot + batches
+            for version in versions
         ]
         return union_all(parts or [self._nothing.withColumn("batch_no", F.lit(0))])
 
+    def rows(self, before: int) -> DataFrame:
+        """What the batches before a given one stored, not yet merged."""
+        snapshot, batches = self._parts(before)
+        return self._scan(snapshot + batches)
+
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        _, batches = self._parts()
-        return (self._merge(self.rows()) if batches else self.rows()).select(*self._nothing.columns)
+        snapshot, batches = self._parts()
+        rows = self._scan(snapshot + batches)
+        return (self._merge(rows) if batches else rows).select(*self._nothing.columns)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch's rows and return them as written."""

@@ -16,7 +16,7 @@ from tillbook.operators.rows import readable_documents, union_all
 from tillbook.plans.documents import all_versions
 from tillbook.sources.channels import square
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.live_table import LiveTable
+from tillbook.streaming.live_table import Layout, LiveTable
 from tillbook.streaming.running import REPLAY_BATCHES, Running, start, stream_table
 
 MAX_GAP = timedelta(hours=24)
@@ -49,6 +49,10 @@ def _merge_matches(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source_order_id", "payment_id").agg(*totals)
 
 
+ORDER_PAYMENTS = Layout("order_payments", _MATCH_COLUMNS, _merge_matches)
+_SIGHTINGS = Layout("order_payment_sightings", _SIGHTING_COLUMNS)
+
+
 def _timeline(sightings: DataFrame, gap: int) -> DataFrame:
     """Sightings as events at a ``time`` in a ``span``: a payment, or a ``change`` in the number of open orders.
 
@@ -94,8 +98,7 @@ def match_payments(
 ) -> Running:
     """Keep in ``order_payments`` when, and how often, each payment landed within ``max_gap`` of its order."""
     gap = max_gap // timedelta(microseconds=1)
-    matches = LiveTable(warehouse, "order_payments", _MATCH_COLUMNS, _merge_matches)
-    log = LiveTable(warehouse, "order_payment_sightings", _SIGHTING_COLUMNS)
+    matches, log = LiveTable(warehouse, ORDER_PAYMENTS), LiveTable(warehouse, _SIGHTINGS)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         fresh = log.upsert(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")), batch_no)

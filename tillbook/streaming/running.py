@@ -63,18 +63,20 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session that keeps streaming state in RocksDB, since state without a watermark outgrows the heap.
+def stateful_session(stored: DataFrame) -> SparkSession:
+    """A session for streaming a stored table with state in RocksDB, since state without a watermark outgrows the heap.
 
-    State partitions are fixed at the first start and never coalesced. Unless the caller chose a
-    number, they follow the size of the cluster.
+    State partitions are fixed at the first start and never coalesced. There is one per core, or for
+    a large table one per input split, up to the session's number of shuffle partitions.
     """
+    spark = stored.sparkSession
+    by_size = min(stored.rdd.getNumPartitions(), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     return side_session(
         spark,
         {
             "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)),
+            _SHUFFLE_PARTITIONS: str(max(by_size, spark.sparkContext.defaultParallelism)),
         },
     )
 

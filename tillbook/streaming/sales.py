@@ -12,7 +12,7 @@ from tillbook.model import COMPLETED, LOST_STATUSES, ORDER_KEY
 from tillbook.operators.merging import latest
 from tillbook.plans.facts import order_totals, sites, sum_by_site, sum_where
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.live_table import LiveTable
+from tillbook.streaming.live_table import Layout, LiveTable
 from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stateful_session, stream_table
 
 _SAME_SALE = [*ORDER_KEY, "location_id", "created_at", "total_amount"]
@@ -25,6 +25,7 @@ _ALERT_COLUMNS = {
     "order_count": "bigint",
     "lost_orders": "bigint",
     "lost_amount": "bigint",
+    "standing": "boolean",
 }
 
 
@@ -33,8 +34,30 @@ def _add_up_hours(rows: DataFrame) -> DataFrame:
     return rows.groupBy("location_name", "hour_start").agg(*totals)
 
 
+def _standing_alerts(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["window_start", "location_id"], ["batch_no"]).where("standing")
+
+
+HOURLY_SALES = Layout("hourly_sales", _HOURLY_COLUMNS, _add_up_hours)
+CANCELLATION_ALERTS = Layout("cancellation_alerts", _ALERT_COLUMNS, _standing_alerts)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it; needs the output mode 'update'.
+
+    Unlike ``dropDuplicates``, an aggregate reduces the copies of a row before they are shuffled.
+    In a stream the current time is that of the batch, also when a batch is repeated.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+
+
 def _stored_orders(warehouse: Warehouse, columns: list[str], inbox: str, batches: int) -> DataFrame:
-    session = stateful_session(warehouse.spark)
+    session = stateful_session(warehouse.read("pos_orders"))
     return stream_table(warehouse, "pos_orders", lambda orders: orders.select(*columns), inbox, batches, session)
 
 
@@ -42,15 +65,15 @@ def keep_hourly_sales(
     orders: DataFrame, site_names: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> Running:
     """Keep ``hourly_sales`` per site and UTC hour. A reloaded copy counts once, however late it comes."""
-    hourly = LiveTable(warehouse, "hourly_sales", _HOURLY_COLUMNS, _add_up_hours)
+    hourly = LiveTable(warehouse, HOURLY_SALES)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as new_sales:
             added = sum_by_site(new_sales, site_names, order_totals(), hour_start=utc_hour_start("created_at"))
             hourly.upsert(added, batch_no)
 
-    sales = orders.where(F.col("status") == COMPLETED).select(*_SAME_SALE).dropDuplicates()
-    return start(sales, on_batch, [hourly], interval)
+    sales = orders.where(F.col("status") == COMPLETED).select(*_SAME_SALE)
+    return start(_first_sightings(sales), on_batch, [hourly], interval, output_mode="update")
 
 
 def stream_hourly_sales(
@@ -76,12 +99,7 @@ def watch_cancellations(
     alert, but never reduce them, so every window that has reached ``min_lost`` keeps being reported
     and its newest counts decide.
     """
-
-    def standing_alerts(rows: DataFrame) -> DataFrame:
-        windows = latest(rows, ["window_start", "location_id"], ["batch_no"])
-        return windows.where(F.col("lost_orders") / F.col("order_count") >= min_share)
-
-    alerts = LiveTable(warehouse, "cancellation_alerts", _ALERT_COLUMNS, standing_alerts)
+    alerts = LiveTable(warehouse, CANCELLATION_ALERTS)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as changed:
@@ -93,6 +111,7 @@ def watch_cancellations(
         .agg(*named(order_count=F.count("*"), lost_orders=F.count_if(lost), lost_amount=sum_where(lost)))
         .where(F.col("lost_orders") >= min_lost)
         .withColumn("window_start", F.col("window.start"))
+        .withColumn("standing", F.col("lost_orders") / F.col("order_count") >= min_share)
     )
     return start(windows, on_batch, [alerts], interval, output_mode="update")
 
@@ -108,4 +127,5 @@ def stream_cancellation_alerts(
     """Stream the stored orders into a table of alerts about bursts of cancelled, voided or deleted orders."""
     warehouse = Warehouse(spark, output_dir, data_dir)
     orders = _stored_orders(warehouse, _OUTCOME, "outcomes_inbox", batches)
-    return watch_cancellations(orders, warehouse.read("pos_locations"), warehouse, min_lost, min_share).finish()
+    alerts = watch_cancellations(orders, warehouse.read("pos_locations"), warehouse, min_lost, min_share).finish()
+    return alerts.drop("standing")

@@ -8,7 +8,7 @@ from tillbook.model import ITEM_KEY
 from tillbook.plans.documents import all_versions, read_parts
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.ingest import order_versions
-from tillbook.streaming.live_table import LiveTable
+from tillbook.streaming.live_table import Layout, LiveTable
 from tillbook.streaming.running import REPLAY_BATCHES, Running, start
 
 _SALE_KEY = [*ITEM_KEY, "source_entity_id"]
@@ -22,6 +22,10 @@ def _merge_worklist(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ITEM_KEY).agg(*totals)
 
 
+UNCATALOGUED_ITEMS = Layout("uncatalogued_items", _WORKLIST_COLUMNS, _merge_worklist)
+_SALES = Layout("uncatalogued_sales", _SALE_COLUMNS)
+
+
 def track_uncatalogued(
     raw: DataFrame, item_catalog: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> Running:
@@ -29,8 +33,7 @@ def track_uncatalogued(
 
     The sales of unknown ids are logged, so that an order sent again in a later batch counts once.
     """
-    worklist = LiveTable(warehouse, "uncatalogued_items", _WORKLIST_COLUMNS, _merge_worklist)
-    log = LiveTable(warehouse, "uncatalogued_sales", _SALE_COLUMNS)
+    worklist, log = LiveTable(warehouse, UNCATALOGUED_ITEMS), LiveTable(warehouse, _SALES)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         unknown = batch.join(item_catalog, ITEM_KEY, "left_anti")
