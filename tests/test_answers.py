@@ -139,6 +139,22 @@ def test_replies_are_stored_with_valid_charts(spark, answers, output_dir):
     assert all(row["updated_at"] > b.hours(48) for row in dicts(read_table(spark, output_dir, "chat_conversations")))
 
 
+def test_a_long_breakdown_is_charted_by_its_leaders_and_stored_whole(spark, tables, tmp_path):
+    sites = [f"Site {number}" for number in range(1, 26)]
+    data_dir = tables(
+        pos_locations=[b.location(site, name=site) for site in sites],
+        pos_orders=[b.order(site, site, 100 * number) for number, site in enumerate(sites, 1)],
+        chat_conversations=[b.conversation()],
+        chat_messages=[b.message("m1", "Revenue per location")],
+    )
+    (answer,) = dicts(answer_question(spark, data_dir, str(tmp_path)))
+    assert plotted(answer) == ("bar", [(f"Site {number}", number) for number in range(25, 5, -1)])
+    rows = dicts(read_table(spark, str(tmp_path), "answer_rows"))
+    assert {json.loads(row["row"])["label"]: row["statement_id"] for row in rows} == dict.fromkeys(
+        sites, answer["statement_id"]
+    )
+
+
 def test_the_scorecard_carries_its_column_labels(spark, odd_dir):
     scorecard = chart_location_table(spark, odd_dir)
     assert [column["key"] for column in table_columns(scorecard)] == scorecard.columns

@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,6 +19,16 @@ from tillbook.sources.landing import read_exports, restore_exports
 from tillbook.sources.warehouse import Warehouse, read_table
 
 
+@pytest.fixture(params=["mounted", "hadoop"])
+def any_folder(request, spark, tmp_path):
+    """An empty folder that tasks can open directly, or one that only Hadoop's file API reaches."""
+    if request.param == "mounted":
+        return str(tmp_path)
+    cluster = f"c{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{cluster}.link./data", tmp_path.as_uri())
+    return f"viewfs://{cluster}/data/folder"
+
+
 def test_no_table_changes_unless_all_are_written(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_all({"first": spark.range(1), "second": spark.range(2)})
@@ -27,11 +38,11 @@ def test_no_table_changes_unless_all_are_written(spark, tmp_path):
     assert [warehouse.read(name).count() for name in ("first", "second")] == [1, 2]
 
 
-def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
+def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(spark, any_folder):
+    warehouse = Warehouse(spark, any_folder)
     old = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", warehouse.read("numbers").where("id > 0"))
-    assert (old.count(), read_table(spark, str(tmp_path), "numbers").count()) == (3, 2)
+    assert (old.count(), read_table(spark, any_folder, "numbers").count()) == (3, 2)
 
 
 def test_seed_tables_are_read_until_replaced_and_never_changed(spark, tables, tmp_path):
@@ -78,8 +89,8 @@ def test_exports_are_recognised_by_their_folder_or_name(spark, tmp_path):
     assert found == {name: (source, b.NOON) for name, source in sources.items()}
 
 
-def test_archived_exports_survive_the_way_through_a_landing_folder(spark, odd_dir, tmp_path):
-    archive, landing_dir = read_table(spark, odd_dir, "feed_files"), str(tmp_path / "landing zone")
+def test_archived_exports_survive_the_way_through_a_landing_folder(spark, odd_dir, any_folder):
+    archive, landing_dir = read_table(spark, odd_dir, "feed_files"), f"{any_folder}/landing zone"
     restore_exports(archive, landing_dir)
     expected = archive.select("file_id", "arrived_at", F.concat("body", F.lit("\n")))
     assert_same_rows(read_exports(spark, landing_dir).select("file_id", "arrived_at", "body"), expected)

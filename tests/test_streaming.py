@@ -83,6 +83,13 @@ def test_late_orders_in_a_new_file_withdraw_an_alert(spark, tmp_path):
 def test_meetings_of_a_much_resent_order_equal_pairing_all_versions(spark, tables):
     orders = [b.raw("square", "order", b.square_order(), landed) for landed in range(0, 120, 3)]
     payments = [b.raw("square", "payment", b.square_payment(f"P{n % 3}"), n * 7 % 170 - 30) for n in range(60)]
+    seconds = [offset / 3600 for offset in range(5, 60, 10)]
+    orders += [b.raw("square", "order", b.square_order("S2"), landed) for landed in seconds]
+    payments += [
+        b.raw("square", "payment", b.square_payment(f"edge {side + landed}", "S2"), side + landed)
+        for side in (-24, 24)
+        for landed in (0, *seconds, 59 / 3600)
+    ]
     data_dir = tables(raw_data=orders + payments)
     expected = in_duckdb(data_dir, plain_sql.statement("stream_order_payments"))
     assert_same_rows(streaming.stream_order_payments(spark, data_dir, batches=2), expected)

@@ -50,7 +50,7 @@ def ask(spark: SparkSession, data_dir: str, question: str, as_of: datetime | Non
     """Answer one question about sales with a reply, the SQL behind it and a chart."""
     posted = {"message_id": "1", "conversation_id": "1", "role": "user", "created_at": as_of or datetime.now(UTC)}
     message = listed(spark, "content", [question]).withColumns({name: F.lit(value) for name, value in posted.items()})
-    answer = answer_messages(message, data_dir, SqlGate(spark, data_dir))
+    answer = answer_messages(message, SqlGate(spark, data_dir), Warehouse(spark, seed_dir=data_dir))
     return answer.select("reply", F.col("statement").alias("sql"), "chart")
 
 

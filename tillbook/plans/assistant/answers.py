@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.basics import choose, first_label, stable_uuid
 from tillbook.operators.merging import lookup
+from tillbook.operators.ranking import top_per_group
+from tillbook.operators.rows import pin, union_all
 from tillbook.plans.assistant.bulk import run_statements, statement_id
 from tillbook.plans.assistant.gate import SqlGate
 from tillbook.plans.assistant.questions import read_questions
@@ -23,43 +25,40 @@ _STOCK_REPLIES = {
     "unclear": "I'm not sure what to look up. Which figure would you like, for which site and period?",
     "no_data": "I found no orders that match.",
 }
-_ANSWER_SPEC = ["statement", "chart_type", "title", "is_ranking"]
+_ANSWER_SPEC = ["statement", "chart_type", "title", "places", "lowest"]
+_MOST_PLACES = 999
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
-def _results(asked: DataFrame, gate: SqlGate) -> DataFrame:
-    """Per ``statement_id``, the ``points`` that the statement returns or its ``error``."""
-    results = run_statements(gate, asked)
-    cell = F.from_json("row", "label string, series string, value double")
-    points = gather_points(results.withColumn("cell", cell).select("statement_id", "cell.*"), "statement_id")
-    errors = results.where(F.col("error").isNotNull()).select("statement_id", "error")
-    return points.unionByName(errors, allowMissingColumns=True)
-
-
-def _answers(questions: DataFrame, gate: SqlGate) -> DataFrame:
-    """Per ``answer_id``, the ``chart`` as JSON and its ``summary``, or the ``error``."""
-    asked = questions.where(F.col("statement").isNotNull()).select("answer_id", *_ANSWER_SPEC).distinct()
-    title, points = F.col("title"), F.col("points")
-    in_order = F.when(F.col("is_ranking"), highest_first(points)).otherwise(points)
-    chart = F.to_json(chart_document(F.col("chart_type"), title, in_order), _WITHOUT_NULLS)
-    return (
-        asked.withColumn("statement_id", statement_id("statement"))
-        .join(_results(asked, gate), "statement_id")
-        .select(
-            "answer_id",
-            "error",
-            F.when(points.isNotNull(), chart).alias("chart"),
-            F.when(points.isNotNull(), summary(title, points)).alias("summary"),
-        )
+def _charts(asked: DataFrame, results: DataFrame) -> DataFrame:
+    """Per ``answer_id`` whose statement returns a value, the ``chart`` as JSON and its ``summary``."""
+    title, points, is_ranking = F.col("title"), F.col("points"), F.col("places").isNotNull()
+    cells = (
+        pin(results, cell=F.from_json("row", "label string, series string, value double"))
+        .select("statement_id", "cell.*")
+        .where(F.col("value").isNotNull())
+        .join(asked, "statement_id")
+    )
+    best_first = [F.when(F.col("lowest"), F.col("value")).otherwise(-F.col("value")), "label"]
+    ranked = top_per_group(cells.where(is_ranking), ["answer_id"], best_first, _MOST_PLACES, "place")
+    shown = cells.where(~is_ranking).unionByName(ranked.where("place <= places").drop("place"))
+    chart = chart_document(F.col("chart_type"), title, F.when(is_ranking, highest_first(points)).otherwise(points))
+    return asked.join(gather_points(shown, "answer_id"), "answer_id").select(
+        "answer_id", F.to_json(chart, _WITHOUT_NULLS).alias("chart"), summary(title, points).alias("summary")
     )
 
 
-def reply_to(questions: DataFrame, gate: SqlGate) -> DataFrame:
+def reply_to(questions: DataFrame, gate: SqlGate, warehouse: Warehouse) -> DataFrame:
     """Run each question's ``statement`` through the gate, and add its ``outcome``, ``reply`` and ``chart``.
 
-    An answer is worked out once, however many questions ask for it.
+    An answer is worked out once, however many questions ask for it. All rows behind the charts are
+    written to ``answer_rows``, by ``statement_id``.
     """
-    questions = stage(questions.withColumn("answer_id", F.sha2(F.to_json(F.struct(*_ANSWER_SPEC)), 256)))
+    ids = {"statement_id": statement_id("statement"), "answer_id": F.sha2(F.to_json(F.struct(*_ANSWER_SPEC)), 256)}
+    questions = stage(questions.withColumns(ids))
+    asked = stage(questions.where(F.col("statement").isNotNull()).select(*ids, *_ANSWER_SPEC).distinct())
+    results = warehouse.replace("answer_rows", run_statements(gate, asked))
+    errors = results.where(F.col("error").isNotNull()).join(asked, "statement_id").select("answer_id", "error")
     outcome = first_label(
         {
             "thanks": F.col("statement").isNull() & F.col("thanks"),
@@ -70,17 +69,17 @@ def reply_to(questions: DataFrame, gate: SqlGate) -> DataFrame:
     ).otherwise("answered")
     stock_reply = choose((F.col("outcome") == name, text) for name, text in _STOCK_REPLIES.items())
     return (
-        lookup(questions, _answers(questions, gate), ["answer_id"], "left")
+        lookup(questions, union_all([_charts(asked, results), errors]), ["answer_id"], "left")
         .withColumn("outcome", outcome)
         .withColumn("reply", F.coalesce("summary", "error", stock_reply))
         .drop("summary", "error", "answer_id")
     )
 
 
-def answer_messages(messages: DataFrame, data_dir: str, gate: SqlGate) -> DataFrame:
-    """Answer every 'user' message among valid ``messages`` from the tables in ``data_dir``."""
-    names = (read_table(messages.sparkSession, data_dir, table) for table in ("pos_locations", "pos_order_items"))
-    return reply_to(write_statements(read_questions(messages, *names)).drop("request"), gate)
+def answer_messages(messages: DataFrame, gate: SqlGate, warehouse: Warehouse) -> DataFrame:
+    """Answer every 'user' message among valid ``messages`` about the sales in the warehouse's seed folder."""
+    names = (read_table(warehouse.spark, warehouse.seed_dir, table) for table in ("pos_locations", "pos_order_items"))
+    return reply_to(write_statements(read_questions(messages, *names)).drop("request"), gate, warehouse)
 
 
 def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,9 +88,10 @@ def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None =
     The replies are stored as 'ai' messages in ``assistant_replies``, with their SQL and chart as
     metadata and each just after its question, and their conversations are marked as active.
     """
+    warehouse = Warehouse(spark, output_dir, data_dir)
     messages = valid_messages(spark, data_dir, "role", "content")
     answers = stage(
-        answer_messages(messages, data_dir, SqlGate(spark, data_dir, for_many=True))
+        answer_messages(messages, SqlGate(spark, data_dir, for_many=True), warehouse)
         .withColumn("reply_id", stable_uuid(F.lit("reply"), "message_id"))
         .withColumnRenamed("statement", "sql")
     )
@@ -106,7 +106,8 @@ def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.ifnull(chart_and_sql, only_sql).alias("metadata"),
         F.timestamp_micros(F.unix_micros("created_at") + 1).alias("created_at"),
     )
-    warehouse = Warehouse(spark, output_dir, data_dir)
     conversations = touch_conversations(warehouse.read("chat_conversations"), replies)
     warehouse.replace_all({"assistant_replies": replies, "chat_conversations": conversations})
-    return answers.select("message_id", "conversation_id", "outcome", "sql", "chart", "reply_id", "reply")
+    return answers.select(
+        "message_id", "conversation_id", "outcome", "sql", "statement_id", "chart", "reply_id", "reply"
+    )

@@ -36,7 +36,7 @@ _INNER_QUERIES = (
 )
 _RANKING = r"(?is)^(?!.*--)(.*=\s*'.*\bORDER\s+BY((?:\s*\d+(?:\s+ASC|\s+DESC)?,?)++))\s+LIMIT\s+(\d{1,9})[\s;]*$"
 # Result rows are filed without an order, so a final sort by column numbers would be wasted.
-_FINAL_SORT = r"(?i)\bORDER\s+BY[\d\s,]+$"
+_FINAL_SORT = r"(?i)\bORDER\s+BY(?:[\d\s,]|ASC|DESC)++$"
 _AS_JSON = "to_json({}, map('ignoreNullFields', 'false')) AS row"
 _NO_ERROR = "CAST(NULL AS string) AS error"
 

@@ -3,7 +3,8 @@ WITH sales AS (
     FROM pos_orders JOIN pos_locations USING (location_id)
     WHERE status = 'completed'
 )
-SELECT city AS location_city, category, count(DISTINCT order_id) AS orders_with_category, sum(total_price)::BIGINT AS revenue,
+SELECT city AS location_city, category, count(DISTINCT order_id) AS orders_with_category,
+       sum(total_price)::BIGINT AS revenue,
        city_orders, orders_with_category / city_orders AS attach_rate
 FROM sales JOIN pos_order_items USING (order_id)
 GROUP BY city, category, city_orders

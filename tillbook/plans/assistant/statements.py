@@ -12,7 +12,7 @@ from tillbook.functions.basics import choose, first_label
 from tillbook.model import COMPLETED
 from tillbook.plans.sales.products import BEVERAGE_WORDS
 
-DEFAULT_RANKING_SIZE = 20
+DEFAULT_CHART_PLACES = 20
 
 # @ stands for the prefix of the order's columns: "order_" in the view of order lines, else nothing.
 _ORDER_MEASURES = {
@@ -130,9 +130,8 @@ def _layout(request: Column) -> dict[str, Column]:
         "measure": F.when(request.isNotNull(), F.ifnull(request["measure"], F.lit("revenue"))),
         "label_by": label_by,
         "series_by": F.when(over_time, compared),
-        "is_ranking": label_by.isNotNull() & ~over_time,
         "cut_from_all_days": label_by.eqNullSafe("day") & request["period"].isNotNull(),
-        "places": F.ifnull(request["count"], F.lit(DEFAULT_RANKING_SIZE)).cast("string"),
+        "places": F.when(label_by.isNotNull() & ~over_time, F.ifnull(request["count"], F.lit(DEFAULT_CHART_PLACES))),
     }
 
 
@@ -156,8 +155,9 @@ def _statement(request: Column) -> Column:
         _text("GROUP BY {}", keys),
     )
     days = _text("WITH days AS ({}) SELECT * FROM days WHERE {}", totals, _within(F.lit("label"), request["period"]))
-    ranking = _text("2 {}, 1 LIMIT {}", F.when(request["lowest"], "ASC").otherwise("DESC"), F.col("places"))
-    order = _text("ORDER BY {}", F.when(F.col("is_ranking"), ranking).otherwise(keys))
+    by_value = F.when(request["lowest"], "2 ASC, 1").otherwise("2 DESC, 1")
+    ranking = F.concat_ws(" LIMIT ", by_value, request["count"].cast("string"))
+    order = _text("ORDER BY {}", F.when(F.col("places").isNotNull(), ranking).otherwise(keys))
     unordered = F.when(F.col("cut_from_all_days"), days).otherwise(totals)
     return F.when(value.isNotNull(), F.concat_ws(" ", unordered, order))
 
@@ -178,16 +178,16 @@ def _chart_type() -> Column:
 
 
 def _title(request: Column) -> Column:
-    ranking = _text("({} {})", F.when(request["lowest"], "bottom").otherwise("top"), F.col("places"))
+    ranking = _text("({} {})", F.when(request["lowest"], "bottom").otherwise("top"), F.col("places").cast("string"))
     measure, breakdown = _by_name(_TITLES, F.col("measure")), _text("by {}", F.col("label_by"))
-    return F.concat_ws(" ", measure, request["status"], breakdown, F.when(F.col("is_ranking"), ranking))
+    return F.concat_ws(" ", measure, request["status"], breakdown, ranking)
 
 
 def write_statements(questions: DataFrame) -> DataFrame:
-    """Turn each ``request`` into a ``statement``, a ``chart_type``, a ``title``, and whether it ``is_ranking``.
+    """Turn each ``request`` into a ``statement``, which is null if the views cannot answer it, and a chart's settings.
 
-    Breakdowns over time are complete. Others are rankings, of the size that was asked for or a
-    default one. The statement is null if the views cannot answer the request.
+    A statement has a limit only if one was asked for. A breakdown that isn't over time is charted
+    as a ranking of so many ``places``, from the top or else the ``lowest`` ones.
     """
     request = F.col("request")
     return questions.withColumns(_layout(request)).select(
@@ -195,5 +195,6 @@ def write_statements(questions: DataFrame) -> DataFrame:
         _statement(request).alias("statement"),
         _chart_type().alias("chart_type"),
         _title(request).alias("title"),
-        "is_ranking",
+        "places",
+        request["lowest"].alias("lowest"),
     )

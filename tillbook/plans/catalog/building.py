@@ -107,7 +107,7 @@ def promote_item_catalog(
     """Merge a curated and a generated catalog file into the next catalog, saved under ``promoted_catalog``.
 
     A catalog whose path isn't given is first saved from the tables, so that the output folder
-    holds both inputs of the promotion in the form that curators review.
+    holds both inputs of the promotion in the form that curators edit.
     """
     warehouse = Warehouse(spark, output_dir, data_dir)
     paths = concurrently(

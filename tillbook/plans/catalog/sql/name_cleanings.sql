@@ -5,7 +5,8 @@ WITH names AS (
     SELECT coalesce(item_data.name, '') AS raw_name FROM square_catalog UNION SELECT raw_name FROM first_seen_menu_items
 ), symbols AS (
     SELECT raw_name,
-           regexp_replace(regexp_replace(raw_name, '[\s\pZ]*&[\s\pZ]*', ' and ', 'g'), '[\s\pZ]*-[\s\pZ]*', ' ', 'g') AS spaced,
+           regexp_replace(regexp_replace(raw_name, '[\s\pZ]*&[\s\pZ]*', ' and ', 'g'), '[\s\pZ]*-[\s\pZ]*', ' ', 'g')
+               AS spaced,
            regexp_replace(spaced, '(^|[^\pL\pN_])dbl shot($|[^\pL\pN_])', '\1Double Shot\2', 'gi') AS text
     FROM names
 ), spelled AS (
@@ -19,7 +20,8 @@ WITH names AS (
 ), cased AS (
     SELECT raw_name, coalesce(array_to_string(
         [CASE WHEN length(word) > 1 AND regexp_matches(word, '\p{Lu}') AND NOT regexp_matches(word, '\p{Ll}') THEN word
-              WHEN place > 1 AND lower(word) IN ('and', 'of', 'the', 'a', 'an', 'in', 'on', 'at', 'to', 'for') THEN lower(word)
+              WHEN place > 1 AND lower(word) IN ('and', 'of', 'the', 'a', 'an', 'in', 'on', 'at', 'to', 'for')
+                  THEN lower(word)
               ELSE upper(word[1]) || lower(word[2:]) END
          FOR word, place IN regexp_extract_all(text, '[^\s\pZ]+')], ' '), '') AS titled,
         regexp_replace(titled, '^Fries( |$)', 'French Fries\1') AS name

@@ -10,6 +10,7 @@ WITH names AS (
 ), bytes AS (
     SELECT array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS single
 )
-SELECT name_a, name_b, levenshtein(translate(name_a, alphabet, single), translate(name_b, alphabet, single))::INTEGER AS distance
+SELECT name_a, name_b,
+       levenshtein(translate(name_a, alphabet, single), translate(name_b, alphabet, single))::INTEGER AS distance
 FROM pairs, bytes
 WHERE distance <= 2

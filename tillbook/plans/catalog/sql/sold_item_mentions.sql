@@ -10,6 +10,7 @@ SELECT source_name, arrived_at, file_id, position,
 FROM (SELECT source_name, arrived_at, file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position
       FROM (SELECT *, CASE source_name WHEN 'doordash' THEN json_extract(doc, '$.orders[*].order_items[*]')
                                        WHEN 'square' THEN json_extract(doc, '$.orders[*].line_items[*]')
-                                       WHEN 'toast' THEN json_extract(doc, '$.orders[*].checks[*].selections[*]') END AS lines
+                                       WHEN 'toast' THEN json_extract(doc, '$.orders[*].checks[*].selections[*]') END
+                                           AS lines
             FROM feed_documents))
 WHERE item_id <> ''

@@ -1,6 +1,7 @@
 -- uses: described_items, sold_item_mentions
 WITH ids AS (
-    SELECT source_name, item_id, category AS catalog_category, c.item_id IS NOT NULL AS curated, s.item_id IS NOT NULL AS sold
+    SELECT source_name, item_id, category AS catalog_category, c.item_id IS NOT NULL AS curated,
+           s.item_id IS NOT NULL AS sold
     FROM (FROM item_catalog WHERE item_id <> '_comment' AND source_name IN ('doordash', 'square', 'toast')) c
     FULL JOIN (SELECT DISTINCT source_name, item_id FROM sold_item_mentions) s USING (source_name, item_id)
 )

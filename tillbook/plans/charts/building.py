@@ -14,12 +14,11 @@ _ONLY_SERIES = "value"
 def gather_points(cells: DataFrame, chart: str) -> DataFrame:
     """Per value of the column ``chart``, its ``points`` by label, each with a value per series and their total.
 
-    A chart is one document, so its statement must bound its rows, by a ranking's size or by the calendar.
+    A chart is one document, so its cells must be bounded, by a ranking's places or by the calendar.
     """
     entry = record(series=F.ifnull("series", F.lit(_ONLY_SERIES)), value=F.col("value"))
     return (
-        cells.where(F.col("value").isNotNull())
-        .groupBy(chart, or_empty("label").alias("label"))
+        cells.groupBy(chart, or_empty("label").alias("label"))
         .agg(F.round(F.sum("value"), 2).alias("total"), F.sort_array(F.collect_list(entry)).alias("entries"))
         .groupBy(chart)
         .agg(F.sort_array(F.collect_list(F.struct("label", "total", "entries"))).alias("points"))

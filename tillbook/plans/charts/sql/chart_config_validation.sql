@@ -11,10 +11,12 @@ WITH charts AS (
     WHERE json_type(doc, '$.chart') = 'OBJECT'
 )
 SELECT message_id, chart_type, point_count,
-       CASE WHEN coalesce(chart_type, '') NOT IN ('bar', 'bar-horizontal', 'bar-grouped', 'line', 'line-multi', 'pie', 'card', 'table')
+       CASE WHEN coalesce(chart_type, '') NOT
+            IN ('bar', 'bar-horizontal', 'bar-grouped', 'line', 'line-multi', 'pie', 'card', 'table')
                  THEN 'bad_type'
             WHEN json_type(doc, '$.chart.title') IS DISTINCT FROM 'VARCHAR' THEN 'no_title'
-            WHEN point_count IS DISTINCT FROM len([p FOR p IN points IF json_type(p) = 'OBJECT']) OR point_count IS NULL THEN 'bad_data'
+            WHEN point_count IS DISTINCT FROM len([p FOR p IN points IF json_type(p) = 'OBJECT']) OR point_count IS NULL
+                THEN 'bad_data'
             WHEN len([p FOR p IN points IF NOT list_has_all(json_keys(p), named_keys)]) > 0 THEN 'missing_key'
             ELSE 'ok' END AS verdict
 FROM charts

@@ -1,6 +1,7 @@
 -- uses: site_orders
 WITH sales AS (
-    SELECT account_id, utc_time::DATE AS order_date, fulfillment_method AS method, total_amount * 0.01 AS dollars FROM site_orders
+    SELECT account_id, utc_time::DATE AS order_date, fulfillment_method AS method, total_amount * 0.01 AS dollars
+    FROM site_orders
 ), days AS (
     SELECT account_id, unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
     FROM sales GROUP BY account_id

@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT m.*, c.updated_at,
            CASE WHEN coalesce(m.account_id, '') = '' THEN 'unauthorized'
-                WHEN '' IN (coalesce(m.conversation_id, ''), coalesce(role, ''), coalesce(content, '')) THEN 'missing_field'
+                WHEN '' IN (coalesce(m.conversation_id, ''), coalesce(role, ''), coalesce(content, ''))
+                    THEN 'missing_field'
                 WHEN role NOT IN ('user', 'ai') THEN 'bad_role'
                 WHEN c.updated_at IS NULL THEN 'not_found' ELSE 'accepted' END AS outcome
     FROM (SELECT DISTINCT * FROM chat_messages) m

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import codes
-from tillbook.functions.basics import any_null, first_label, or_empty
+from tillbook.functions.basics import any_null, first_label, or_empty, stable_uuid
 from tillbook.functions.clock import parse_instant
 from tillbook.functions.money import unit_price
 from tillbook.model import ITEM_KEY, LOCATION_KEY, ORDER_KEY, UNKNOWN_CATEGORY
@@ -32,6 +32,11 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull())
 
 
+def new_order_id() -> Column:
+    """The id of an order that isn't stored yet, which batch loads and streams agree on."""
+    return stable_uuid(F.lit("order"), *ORDER_KEY)
+
+
 def judge_locations(raw: DataFrame) -> DataFrame:
     """Each location's latest document in the common columns, with its ``reason``."""
     locations = read_parts(latest_versions(raw, "location"), "location").select("*", "location.*")

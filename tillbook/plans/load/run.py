@@ -1,4 +1,4 @@
-"""One run of the load: judge the raw documents, apply the steps in dependency order, and commit.
+"""One run of the load: validate the raw documents, apply the steps in dependency order, and commit.
 
 No table changes until all of them are written, and every step can be repeated, so a stopped load is
 restarted by running it again.
@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_zero, stable_uuid
+from tillbook.functions.basics import or_zero
 from tillbook.model import ORDER_KEY, TABLES
 from tillbook.operators.merging import latest
 from tillbook.operators.rows import no_rows, union_all
@@ -48,7 +48,7 @@ def _judge_orders(
         .withColumn("source_order_id", F.col("source_entity_id"))
         .join(latest(stored_orders.select(*ORDER_KEY, *load_order), ORDER_KEY, load_order), ORDER_KEY, "left")
         .withColumn("is_stored", F.col("order_id").isNotNull())
-        .withColumn("order_id", F.ifnull("order_id", stable_uuid(F.lit("order"), *ORDER_KEY)))
+        .withColumn("order_id", F.ifnull("order_id", conform.new_order_id()))
         .drop("entity_type", "landed_at", "record_created_at")
     )
     orders = read_parts(versions, *parts)

@@ -8,14 +8,17 @@ WITH sent AS (
                               ELSE nullif(line ->> '$.guid', '') END AS source_order_item_id,
            CASE l.source_name WHEN 'doordash' THEN json_extract(line, '$.quantity')::VARCHAR
                               WHEN 'square' THEN trim(line ->> '$.quantity', ' ')
-                              ELSE coalesce(nullif(json_extract(line, '$.quantity')::VARCHAR, 'null'), '0') END AS quantity_text,
+                              ELSE coalesce(nullif(json_extract(line, '$.quantity')::VARCHAR, 'null'), '0') END
+                                  AS quantity_text,
            CASE l.source_name WHEN 'doordash' THEN json_extract(line, '$.unit_price')::VARCHAR
                               WHEN 'square' THEN coalesce(nullif(line ->> '$.gross_sales_money.amount', ''), '0')
-                              ELSE coalesce(nullif(json_extract(line, '$.price')::VARCHAR, 'null'), '0') END AS price_text
+                              ELSE coalesce(nullif(json_extract(line, '$.price')::VARCHAR, 'null'), '0') END
+                                  AS price_text
     FROM raw_order_lines l JOIN judged_orders o USING (raw_id)
     WHERE o.is_latest AND o.reason IS NULL AND (l.source_name <> 'toast' OR item_id IS NOT NULL)
 ), typed AS (
-    SELECT *, CASE WHEN regexp_full_match(quantity_text, '[+-]?[0-9]+') THEN try_cast(quantity_text AS INTEGER) END AS quantity,
+    SELECT *, CASE WHEN regexp_full_match(quantity_text, '[+-]?[0-9]+')
+            THEN try_cast(quantity_text AS INTEGER) END AS quantity,
               CASE WHEN regexp_full_match(price_text, '-?[0-9]+') THEN try_cast(price_text AS BIGINT) END AS amount
     FROM sent
 )

@@ -6,7 +6,8 @@ WITH verdicts AS (
     UNION ALL
     SELECT 'order_items', source_name, reason IS NULL AND bad_lines IS NULL, coalesce(lines, 0)
     FROM judged_orders
-    LEFT JOIN (SELECT raw_id, max(reason) AS bad_lines, count(*) AS lines FROM judged_lines GROUP BY raw_id) USING (raw_id)
+    LEFT JOIN (SELECT raw_id, max(reason) AS bad_lines, count(*) AS lines FROM judged_lines GROUP BY raw_id)
+        USING (raw_id)
     WHERE is_latest
     UNION ALL
     SELECT 'metadata', source_name,

@@ -5,5 +5,6 @@ SELECT source_name, source_location_id, coalesce(s.location_id, '') AS stored_lo
        i.name, i.address_line_1, i.city, i.state, i.postal_code, i.country, i.timezone
 FROM incoming i LEFT JOIN pos_locations s USING (source_name, source_location_id)
 UNION ALL
-SELECT source_name, source_location_id, location_id, 'kept', name, address_line_1, city, state, postal_code, country, timezone
+SELECT source_name, source_location_id, location_id, 'kept', name, address_line_1, city, state, postal_code, country,
+       timezone
 FROM pos_locations ANTI JOIN incoming USING (source_name, source_location_id)

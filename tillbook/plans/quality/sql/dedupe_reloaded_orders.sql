@@ -1,6 +1,7 @@
 WITH copies AS (
     SELECT *, (SELECT count(*) FROM pos_order_items i WHERE i.order_id = o.order_id) AS lines,
-           row_number() OVER (PARTITION BY source_name, source_order_id ORDER BY record_created_at DESC, order_id DESC) > 1 AS removed
+           row_number() OVER (PARTITION BY source_name, source_order_id ORDER BY record_created_at DESC,
+               order_id DESC) > 1 AS removed
     FROM pos_orders o
 )
 SELECT source_name, source_order_id, max(order_id) FILTER (NOT removed) AS order_id,

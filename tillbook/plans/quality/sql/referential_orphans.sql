@@ -3,4 +3,5 @@ FROM pos_locations ANTI JOIN accounts USING (account_id)
 UNION ALL
 SELECT 'pos_orders', order_id, location_id, total_amount FROM pos_orders ANTI JOIN pos_locations USING (location_id)
 UNION ALL
-SELECT 'pos_order_items', order_item_id, order_id, total_price FROM pos_order_items ANTI JOIN pos_orders USING (order_id)
+SELECT 'pos_order_items', order_item_id, order_id, total_price FROM pos_order_items
+ANTI JOIN pos_orders USING (order_id)

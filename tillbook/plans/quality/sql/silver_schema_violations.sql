@@ -14,7 +14,8 @@ SELECT table_name, row_id, column_name,
             WHEN column_name IN ('location_id', 'account_id', 'order_id', 'order_item_id')
                  AND NOT regexp_full_match(value, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN 'bad_uuid'
             WHEN column_name = 'source_name' AND value NOT IN ('doordash', 'square', 'toast')
-                 OR column_name = 'status' AND value NOT IN ('completed', 'cancelled', 'voided', 'deleted') THEN 'unknown_value'
+                 OR column_name = 'status' AND value NOT IN ('completed', 'cancelled', 'voided', 'deleted')
+                     THEN 'unknown_value'
        END AS problem
 FROM cells
 WHERE problem IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: sold_lines
 WITH sides AS (
-    SELECT item_name, source_name = 'doordash' AS platform, sum(quantity)::BIGINT AS units, sum(total_price) / units AS price
+    SELECT item_name, source_name = 'doordash' AS platform, sum(quantity)::BIGINT AS units,
+           sum(total_price) / units AS price
     FROM sold_lines
     WHERE item_name <> '' AND quantity > 0 AND total_price > 0 AND source_name IN ('doordash', 'square', 'toast')
     GROUP BY 1, 2

@@ -2,7 +2,8 @@
 WITH deliveries AS (
     SELECT location_name, date_trunc('month', utc_time)::DATE AS month_start, s.subtotal,
            [CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN try_cast(v AS BIGINT) END
-            FOR v IN json_extract(doc, ['$.delivery_fee', '$.service_fee', '$.commission', '$.merchant_payout'])] AS fees
+            FOR v IN json_extract(doc, ['$.delivery_fee', '$.service_fee', '$.commission', '$.merchant_payout'])]
+                AS fees
     FROM site_orders s JOIN orders_with_metadata USING (order_id)
     WHERE s.source_name = 'doordash'
 )

@@ -24,6 +24,7 @@ _ORDER_COLUMNS = {
     "raw_id": "bigint",
     "source_location_id": "string",
     **{name: TABLES["pos_orders"][name] for name in conform.ORDER_VALUES},
+    "order_id": "string",
     "location_id": "string",
     "landed_at": "timestamp",
 }
@@ -95,10 +96,10 @@ def upsert_orders(raw: DataFrame, locations: DataFrame, warehouse: Warehouse, in
     """
     orders, rejects = LiveTable(warehouse, LIVE_ORDERS), LiveTable(warehouse, REJECTED_VERSIONS)
     rejected = F.col("reason").isNotNull()
-    for_quarantine = {"step": F.lit("orders"), "data": F.when(rejected, F.col("data"))}
+    added = {"order_id": conform.new_order_id(), "step": F.lit("orders"), "data": F.when(rejected, F.col("data"))}
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(conform.judge_orders(batch, locations).withColumns(for_quarantine)) as judged:
+        with cached(conform.judge_orders(batch, locations).withColumns(added)) as judged:
             concurrently(
                 batch.sparkSession,
                 lambda: orders.upsert(_merge_orders(judged.where(~rejected)), batch_no),
@@ -114,4 +115,4 @@ def stream_orders_upsert(
     """Stream the raw table's order versions into a clean orders table."""
     warehouse = Warehouse(spark, output_dir, data_dir)
     orders = upsert_orders(order_versions(warehouse, batches), warehouse.read("pos_locations"), warehouse).finish()
-    return orders.drop("location_id", "landed_at")
+    return orders.drop("order_id", "location_id", "landed_at")

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import named, record
+from tillbook.functions.basics import named, or_zero, record
 from tillbook.functions.json_values import TEXT
 from tillbook.operators.rows import readable_documents, union_all
 from tillbook.plans.documents import all_versions
@@ -21,6 +21,7 @@ from tillbook.streaming.running import REPLAY_BATCHES, Running, start, stream_ta
 
 MAX_GAP = timedelta(hours=24)
 
+_MINUTE_MICROS = 60_000_000
 _SIGHTING_COLUMNS = {"source_order_id": "string", "payment_id": "string", "micros": "bigint", "copies": "bigint"}
 _MATCH_COLUMNS = {"source_order_id": "string", "payment_id": "string", "matched_at": "timestamp", "meetings": "bigint"}
 
@@ -54,43 +55,57 @@ _SIGHTINGS = Layout("order_payment_sightings", _SIGHTING_COLUMNS)
 
 
 def _timeline(sightings: DataFrame, gap: int) -> DataFrame:
-    """Sightings as events at a ``time`` in a ``span``: a payment, or a ``change`` in the number of open orders.
+    """Sightings as events at a ``time``: a payment, or a ``change`` in the number of open order sightings.
 
-    An order sighting is open from a gap before it to a gap after it. Time is cut into spans of one
-    gap, which also splits the rows of a much-resent order, and the sighting opens and closes in
-    each of the three spans that it touches.
+    An order sighting is open from a gap before it to a gap after it.
     """
-    at = F.col("micros")
-    own_span = at - F.pmod(at, F.lit(gap))
+    opening_and_closing = f"stack(2, micros - {gap}, copies, micros + {gap + 1}, -copies) AS (time, change)"
+    orders = sightings.where("payment_id IS NULL").selectExpr("source_order_id", "fresh", opening_and_closing)
+    payments = sightings.where("payment_id IS NOT NULL").withColumnRenamed("micros", "time")
+    return union_all([payments, orders]).selectExpr(
+        "*",
+        f"time div {_MINUTE_MICROS} AS minute",
+        "IF(fresh, change, 0) AS fresh_change",
+        "IF(change < 0, time, NULL) AS closing",
+    )
 
-    def change(span: int, after: int, sign: int) -> Column:
-        return record(span=own_span + span * gap, time=at + after, change=sign * F.col("copies"))
 
-    changes = F.array(*(change(span, after, sign) for span in (-1, 0, 1) for after, sign in ((-gap, 1), (gap + 1, -1))))
-    orders = sightings.where(F.col("payment_id").isNull()).select("source_order_id", "fresh", F.inline(changes))
-    payments = sightings.where(F.col("payment_id").isNotNull()).withColumns({"span": own_span, "time": at})
-    return union_all([payments, orders])
+def _sweep(keys: list[str], order: list[str]) -> Column:
+    """How many sightings the events before a row have left open, and the first closing after it."""
+    others = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    before, after = others.orderBy(*order), others.orderBy(*map(F.desc, order))
+    return record(
+        open=or_zero(F.sum("change").over(before)),
+        open_fresh=or_zero(F.sum("fresh_change").over(before)),
+        closing=F.min("closing").over(after),
+    )
 
 
 def new_meetings(sightings: DataFrame, gap: int) -> DataFrame:
     """Per order and payment, the meetings within ``gap`` microseconds in which a ``fresh`` sighting takes part.
 
     Running sums over the timeline tell each payment how many order sightings are open. They open in
-    time order, so the earliest of them is the one that closes next.
+    time order, so the earliest of them is the one that closes next. Each minute is swept on its own
+    and then the minutes' totals are, which splits the rows of a much-resent order.
     """
-    span = Window.partitionBy("source_order_id", "span").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = span.orderBy("time", F.asc_nulls_first("payment_id"))
-    still_to_come = span.orderBy(F.desc("time"), F.desc_nulls_last("payment_id"))
-    swept = _timeline(sightings, gap).withColumns(
-        {
-            "open": F.sum("change").over(so_far),
-            "open_fresh": F.sum(F.when(F.col("fresh"), F.col("change"))).over(so_far),
-            "earliest_open": F.min(F.when(F.col("change") < 0, F.col("time") - gap - 1)).over(still_to_come),
-        }
+    events, minute = _timeline(sightings, gap), ["source_order_id", "minute"]
+    other_minutes = (
+        events.groupBy(*minute)
+        .agg(*named(change=F.sum("change"), fresh_change=F.sum("fresh_change"), closing=F.min("closing")))
+        .select(*minute, _sweep(["source_order_id"], ["minute"]).alias("far"))
+    )
+    met = (
+        events.withColumn("near", _sweep(minute, ["time", "payment_id"]))
+        .where("payment_id IS NOT NULL")
+        .join(other_minutes, minute)
+        .selectExpr(
+            "source_order_id",
+            "payment_id",
+            f"timestamp_micros(greatest(time, least(near.closing, far.closing) - {gap + 1})) AS matched_at",
+            "copies * IF(fresh, near.open + far.open, near.open_fresh + far.open_fresh) AS meetings",
+        )
     )
-    meetings = F.col("copies") * F.when(F.col("fresh"), F.col("open")).otherwise(F.col("open_fresh"))
-    matched_at = F.timestamp_micros(F.greatest("micros", "earliest_open"))
-    return _merge_matches(swept.where(meetings > 0).withColumns({"matched_at": matched_at, "meetings": meetings}))
+    return _merge_matches(met.where("meetings > 0"))
 
 
 def match_payments(
