@@ -24,9 +24,12 @@ ORDERS = [
     b.order("o7", "Airport", 9900, status="voided"),
 ]
 LINES = [
-    b.line("o1", "Taco", 2),
+    b.line("o1", "Taco", 3),
     b.line("o3", "Latte", 5, 800, category="Hot Drinks"),
     b.line("o4", "Fish Taco", 1),
+    b.line("o6", "Smoky Prawn Skillet (Large)", 2, 0),
+    b.line("o6", "Plain Prawn Skillet", 2, 0),
+    b.line("o6", "Fig Skillet", 2, 0),
     b.line("o4", "", 9, 0, category="Unknown"),
 ]
 
@@ -37,7 +40,7 @@ ANSWERS = {
         {"Airport": 40, "Downtown": 30, "Elm Mall": 5, "University": 2.5, "O'Hare Corner": 1},
     ),
     "What was the revenue yesterday?": ("card", {"": 60}),
-    "List the top 2 selling items": ("bar-horizontal", {"Latte": 5, "Taco": 2}),
+    "List the top 2 selling items": ("bar-horizontal", {"Latte": 5, "Taco": 3}),
     "Which 1 dishes should we stop selling?": ("bar-horizontal", {"Fish Taco": 1}),
     "Compare sales between Downtown and Airport": ("bar", {"Airport": 40, "Downtown": 30}),
     "Downtown vs University revenue, please": ("bar", {"Downtown": 30, "University": 2.5}),
@@ -62,6 +65,7 @@ ANSWERS = {
     "Tips at Downtown by weekday": ("bar", {"4 Thu": 1.5, "5 Fri": 0}),
     "Why so many voids on 2025-01-02?": ("bar", {"Airport": 1}),
     "¿Cuánto vendimos en O'Hare Corner?": ("card", {"": 1}),
+    "Is the Prawn Skillet still worth its place at O'Hare Corner?": ("line", {"2024-12-30": 4}),
     "Sales last month": ("card", {"": 2.5}),
     "so " * 3000 + "how much fish taco?": ("card", {"": 5}),
 }
@@ -70,6 +74,7 @@ OUTCOMES = {
     " \t": "unclear",
     "'; DROP TABLE x; --": "unclear",
     "How did Atlantis Pier do?": "unclear",
+    "Is the Moon Cake still worth its place at Downtown?": "unclear",
     "Sales on 2020-01-01": "no_data",
 }
 FOLLOW_UP = "same again, but only card payments"

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import record
+from tillbook.functions.menu_text import MINOR_WORDS
 from tillbook.operators.merging import latest
 from tillbook.operators.ranking import number_rows
 from tillbook.plans.assistant import wording
@@ -12,6 +13,7 @@ from tillbook.plans.chat.intake import MESSAGE_ORDER
 from tillbook.sources.folders import checkpoint
 
 _NAMES_A_PLACE = r"\b(at|en|did) (the )?\p{Lu}\p{L}+ \p{Lu}"
+_NAMES_A_DISH = r"\b(Is|Are|is|are) the \p{Lu}.* (worth|selling)\b"
 _TURN = ["conversation_id", "turn_no"]
 
 
@@ -19,12 +21,18 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?U)\w+"), 0)
 
 
+def _ways_to_name(item_name: str) -> Column:
+    """An item's name without its size, and its endings: 'Smoky Prawn Skillet (Large)' is also a 'prawn skillet'."""
+    name = F.trim(F.substring_index(F.lower(item_name), " (", 1))
+    two_or_more_words = rf" (?!(?:{'|'.join(MINOR_WORDS)}) )(?=(\S+ .+))"
+    return F.array_prepend(F.regexp_extract_all(name, F.lit(two_or_more_words), 1), name)
+
+
 def _known_names(locations: DataFrame, lines: DataFrame) -> DataFrame:
     """The lower-cased names of all sites and items, with their ``words``."""
-    sites = locations.select("name", F.lit(True).alias("is_site"))
-    items = lines.select("item_name", F.lit(False)).distinct()
-    names = sites.union(items).withColumn("name", F.lower(F.trim("name"))).distinct()
-    return checkpoint(names.withColumn("words", _words("name")).where(F.size("words") > 0))
+    sites = locations.select(F.lower(F.trim("name")).alias("name"), F.lit(True).alias("is_site"))
+    items = lines.select("item_name").distinct().select(F.explode(_ways_to_name("item_name")), F.lit(False))
+    return checkpoint(sites.union(items).distinct().withColumn("words", _words("name")).where(F.size("words") > 0))
 
 
 def _named_things(questions: DataFrame, names: DataFrame) -> DataFrame:
@@ -55,10 +63,11 @@ def _own_requests(questions: DataFrame, names: DataFrame) -> DataFrame:
     own = F.col("own")
     says_something = F.to_json(own, {"ignoreNullFields": "true"}) != "{}"
     unknown_site = F.col("content").rlike(_NAMES_A_PLACE) & own["sites"].isNull() & own["site_kinds"].isNull()
+    unknown_dish = F.col("content").rlike(_NAMES_A_DISH) & own["item"].isNull()
     return (
         questions.join(_named_things(questions, names), "message_id", "left")
         .withColumn("own", wording.request(F.col("sites"), F.col("item")))
-        .withColumn("own", F.when(says_something & ~unknown_site, own))
+        .withColumn("own", F.when(says_something & ~unknown_site & ~unknown_dish, own))
         .withColumns({"follows": wording.says(wording.FOLLOW_UP), "thanks": wording.says(wording.THANKS)})
         .drop("content", "text", "sites", "item")
     )
@@ -83,8 +92,8 @@ def read_questions(messages: DataFrame, locations: DataFrame, lines: DataFrame)
     """Every 'user' message with its ``request``, which is null if none is recognised, and whether it is ``thanks``.
 
     A follow-up such as "same again, but only card payments" takes what it leaves open from an
-    earlier question. A question about a place that isn't a known site is not recognised, rather
-    than answered for all sites.
+    earlier question. A question about an unknown site or dish is not recognised, rather than
+    answered for all of them.
     """
     turns = number_rows(messages, MESSAGE_ORDER, "turn_no", within="conversation_id")
     questions = turns.where(F.col("role") == "user").withColumn("text", F.lower("content"))

@@ -44,6 +44,7 @@ _GROUPS = {
 # The groups that a request compares when it lists several values in the given field.
 _COMPARABLE = {"method": "methods", "channel": "channels", "site": "sites", "kind": "site_kinds"}
 _SITE = "lower(trim(location_name))"
+_DISH = "' ' || trim(split_part(lower(item_name), ' (', 1))"
 _IS_BEVERAGE = " OR ".join(f"category ILIKE '%{word}%'" for word in BEVERAGE_WORDS)
 _TITLES = {
     "revenue": "Revenue ($)",
@@ -101,6 +102,7 @@ def _conditions(request: Column) -> Column:
     on_lines = F.col("on_lines")
     status = F.when(on_lines, "order_status").otherwise("status")
     day = F.when(on_lines, "DATE(order_created_at)").otherwise("DATE(created_at)")
+    ending = _text(" {}", request["item"])
     paid = _among("payment_type", request["payments"])
     return F.concat_ws(
         " AND ",
@@ -110,7 +112,7 @@ def _conditions(request: Column) -> Column:
         _among("fulfillment_method", request["methods"]),
         _among("source_name", request["channels"]),
         F.when(on_lines, _text("order_id IN (SELECT order_id FROM ai_orders WHERE {})", paid)).otherwise(paid),
-        _text("lower(trim(item_name)) = {}", _quoted(request["item"])),
+        _text(f"right({_DISH}, {{}}) = {{}}", F.length(ending).cast("string"), _quoted(ending)),
         F.when(request["drinks"], f"({_IS_BEVERAGE})"),
         F.when(F.col("label_by") == "item", "item_name <> ''"),
         F.when(F.col("label_by") == "payment", "payment_type IS NOT NULL"),
@@ -180,7 +182,8 @@ def _chart_type() -> Column:
 def _title(request: Column) -> Column:
     ranking = _text("({} {})", F.when(request["lowest"], "bottom").otherwise("top"), F.col("places").cast("string"))
     measure, breakdown = _by_name(_TITLES, F.col("measure")), _text("by {}", F.col("label_by"))
-    return F.concat_ws(" ", measure, request["status"], breakdown, ranking)
+    dish = _text("for {}", F.initcap(request["item"]))
+    return F.concat_ws(" ", measure, request["status"], dish, breakdown, ranking)
 
 
 def write_statements(questions: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import named, or_empty, or_zero
-from tillbook.functions.json_values import TEXT, json_entries
+from tillbook.functions.basics import named, or_zero
+from tillbook.functions.json_values import TEXT
 from tillbook.model import LOCATION_KEY, ORDER_KEY, TABLES
-from tillbook.operators.rows import with_parsed
+from tillbook.operators.rows import with_fields
 from tillbook.plans.documents import latest_versions, read_parts
 from tillbook.plans.load import conform
 from tillbook.plans.load.run import STEPS, UNASSIGNED_ACCOUNT, run_load
@@ -57,13 +57,13 @@ def transform_order_items(spark: SparkSession, data_dir: str, output_dir: str |
 def transform_order_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh stored orders' metadata from their raw orders and payments."""
     orders = run_load(Warehouse(spark, output_dir, data_dir), ["metadata"])["pos_orders"]
-    entries = F.col("entries")
-    return with_parsed(orders, entries=json_entries("metadata", TEXT)).select(
+    keys = F.when(F.col("fields").isNotNull(), F.sort_array(F.array_distinct(F.json_object_keys("metadata"))))
+    return with_fields(orders, "metadata", {"payment_type": TEXT, "commission": TEXT}).select(
         "order_id",
         (F.col("action") == "updated").alias("replaced"),
-        or_empty(F.array_join(F.sort_array(F.map_keys(entries)), ",")).alias("metadata_keys"),
-        entries["payment_type"].alias("payment_type"),
-        entries["commission"].alias("commission"),
+        F.concat_ws(",", keys).alias("metadata_keys"),
+        "fields.payment_type",
+        "fields.commission",
         "metadata",
     )
 
