@@ -1,6 +1,7 @@
 """Estimates against exact values, and models against what they are meant to beat."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from tests.support import dicts, in_duckdb, keyed
 from tillbook.plans import insights
 from tillbook.sources.warehouse import read_table
 
-FOLDERS = ["large_sample_dir", "odd_dir"]
+FOLDERS = ["large_sample_dir", "odd_dir", "long_tail_dir"]
 SITE_SALES = "pos_orders o JOIN pos_locations l USING (location_id) WHERE status = 'completed'"
 
 
@@ -26,6 +27,19 @@ def estimated(rows):
     return {tuple(row[:2]): tuple(row[2:]) for row in rows.collect()}
 
 
+@pytest.fixture(scope="module")
+def long_tail_dir(tables):
+    """One site with more orders and items than any sketch holds exactly, and items on both sides of 1 percent."""
+    common = {"Hot": 20_000, "On the edge": 600, "Just under": 470}
+    names = [*Counter(common).elements(), *(f"Rare {number}" for number in range(60_000 - sum(common.values())))]
+    random.Random(5).shuffle(names)
+    return tables(
+        pos_locations=[b.location("at-toast")],
+        pos_orders=[b.order(f"o{number}", total=number**2 % 100_003) for number in range(30_000)],
+        pos_order_items=[b.line(f"o{number // 2}", name) for number, name in enumerate(names)],
+    )
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_quantiles_are_within_half_a_percent_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

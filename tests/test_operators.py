@@ -51,10 +51,11 @@ def test_running_sums_continue_across_slices(spark):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_ties_share_a_rank_and_nulls_have_none(spark):
+@pytest.mark.parametrize("slices", [1, 5])
+def test_ties_share_a_rank_and_nulls_have_none(spark, slices):
     chance = random.Random(3)
     scores = {row: chance.choice([7, chance.randrange(-20, 20)]) for row in range(200)}
-    rows = spark.createDataFrame([*scores.items(), (-1, None)], "id int, score bigint")
+    rows = spark.createDataFrame([*scores.items(), (-1, None)], "id int, score bigint").repartition(slices)
     expected = {row: 1 + sum(other > score for other in scores.values()) for row, score in scores.items()}
     assert keyed(rank_descending(rows, "score", "rank"), "id", "rank") == {**expected, -1: None}
 
