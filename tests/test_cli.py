@@ -1,6 +1,7 @@
 """The command line, from a folder of export files to an answer."""
 
 import json
+from itertools import permutations
 
 import pytest
 
@@ -46,6 +47,17 @@ def test_watching_a_folder_picks_up_what_is_new(run, tmp_path):
         assert [row["entities"] for row in run("watch_folder", landing, tmp_path / "live")] == [count]
 
 
+@pytest.mark.parametrize("first, second", list(permutations(["watch_folder", "extract_folder"])))
+def test_a_stream_and_a_batch_job_cannot_share_a_table(run, tmp_path, first, second):
+    landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
+    landing.mkdir()
+    (landing / "toast.json").write_text(json.dumps({"orders": [b.toast_order()]}))
+    run(first, landing, warehouse)
+    markers = set(warehouse.glob("*/*.committed"))
+    assert main([second, str(landing), str(warehouse)]) == 1
+    assert set(warehouse.glob("*/*.committed")) == markers
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_refusal_is_a_message_and_an_exit_status(odd_dir, capsys):
     assert main(["gated_sql_query", odd_dir, "--text", "DROP TABLE orders"]) == 1

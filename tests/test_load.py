@@ -82,6 +82,12 @@ def test_unknown_steps_are_refused(spark, odd_dir):
         run_load(Warehouse(spark, seed_dir=odd_dir), ["payments"])
 
 
+def test_lines_are_not_loaded_without_a_catalog(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="item_catalog"):
+        run_load(Warehouse(spark, str(tmp_path), odd_dir, seeded=["raw_data"]))
+    assert not list(tmp_path.glob("*/*.committed"))
+
+
 def test_a_full_refresh_keeps_no_earlier_row(spark, tables, loaded, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_all({name: loaded.read(name) for name in (*CLEAN_TABLES, "quarantine")})

@@ -40,7 +40,7 @@ def extract_folder(spark: SparkSession, landing_dir: str, output_dir: str, sourc
 def watch_folder(spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None) -> DataFrame:
     """Land the export files that are new since the last call; with an ``interval`` such as '1 minute', keep doing so.
 
-    The warehouse's raw table then belongs to this stream, and no batch extraction may write it.
+    A warehouse's raw table is filled either this way or by ``extract_folder``; mixing the two is refused.
     """
     raw = land_exports(watch_exports(spark, landing_dir), Warehouse(spark, output_dir), interval).finish()
     return raw.groupBy("source_name", "entity_type").agg(F.count("*").alias("entities"))

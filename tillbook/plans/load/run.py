@@ -118,7 +118,7 @@ def run_load(
     if "orders" in steps:
         changed["pos_orders"] = orders = upsert_orders(orders, accepted(judged["orders"]), now)
     if "order_items" in steps:
-        catalog, menu = warehouse.read_or_empty("item_catalog"), warehouse.read_or_empty("square_catalog")
+        catalog, menu = warehouse.read("item_catalog"), warehouse.read_or_empty("square_catalog")
         lines, incoming = stored("pos_order_items"), accepted(judged["order_items"])
         changed["pos_order_items"] = upsert_lines(lines, incoming, catalog, price_list(menu), now)
     if "metadata" in steps:

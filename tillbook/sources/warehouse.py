@@ -21,6 +21,7 @@ from tillbook.session import concurrently
 from tillbook.sources.folders import Folder, new_run_folder
 
 SNAPSHOT = "snapshot"
+BATCH = "batch"
 _MARKER = re.compile(r"(?P<folder>(?P<kind>[a-z]+)-(?P<number>\d+)-\w+)\.committed")
 
 
@@ -55,6 +56,8 @@ class Table:
 
     def _new_version(self, kind: str = SNAPSHOT, number: int | None = None) -> Version:
         if number is None:
+            if self.versions(BATCH):
+                raise ValueError(f"A stream keeps the table {self._folder.path}; write to another folder.")
             number = max((version.number for version in self.versions(kind)), default=0) + 1
         return Version(number, f"{self._folder.path}/{kind}-{number:09d}-{uuid.uuid4().hex}")
 

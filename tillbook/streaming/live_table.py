@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.rows import no_rows, union_all
-from tillbook.sources.warehouse import SNAPSHOT, Version, Warehouse
+from tillbook.sources.warehouse import BATCH, SNAPSHOT, Version, Warehouse
 
-BATCH = "batch"
 BATCHES_PER_SNAPSHOT = 32
 
 
@@ -51,6 +50,10 @@ class LiveTable:
         ]
         return union_all(parts or [self._nothing.withColumn("batch_no", F.lit(0))])
 
+    def was_written(self) -> bool:
+        """True once the table has a batch or a snapshot."""
+        return any(self._parts())
+
     def rows(self, before: int) -> DataFrame:
         """What the batches before a given one stored, not yet merged."""
         snapshot, batches = self._parts(before)

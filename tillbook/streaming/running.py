@@ -42,7 +42,13 @@ def start(
     interval: str | None,
     output_mode: str = "append",
 ) -> Running:
-    """Handle a stream's batches: at every ``interval``, or without one until all present input is read."""
+    """Handle a stream's batches: at every ``interval``, or without one until all present input is read.
+
+    A new stream numbers its batches from 0, so it refuses tables that another job has written.
+    """
+    is_new = not Folder(tables[0].spark, tables[0].checkpoint_dir).exists()
+    if is_new and any(table.was_written() for table in tables):
+        raise ValueError("Another job has written this stream's tables; give the stream a folder of its own.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     return Running(writer.start(checkpointLocation=tables[0].checkpoint_dir), tables)
