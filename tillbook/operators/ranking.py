@@ -12,11 +12,6 @@ from tillbook.sources.folders import checkpoint
 Order = Sequence[Column | str]
 
 
-def _is_one_slice(checkpointed: DataFrame) -> bool:
-    """True when Spark found the rows small enough to keep them in a single partition."""
-    return checkpointed.rdd.getNumPartitions() <= 1
-
-
 def _weight_before(rows: DataFrame, group: Column, order: Order, weight: Column) -> DataFrame:
     """Add ``_before``, the summed weight of the rows that precede each row in its group.
 
@@ -32,9 +27,6 @@ def _weight_before(rows: DataFrame, group: Column, order: Order, weight: Column)
     )
     earlier_rows = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = sliced.withColumn("_before", or_zero(F.sum("_weight").over(earlier_rows)))
-    if _is_one_slice(sliced):
-        return summed.select(*rows.columns, "_before")
-
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         sliced.groupBy("_group", "_slice")
@@ -45,9 +37,13 @@ def _weight_before(rows: DataFrame, group: Column, order: Order, weight: Column)
     return shifted.select(*rows.columns, (or_zero("_shift") + F.col("_before")).alias("_before"))
 
 
-def sum_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
-    """Add the sum of a column over all rows that precede each row. ``order`` must break every tie."""
-    return _weight_before(rows, F.lit(0), order, F.col(weight)).withColumnRenamed("_before", name)
+def sum_before(rows: DataFrame, order: Order, weight: str, name: str, within: str | None = None) -> DataFrame:
+    """Add the sum of a column over the rows that precede each row, overall or ``within`` each value of a column.
+
+    ``order`` must break every tie.
+    """
+    summed = _weight_before(rows, F.col(within) if within else F.lit(0), order, F.col(weight))
+    return summed.withColumnRenamed("_before", name)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: str | None = None) -> DataFrame:
@@ -62,9 +58,6 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: str | None = N
 def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher measure, so ties share a rank; null has no rank."""
     rows = checkpoint(rows)
-    if _is_one_slice(rows):
-        rank = F.rank().over(Window.partitionBy(F.isnull(measure)).orderBy(F.desc(measure)))
-        return rows.withColumn(name, F.when(F.col(measure).isNotNull(), rank))
     levels = rows.where(F.col(measure).isNotNull()).groupBy(measure).count()
     ranks = _weight_before(levels, F.lit(0), [F.desc(measure)], F.col("count"))
     return lookup(rows, ranks.select(measure, (F.col("_before") + 1).cast("int").alias(name)), [measure], "left")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import record
 from tillbook.functions.json_values import Shape, json_object
 
+_SMALLEST_SCAN_TASK_BYTES = 4 << 20
+
 
 def pin(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
@@ -44,7 +46,8 @@ def with_fields(rows: DataFrame, text: str, shape: dict[str, Shape]) -> DataFram
 def spread(stored: DataFrame) -> DataFrame:
     """Deal stored rows out over all cores if they are too few to fill them, before a step that multiplies them."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+    estimated_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored if estimated_bytes >= cores * _SMALLEST_SCAN_TASK_BYTES else stored.repartition(cores)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

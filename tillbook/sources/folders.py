@@ -2,10 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import temporary_settings
+
+Stage = Callable[[DataFrame], DataFrame]
+
+# Without this, shuffle files stay on the executors' disks until their plan happens to be garbage collected.
+_DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A folder, which need not exist yet. ``path`` is its absolute form with a scheme."""
@@ -41,7 +50,12 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file; fails if it is already there."""
-        self._files.create(self._hadoop_path(self._folder, name), False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file; fails if it is already there."""
+        with closing(self._files.create(self._hadoop_path(self._folder, name), False)) as file:
+            file.write(content)
 
     def new_temporary_child(self) -> str:
         """Make a subfolder with a unique name, which is removed when the application ends."""
@@ -50,6 +64,15 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def working_child(self) -> Iterator[str]:
+        """Make a subfolder with a unique name, which is removed when the block ends."""
+        child = self.new_temporary_child()
+        try:
+            yield child
+        finally:
+            self._files.delete(self._hadoop_path(child), True)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share: the session's ``spark.checkpoint.dir``.
@@ -78,8 +101,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a wide frame once, as Parquet on shared storage, for readers that need different columns."""
-    path = f"{new_run_folder(rows.sparkSession)}/staged"
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute a wide frame once, as Parquet on shared storage, for readers that need different columns."""
+    return _written(rows, f"{new_run_folder(rows.sparkSession)}/staged")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """A ``stage`` for the steps of a long job: a step's shuffles end with the step, and its table with the block."""
+    with Folder(spark, shared_root(spark)).working_child() as folder:
+
+        def step(rows: DataFrame) -> DataFrame:
+            with temporary_settings(spark, _DROP_SPENT_SHUFFLES):
+                return _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield step
