@@ -20,7 +20,7 @@ from tillbook.operators.rows import pin, spread
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-MIN_SCORE = -0.15
+MIN_SCORE = -0.2
 _SYMBOL = r"[#*$%&|<>]"
 _WORD_OR_PUNCTUATION = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Log ratios are kept as whole numbers of this many per unit, so that a sum is exact in any order.
