@@ -14,6 +14,7 @@ from functools import partial
 from itertools import chain, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,9 @@ _SENTENCE = re.compile(rb"[^.!?\n]+")
 _COUNTED_AT_ONCE = 4 << 20
 # The G statistic that chance gives about one stem in 100,000.
 _LEAST_EVIDENCE = 19.5
-_STEPS, _LEARNING_RATE, _SPARSITY, _RIDGE = 400, 0.3, 0.3, 0.01
+_STEPS, _LEARNING_RATE = 400, 0.3
+# Penalties on the stems' weights, and a far stronger one that keeps mere length from deciding.
+_SPARSITY, _RIDGE, _SIZE_RIDGE = 0.3, 0.01, 1.0
 
 
 def _stems(word: str) -> list[str]:
@@ -146,13 +149,12 @@ def _example_features(stems: Stems, text: bytes, toxic: bool) -> Iterator[tuple]
     yield toxic, _size_feature(words), *stems.features(words)
 
 
-def _minimise_loss(stems: Stems, examples: DataFrame, effects: DataFrame, pairing_weight: float) -> ToxicityModel:
+def _minimise_loss(stems: Stems, examples: pa.Table, effects: pa.Table, pairing_weight: float) -> ToxicityModel:
     """Adam steps on log loss plus the pairing penalty. Stem weights stay positive, so padding cannot hide abuse."""
-    table = examples.toArrow()
-    toxic, sizes = table["toxic"].to_numpy(), table["size"].to_numpy()
-    owners = table["numbers"].combine_chunks().value_parent_indices().to_numpy()
-    numbers, values = (table[name].combine_chunks().flatten().to_numpy() for name in ("numbers", "values"))
-    first, second, effect = (column.to_numpy() for column in effects.toArrow().columns)
+    toxic, sizes = examples["toxic"].to_numpy(), examples["size"].to_numpy()
+    owners = examples["numbers"].combine_chunks().value_parent_indices().to_numpy()
+    numbers, values = (examples[name].combine_chunks().flatten().to_numpy() for name in ("numbers", "values"))
+    first, second, effect = (column.to_numpy() for column in effects.columns)
 
     parameters = np.zeros(len(stems.numbers) + 2)
     parameters[-1] = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))
@@ -162,7 +164,8 @@ def _minimise_loss(stems: Stems, examples: DataFrame, effects: DataFrame, pairin
         errors = _sigmoid(logits) - toxic
         fit = np.bincount(numbers, errors[owners] * values, len(weights))
         pairing = 2 * pairing_weight * np.bincount(first, effect * weights[second], len(weights))
-        gradient = np.append(fit + pairing + _RIDGE * weights + _SPARSITY, [errors @ sizes, errors.sum()])
+        size_and_bias = [errors @ sizes + _SIZE_RIDGE * parameters[-2], errors.sum()]
+        gradient = np.append(fit + pairing + _RIDGE * weights + _SPARSITY, size_and_bias)
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.95 * scale + 0.05 * gradient**2
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 0.1)
         np.maximum(weights, 0, out=weights)
@@ -195,8 +198,8 @@ def fit_toxicity(
         swaps = partial(_swap_effects, stems, alternatives)
         effects = map_rows(examples.select("text"), swaps, "a int, b int, effect double")
         schema = "toxic boolean, size double, numbers array<int>, values array<double>"
-        features = map_rows(examples, partial(_example_features, stems), schema)
-        return _minimise_loss(stems, features, effects.groupBy("a", "b").sum("effect"), pairing_weight)
+        features = map_rows(examples, partial(_example_features, stems), schema).toArrow()
+        return _minimise_loss(stems, features, effects.groupBy("a", "b").sum("effect").toArrow(), pairing_weight)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
