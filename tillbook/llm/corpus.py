@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import or_empty
+from tillbook.sources.folders import stage
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +24,24 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return whole.groupBy(key).agg(F.max_by("row", F.struct("content", F.to_json("row"))).alias("row")).select("row.*")
 
 
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` is ``listed``, and the others.
+
+    The ids are packed into words of 64 bits, which makes a list of dense ids up to 64 times smaller. While it is
+    under the session's broadcast threshold no text is shuffled; beyond that, Spark joins as usual.
+    """
+
+    def word_and_bit(doc_id: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, 64).cast("int"))
+        return F.shiftright(doc_id.cast("long"), 6), bit
+
+    word, bit = word_and_bit(F.col("doc_id"))
+    packed = stage(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = word_and_bit(docs["doc_id"])
+    is_listed = (word == packed["word"]) & (bit.bitwiseAND(packed["bits"]) != 0)
+    return docs.join(packed, is_listed, "semi"), docs.join(packed, is_listed, "anti")
+
+
 def utf8(text: Column | str) -> Column:
     """The text's bytes; none for null. Tasks take texts in this form, which invalid UTF-8 cannot break."""
     return or_empty(text).cast("binary")

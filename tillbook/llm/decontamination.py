@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import or_zero
-from tillbook.llm.corpus import id_and_bytes, one_row_per_id, utf8
+from tillbook.llm.corpus import id_and_bytes, one_row_per_id, split_by_ids, utf8
 from tillbook.llm.hashing import plain_words, word_hashes
 from tillbook.llm.tasks import map_rows, unnest
 from tillbook.operators.rows import spread
@@ -120,7 +120,8 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
         hits = unnest(map_rows(spread(texts), screen, "doc_id long, seed array<long>, position array<long>"))
         shifts = F.collect_set(F.col("position") - F.col("item_position")).alias("shifts")
         alignments = step(hits.join(seeds, "seed").groupBy("doc_id", "item_key").agg(shifts))
-        pairs = alignments.join(items, "item_key").join(texts, "doc_id")
+        suspects, _ = split_by_ids(texts, alignments)
+        pairs = alignments.join(items, "item_key").join(suspects, "doc_id")
         pairs = pairs.select("doc_id", "item_id", "text", "words", "shifts")
         schema = "doc_id long, item_id long, start long, item_start long, length long, substitutions long"
         return stage(map_rows(pairs, partial(_verify, rule), schema))
@@ -153,5 +154,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The documents that overlap no item, with all their columns."""
     docs = one_row_per_id(docs)
-    overlaps = _overlaps(id_and_bytes(docs), benchmark, rule)
-    return docs.join(overlaps, docs["doc_id"] == overlaps["doc_id"], "anti")
+    _, clean = split_by_ids(docs, _overlaps(id_and_bytes(docs), benchmark, rule))
+    return clean

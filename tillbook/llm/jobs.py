@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import chats, decontamination, jaccard, language, packing, quality, shards, substrings, toxicity, warc
-from tillbook.llm.corpus import read_corpus_table, words_of
+from tillbook.llm.corpus import read_corpus_table, split_by_ids, words_of
 from tillbook.llm.tokens import Vocabulary
-from tillbook.sources.folders import new_run_folder, scratch
+from tillbook.sources.folders import new_run_folder
 
 TOXIC_FROM = 0.7
 
@@ -19,8 +19,13 @@ def _in_fold(fold: int, folds: int) -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that learned no label of the ``held_out`` third."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+
+    def labelled(toxic: int) -> DataFrame:
+        texts, _ = split_by_ids(docs, labels.where(F.col("toxic") == toxic))
+        return texts.select("text", F.lit(toxic).alias("toxic"))
+
+    model = toxicity.fit_toxicity(labelled(0).union(labelled(1)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -59,10 +64,9 @@ def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_against_labels(docs: DataFrame, data_dir: str) -> DataFrame:
     """Judge documents, trusting those of them that the folder's labels give quality 1."""
-    good = read_corpus_table(docs.sparkSession, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    with scratch(docs.sparkSession) as step:
-        trusted = step(docs.select("doc_id", "text").join(good, "doc_id", "semi"))
-        return quality.assess_quality(docs, quality.fit_likelihood_ratio(docs, trusted))
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    trusted, _ = split_by_ids(docs, labels.where(F.col("quality") == 1))
+    return quality.assess_quality(docs, quality.fit_likelihood_ratio(docs, trusted))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
