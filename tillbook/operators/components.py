@@ -11,10 +11,14 @@ from tillbook.sources.folders import checkpoint
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first among itself and its neighbours in a pseudo-random order."""
-    first = F.least(*(record(draw=F.xxhash64(F.lit(seed), end), component=F.col(end)) for end in ("a", "b")))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first")).select("node", "first.*")
-    return earliest(offers, ["node"], ["draw", "component"]).drop("draw")
+    """For each node, the first among itself and its neighbours in a pseudo-random order.
+
+    Every other pass leaves the node itself out, so that all the leaves of a star choose its hub and merge at once.
+    """
+    a, b = (record(draw=F.xxhash64(F.lit(seed), end), component=F.col(end)) for end in ("a", "b"))
+    to_a, to_b = (b, a) if seed % 2 else (F.least(a, b), F.least(a, b))
+    offers = edges.select(F.inline(F.array(record(node=F.col("a"), offer=to_a), record(node=F.col("b"), offer=to_b))))
+    return earliest(offers.select("node", "offer.*"), ["node"], ["draw", "component"]).drop("draw")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
