@@ -70,6 +70,11 @@ SCHEMAS = {
         *_columns(_TEXT, "message_id conversation_id account_id role content metadata"),
         ("created_at", _INSTANT),
     ],
+    "owner_questions": [
+        *_columns(_WHOLE, "question_id conversation_no"),
+        *_columns(_TEXT, "account_id question"),
+        ("asked_at", _INSTANT),
+    ],
 }
 _JSON_COLUMNS = ("data", "metadata")
 

@@ -123,6 +123,13 @@ TABLES: dict[str, dict[str, str]] = {
         "updated_at": "timestamp",
     },
     "chat_messages": _MESSAGE,
+    "owner_questions": {
+        "question_id": "bigint",
+        "conversation_no": "bigint",
+        "account_id": "string",
+        "asked_at": "timestamp",
+        "question": "string",
+    },
     "accepted_messages": _MESSAGE,
     "refused_messages": {**_MESSAGE, "outcome": "string"},
     "unreadable_files": {
@@ -145,7 +152,7 @@ TABLES: dict[str, dict[str, str]] = {
 
 # How written tables are laid out, so that a scan for one kind of entity or for some days skips the rest.
 PARTITION_COLUMNS = {"raw_data": ["source_name", "entity_type"]}
-SORT_COLUMNS = {"pos_orders": ["created_at"]}
+TIME_COLUMNS = {"pos_orders": "created_at"}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import named, or_zero
 from tillbook.functions.clock import is_iana_zone
 from tillbook.model import COMPLETED
-from tillbook.sources.warehouse import read_table
+from tillbook.sources.warehouse import Days, read_table
 
 
-def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that count as sales, whether or not their location is known."""
-    return read_table(spark, data_dir, "pos_orders").where(F.col("status") == COMPLETED)
+def completed_orders(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
+    """The orders that count as sales, whether or not their location is known; all, or those of some UTC days."""
+    return read_table(spark, data_dir, "pos_orders", days).where(F.col("status") == COMPLETED)
 
 
 def sites(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:

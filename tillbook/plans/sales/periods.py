@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named, or_zero, record
-from tillbook.functions.clock import midnight, on_days, utc_date, utc_hour
+from tillbook.functions.clock import midnight, utc_date, utc_hour
 from tillbook.functions.money import dollars
 from tillbook.operators.filling import fill_days, zero_fill
 from tillbook.plans.facts import completed_orders, order_totals, sum_where
@@ -43,14 +43,14 @@ def relative_period_sales(
             revenue=sum_where(inside),
         )
 
-    orders = completed_orders(spark, data_dir).where((created >= min(starts)) & (created < max(ends)))
+    orders = completed_orders(spark, data_dir, (min(starts).date(), max(ends).date()))
     all_periods = F.array(*(totals(name, *bounds) for name, bounds in periods.items()))
     return orders.agg(all_periods.alias("periods")).select(F.inline("periods"))
 
 
 def sales_on_date(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 2)) -> DataFrame:
     """One day's orders, subtotal, tax, tips and revenue, each as recorded."""
-    orders = completed_orders(spark, data_dir).where(on_days("created_at", day, day))
+    orders = completed_orders(spark, data_dir, (day, day))
     return orders.agg(
         F.lit(day).alias("order_date"),
         F.count("*").alias("order_count"),
@@ -61,7 +61,7 @@ def sales_on_date(spark: SparkSession, data_dir: str, day: date = date(2025, 1,
 
 def hourly_sales_on_date(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 3)) -> DataFrame:
     """One day's sales for each of its 24 hours."""
-    orders = completed_orders(spark, data_dir).where(on_days("created_at", day, day))
+    orders = completed_orders(spark, data_dir, (day, day))
     hourly = orders.groupBy(utc_hour("created_at").alias("hour_of_day")).agg(*named(**order_totals()))
     return zero_fill(hourly, "hour_of_day", range(24))
 
@@ -72,7 +72,7 @@ def daily_revenue_first_week(
     """Sales for every day from ``first`` to ``last``."""
     if last < first:
         raise ValueError(f"The period ends on {last}, before it starts on {first}.")
-    orders = completed_orders(spark, data_dir).where(on_days("created_at", first, last))
+    orders = completed_orders(spark, data_dir, (first, last))
     daily = orders.groupBy(utc_date("created_at").alias("order_date")).agg(*named(**order_totals()))
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     return zero_fill(daily, "order_date", days).withColumn("revenue_dollars", dollars("revenue"))

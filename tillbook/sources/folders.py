@@ -35,6 +35,14 @@ class Folder:
         """False for a file, and if there is nothing."""
         return self._files.isDirectory(self._folder)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._folder).getLength()
+
+    def stamp(self) -> str:
+        """A text that changes when the file, or any file in the folder, is added, removed or replaced."""
+        return f"{self.path} {self.size()} {self._files.getFileStatus(self._folder).getModificationTime()}"
+
     def names(self) -> list[str]:
         """The names of the folder's direct children."""
         if not self.exists():

@@ -5,25 +5,32 @@ exists, so a stop at any moment leaves the old or the new table whole, and a job
 version that it is replacing. A table has one writer at a time.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.basics import or_empty
-from tillbook.model import PARTITION_COLUMNS, SORT_COLUMNS, TABLES, ddl
+from tillbook.functions.clock import on_days, utc_date
+from tillbook.model import PARTITION_COLUMNS, TABLES, TIME_COLUMNS, ddl
 from tillbook.operators.rows import no_rows
 from tillbook.session import concurrently
 from tillbook.sources.folders import Folder, new_run_folder
 
 SNAPSHOT = "snapshot"
 BATCH = "batch"
+_MONTH = "utc_month"
 _MARKER = re.compile(r"(?P<folder>(?P<kind>[a-z]+)-(?P<number>\d+)-\w+)\.committed")
 
+Days = tuple[date, date]
+
 
 class Version(NamedTuple):
     """The subfolder of one write."""
@@ -67,9 +74,11 @@ class Table:
     def draft(self, rows: DataFrame, kind: str = SNAPSHOT, number: int | None = None) -> Draft:
         """Write rows as the next version of a kind, or as the one with the given number."""
         version = self._new_version(kind, number)
-        if self.name in SORT_COLUMNS:
-            rows = rows.sortWithinPartitions(*SORT_COLUMNS[self.name])
-        rows.write.partitionBy(*self._partition_columns).parquet(version.path)
+        if time := TIME_COLUMNS.get(self.name):
+            by_month = rows.withColumn(_MONTH, F.trunc(utc_date(time), "month"))
+            by_month.sortWithinPartitions(_MONTH, time).write.partitionBy(_MONTH).parquet(version.path)
+        else:
+            rows.write.partitionBy(*self._partition_columns).parquet(version.path)
         return Draft(self.scan(version, rows.schema), partial(self._commit, version))
 
     def write(self, rows: DataFrame, kind: str = SNAPSHOT, number: int | None = None) -> DataFrame:
@@ -85,20 +94,25 @@ class Table:
         self._commit(version)
         return version
 
-    def scan(self, version: Version, schema: StructType | str | None) -> DataFrame:
-        """The rows of one version."""
+    def scan(self, version: Version, schema: StructType | str | None, days: Days | None = None) -> DataFrame:
+        """The rows of one version; of a table that is laid out by month, only the months of the given ``days``."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         rows = reader.parquet(version.path)
+        if days and _MONTH in rows.columns:
+            rows = rows.where(F.col(_MONTH).between(days[0].replace(day=1), days[1]))
         # Spark reads an empty partition value back as null.
-        return rows.withColumns({name: or_empty(name) for name in self._partition_columns})
+        return rows.withColumns({name: or_empty(name) for name in self._partition_columns}).drop(_MONTH)
 
-    def current(self) -> DataFrame | None:
-        """The newest snapshot, or None if the table was never written."""
-        snapshots = self.versions()
+    def current(self, days: Days | None = None) -> DataFrame | None:
+        """The newest snapshot, or None if the table was never written. One that a stream has outrun is refused."""
+        snapshots, batches = self.versions(), self.versions(BATCH)
+        if batches and not (snapshots and snapshots[-1].number >= batches[-1].number):
+            raise ValueError(f"A stream is still writing {self._folder.path}; read it with read_live_table.")
         if not snapshots:
             return None
-        columns = TABLES.get(self.name)
-        return self.scan(snapshots[-1], ddl(columns)).select(*columns) if columns else self.scan(snapshots[-1], None)
+        if columns := TABLES.get(self.name):
+            return self.scan(snapshots[-1], ddl(columns), days).select(*columns)
+        return self.scan(snapshots[-1], None)
 
 
 def commit_all(drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
@@ -108,9 +122,9 @@ def commit_all(drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
     return {name: draft.rows for name, draft in drafts.items()}
 
 
-def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+def find_table(spark: SparkSession, folder: str, name: str, days: Days | None = None) -> DataFrame | None:
     """The table that a job wrote to ``folder``, else the plain ``name.parquet`` there, else None."""
-    written = Table(spark, folder, name).current()
+    written = Table(spark, folder, name).current(days)
     if written is not None:
         return written
     plain = Folder(spark, f"{folder}/{name}.parquet")
@@ -119,12 +133,22 @@ def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     return None
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``find_table``, for a table that must be there."""
-    rows = find_table(spark, folder, name)
+def read_table(spark: SparkSession, folder: str, name: str, days: Days | None = None) -> DataFrame:
+    """Like ``find_table``, for a table that must be there; with ``days``, its rows from the first to the last."""
+    rows = find_table(spark, folder, name, days)
     if rows is None:
         raise FileNotFoundError(f"There is no table {name} in {folder}.")
-    return rows
+    return rows.where(on_days(TIME_COLUMNS[name], *days)) if days else rows
+
+
+def data_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that stays the same until one of the tables is written again."""
+
+    def stamp(name: str) -> str:
+        snapshots = Table(spark, folder, name).versions()
+        return snapshots[-1].path if snapshots else Folder(spark, f"{folder}/{name}.parquet").stamp()
+
+    return hashlib.sha256("\n".join(map(stamp, names)).encode()).hexdigest()[:32]
 
 
 class Warehouse:
