@@ -124,3 +124,19 @@ def test_publishing_again_replaces_the_views(spark, odd_dir, empty_dir):
         assert publish(spark, odd_dir).count() == spark.table(view).count() > 0
         publish(spark, empty_dir)
         assert spark.table(view).isEmpty()
+
+
+def test_the_backlog_predicts_the_revenue_that_a_load_moves(spark, tables, tmp_path):
+    def order(key: str, location: str, total: int) -> dict:
+        return b.raw("doordash", "order", b.doordash_order(key, store_id=location, total_charged_to_consumer=total))
+
+    new_location = b.raw("doordash", "location", b.location_document("doordash", "L2"))
+    data_dir = tables(
+        pos_locations=b.ONE_LOCATION_EACH,
+        pos_orders=[b.order(key, "at-doordash", 1000, source_name="doordash", source_order_id="D1") for key in "ab"],
+        raw_data=[new_location, order("D1", "L1", 1300), order("D2", "L2", 50), order("D3", "unknown", 7)],
+    )
+    changes = keyed(load_backlog(spark, data_dir), "state", "revenue_change")
+    assert changes == {"stale": 600, "missing": 50, "rejected": 0}
+    orders = run_load(Warehouse(spark, str(tmp_path), data_dir))["pos_orders"]
+    assert sum(row["total_amount"] for row in dicts(orders)) == 2000 + 650

@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders as b
 from tillbook.operators.merging import latest, lookup
 from tillbook.plans import charts, chat, gold, load, quality, sales
+from tillbook.sources.warehouse import Table, Warehouse, read_table
 
 REPORTS = [getattr(package, name) for package in (sales, charts, chat, quality) for name in package.__all__]
 
@@ -33,10 +35,39 @@ def test_reports_pair_no_rows_blindly_and_sort_nothing_in_one_task(spark, odd_di
 
 def test_a_days_report_reads_only_its_rows_and_columns(spark, odd_dir):
     text = plan(sales.hourly_sales_on_date(spark, odd_dir))
-    assert re.search(r"PushedFilters: .*EqualTo\(status,completed\).*GreaterThanOrEqual\(created_at", text)
+    for pushed in (r"EqualTo\(status,completed\)", r"GreaterThanOrEqual\(created_at", r"LessThan\(created_at"):
+        assert re.search(f"PushedFilters: .*{pushed}", text)
     assert "ReadSchema: struct<created_at:timestamp,status:string,total_amount:bigint>" in text
 
 
+def test_a_days_report_opens_no_files_of_other_months(spark, tables, tmp_path):
+    data_dir = tables(pos_orders=[b.order("new"), b.order("old", created_at=b.hours(-99))])
+    Warehouse(spark, str(tmp_path)).replace("pos_orders", read_table(spark, data_dir, "pos_orders"))
+    (december,) = tmp_path.glob("**/utc_month=2024-12-01/*.parquet")
+    december.write_text("deliberately corrupted for this test")
+    assert sales.sales_on_date(spark, str(tmp_path)).first().order_count == 1
+
+
+def test_a_load_shuffles_whole_stored_rows_once(spark, odd_dir, monkeypatch):
+    plans, draft = {}, Table.draft
+
+    def recording(table, rows, *arguments):
+        plans[table.name] = rows._jdf.queryExecution().executedPlan()
+        return draft(table, rows, *arguments)
+
+    def shuffles_above_whole_scans(node, table: str, above: int = 0) -> list[int]:
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        if not children:
+            return [above] if f"{table}.parquet" in node.toString() and "record_updated_at" in node.toString() else []
+        above += node.nodeName() == "Exchange"
+        return [count for child in children for count in shuffles_above_whole_scans(child, table, above)]
+
+    monkeypatch.setattr(Table, "draft", recording)
+    load.transform_all(spark, odd_dir)
+    for table in ("pos_orders", "pos_order_items"):
+        assert shuffles_above_whole_scans(plans[table].executedPlan(), table) == [1]
+
+
 def test_a_document_is_parsed_once_however_many_rules_judge_it(spark, odd_dir):
     assert plan(load.conform_toast_items(spark, odd_dir)).count("from_json(") == 1
 

@@ -44,14 +44,16 @@ def lookup(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return facts.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
-def update(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update(stored: DataFrame, changes: DataFrame, keys: Sequence[str], only_same: str | None = None) -> DataFrame:
     """The stored rows after an update, with an ``action`` of 'updated' or 'kept'.
 
     ``changes`` has one row per key. Every stored row with that key takes all its values, nulls too,
     and keeps its other columns. Upserts add their new rows to this left join, because Spark can
-    neither broadcast nor split a full outer join.
+    neither broadcast nor split a full outer join. ``only_same`` names a column in which a row must
+    equal its change too. It is not joined on, so updates by the same keys share one shuffle.
     """
     names = [name for name in changes.columns if name not in keys]
-    columns = (f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in names else name for name in stored.columns)
+    applies = f"_new.{only_same} = {only_same}" if only_same else "_new IS NOT NULL"
+    columns = (f"IF({applies}, _new.{name}, {name}) AS {name}" if name in names else name for name in stored.columns)
     joined = stored.join(changes.select(*keys, F.struct(*names).alias("_new")), list(keys), "left")
-    return joined.selectExpr(*columns, "IF(_new IS NULL, 'kept', 'updated') AS action")
+    return joined.selectExpr(*columns, f"IF({applies}, 'updated', 'kept') AS action")

@@ -115,13 +115,14 @@ def run_load(
         drafts["pos_locations"] = warehouse.table("pos_locations").draft(upserted)
         locations = drafts["pos_locations"].rows
     judged |= _judge_orders(raw, locations, orders, steps)
-    if "orders" in steps:
-        changed["pos_orders"] = orders = upsert_orders(orders, accepted(judged["orders"]), now)
+    parts = upsert_orders(orders, accepted(judged["orders"]), now) if "orders" in steps else [orders]
+    if "metadata" in steps:
+        parts = refresh_metadata(parts, accepted(judged["metadata"]), raw, now)
+    if "orders" in steps or "metadata" in steps:
+        changed["pos_orders"] = union_all(parts)
     if "order_items" in steps:
         catalog, menu = warehouse.read("item_catalog"), warehouse.read_or_empty("square_catalog")
         lines, incoming = stored("pos_order_items"), accepted(judged["order_items"])
         changed["pos_order_items"] = upsert_lines(lines, incoming, catalog, price_list(menu), now)
-    if "metadata" in steps:
-        changed["pos_orders"] = refresh_metadata(orders, accepted(judged["metadata"]), raw, now)
 
     return commit_all(drafts | warehouse.draft_all(changed | _bookkeeping(judged, stored("quarantine"))))

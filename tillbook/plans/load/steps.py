@@ -7,7 +7,7 @@ result has an ``action``: 'inserted', 'updated' or 'kept'.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import stable_uuid
+from tillbook.functions.basics import named, stable_uuid
 from tillbook.model import LOCATION_KEY, ORDER_KEY, TABLES
 from tillbook.operators.merging import update
 from tillbook.operators.rows import union_all
@@ -31,13 +31,15 @@ def upsert_locations(stored: DataFrame, accepted: DataFrame, account_id: str, ru
     return update(stored, incoming, LOCATION_KEY).unionByName(inserted)
 
 
-def upsert_orders(stored: DataFrame, accepted: DataFrame, run_at: Column) -> DataFrame:
-    """Every stored copy of an accepted order takes its values and keeps its own id and metadata."""
+def upsert_orders(stored: DataFrame, accepted: DataFrame, run_at: Column) -> list[DataFrame]:
+    """Every stored copy of an accepted order takes its values and keeps its own id and metadata.
+
+    Returns the stored and the new orders apart, so that the metadata step finds the stored ones still partitioned.
+    """
     values = [*ORDER_KEY, "location_id", *conform.ORDER_VALUES, run_at.alias("record_updated_at")]
-    inserted = accepted.where(~F.col("is_stored")).select(
-        *values, "order_id", run_at.alias("record_created_at"), F.lit("inserted").alias("action")
-    )
-    return union_all([update(stored, accepted.where("is_stored").select(*values), ORDER_KEY), inserted])
+    fresh = named(metadata=F.lit(None).cast("string"), record_created_at=run_at, action=F.lit("inserted"))
+    inserted = accepted.where(~F.col("is_stored")).select(*values, "order_id", *fresh)
+    return [update(stored, accepted.where("is_stored").select(*values), ORDER_KEY), inserted]
 
 
 def upsert_lines(
@@ -72,12 +74,12 @@ def upsert_lines(
     return union_all([kept, loaded]).select(*stored.columns, "action", "new_order")
 
 
-def refresh_metadata(orders: DataFrame, accepted: DataFrame, raw: DataFrame, run_at: Column) -> DataFrame:
+def refresh_metadata(parts: list[DataFrame], accepted: DataFrame, raw: DataFrame, run_at: Column) -> list[DataFrame]:
     """An order's metadata is replaced as a whole, unless its documents yield no field at all."""
     metadata = F.to_json(F.struct(*DETAIL_TYPES), {"ignoreNullFields": "true"})
     changes = (
         conform.with_metadata_fields(accepted.select(*ORDER_KEY, "order_id", "details"), raw)
         .dropna("all", subset=list(DETAIL_TYPES))
-        .select("order_id", metadata.alias("metadata"), run_at.alias("record_updated_at"))
+        .select(*ORDER_KEY, "order_id", metadata.alias("metadata"), run_at.alias("record_updated_at"))
     )
-    return update(orders.select(*TABLES["pos_orders"]), changes, ["order_id"])
+    return [update(part.select(*TABLES["pos_orders"]), changes, ORDER_KEY, only_same="order_id") for part in parts]

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label
+from tillbook.functions.basics import first_label, named, or_zero
 from tillbook.model import COMPLETED, ORDER_KEY
-from tillbook.operators.merging import latest
 from tillbook.plans.documents import latest_versions, read_parts
 from tillbook.plans.load import conform
+from tillbook.plans.load.run import UNASSIGNED_ACCOUNT
+from tillbook.plans.load.steps import upsert_locations
 from tillbook.sources.warehouse import read_table
 
 
@@ -18,24 +19,28 @@ def _revenue(order: str) -> Column:
 def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the raw orders that are 'current', 'stale' or 'missing' in the orders table, or 'rejected'.
 
-    ``revenue_change`` is by how many cents reported revenue will move once they are loaded. Right
-    after a load every order is current or rejected, which proves that reports rest on the raw data.
+    ``revenue_change`` is by how many cents a full load will move reported revenue: it first adds the
+    raw locations, and it updates every stored copy of an order. Right after a load every order is
+    current or rejected, which proves that reports rest on the raw data.
     """
+    raw, orders, locations = (read_table(spark, data_dir, name) for name in ("raw_data", "pos_orders", "pos_locations"))
+    arriving = conform.accepted(conform.judge_locations(raw))
+    locations = upsert_locations(locations, arriving, UNASSIGNED_ACCOUNT, F.current_timestamp())
     values = F.struct("location_id", *conform.ORDER_VALUES)
-    load_order = ["record_created_at", "order_id"]
-    copies = read_table(spark, data_dir, "pos_orders").select(*ORDER_KEY, *load_order, values.alias("stored"))
-    headers = read_parts(latest_versions(read_table(spark, data_dir, "raw_data"), "order"), "header")
-    sent = conform.judge_orders(headers, read_table(spark, data_dir, "pos_locations")).withColumn("sent", values)
+    headers = read_parts(latest_versions(raw, "order"), "header")
+    sent = conform.judge_orders(headers, locations).withColumn("sent", values)
+    totals = named(copies=F.count("*"), revenue=F.sum(_revenue("stored")), least=F.min("stored"), most=F.max("stored"))
+    stored = orders.withColumn("stored", values).groupBy(*ORDER_KEY).agg(*totals)
     rejected = F.col("reason").isNotNull()
-    state = first_label(
-        {"rejected": rejected, "missing": F.col("stored").isNull(), "stale": F.col("sent") != F.col("stored")}
-    ).otherwise("current")
+    differs = (F.col("sent") != F.col("least")) | (F.col("sent") != F.col("most"))
+    state = first_label({"rejected": rejected, "missing": F.isnull("copies"), "stale": differs}).otherwise("current")
+    change = _revenue("sent") * F.ifnull("copies", F.lit(1)) - or_zero("revenue")
     return (
-        sent.join(latest(copies, ORDER_KEY, load_order), ORDER_KEY, "left")
+        sent.join(stored, ORDER_KEY, "left")
         .groupBy("source_name", state.alias("state"))
         .agg(
             F.count("*").alias("order_count"),
-            F.sum(F.when(rejected, 0).otherwise(_revenue("sent") - _revenue("stored"))).alias("revenue_change"),
+            F.sum(F.when(rejected, 0).otherwise(change)).alias("revenue_change"),
             F.min("landed_at").alias("oldest_landed_at"),
         )
     )
