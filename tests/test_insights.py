@@ -109,6 +109,15 @@ def test_the_forecast_beats_last_week_and_any_constant(spark, large_sample_dir,
     assert (report["forecast_error"], report["baseline_error"]) == (pytest.approx(error), last_week)
 
 
+def test_the_forecast_learns_from_orders_of_any_age(spark, tables):
+    recent = [b.order(f"o{day}", created_at=b.hours(24 * day)) for day in range(-100, 6)]
+    without, with_old = (
+        estimated(insights.forecast_daily_revenue(spark, tables(pos_locations=b.ONE_LOCATION_EACH, pos_orders=orders)))
+        for orders in (recent, [*recent, b.order("old", total=50_000, created_at=b.hours(-2400))])
+    )
+    assert with_old != without
+
+
 def test_the_forecast_ignores_what_came_later(spark, tables):
     locations = [b.location("at-toast"), b.location("late", name="Opens later"), b.location("refunds", name="Refunds")]
     earlier = [b.order(f"o{day}", total=1000 + day, created_at=b.hours(24 * day)) for day in range(-20, 6)]

@@ -15,13 +15,15 @@ WEEK = 7
 _MEDIAN_WEIGHT = 0.75
 
 
-def _weekday_factors(daily: DataFrame, history_days: int) -> Column:
-    """Each weekday's revenue relative to the average day, over all sites; the first is the forecast's first day."""
+def _weekday_factors(daily: DataFrame) -> Column:
+    """Each weekday's mean revenue over all sites, of which only the ratios matter; the first is the forecast's."""
     day = F.col("day")
-    by_weekday = (sum_where(F.pmod(day, F.lit(WEEK)) == weekday, "revenue") for weekday in range(WEEK))
-    factors = (F.try_divide(revenue * WEEK, F.sum("revenue")) for revenue in by_weekday)
-    usable = F.transform(F.array(*factors), lambda factor: F.when(factor > 0, factor).otherwise(0.0))
-    return daily.where((day >= -history_days) & (day < 0)).agg(usable).scalar()
+
+    def mean(weekday: int) -> Column:
+        occurrences = F.floor((weekday - F.min(day)) / WEEK)
+        return F.greatest(F.try_divide(sum_where(F.pmod(day, WEEK) == weekday, "revenue"), occurrences), F.lit(0.0))
+
+    return daily.where(day < 0).agg(F.array(*map(mean, range(WEEK)))).scalar()
 
 
 def _typical(values: Column) -> Column:
@@ -37,28 +39,27 @@ def _typical(values: Column) -> Column:
     return using(F.sort_array(F.array_compact(values)), blend)
 
 
-def forecast_week(orders: DataFrame, locations: DataFrame, start: date, history_weeks: int) -> DataFrame:
+def forecast_week(orders: DataFrame, locations: DataFrame, start: date) -> DataFrame:
     """Seven days from ``start`` for each site with an earlier order, next to what happened then and a week before.
 
     A forecast is the site's typical day times a weekday factor that all sites share, because one
-    site's orders are too few to show its own week. Both come from the last ``history_weeks``
-    before ``start``, counting days without orders from the site's first order on.
+    site's orders are too few to show its own week. Both come from all days before ``start``,
+    counting days without orders from the site's first order on.
     """
-    history_days = history_weeks * WEEK
     day = F.col("day")
     daily = checkpoint(
         sum_by_site(
             orders.where(F.col("created_at") < midnight(start + timedelta(days=WEEK))),
             locations,
             {"revenue": F.sum("total_amount")},
-            day=F.greatest(F.datediff(utc_date("created_at"), F.lit(start)), F.lit(-history_days - 1)),
+            day=F.datediff(utc_date("created_at"), F.lit(start)),
         )
     )
     series = (
         daily.groupBy("location_name")
         .agg(*named(first_day=F.min(day), revenue=F.map_from_entries(F.collect_list(F.struct(day, "revenue")))))
         .where(F.col("first_day") < 0)
-        .withColumn("factors", _weekday_factors(daily, history_days))
+        .withColumn("factors", _weekday_factors(daily))
     )
 
     def revenue_on(offset: Column) -> Column:
@@ -67,7 +68,7 @@ def forecast_week(orders: DataFrame, locations: DataFrame, start: date, history_
     def factor_on(offset: Column) -> Column:
         return F.get("factors", F.pmod(offset, F.lit(WEEK)))
 
-    past_days = F.sequence(F.greatest("first_day", F.lit(-history_days)), F.lit(-1))
+    past_days = F.sequence("first_day", F.lit(-1))
     level = _typical(F.transform(past_days, lambda past: F.try_divide(revenue_on(past), factor_on(past))))
     return (
         series.withColumn("level", level)
@@ -95,15 +96,11 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_daily_revenue(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    start: date = date(2025, 1, 8),
-    history_weeks: int = 9,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = date(2025, 1, 8)
 ) -> DataFrame:
     """Forecast the week from ``start`` into ``revenue_forecast``, and score it in ``forecast_errors``."""
     warehouse = Warehouse(spark, output_dir)
-    week = forecast_week(completed_orders(spark, data_dir), sites(spark, data_dir), start, history_weeks)
+    week = forecast_week(completed_orders(spark, data_dir), sites(spark, data_dir), start)
     forecasts = warehouse.replace("revenue_forecast", week)
     warehouse.replace("forecast_errors", forecast_errors(forecasts))
     return forecasts
