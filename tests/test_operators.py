@@ -12,7 +12,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.filling import fill_days, with_total
 from tillbook.operators.merging import earliest, latest, update
 from tillbook.operators.ranking import number_rows, rank_descending, sum_before
-from tillbook.operators.similarity import near_pairs
+from tillbook.operators.similarity import near_links, near_pairs
 
 
 @pytest.fixture
@@ -98,6 +98,28 @@ def test_near_pairs_equal_comparing_everything(spark, bucket_limit):
     assert found == [(a, b, distance) for a, b in combinations(texts, 2) if (distance := edit_distance(a, b)) <= 2]
 
 
+def test_near_links_connect_what_near_pairs_do(spark):
+    chance = random.Random(5)
+    texts = {stem + "".join(chance.choices("abcdefgh", k=chance.randrange(2, 5))) for stem in ("", "soup ") * 60}
+    names = spark.createDataFrame([(text,) for text in texts], "name string")
+
+    def groups(pairs) -> set[frozenset]:
+        group = {text: frozenset([text]) for text in texts}
+        for a, b in pairs:
+            group |= dict.fromkeys(group[a] | group[b], group[a] | group[b])
+        return set(group.values())
+
+    every_pair = (pair for pair in combinations(texts, 2) if edit_distance(*pair) <= 2)
+    assert groups(bag(near_links(names, "name", bucket_limit=1).drop("distance"))) == groups(every_pair)
+
+
+def test_mutually_near_names_form_one_group_from_few_links(spark):
+    texts = [(chr(0x4E00 + number // 70) + chr(0x5E00 + number % 70),) for number in range(5000)]
+    links = near_links(spark.createDataFrame(texts, "name string"), "name").checkpoint()
+    assert links.count() < 20 * len(texts)
+    assert list(bag(connected_components(links).select("component")).values()) == [5000]
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]

@@ -11,13 +11,15 @@ that way until they are small or their texts really are neighbours, so no pair i
 bucket is compared all against all.
 """
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import named
-from tillbook.operators.rows import spread, union_all
+from tillbook.operators.merging import lookup
+from tillbook.operators.rows import union_all
 from tillbook.sources.folders import checkpoint
 
 MAX_DISTANCE = 2
@@ -87,27 +89,54 @@ def _compare(filed: DataFrame) -> DataFrame:
     )
 
 
-def near_pairs(texts: DataFrame, column: str, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Every pair of the distinct ``texts`` at Levenshtein distance 1 or 2, once, as ``a``, ``b`` and ``distance``.
+def _compare_with_leaders(filed: DataFrame) -> DataFrame:
+    """Enough pairs to connect what ``_compare`` would, for buckets whose anchors differ in two characters at most.
 
-    ``bucket_limit`` only decides when a bucket is split again; the result doesn't depend on it.
+    Such anchors are all neighbours, so any one of them will do as a text's partner. And whether a text is near an
+    anchor depends only on which of the two characters it has too. So the anchors are represented by the smallest one
+    for each choice of neither, either or both characters, and a text tries the choices that its own rest allows.
     """
+
+    def choices(first: Column, second: Column) -> Column:
+        either = [F.array_union(characters, F.array(F.lit(""))) for characters in (first, second)]
+        return F.explode(F.flatten(F.transform(either[0], lambda a: F.transform(either[1], lambda b: F.array(a, b)))))
+
+    own = choices(*(F.array(F.substring("rest", place, 1)) for place in (1, 2))).alias("choice")
+    anchors = filed.where("anchor").select("bucket", "text", own)
+    leaders = anchors.groupBy("bucket", "choice").agg(F.min("text").alias("a"))
+    tries = filed.select("bucket", F.col("text").alias("b"), choices(*[F.split("rest", "")] * 2).alias("choice"))
+    pairs = lookup(tries, leaders, ["bucket", "choice"])
+    return pairs.select("a", "b", F.levenshtein("a", "b", MAX_DISTANCE).alias("distance")).where("distance > 0")
+
+
+def _join(texts: DataFrame, column: str, bucket_limit: int, dense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compare small buckets in full, split crowded ones again, and leave those that cannot be split to ``dense``."""
     pending = (
         texts.select(F.col(column).alias("text"), F.explode(F.lit(list(range(MAX_DISTANCE + 1)))).alias("growth"))
         .where(F.length("text") >= F.col("growth"))
         .withColumns({"bucket": F.lit(0), "rest": F.col("text"), "anchor": F.col("growth") == 0})
     )
-    found = []
+    found, partitions = [], int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        filed = _split(spread(checkpoint(pending)))
-        crowded = checkpoint(
-            filed.where(F.col("anchor") & (F.length("rest") > MAX_DISTANCE))
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > bucket_limit)
-            .select("bucket")
-        )
+        filed = _split(checkpoint(pending.repartition(partitions)))
+        sizes = named(anchors=F.count("*"), splits=F.max(F.length("rest")) > MAX_DISTANCE)
+        crowded = checkpoint(filed.where("anchor").groupBy("bucket").agg(*sizes).where(F.col("anchors") > bucket_limit))
         if crowded.isEmpty():
             return union_all([*found, _compare(filed)]).distinct()
         found.append(_compare(filed.join(crowded, "bucket", "left_anti")))
-        pending = filed.join(crowded, "bucket", "left_semi")
+        if not crowded.where("NOT splits").isEmpty():
+            found.append(dense(filed.join(crowded.where("NOT splits"), "bucket", "left_semi")))
+        pending = filed.join(crowded.where("splits"), "bucket", "left_semi")
+
+
+def near_pairs(texts: DataFrame, column: str, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """Every pair of the distinct ``texts`` at Levenshtein distance 1 or 2, once, as ``a``, ``b`` and ``distance``.
+
+    ``bucket_limit`` only decides when a bucket is split again; the result doesn't depend on it.
+    """
+    return _join(texts, column, bucket_limit, _compare)
+
+
+def near_links(texts: DataFrame, column: str, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """Some of the ``near_pairs``, which connect the same groups; their number is in proportion to that of the texts."""
+    return _join(texts, column, bucket_limit, _compare_with_leaders)

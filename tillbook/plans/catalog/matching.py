@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.model import ITEM_KEY
 from tillbook.operators.components import connected_components
 from tillbook.operators.merging import earliest, lookup
-from tillbook.operators.similarity import near_pairs
+from tillbook.operators.similarity import near_links, near_pairs
 from tillbook.plans.catalog.menu import curated_entries
 from tillbook.sources.folders import checkpoint
 from tillbook.sources.warehouse import read_table
@@ -39,7 +39,7 @@ def product_match_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     The graph is built over distinct names, so a name that many entries share is a single node.
     """
     entries = _match_names(spark, data_dir)
-    components = connected_components(near_pairs(entries.select("name").distinct(), "name"))
+    components = connected_components(near_links(entries.select("name").distinct(), "name"))
     grouped = checkpoint(
         lookup(entries, components.withColumnRenamed("node", "name"), ["name"], "left").withColumn(
             "component", F.ifnull("component", "name")
