@@ -6,6 +6,7 @@ import pytest
 
 from tests import builders as b
 from tests.support import bag, dicts, keyed
+from tillbook.commands import extract_folder
 from tillbook.plans.extract import extract_all_sources, raw_upsert
 from tillbook.sources.warehouse import read_table
 
@@ -24,9 +25,23 @@ def test_extracting_twice_changes_nothing_and_keeps_unreadable_files(spark, tabl
     assert all("source_name=toast/entity_type=order" in file for file in raw.inputFiles())
     reasons = [row["reason"] for row in dicts(read_table(spark, output_dir, "unreadable_files"))]
     assert sorted(reasons) == ["empty", "malformed", "unknown_source"]
+    names = read_table(spark, output_dir, "unreadable_files").select("source_name", "file_name")
+    assert ("kiosk", "export.json") in bag(names)
     assert "No payments.json arrived from square" in caplog.text
 
 
+def test_numbers_land_digit_for_digit_and_empty_files_are_set_aside(spark, tmp_path):
+    order = r'{"guid":"T1","note":"1.50 \" 2e3","long":12345678901234567.89,"far":[1e400,-0.10,7]}'
+    landing, output_dir = tmp_path / "in box", str(tmp_path / "out")
+    landing.mkdir()
+    (landing / "toast_a +b%.json").write_text(f'{{"orders": [{order}]}}')
+    (landing / "toast_é empty.json").touch()
+    extract_folder(spark, str(landing), output_dir)
+    assert [row["data"] for row in dicts(read_table(spark, output_dir, "raw_data"))] == [order]
+    set_aside = read_table(spark, output_dir, "unreadable_files")
+    assert keyed(set_aside, "file_name", "reason") == {"toast_é empty.json": "empty"}
+
+
 def test_one_source_can_be_extracted_alone(spark, odd_dir):
     assert {row["source_name"] for row in dicts(extract_all_sources(spark, odd_dir, source="square"))} == {"square"}
     with pytest.raises(ValueError, match="Unknown source"):

@@ -1,16 +1,20 @@
 """Streams give the same result whatever their batches, and when they are stopped and resumed."""
 
+import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.support import SCHEMAS, assert_same_rows, dicts, in_duckdb
 from tillbook import plain_sql, streaming
-from tillbook.sources.warehouse import read_table
-from tillbook.streaming import live_table
+from tillbook.sources.folders import Folder
+from tillbook.sources.warehouse import Warehouse, read_table
+from tillbook.streaming import live_table, running
 from tillbook.streaming.reading import read_live_table
 
 MAIN_TABLES = {
@@ -41,6 +45,30 @@ def test_resumes_after_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path,
         assert_same_rows(read_table(spark, str(tmp_path), table).select(key, "reason"), in_duckdb(odd_dir, expected))
 
 
+@pytest.mark.parametrize("name", MAIN_TABLES)
+def test_a_resumed_stream_follows_tables_that_were_replaced(spark, odd_dir, tmp_path, name):
+    sources = Warehouse(spark, str(shutil.copytree(odd_dir, tmp_path / "data")))
+    whole = {table: sources.read(table) for table in ("feed_files", "raw_data", "pos_orders", "pos_locations")}
+    corrected_later = {"total_amount": F.lit(1).cast("long"), "status": F.expr("IF(order_id < 'o3', status, 'voided')")}
+    sources.replace_all(
+        {
+            "feed_files": whole["feed_files"].where("file_id % 2 = 0"),
+            "raw_data": whole["raw_data"].where("raw_id % 2 = 0"),
+            "pos_orders": whole["pos_orders"].where("order_id != 'o2'").withColumns(corrected_later),
+            "pos_locations": whole["pos_locations"].withColumn("name", F.lit("Renamed later")),
+        }
+    )
+    run = partial(getattr(streaming, name), spark, sources.root, str(tmp_path / "live"), batches=1)
+    run()
+    sources.replace_all(whole)
+    assert_same_rows(run(), in_duckdb(odd_dir, plain_sql.statement(name)))
+
+
+def test_batches_do_not_grow_with_the_table(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(running, "BATCH_BYTES", 100)
+    assert running.bytes_per_batch(Folder(spark, odd_dir), 3) == 100
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, stop_at):
     with stop_at("/hourly_sales/batch-000000001", committed=True):
         streaming.stream_hourly_sales(spark, odd_dir, str(tmp_path))
@@ -52,6 +80,8 @@ def test_a_table_is_current_between_its_snapshots(spark, odd_dir, tmp_path, stop
     monkeypatch.setattr(live_table, "BATCHES_PER_SNAPSHOT", 2)
     with stop_at("/hourly_sales/snapshot-000000002"):
         streaming.stream_hourly_sales(spark, odd_dir, str(tmp_path), batches=3)
+    with pytest.raises(ValueError, match="still writing"):
+        read_table(spark, str(tmp_path), "hourly_sales")
     current = read_live_table(spark, str(tmp_path), "hourly_sales")
     assert {Path(file).parent.name.split("-")[0] for file in current.inputFiles()} == {"snapshot", "batch"}
     assert_same_rows(current, in_duckdb(odd_dir, plain_sql.statement("stream_hourly_sales")))

@@ -14,6 +14,10 @@ from tillbook.sources.channels.layout import Channel
 
 ARRIVAL_ORDER = ["created_at", "file_id", "element_no"]
 
+# From where the last match ended: strings, whole numbers and punctuation, then a number with a fraction or exponent.
+_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_NUMBER_MARK = "number-5c1f0e7a9b3d4e62:"
+
 
 @cache
 def _id_arrays(channel: Channel) -> Column:
@@ -28,10 +32,18 @@ def _id_arrays(channel: Channel) -> Column:
 
 @cache
 def _text_arrays(channel: Channel) -> Column:
-    """The elements of the same arrays as JSON text."""
+    """The elements of the same arrays as JSON text.
+
+    Spark would pass fractions through a double, so they cross its parser as marked strings and keep every digit.
+    """
     keys = [array.key for array in channel.entity_arrays]
-    bundle = F.from_json("body", ",".join(f"{key} array<string>" for key in keys))
-    return using(bundle, lambda file: F.array(*(file[key] for key in keys)))
+    marked = F.regexp_replace("body", _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    bundle = F.from_json(marked, ",".join(f"{key} array<string>" for key in keys))
+
+    def unmarked(element: Column) -> Column:
+        return F.regexp_replace(element, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+
+    return using(bundle, lambda file: F.array(*(F.transform(file[key], unmarked) for key in keys)))
 
 
 def unpack(files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.operators.ranking import sum_before
 from tillbook.plans.extract import entities
 from tillbook.sources.channels import CHANNELS
 from tillbook.sources.folders import new_run_folder, stage
-from tillbook.sources.landing import read_exports, restore_exports
+from tillbook.sources.landing import read_exports, restore_exports, with_archived_names
 from tillbook.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -60,10 +60,13 @@ def _warn_about_absent_files(unpacked: DataFrame, sources: Sequence[str]) -> Non
             log.warning("No %s arrived from %s; going on without it.", file, name)
 
 
-def extract(warehouse: Warehouse, files: DataFrame, source: str | None = None) -> DataFrame:
+def extract(
+    warehouse: Warehouse, files: DataFrame, source: str | None = None, archive: DataFrame | None = None
+) -> DataFrame:
     """Upsert the entities of all sources' files, or one source's, into the raw table and return it.
 
-    Unreadable files go to the table ``unreadable_files``. Extracting files again adds no rows.
+    Unreadable files go to the table ``unreadable_files``, under their names in the ``archive`` if they were restored
+    from one. Extracting files again adds no rows.
     """
     if source is not None:
         if source not in SOURCES:
@@ -72,7 +75,8 @@ def extract(warehouse: Warehouse, files: DataFrame, source: str | None = None) -
     unpacked = stage(entities.unpack(files))
     _warn_about_absent_files(unpacked, [source] if source else SOURCES)
     stored = warehouse.read_or_empty("raw_data")
-    set_aside = warehouse.read_or_empty("unreadable_files").unionByName(entities.unreadable(unpacked))
+    unreadable = with_archived_names(entities.unreadable(unpacked), archive)
+    set_aside = warehouse.read_or_empty("unreadable_files").unionByName(unreadable)
     written = warehouse.replace_all(
         {
             "raw_data": merge_raw(stored, number_occurrences(unpacked, stored)),
@@ -94,7 +98,7 @@ def extract_all_sources(
 ) -> DataFrame:
     """Replay the archived export files from a landing folder into a raw table of their own."""
     files = read_exports(spark, restored_landing(spark, data_dir))
-    raw = extract(Warehouse(spark, output_dir), files, source)
+    raw = extract(Warehouse(spark, output_dir), files, source, read_table(spark, data_dir, "feed_files"))
     return raw.select(*ENTITY_KEY, "file_id", "element_no", "created_at", "data")
 
 

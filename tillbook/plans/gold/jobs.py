@@ -52,9 +52,11 @@ def daily_sales(ai_orders: DataFrame, ai_order_items: DataFrame) -> DataFrame:
     return orders.join(lines, keys, "left").fillna(0, ["units", "unknown_lines"])
 
 
-def landing_to_gold(warehouse: Warehouse, landing_dir: str, account_id: str = UNASSIGNED_ACCOUNT) -> DataFrame:
+def landing_to_gold(
+    warehouse: Warehouse, landing_dir: str, account_id: str = UNASSIGNED_ACCOUNT, archive: DataFrame | None = None
+) -> DataFrame:
     """Extract a landing folder, load it, publish both views and return the daily sales in them."""
-    extract(warehouse, read_exports(warehouse.spark, landing_dir))
+    extract(warehouse, read_exports(warehouse.spark, landing_dir), archive=archive)
     gold = views.both_views(run_load(warehouse, account_id=account_id))
     views.publish(gold)
     return daily_sales(gold["ai_orders"], gold["ai_order_items"])
@@ -72,4 +74,5 @@ def feeds_to_gold(
     The files are those in ``landing_dir``, or else the ones archived in ``data_dir``.
     """
     warehouse = Warehouse(spark, output_dir, data_dir, seeded=("item_catalog", "square_catalog"))
-    return landing_to_gold(warehouse, landing_dir or restored_landing(spark, data_dir), account_id)
+    archive = None if landing_dir else read_table(spark, data_dir, "feed_files")
+    return landing_to_gold(warehouse, landing_dir or restored_landing(spark, data_dir), account_id, archive)

@@ -3,8 +3,7 @@
 A file belongs to the source that its subfolder or its name begins with, as in
 ``square/orders.json`` or ``toast_pos_export.json``. A name that starts with
 ``at<microseconds since 1970>_id<file id>_`` says when the file arrived and which one it is;
-otherwise its modification time and a hash of its name do. Spark passes over files of zero bytes
-until they have content.
+otherwise its modification time and a hash of its name do.
 """
 
 import logging
@@ -57,21 +56,41 @@ def _as_feed_files(files: DataFrame, landing: Folder) -> DataFrame:
     )
 
 
+def _read_files(spark: SparkSession, landing: Folder) -> DataFrame:
+    return _for_small_files(spark).read.load(landing.path, "binaryFile", recursiveFileLookup=True)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The URI of every file that Spark has listed for a frame, as ``value``; the list stays inside the JVM."""
+    spark, jvm, listed = files.sparkSession, files.sparkSession._jvm, files._jdf.inputFiles()
+    uris = spark.sparkContext._gateway.new_array(jvm.Object, len(listed))
+    jvm.System.arraycopy(listed, 0, uris, 0, len(listed))
+    texts = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(uris), texts).toDF(), spark)
+
+
+def _zero_byte_files(files: DataFrame, landing: Folder) -> DataFrame:
+    """The files that Spark lists but makes no row of. They count as arriving when they are noticed."""
+    path = F.url_decode(F.replace(F.regexp_replace("value", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    absent = _listing(files).select(path.alias("path")).join(files, "path", "anti")
+    undated = absent.withColumns({"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit("")})
+    return _as_feed_files(undated, landing).withColumn("arrived_at", F.ifnull("arrived_at", F.current_timestamp()))
+
+
 def read_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per export file, in the shape of the ``feed_files`` table."""
+    """One row per export file, empty ones included, in the shape of the ``feed_files`` table."""
     landing = Folder(spark, landing_dir)
     if not landing.exists():
         log.warning("The landing folder %s does not exist.", landing_dir)
         return no_rows(spark, TABLES["feed_files"])
-    reader = _for_small_files(spark).read
-    return _as_feed_files(reader.load(landing.path, "binaryFile", recursiveFileLookup=True), landing)
+    files = _read_files(spark, landing)
+    return _as_feed_files(files, landing).unionByName(_zero_byte_files(files, landing))
 
 
-def watch_exports(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_exports``, as a stream of the files that haven't been read yet."""
+def watch_exports(spark: SparkSession, landing_dir: str, batch_bytes: int) -> DataFrame:
+    """Like ``read_exports``, as a stream of the files that haven't been read yet. It never sees files of zero bytes."""
     landing = Folder(spark, landing_dir)
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = _for_small_files(spark).readStream.options(recursiveFileLookup=True, **options)
+    reader = _for_small_files(spark).readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     return _as_feed_files(reader.load(landing.path, "binaryFile", _FILE_SCHEMA), landing)
 
 
@@ -97,6 +116,7 @@ def restore_exports(feed_files: DataFrame, landing_dir: str) -> None:
     """Lay archived exports out in a landing folder again, one file per row, to replay them.
 
     Spark's writer cannot name files, so on HDFS and object stores each gets a subfolder of its name.
+    Sources and names are made safe for file systems; ``with_archived_names`` gives the real ones back.
     """
     landing = Folder(feed_files.sparkSession, landing_dir)
     landing.create()
@@ -112,3 +132,19 @@ def restore_exports(feed_files: DataFrame, landing_dir: str) -> None:
         _write_to_mounted_folder(files, landing.path.removeprefix("file:"))
     else:
         files.write.mode("append").partitionBy("source", "file").text(landing.path)
+
+
+def restore_new_exports(feed_files: DataFrame, landing_dir: str) -> None:
+    """Like ``restore_exports``, for the files that the folder doesn't have yet."""
+    landing = Folder(feed_files.sparkSession, landing_dir)
+    landing.create()
+    present_ids = _as_feed_files(_read_files(feed_files.sparkSession, landing), landing).select("file_id")
+    restore_exports(feed_files.join(present_ids, "file_id", "anti"), landing_dir)
+
+
+def with_archived_names(files: DataFrame, archive: DataFrame | None) -> DataFrame:
+    """Give restored files the ``source_name`` and ``file_name`` that they have in their archive, if there is one."""
+    if archive is None:
+        return files
+    names = archive.select("file_id", "source_name", "file_name")
+    return files.drop("source_name", "file_name").join(names, "file_id").select(files.columns)

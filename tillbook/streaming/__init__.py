@@ -3,7 +3,7 @@
 No row is dropped for being late, and neither batch boundaries, reading order nor restarts change a
 result. Each module has a function that starts a query on any stream of the right shape, and an entry
 point that runs it over a stored table until it has caught up. Called again with the same
-``output_dir``, an entry point resumes from its checkpoint.
+``output_dir``, an entry point resumes from its checkpoint and takes in what the table has gained since.
 """
 
 from tillbook.streaming.ingest import stream_feed_ingest, stream_orders_upsert

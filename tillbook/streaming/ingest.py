@@ -1,7 +1,5 @@
 """Keeping the raw and the orders table current without waiting for a batch load."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +10,11 @@ from tillbook.plans.documents import VERSION_ORDER, all_versions, read_parts
 from tillbook.plans.extract import entities
 from tillbook.plans.load import conform
 from tillbook.session import concurrently
-from tillbook.sources.landing import restore_exports, watch_exports
+from tillbook.sources.folders import Folder
+from tillbook.sources.landing import restore_new_exports, watch_exports, with_archived_names
 from tillbook.sources.warehouse import Warehouse, read_table
 from tillbook.streaming.live_table import Layout, LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stream_table
+from tillbook.streaming.running import REPLAY_BATCHES, Running, bytes_per_batch, cached, start, stream_table
 
 _RAW_COLUMNS = {**TABLES["raw_data"], "occurrences": "bigint", "first_arrived": "timestamp"}
 _ORDER_COLUMNS = {
@@ -40,11 +39,14 @@ RAW_DATA = Layout("raw_data", _RAW_COLUMNS, _merge_entities)
 UNREADABLE_FILES = Layout("unreadable_files", TABLES["unreadable_files"])
 
 
-def land_exports(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Running:
+def land_exports(
+    files: DataFrame, warehouse: Warehouse, interval: str | None = None, archive: DataFrame | None = None
+) -> Running:
     """Upsert the entities in a stream of export files into ``raw_data``; the rest goes to ``unreadable_files``.
 
     The newest file wins by its arrival time, not by when it is read. Batches cannot number rows in
-    order of arrival, so ``raw_id`` is a hash of the entity's key.
+    order of arrival, so ``raw_id`` is a hash of the entity's key. Files that were restored from an
+    ``archive`` are set aside under the source and name that they have there.
     """
     raw, set_aside = LiveTable(warehouse, RAW_DATA), LiveTable(warehouse, UNREADABLE_FILES)
     counted_once = {"raw_id": F.xxhash64(*ENTITY_KEY), "occurrences": F.lit(1), "first_arrived": F.col("created_at")}
@@ -55,7 +57,7 @@ def land_exports(files: DataFrame, warehouse: Warehouse, interval: str | None =
             concurrently(
                 batch.sparkSession,
                 lambda: raw.upsert(landed, batch_no),
-                lambda: set_aside.upsert(entities.unreadable(unpacked), batch_no),
+                lambda: set_aside.upsert(with_archived_names(entities.unreadable(unpacked), archive), batch_no),
             )
 
     return start(entities.unpack(files), on_batch, [raw, set_aside], interval)
@@ -67,17 +69,17 @@ def stream_feed_ingest(
     """Land the archived export files as a stream, and list every entity's newest version and history."""
     warehouse = Warehouse(spark, output_dir)
     archive = read_table(spark, data_dir, "feed_files")
-    landing = warehouse.table("landing")
-    if not landing.versions():
-        landing.write_files(lambda path: restore_exports(archive, path))
-    files = watch_exports(spark, landing.versions()[-1].path, files_per_batch=math.ceil(archive.count() / batches))
-    raw = land_exports(files, warehouse).finish().withColumnRenamed("created_at", "last_arrived")
+    landing = Folder(spark, f"{warehouse.root}/landing")
+    restore_new_exports(archive, landing.path)
+    files = watch_exports(spark, landing.path, bytes_per_batch(landing, batches))
+    raw = land_exports(files, warehouse, archive=archive).finish().withColumnRenamed("created_at", "last_arrived")
     return raw.select(*ENTITY_KEY, "file_id", "element_no", "occurrences", "first_arrived", "last_arrived", "data")
 
 
-def order_versions(warehouse: Warehouse, batches: int) -> DataFrame:
+def order_versions(warehouse: Warehouse, batches: int, session: SparkSession | None = None) -> DataFrame:
     """The raw table's order rows as a stream."""
-    return stream_table(warehouse, "raw_data", lambda raw: raw.where("entity_type = 'order'"), "orders_inbox", batches)
+    is_order = F.col("entity_type") == "order"
+    return stream_table(warehouse, "raw_data", lambda raw: raw.where(is_order), "orders_inbox", batches, session)
 
 
 def _merge_orders(rows: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Starting streaming queries, and feeding them from stored tables."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.session import concurrently, side_session
 from tillbook.sources.folders import Folder
-from tillbook.sources.warehouse import Table, Warehouse, read_table
+from tillbook.sources.warehouse import Table, Warehouse, data_version, read_table
 from tillbook.streaming.live_table import LiveTable
 
 REPLAY_BATCHES = 3
+BATCH_BYTES = 1 << 30
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -87,13 +91,32 @@ def stateful_session(stored: DataFrame) -> SparkSession:
     )
 
 
-def _inbox(warehouse: Warehouse, name: str, rows: DataFrame, batches: int) -> str:
-    """A copy of the rows in at least ``batches`` files. It is made once, so a resumed query goes on reading it."""
-    inbox = warehouse.table(name)
-    if not inbox.versions():
-        too_few_files = len(rows.inputFiles()) < batches
-        inbox.write(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)) if too_few_files else rows)
-    return inbox.versions()[-1].path
+def bytes_per_batch(source: Folder, batches: int) -> int:
+    """``BATCH_BYTES`` however large the source is, or less so that it takes at least that many batches."""
+    return max(min(BATCH_BYTES, source.size() // batches), 1)
+
+
+def unseen_rows(rows: DataFrame, inbox: str) -> DataFrame:
+    """The rows that an inbox doesn't have yet. For histories, in which a version that was once seen stays true."""
+    sent = rows.sparkSession.read.schema(rows.schema).parquet(inbox)
+    return rows.exceptAll(sent) if sent.inputFiles() else rows
+
+
+def weighted_changes(rows: DataFrame, inbox: str) -> DataFrame:
+    """What an inbox lacks to add up to ``rows``: each row with the ``weight`` by which its count has changed.
+
+    An updated row is its old values with weight -1 and its new ones with weight 1. The ``revision`` tells apart
+    equal changes that different loads made.
+    """
+    now = rows.withColumn("weight", F.lit(1).cast("long"))
+    undone = rows.sparkSession.read.schema(now.schema).parquet(inbox).withColumn("weight", -F.col("weight"))
+    changes = now.unionByName(undone).groupBy(*rows.columns).agg(F.sum("weight").alias("weight"))
+    return changes.where("weight != 0").withColumn("revision", F.lit(uuid.uuid4().hex))
+
+
+def with_weight(stream: DataFrame) -> DataFrame:
+    """A stream of weighted changes as it is, and a stream of plain rows as additions."""
+    return stream if "weight" in stream.columns else stream.withColumn("weight", F.lit(1))
 
 
 def stream_table(
@@ -103,19 +126,30 @@ def stream_table(
     inbox: str,
     batches: int,
     session: SparkSession | None = None,
+    news: Callable[[DataFrame, str], DataFrame] = unseen_rows,
+    also_reads: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``needed`` part of a stored table as a stream, whose present rows take about ``batches`` batches.
+    """The ``needed`` part of a stored table as a stream, in batches of bounded size.
 
-    A table that is a plain folder of files is followed where it lies, so a later run picks up the
-    files added since. A single file or a snapshot cannot grow, and is replayed from an ``inbox``.
+    A table that is a plain folder of files is followed where it lies. A single file or a snapshot is replaced rather
+    than extended, so each run first appends the table's ``news`` to the folder ``inbox``, which the stream follows.
+    An append that was cut short is completed by the next one.
     """
     spark, rows = warehouse.spark, read_table(warehouse.spark, warehouse.seed_dir, table)
+
+    def follow(source: Folder, schema: StructType) -> DataFrame:
+        reader = (session or spark).readStream.option("maxBytesPerTrigger", bytes_per_batch(source, batches))
+        return reader.schema(schema).parquet(source.path)
+
     folder = Folder(spark, f"{warehouse.seed_dir}/{table}.parquet")
     if folder.is_directory() and not Table(spark, warehouse.seed_dir, table).versions():
-        path = folder.path
-    else:
-        path = _inbox(warehouse, inbox, needed(rows), batches)
-        rows = spark.read.schema(needed(rows).schema).parquet(path)
-    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
-    reader = (session or spark).readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return needed(reader.parquet(path))
+        return needed(follow(folder, rows.schema))
+    folder = Folder(spark, f"{warehouse.root}/{inbox}")
+    folder.create()
+    added = news(needed(rows), folder.path)
+    caught_up = f"_has_{data_version(spark, warehouse.seed_dir, table, *also_reads)}"
+    if caught_up not in folder.names():
+        rows_per_file = math.ceil(needed(rows).count() / batches)
+        added.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, "append")
+        folder.touch(caught_up)
+    return follow(folder, added.schema)

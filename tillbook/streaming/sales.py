@@ -1,6 +1,6 @@
 """Live sales figures and alerts from a stream of clean orders.
 
-Locations are joined after each batch has been summed per location, so a busy one skews no join.
+Orders may come with a ``weight``, which is -1 to take back the values that a later load has replaced.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,19 @@ from tillbook.functions.basics import named
 from tillbook.functions.clock import utc_hour_start
 from tillbook.model import COMPLETED, LOST_STATUSES, ORDER_KEY
 from tillbook.operators.merging import latest
-from tillbook.plans.facts import order_totals, sites, sum_by_site, sum_where
+from tillbook.plans.facts import sites, sum_where
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.live_table import Layout, LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stateful_session, stream_table
+from tillbook.streaming.running import (
+    REPLAY_BATCHES,
+    Running,
+    cached,
+    start,
+    stateful_session,
+    stream_table,
+    weighted_changes,
+    with_weight,
+)
 
 _SAME_SALE = [*ORDER_KEY, "location_id", "created_at", "total_amount"]
 _OUTCOME = ["location_id", "created_at", "status", "total_amount"]
@@ -31,7 +40,7 @@ _ALERT_COLUMNS = {
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
     totals = named(order_count=F.sum("order_count"), revenue=F.sum("revenue"))
-    return rows.groupBy("location_name", "hour_start").agg(*totals)
+    return rows.groupBy("location_name", "hour_start").agg(*totals).where("order_count != 0")
 
 
 def _standing_alerts(rows: DataFrame) -> DataFrame:
@@ -56,33 +65,44 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def _stored_orders(warehouse: Warehouse, columns: list[str], inbox: str, batches: int) -> DataFrame:
-    session = stateful_session(warehouse.read("pos_orders"))
-    return stream_table(warehouse, "pos_orders", lambda orders: orders.select(*columns), inbox, batches, session)
+def keep_hourly_sales(sales: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Running:
+    """Keep ``hourly_sales`` per site and UTC hour from completed orders with their ``location_name``.
 
-
-def keep_hourly_sales(
-    orders: DataFrame, site_names: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> Running:
-    """Keep ``hourly_sales`` per site and UTC hour. A reloaded copy counts once, however late it comes."""
+    A reloaded copy counts once, however late it comes.
+    """
     hourly = LiveTable(warehouse, HOURLY_SALES)
+    totals = named(order_count=F.sum("weight"), revenue=F.sum(F.col("weight") * F.col("total_amount")))
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as new_sales:
-            added = sum_by_site(new_sales, site_names, order_totals(), hour_start=utc_hour_start("created_at"))
-            hourly.upsert(added, batch_no)
+        with cached(batch) as changes:
+            by_hour = changes.groupBy("location_name", utc_hour_start("created_at").alias("hour_start"))
+            hourly.upsert(by_hour.agg(*totals), batch_no)
 
-    sales = orders.where(F.col("status") == COMPLETED).select(*_SAME_SALE)
-    return start(_first_sightings(sales), on_batch, [hourly], interval, output_mode="update")
+    changes = with_weight(sales).select(*_SAME_SALE, "location_name", "weight", *{"revision"} & {*sales.columns})
+    return start(_first_sightings(changes), on_batch, [hourly], interval, output_mode="update")
 
 
 def stream_hourly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream the stored orders into a table of hourly sales per site."""
+    """Stream the stored orders, and what later loads change in them, into a table of hourly sales per site."""
     warehouse = Warehouse(spark, output_dir, data_dir)
-    orders = _stored_orders(warehouse, [*_SAME_SALE, "status"], "sales_inbox", batches)
-    return keep_hourly_sales(orders, sites(spark, data_dir), warehouse).finish()
+
+    def at_sites(orders: DataFrame) -> DataFrame:
+        completed = orders.where(F.col("status") == COMPLETED).select(*_SAME_SALE)
+        return completed.join(sites(orders.sparkSession, data_dir), "location_id")
+
+    sales = stream_table(
+        warehouse,
+        "pos_orders",
+        at_sites,
+        "sales_inbox",
+        batches,
+        stateful_session(warehouse.read("pos_orders")),
+        news=lambda rows, inbox: weighted_changes(rows.distinct(), inbox),
+        also_reads=["pos_locations"],
+    )
+    return keep_hourly_sales(sales, warehouse).finish()
 
 
 def watch_cancellations(
@@ -95,9 +115,8 @@ def watch_cancellations(
 ) -> Running:
     """Keep in ``cancellation_alerts`` the six-hour windows in which a location lost too many orders.
 
-    Windows start every three hours. Late orders can dilute a window's losses and withdraw its
-    alert, but never reduce them, so every window that has reached ``min_lost`` keeps being reported
-    and its newest counts decide.
+    Windows start every three hours. Late or corrected orders can withdraw an alert, so every window that has ever had
+    ``min_lost`` losses keeps being reported, and its newest counts decide.
     """
     alerts = LiveTable(warehouse, CANCELLATION_ALERTS)
 
@@ -105,13 +124,21 @@ def watch_cancellations(
         with cached(batch) as changed:
             alerts.upsert(changed.join(locations.select("location_id", "account_id"), "location_id"), batch_no)
 
-    lost = F.col("status").isin(*LOST_STATUSES)
+    lost, weight = F.col("status").isin(*LOST_STATUSES), F.col("weight")
+    totals = named(
+        order_count=F.sum(weight),
+        lost_orders=sum_where(lost, "weight"),
+        lost_amount=sum_where(lost, "weighted_amount"),
+        ever_lost=sum_where(lost & (weight > 0), "weight"),
+    )
+    standing = (F.col("lost_orders") >= min_lost) & (F.try_divide("lost_orders", "order_count") >= min_share)
     windows = (
-        orders.groupBy("location_id", F.window("created_at", "6 hours", "3 hours"))
-        .agg(*named(order_count=F.count("*"), lost_orders=F.count_if(lost), lost_amount=sum_where(lost)))
-        .where(F.col("lost_orders") >= min_lost)
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("standing", F.col("lost_orders") / F.col("order_count") >= min_share)
+        with_weight(orders)
+        .withColumn("weighted_amount", weight * F.col("total_amount"))
+        .groupBy("location_id", F.window("created_at", "6 hours", "3 hours"))
+        .agg(*totals)
+        .where(F.col("ever_lost") >= min_lost)
+        .withColumns({"window_start": F.col("window.start"), "standing": standing})
     )
     return start(windows, on_batch, [alerts], interval, output_mode="update")
 
@@ -126,6 +153,14 @@ def stream_cancellation_alerts(
 ) -> DataFrame:
     """Stream the stored orders into a table of alerts about bursts of cancelled, voided or deleted orders."""
     warehouse = Warehouse(spark, output_dir, data_dir)
-    orders = _stored_orders(warehouse, _OUTCOME, "outcomes_inbox", batches)
+    orders = stream_table(
+        warehouse,
+        "pos_orders",
+        lambda rows: rows.select(*_OUTCOME),
+        "outcomes_inbox",
+        batches,
+        stateful_session(warehouse.read("pos_orders")),
+        news=weighted_changes,
+    )
     alerts = watch_cancellations(orders, warehouse.read("pos_locations"), warehouse, min_lost, min_share).finish()
     return alerts.drop("standing")

@@ -9,11 +9,10 @@ from tillbook.plans.documents import all_versions, read_parts
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.ingest import order_versions
 from tillbook.streaming.live_table import Layout, LiveTable
-from tillbook.streaming.running import REPLAY_BATCHES, Running, start
+from tillbook.streaming.running import REPLAY_BATCHES, Running, cached, start, stateful_session
 
 _SALE_KEY = [*ITEM_KEY, "source_entity_id"]
 _SEEN = {"first_seen": "timestamp", "last_seen": "timestamp"}
-_SALE_COLUMNS = {**dict.fromkeys(_SALE_KEY, "string"), **_SEEN}
 _WORKLIST_COLUMNS = {**dict.fromkeys(ITEM_KEY, "string"), "order_count": "bigint", **_SEEN}
 
 
@@ -23,7 +22,6 @@ def _merge_worklist(rows: DataFrame) -> DataFrame:
 
 
 UNCATALOGUED_ITEMS = Layout("uncatalogued_items", _WORKLIST_COLUMNS, _merge_worklist)
-_SALES = Layout("uncatalogued_sales", _SALE_COLUMNS)
 
 
 def track_uncatalogued(
@@ -31,29 +29,33 @@ def track_uncatalogued(
 ) -> Running:
     """Keep in ``uncatalogued_items`` on how many orders each unknown id was, and since when.
 
-    The sales of unknown ids are logged, so that an order sent again in a later batch counts once.
+    The state store remembers each sale of an unknown id, so that an order sent again in a later batch counts once.
     """
-    worklist, log = LiveTable(warehouse, UNCATALOGUED_ITEMS), LiveTable(warehouse, _SALES)
+    worklist = LiveTable(warehouse, UNCATALOGUED_ITEMS)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        unknown = batch.join(item_catalog, ITEM_KEY, "left_anti")
-        seen = named(first_seen=F.min("landed_at"), last_seen=F.max("landed_at"))
-        sales = log.upsert(unknown.groupBy(*_SALE_KEY).agg(*seen), batch_no)
-        repeated = log.rows(before=batch_no).join(sales, _SALE_KEY, "left_semi")
-        counted = repeated.select(*_SALE_KEY, F.lit(0).alias("order_count")).distinct()
-        worklist.upsert(_merge_worklist(sales.join(counted, _SALE_KEY, "left").fillna(1, ["order_count"])), batch_no)
-
-    sold = (
+        with cached(batch) as sales:
+            worklist.upsert(_merge_worklist(sales), batch_no)
+
+    # In a stream the current time is that of the batch, so a sale is new if all its sightings have the same.
+    is_new = (F.min("batch_time") == F.max("batch_time")).cast("long")
+    sales = (
         read_parts(all_versions(raw, "order"), "mentions")
         .select("source_name", "source_entity_id", "landed_at", F.explode("mentions.item_id").alias("item_id"))
         .where(F.col("item_id").isNotNull())
+        .join(item_catalog, ITEM_KEY, "left_anti")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_SALE_KEY)
+        .agg(*named(order_count=is_new, first_seen=F.min("landed_at"), last_seen=F.max("landed_at")))
     )
-    return start(sold, on_batch, [worklist], interval)
+    return start(sales, on_batch, [worklist], interval, output_mode="update")
 
 
 def stream_uncatalogued_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream the raw table's order versions into the curators' worklist."""
+    """Stream the raw table's order versions into the curators' worklist, and list the ids that are still unnamed."""
     warehouse = Warehouse(spark, output_dir, data_dir)
-    return track_uncatalogued(order_versions(warehouse, batches), warehouse.read("item_catalog"), warehouse).finish()
+    raw = order_versions(warehouse, batches, stateful_session(warehouse.read("raw_data")))
+    catalog = warehouse.read("item_catalog")
+    return track_uncatalogued(raw, catalog, warehouse).finish().join(catalog, ITEM_KEY, "left_anti")
