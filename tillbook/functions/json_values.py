@@ -49,7 +49,7 @@ def merge_shapes(*shapes: Shape) -> Shape:
 
 def _type_of(shape: Shape, leaves_as: str | None = None) -> str:
     if isinstance(shape, dict):
-        return f"struct<{','.join(f'{key}:{_type_of(value, leaves_as)}' for key, value in shape.items())}>"
+        return f"struct<{','.join(f'`{key}`:{_type_of(value, leaves_as)}' for key, value in shape.items())}>"
     if isinstance(shape, list):
         return f"array<{_type_of(shape[0], leaves_as)}>"
     return (leaves_as or shape.kind) if isinstance(shape, Leaf) else shape

@@ -1,5 +1,7 @@
-"""The two flat views that analysts and the assistant query."""
+"""The two flat views that analysts and the assistant query, and that owners get as files."""
 
+from tillbook.plans.gold.exports import export_owner_sales
 from tillbook.plans.gold.jobs import feeds_to_gold, gold_order_items, gold_orders
+from tillbook.plans.gold.lasting import publish_lasting_views
 
-__all__ = ["feeds_to_gold", "gold_order_items", "gold_orders"]
+__all__ = ["export_owner_sales", "feeds_to_gold", "gold_order_items", "gold_orders", "publish_lasting_views"]

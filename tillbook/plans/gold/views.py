@@ -4,7 +4,7 @@ Both are plain joins of scans. Spark prunes the columns a query leaves out, the
 included, and splits the partition of a location or order that holds a large share of the rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.json_values import TEXT
 from tillbook.operators.rows import with_fields
 
+CLEAN_TABLES = ("pos_locations", "pos_orders", "pos_order_items")
+
 # The metadata keys that have a column of their own in the orders view.
 METADATA_COLUMNS = (
     "payment_type",
@@ -52,11 +54,12 @@ def _places(locations: DataFrame, *columns: str) -> DataFrame:
     return locations.select("location_id", *(F.col(column).alias(f"location_{column}") for column in columns))
 
 
-def orders_view(orders: DataFrame, locations: DataFrame) -> DataFrame:
-    """Orders at known locations, with the location's fields and common metadata keys as text."""
+def orders_view(orders: DataFrame, locations: DataFrame, promoted: Sequence[str] = ()) -> DataFrame:
+    """Orders at known locations, with the location's fields and the common and ``promoted`` metadata keys as text."""
     located = orders.join(_places(locations, "name", "city", "state"), "location_id")
-    flattened = with_fields(located, "metadata", dict.fromkeys(METADATA_COLUMNS, TEXT))
-    metadata = (f"fields.{key}" for key in METADATA_COLUMNS)
+    keys = (*METADATA_COLUMNS, *promoted)
+    flattened = with_fields(located, "metadata", dict.fromkeys(keys, TEXT))
+    metadata = (F.col("fields")[key].alias(key) for key in keys)
     return flattened.select(*_ORDER_COLUMNS, "location_name", "location_city", "location_state", *metadata)
 
 
@@ -73,11 +76,11 @@ def order_items_view(lines: DataFrame, orders: DataFrame, locations: DataFrame)
     return lines.join(context, "order_id").select(*_LINE_COLUMNS, *context.columns[1:])
 
 
-def both_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def both_views(tables: Mapping[str, DataFrame], promoted: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Both views by name, over the three clean tables."""
     locations, orders = tables["pos_locations"], tables["pos_orders"]
     return {
-        "ai_orders": orders_view(orders, locations),
+        "ai_orders": orders_view(orders, locations, promoted),
         "ai_order_items": order_items_view(tables["pos_order_items"], orders, locations),
     }
 
