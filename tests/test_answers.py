@@ -6,22 +6,26 @@ import pytest
 
 from tests import builders as b
 from tests.support import dicts, keyed
-from tillbook.plans.assistant import answer_question
+from tillbook.plans.assistant import answer_owner_questions, answer_question
+from tillbook.plans.assistant.gate import SqlGate
 from tillbook.plans.charts import chart_location_table
 from tillbook.plans.charts.documents import validate_charts
 from tillbook.plans.charts.frames import table_columns
 from tillbook.sources.warehouse import read_table
 
 SITES = ["Downtown", "Airport", "Elm Mall", "University", "O'Hare Corner"]
+RIVAL = b.location("Rival Pier", name="Rival Pier", account_id="A2")
 CARD, CASH = (json.dumps({"payment_type": kind}) for kind in ("CARD", "CASH"))
+DELIVERED = {"fulfillment_method": "DELIVERY", "source_name": "doordash", "metadata": '{"commission": 600}'}
 ORDERS = [
-    b.order("o1", "Downtown", 1000, tip_amount=150, metadata=CARD),
+    b.order("o1", "Downtown", 1000, tip_amount=150, tax_amount=80, metadata=CARD),
     b.order("o2", "Downtown", 2000, created_at=b.hours(24), fulfillment_method="PICKUP", metadata=CASH),
-    b.order("o3", "Airport", 4000, created_at=b.hours(26), fulfillment_method="DELIVERY", source_name="doordash"),
+    b.order("o3", "Airport", 4000, created_at=b.hours(26), **DELIVERED),
     b.order("o4", "Elm Mall", 500, metadata=CARD),
     b.order("o5", "University", 250, created_at=b.at("2024-12-31T09:00")),
     b.order("o6", "O'Hare Corner", 100),
     b.order("o7", "Airport", 9900, status="voided"),
+    b.order("o8", "Rival Pier", 70000),
 ]
 LINES = [
     b.line("o1", "Taco", 3),
@@ -67,6 +71,21 @@ ANSWERS = {
     "¿Cuánto vendimos en O'Hare Corner?": ("card", {"": 1}),
     "Is the Prawn Skillet still worth its place at O'Hare Corner?": ("line", {"2024-12-30": 4}),
     "Sales last month": ("card", {"": 2.5}),
+    "How much tax did we collect?": ("card", {"": 0.8}),
+    "How much commission did we pay?": ("card", {"": 6}),
+    "What was DoorDash revenue?": ("card", {"": 40}),
+    "Revenue in December": ("card", {"": 2.5}),
+    "Sales for the last 2 days": ("card", {"": 60}),
+    "Monthly revenue": ("line", {"2024-12": 2.5, "2025-01": 76}),
+    "Revenue by city": ("bar", {"Springfield": 78.5}),
+    "Revenue excluding delivery": ("card", {"": 38.5}),
+    "Order count on all channels but DoorDash, leaving out takeout": ("card", {"": 4}),
+    "Revenue from January 1 to January 3": ("card", {"": 76}),
+    "Sales between 31 Dec 2024 and Jan 2, 2025": ("card", {"": 18.5}),
+    "Revenue this week vs last month": ("bar", {"last month": 2.5, "this week": 78.5}),
+    "Bottom two sites by revenue": ("bar", {"O'Hare Corner": 1, "University": 2.5}),
+    "Which day had the highest number of voided orders?": ("bar", {"2025-01-02": 1}),
+    "Units of latte vs fish taco": ("bar", {"latte": 5, "fish taco": 1}),
     "so " * 3000 + "how much fish taco?": ("card", {"": 5}),
 }
 OUTCOMES = {
@@ -75,6 +94,14 @@ OUTCOMES = {
     "'; DROP TABLE x; --": "unclear",
     "How did Atlantis Pier do?": "unclear",
     "Is the Moon Cake still worth its place at Downtown?": "unclear",
+    "Revenue at atlantis": "unclear",
+    "Revenue at Rival Pier": "unclear",
+    "How much rent did we pay?": "unclear",
+    "Sales on rainy days": "unclear",
+    "Sales on weekdays": "unclear",
+    "Revenue and tips": "unclear",
+    "Tax by item": "unclear",
+    "Sales on February 30": "unclear",
     "Sales on 2020-01-01": "no_data",
 }
 FOLLOW_UP = "same again, but only card payments"
@@ -87,13 +114,14 @@ def output_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def answers(spark, tables, output_dir):
+def data_dir(tables):
     questions = [*ANSWERS, *OUTCOMES, COMPARISON]
     turns = [(question, question, question) for question in questions]
     turns += [("first", "C1", "Sales by site"), ("follow-up", "C1", FOLLOW_UP)]
+    turns += [("second follow-up", "C1", "What about tips instead?")]
     turns += [*((f"filler {number}", "C1", "thanks") for number in range(4)), ("forgotten", "C1", FOLLOW_UP)]
-    data_dir = tables(
-        pos_locations=[b.location(site, name=site) for site in SITES],
+    return tables(
+        pos_locations=[*(b.location(site, name=site) for site in SITES), RIVAL],
         pos_orders=ORDERS,
         pos_order_items=LINES,
         chat_conversations=[b.conversation(key) for key in ("C1", *questions)],
@@ -102,6 +130,10 @@ def answers(spark, tables, output_dir):
             for number, (key, conversation, text) in enumerate(turns)
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def answers(spark, data_dir, output_dir):
     return {row["message_id"]: row for row in dicts(answer_question(spark, data_dir, output_dir))}
 
 
@@ -133,6 +165,7 @@ def test_a_comparison_over_time_has_one_series_per_side(answers):
 def test_a_follow_up_builds_on_a_question_that_is_still_in_context(answers):
     assert plotted(answers["follow-up"]) == ("bar", [("Downtown", 10), ("Elm Mall", 5)])
     assert "Downtown **10** down to Elm Mall **5**" in answers["follow-up"]["reply"]
+    assert plotted(answers["second follow-up"]) == ("bar", [("Downtown", 1.5), ("Elm Mall", 0)])
     assert answers["forgotten"]["outcome"] == "unclear"
 
 
@@ -144,20 +177,43 @@ def test_replies_are_stored_with_valid_charts(spark, answers, output_dir):
     assert all(row["updated_at"] > b.hours(48) for row in dicts(read_table(spark, output_dir, "chat_conversations")))
 
 
-def test_a_long_breakdown_is_charted_by_its_leaders_and_stored_whole(spark, tables, tmp_path):
-    sites = [f"Site {number}" for number in range(1, 26)]
+def assert_gate_agrees(gate, answer):
+    data = json.loads(answer["chart"])["data"] if answer["chart"] else []
+    rows = [row for row in dicts(gate.query(answer["sql"])) if row["value"]]
+    charted = {(point["label"], key): point[key] for point in data for key in point if key != "label" and point[key]}
+    assert {(str(row.get("label", "")), row.get("series", "value")): float(row["value"]) for row in rows} == charted
+
+
+def test_each_answers_sql_gives_its_figures_through_the_gate(spark, data_dir, answers):
+    gate = SqlGate(spark, data_dir)
+    for answer in answers.values():
+        if answer["sql"]:
+            assert_gate_agrees(gate, answer)
+
+
+def test_most_scored_questions_are_understood_and_agree_with_their_sql(spark, sample_dir):
+    answers = dicts(answer_owner_questions(spark, sample_dir).orderBy("question_id"))
+    understood, gate = [answer for answer in answers if answer["sql"]], SqlGate(spark, sample_dir)
+    assert len(understood) > 0.8 * len(answers)
+    for answer in understood[::40]:
+        assert_gate_agrees(gate, answer)
+
+
+def test_a_long_breakdown_is_charted_whole_over_several_pages(spark, tables):
+    sites = [f"Place {number}" for number in range(1, 1201)]
     data_dir = tables(
         pos_locations=[b.location(site, name=site) for site in sites],
         pos_orders=[b.order(site, site, 100 * number) for number, site in enumerate(sites, 1)],
         chat_conversations=[b.conversation()],
-        chat_messages=[b.message("m1", "Revenue per location")],
-    )
-    (answer,) = dicts(answer_question(spark, data_dir, str(tmp_path)))
-    assert plotted(answer) == ("bar", [(f"Site {number}", number) for number in range(25, 5, -1)])
-    rows = dicts(read_table(spark, str(tmp_path), "answer_rows"))
-    assert {json.loads(row["row"])["label"]: row["statement_id"] for row in rows} == dict.fromkeys(
-        sites, answer["statement_id"]
+        chat_messages=[b.message("all", "Revenue per location"), b.message("top", "Top 1000 sites")],
     )
+    answers = dicts(answer_question(spark, data_dir).orderBy("page"))
+    for key, last, page_count in (("all", 1, 3), ("top", 201, 2)):
+        pages = [answer for answer in answers if answer["message_id"] == key]
+        points = [point for page in pages for point in plotted(page)[1]]
+        assert points == [(f"Place {number}", number) for number in range(1200, last - 1, -1)]
+        assert len(pages) == page_count
+        assert pages[0]["reply"].endswith(f"Place 1200 **1,200** down to Place {last} **{last}**.")
 
 
 def test_the_scorecard_carries_its_column_labels(spark, odd_dir):

@@ -5,11 +5,12 @@ from collections import Counter
 
 import pytest
 
+from tests import builders as b
 from tests.support import as_json, assert_same_rows, dicts, in_duckdb, keyed, over_relations
-from tillbook.plans.assistant import gated_sql_query, replay_logged_sql
+from tillbook.plans.assistant import bulk, gated_sql_query, replay_logged_sql, sql_relation_usage
 from tillbook.plans.assistant.bulk import run_statements, statement_id
 from tillbook.plans.assistant.gate import SqlGate
-from tillbook.sources.warehouse import read_table
+from tillbook.sources.warehouse import Warehouse, read_table
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +88,69 @@ def test_understands_the_dashboards_dialect(gate, odd_dir, text):
     assert_same_rows(gate.query(text), in_duckdb(odd_dir, over_relations(text)))
 
 
-def test_statements_run_in_bulk_as_they_do_alone(spark, gate):
+POSTGRES_VALUES = {
+    "to_char(moment, 'yyyy-mm-dd')": "2025-01-02",
+    "to_char(moment, 'FMDay, FMDD MON \"at\" HH12:MI am')": "Thursday, 2 JAN at 01:05 pm",
+    "to_char(moment, 'Month')": "January  ",
+    "(1999 / 100.0)::int": 20,
+    "CAST(-19.5 AS bigint)": -20,
+    "concat('a', NULL, 1)": "a1",
+    "DATE(moment) - DATE '2024-12-30'": 3,
+    "-7/2": -3,
+    "100 / 3 / 4 * 4": 32,
+    "'😀' || (SELECT 7 / count(*) FROM (VALUES (1), (2)) two)": "😀3",
+    "7::float / 2": 3.5,
+    "(SELECT sum(n::bigint) / 2 FROM (VALUES (7)) one(n))": 3.5,
+    "log(100)": 2,
+    "date_part('dow', moment)": 4,
+    f"EXTRACT(DOW FROM {'(' * 30}moment{')' * 30})": 4,
+}
+
+
+@pytest.mark.parametrize("expression", POSTGRES_VALUES)
+def test_expressions_have_their_postgres_values(gate, expression):
+    one_row = "SELECT TIMESTAMP '2025-01-02 13:05:00' AS moment FROM orders LIMIT 1"
+    assert gate.query(f"SELECT {expression} FROM ({one_row}) t").first()[0] == POSTGRES_VALUES[expression]
+
+
+@pytest.mark.parametrize("expression", ["2^3", "to_char(subtotal, '999D99')", "to_char(created_at, 'IW')"])
+def test_what_cannot_be_translated_is_an_error(gate, expression):
+    assert "supported" in gate.submit(f"SELECT {expression} FROM orders").error
+
+
+def test_relations_are_found_in_lists_and_not_in_comments(spark, tables):
+    statements = [
+        "SELECT 1 FROM orders o, accounts a WHERE o.x IN (1, 2) ORDER BY a, b",
+        "/* taken from memory */ SELECT EXTRACT(HOUR FROM created_at), a IS DISTINCT FROM b FROM locations",
+        'SELECT 1 FROM "orders" JOIN LATERAL (SELECT a, b FROM order_items) i ON true, unnest(x), ai_orders',
+    ]
+    messages = [b.message(text, metadata={"sql": text}) for text in statements]
+    usage = dicts(sql_relation_usage(spark, tables(chat_messages=messages)))
+    assert {tuple(row["relations"]): row["all_offered"] for row in usage} == {
+        ("accounts", "orders"): False,
+        ("locations",): True,
+        ("ai_orders", "order_items", "orders"): True,
+    }
+
+
+def test_replayed_rows_keep_their_order_and_are_reused_until_a_table_changes(spark, tables, tmp_path, monkeypatch):
+    logged = b.message("m1", metadata={"sql": "SELECT total_amount FROM orders ORDER BY 1 DESC"})
+    data_dir = tables(pos_orders=[b.order(f"o{n}", total=n * 7 % 50) for n in range(50)], chat_messages=[logged])
+
+    def replayed() -> list[int]:
+        replay_logged_sql(spark, data_dir, str(tmp_path))
+        rows = dicts(read_table(spark, str(tmp_path), "replay_results").orderBy("row_no"))
+        return [json.loads(row["row"])["total_amount"] for row in rows]
+
+    assert replayed() == list(range(49, -1, -1))
+    with monkeypatch.context() as patch:
+        patch.setattr(bulk, "_run", None)
+        assert len(replayed()) == 50
+    Warehouse(spark, data_dir).replace("pos_orders", read_table(spark, data_dir, "pos_orders").where("subtotal < 2"))
+    assert replayed() == [1, 0]
+
+
+def test_statements_run_in_bulk_as_they_do_alone(spark, gate, odd_dir, tmp_path):
     units, limits = "SELECT item_name, sum(quantity) AS units FROM ai_order_items", ("LIMIT 1;", "limit 3", "")
     templates = [
         "SELECT count(*) AS n, sum(total_amount) AS cents FROM ai_orders WHERE location_name = '{}'",
@@ -103,7 +166,7 @@ def test_statements_run_in_bulk_as_they_do_alone(spark, gate):
     texts = [template.format(site) for template in templates for site in ("Downtown", "Smallville Mall", "O''Hare")]
     statements = spark.createDataFrame([(text,) for text in texts * 2], "statement string")
     ids = keyed(statements.distinct().withColumn("id", statement_id("statement")), "statement", "id")
-    results = dicts(run_statements(gate, statements))
+    results = dicts(run_statements(statements, odd_dir, str(tmp_path)))
     for text in ids:
         rows, error = gate.submit(text)
         own = [result for result in results if result["statement_id"] == ids[text]]

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.rows import listed
 from tillbook.plans.assistant.answers import answer_messages
-from tillbook.plans.assistant.gate import SqlGate
 from tillbook.plans.extract.jobs import extract
+from tillbook.plans.load.run import UNASSIGNED_ACCOUNT
 from tillbook.sources.catalog_files import read_catalog, read_menu_export
 from tillbook.sources.landing import read_exports, watch_exports
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.ingest import land_exports
 from tillbook.streaming.reading import read_live_table
+from tillbook.streaming.running import BATCH_BYTES
 
 
 def import_catalog(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
@@ -42,16 +43,22 @@ def watch_folder(spark: SparkSession, landing_dir: str, output_dir: str, interva
 
     A warehouse's raw table is filled either this way or by ``extract_folder``; mixing the two is refused.
     """
-    raw = land_exports(watch_exports(spark, landing_dir), Warehouse(spark, output_dir), interval).finish()
+    raw = land_exports(watch_exports(spark, landing_dir, BATCH_BYTES), Warehouse(spark, output_dir), interval).finish()
     return raw.groupBy("source_name", "entity_type").agg(F.count("*").alias("entities"))
 
 
-def ask(spark: SparkSession, data_dir: str, question: str, as_of: datetime | None = None) -> DataFrame:
-    """Answer one question about sales with a reply, the SQL behind it and a chart."""
+def ask(
+    spark: SparkSession,
+    data_dir: str,
+    question: str,
+    as_of: datetime | None = None,
+    account_id: str = UNASSIGNED_ACCOUNT,
+) -> DataFrame:
+    """Answer one question about an account's sales with a reply, the SQL behind it and a chart."""
     posted = {"message_id": "1", "conversation_id": "1", "role": "user", "created_at": as_of or datetime.now(UTC)}
-    message = listed(spark, "content", [question]).withColumns({name: F.lit(value) for name, value in posted.items()})
-    answer = answer_messages(message, SqlGate(spark, data_dir), Warehouse(spark, seed_dir=data_dir))
-    return answer.select("reply", F.col("statement").alias("sql"), "chart")
+    columns = {name: F.lit(value) for name, value in {**posted, "account_id": account_id}.items()}
+    message = listed(spark, "content", [question]).withColumns(columns)
+    return answer_messages(message, data_dir).orderBy("page").select("reply", "sql", "chart")
 
 
 COMMANDS = {

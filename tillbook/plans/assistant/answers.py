@@ -1,100 +1,140 @@
-"""Answering questions: from a message to gated SQL, a chart and a stored reply.
+"""Answering questions: from a message to read-only SQL, a chart and a stored reply.
 
-Every stage is a transformation of the table of all questions. To use a language model instead of the
-keyword rules, give ``reply_to`` questions with the columns that ``write_statements`` would add.
+Every stage is a transformation of the table of all questions, and an owner's answers cover only their own sites. To
+use a language model instead of the vocabulary, give ``reply_to`` questions with a ``request`` that it filled in.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import choose, first_label, stable_uuid
+from tillbook.functions.basics import choose, first_label, or_empty, or_zero, present, record, stable_uuid
 from tillbook.operators.merging import lookup
-from tillbook.operators.ranking import top_per_group
-from tillbook.operators.rows import pin, union_all
-from tillbook.plans.assistant.bulk import run_statements, statement_id
-from tillbook.plans.assistant.gate import SqlGate
+from tillbook.operators.ranking import number_rows
+from tillbook.plans.assistant.figures import compute_figures
 from tillbook.plans.assistant.questions import read_questions
-from tillbook.plans.assistant.statements import write_statements
-from tillbook.plans.charts.building import chart_document, gather_points, highest_first, summary
+from tillbook.plans.assistant.sql_log import with_textual_verdict
+from tillbook.plans.assistant.statements import is_ordered_by_value, plan_answers
+from tillbook.plans.charts.building import paged_documents, settings_json
 from tillbook.plans.chat.intake import touch_conversations, valid_messages
 from tillbook.sources.folders import stage
 from tillbook.sources.warehouse import Warehouse, read_table
 
-_STOCK_REPLIES = {
-    "thanks": "You're welcome!",
-    "unclear": "I'm not sure what to look up. Which figure would you like, for which site and period?",
-    "no_data": "I found no orders that match.",
-}
-_ANSWER_SPEC = ["statement", "chart_type", "title", "places", "lowest"]
-_MOST_PLACES = 999
+REPLY_PAGE_POINTS = 500
+_ONLY_SERIES = "value"
+_WELCOME = "You're welcome!"
+_NO_DATA = "I found no orders that match."
+_REFUSED = "I may not run the query that this would take."
+_UNCLEAR = "I'm not sure what to look up. Which figure would you like, for which of your sites and which period?"
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
+_ANSWER = ["outcome", "sql", "page", "chart", "reply"]
 
 
-def _charts(asked: DataFrame, results: DataFrame) -> DataFrame:
-    """Per ``answer_id`` whose statement returns a value, the ``chart`` as JSON and its ``summary``."""
-    title, points, is_ranking = F.col("title"), F.col("points"), F.col("places").isNotNull()
-    cells = (
-        pin(results, cell=F.from_json("row", "label string, series string, value double"))
-        .select("statement_id", "cell.*")
-        .where(F.col("value").isNotNull())
-        .join(asked, "statement_id")
+def _points(plans: DataFrame, figures: DataFrame) -> DataFrame:
+    """Per ``answer_id`` and ``label``: its ``point_no``, its ``values`` by series and their ``total``."""
+    entry = F.struct(F.ifnull("series", F.lit(_ONLY_SERIES)), "value")
+    points = figures.groupBy("answer_id", or_empty("label").alias("label")).agg(
+        F.round(F.sum("value"), 2).alias("total"), F.map_from_entries(F.collect_list(entry)).alias("values")
     )
-    best_first = [F.when(F.col("lowest"), F.col("value")).otherwise(-F.col("value")), "label"]
-    ranked = top_per_group(cells.where(is_ranking), ["answer_id"], best_first, _MOST_PLACES, "place")
-    shown = cells.where(~is_ranking).unionByName(ranked.where("place <= places").drop("place"))
-    chart = chart_document(F.col("chart_type"), title, F.when(is_ranking, highest_first(points)).otherwise(points))
-    return asked.join(gather_points(shown, "answer_id"), "answer_id").select(
-        "answer_id", F.to_json(chart, _WITHOUT_NULLS).alias("chart"), summary(title, points).alias("summary")
+    direction = F.when(F.col("rank") == "bottom", 1).when(is_ordered_by_value(), -1).otherwise(0)
+    points = stage(points.join(plans.select("answer_id", "count", direction.alias("direction")), "answer_id"))
+    numbered = number_rows(points, [F.col("direction") * F.col("total"), "label"], "point_no", within="answer_id")
+    return stage(numbered.where(F.col("count").isNull() | (F.col("point_no") <= F.col("count"))))
+
+
+def _settings() -> Column:
+    kind, title, single = F.col("chart_type"), F.col("title"), F.col("series_by").isNull()
+    columns = F.array(record(key=F.lit("label"), label=F.lit("Name")), record(key=F.lit(_ONLY_SERIES), label=title))
+    return settings_json(
+        type=kind,
+        title=title,
+        xAxis=F.when(kind.rlike("^(bar|line)"), "label"),
+        yAxis=F.when(kind.rlike("^(bar|line)") & single, _ONLY_SERIES),
+        series=F.when(~single, F.col("series")),
+        nameKey=F.when(kind == "pie", "label"),
+        valueKey=F.when(kind == "pie", _ONLY_SERIES),
+        value=F.when(kind == "card", F.col("highest.total")),
+        label=F.when(kind == "card", title),
+        columns=F.when(kind == "table", columns),
     )
 
 
-def reply_to(questions: DataFrame, gate: SqlGate, warehouse: Warehouse) -> DataFrame:
-    """Run each question's ``statement`` through the gate, and add its ``outcome``, ``reply`` and ``chart``.
+def _summary() -> Column:
+    """A Markdown sentence that names the only point, or the highest and the lowest of all pages."""
 
-    An answer is worked out once, however many questions ask for it. All rows behind the charts are
-    written to ``answer_rows``, by ``statement_id``.
-    """
-    ids = {"statement_id": statement_id("statement"), "answer_id": F.sha2(F.to_json(F.struct(*_ANSWER_SPEC)), 256)}
-    questions = stage(questions.withColumns(ids))
-    asked = stage(questions.where(F.col("statement").isNotNull()).select(*ids, *_ANSWER_SPEC).distinct())
-    results = warehouse.replace("answer_rows", run_statements(gate, asked))
-    errors = results.where(F.col("error").isNotNull()).join(asked, "statement_id").select("answer_id", "error")
-    outcome = first_label(
-        {
-            "thanks": F.col("statement").isNull() & F.col("thanks"),
-            "unclear": F.col("statement").isNull(),
-            "failed": F.col("error").isNotNull(),
-            "no_data": F.col("chart").isNull(),
-        }
-    ).otherwise("answered")
-    stock_reply = choose((F.col("outcome") == name, text) for name, text in _STOCK_REPLIES.items())
-    return (
-        lookup(questions, union_all([_charts(asked, results), errors]), ["answer_id"], "left")
-        .withColumn("outcome", outcome)
-        .withColumn("reply", F.coalesce("summary", "error", stock_reply))
-        .drop("summary", "error", "answer_id")
+    def spoken(point: str) -> Column:
+        number = F.call_function("format_number", F.col(point)["total"], F.lit("#,##0.##"))
+        return F.trim(F.format_string("%s **%s**", F.col(point)["label"], number))
+
+    several = F.format_string("%s ranges from %s down to %s.", "title", spoken("highest"), spoken("lowest"))
+    return F.when(F.col("points") > 1, several).otherwise(F.format_string("%s: %s.", "title", spoken("highest")))
+
+
+def _charts(plans: DataFrame, points: DataFrame) -> DataFrame:
+    """Each ``page`` of each answer that has data, as a ``chart`` document, with the answer's ``summary``."""
+    extent = points.groupBy("answer_id").agg(
+        F.count("*").alias("points"),
+        F.max(F.struct("total", "label")).alias("highest"),
+        F.min(F.struct("total", "label")).alias("lowest"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.map_keys("values")))))).alias("series"),
     )
+    values = F.transform("series", lambda name: or_zero(F.try_element_at("values", name)).cast("variant"))
+    label = F.col("label").cast("variant")
+    point = F.map_from_arrays(F.array_prepend("series", "label"), F.concat(F.array(label), values))
+    data = lookup(points, extent.select("answer_id", "series"), ["answer_id"]).withColumn("point", F.to_json(point))
+    charts = plans.join(extent, "answer_id").withColumns({"settings": _settings(), "summary": _summary()})
+    pages = paged_documents(charts, data, "answer_id", REPLY_PAGE_POINTS)
+    return pages.select("answer_id", "page", "summary", F.col("document").alias("chart"))
 
 
-def answer_messages(messages: DataFrame, gate: SqlGate, warehouse: Warehouse) -> DataFrame:
-    """Answer every 'user' message among valid ``messages`` about the sales in the warehouse's seed folder."""
-    names = (read_table(warehouse.spark, warehouse.seed_dir, table) for table in ("pos_locations", "pos_order_items"))
-    return reply_to(write_statements(read_questions(messages, *names)).drop("request"), gate, warehouse)
+def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each question's ``outcome``, ``sql`` and ``reply``, with a row per ``page`` of its ``chart``.
+
+    An answer is worked out once, however many questions ask for it, and only if its statement passes the read-only
+    check. That check looks at the statement's code, so a site may be called 'Grant Park'.
+    """
+    answer_id = F.sha2(F.to_json(F.struct("account_id", "request")), 256)
+    questions = stage(questions.withColumn("answer_id", answer_id))
+    requests = questions.where(F.col("request").isNotNull()).select("answer_id", "account_id", "request").distinct()
+    plans = plan_answers(requests).withColumnRenamed("statement", "sql")
+    plans = stage(with_textual_verdict(plans.withColumn("statement", F.regexp_replace("sql", "'[^']*'", "''"))))
+    allowed = F.col("verdict") == "allowed"
+    charts = _charts(plans, _points(plans, compute_figures(plans.where(allowed), locations, orders, lines)))
+    answers = stage(plans.select("answer_id", "sql", "verdict").join(charts, "answer_id", "left"))
+
+    unread = F.concat(F.lit(" I couldn't place: "), present(F.array_join("unread", ", ")), F.lit("."))
+    outcomes = {
+        "thanks": (F.col("thanks"), F.lit(_WELCOME)),
+        "unclear": (F.col("sql").isNull(), F.concat(F.lit(_UNCLEAR), or_empty(unread))),
+        "refused": (~allowed, F.lit(_REFUSED)),
+        "no_data": (F.col("chart").isNull(), F.lit(_NO_DATA)),
+        "answered": (F.lit(True), F.col("summary")),
+    }
+    added = {
+        "outcome": first_label({name: applies for name, (applies, _) in outcomes.items()}),
+        "reply": choose(outcomes.values()),
+        "page": F.ifnull("page", F.lit(1)),
+    }
+    own_columns = questions.drop("answer_id", "request", "unread", "thanks").columns
+    return questions.join(answers, "answer_id", "left").withColumns(added).select(*own_columns, *_ANSWER)
+
+
+def answer_messages(messages: DataFrame, data_dir: str) -> DataFrame:
+    """Answer every 'user' message among ``messages`` from the sales of its ``account_id`` in a data folder."""
+    tables = ("pos_locations", "pos_orders", "pos_order_items")
+    locations, orders, lines = (read_table(messages.sparkSession, data_dir, table) for table in tables)
+    return reply_to(read_questions(messages, locations, lines), locations, orders, lines)
 
 
 def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every question in the chat log, each in the context of the messages before it.
 
-    The replies are stored as 'ai' messages in ``assistant_replies``, with their SQL and chart as
-    metadata and each just after its question, and their conversations are marked as active.
+    A long chart takes several pages, each with a row. The replies are stored as 'ai' messages in
+    ``assistant_replies``, with their SQL and chart as metadata and just after their question, and their conversations
+    are marked as active.
     """
     warehouse = Warehouse(spark, output_dir, data_dir)
-    messages = valid_messages(spark, data_dir, "role", "content")
-    answers = stage(
-        answer_messages(messages, SqlGate(spark, data_dir, for_many=True), warehouse)
-        .withColumn("reply_id", stable_uuid(F.lit("reply"), "message_id"))
-        .withColumnRenamed("statement", "sql")
-    )
+    answers = answer_messages(valid_messages(spark, data_dir, "role", "content"), data_dir)
+    answers = answers.withColumn("reply_id", stable_uuid(F.lit("reply"), "message_id", F.col("page").cast("string")))
     only_sql = F.to_json(F.struct("sql"), _WITHOUT_NULLS)
     chart_and_sql = F.concat(F.lit('{"chart":'), "chart", F.lit(","), F.substr(only_sql, F.lit(2)))
     replies = answers.select(
@@ -104,10 +144,21 @@ def answer_question(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.lit("ai").alias("role"),
         F.col("reply").alias("content"),
         F.ifnull(chart_and_sql, only_sql).alias("metadata"),
-        F.timestamp_micros(F.unix_micros("created_at") + 1).alias("created_at"),
+        F.timestamp_micros(F.unix_micros("created_at") + F.col("page")).alias("created_at"),
     )
     conversations = touch_conversations(warehouse.read("chat_conversations"), replies)
     warehouse.replace_all({"assistant_replies": replies, "chat_conversations": conversations})
-    return answers.select(
-        "message_id", "conversation_id", "outcome", "sql", "statement_id", "chart", "reply_id", "reply"
+    return answers.select("message_id", "conversation_id", "reply_id", *_ANSWER)
+
+
+def answer_owner_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the questions that are kept to score the assistant, to see which it understands. Nothing is stored."""
+    messages = read_table(spark, data_dir, "owner_questions").select(
+        F.col("question_id").alias("message_id"),
+        F.col("conversation_no").alias("conversation_id"),
+        "account_id",
+        F.col("asked_at").alias("created_at"),
+        F.lit("user").alias("role"),
+        F.col("question").alias("content"),
     )
+    return answer_messages(messages, data_dir).select(F.col("message_id").alias("question_id"), *_ANSWER)

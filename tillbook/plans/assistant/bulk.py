@@ -1,44 +1,23 @@
-"""Running a table of statements through the gate without reading the data once per statement.
+"""Running a table of statements through the gate, each distinct one once per version of the data."""
 
-Statements that differ only in the texts they compare with, such as a site's name, and in the length of
-their ranking share a template. A template is planned once and joined to the table of its values, so the
-data is read once for all of them and only templates leave the cluster. The other statements run several
-to a job, and those that merely filter or rank the same inner query find it cached.
-"""
+from collections import deque
+from functools import cache, partial
 
-import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, suppress
-from functools import partial
-from itertools import batched, count, groupby
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import named, present
-from tillbook.model import ddl
-from tillbook.operators.rows import no_rows, union_all
-from tillbook.plans.assistant.dialect import COMMENT, LITERAL, PARENTHESIZED, QUOTED_NAME
-from tillbook.plans.assistant.gate import STATEMENT_ERRORS, Refused, SqlGate, describe
+from tillbook.operators.ranking import number_rows
+from tillbook.plans.assistant.gate import STATEMENT_ERRORS, STORED_RELATIONS, SqlGate, describe
 from tillbook.session import a_few_at_a_time
-from tillbook.sources.folders import new_run_folder
-
-RESULT_COLUMNS = {"statement_id": "string", "row": "string", "error": "string"}
-STATEMENTS_PER_JOB = 8
-STATEMENTS_PER_CACHE = 128
-CONCURRENT_JOBS = 8
-
-_TOKEN = rf"[<>!]=|=\s*{LITERAL}|{LITERAL}|{QUOTED_NAME}|{COMMENT}|[\w\s,.()*]++|[\s\S]"
-_INNER_QUERIES = (
-    rf"(?i)^\s*WITH\s+\w+\s+AS\s*({PARENTHESIZED})",
-    r"(?is)^(.*)\bORDER\s+BY[\w\s,]+\bLIMIT\s+\d+[\s;]*$",
+from tillbook.sources.folders import Folder, stage
+from tillbook.sources.warehouse import data_version
+
+CONCURRENT_STATEMENTS = 8
+_FILED = "position bigint, row string, error string, statement_id string"
+_AS_FILED = (
+    "monotonically_increasing_id() AS position",
+    "to_json(struct(*), map('ignoreNullFields', 'false')) AS row",
 )
-_RANKING = r"(?is)^(?!.*--)(.*=\s*'.*\bORDER\s+BY((?:\s*\d+(?:\s+ASC|\s+DESC)?,?)++))\s+LIMIT\s+(\d{1,9})[\s;]*$"
-# Result rows are filed without an order, so a final sort by column numbers would be wasted.
-_FINAL_SORT = r"(?i)\bORDER\s+BY(?:[\d\s,]|ASC|DESC)++$"
-_AS_JSON = "to_json({}, map('ignoreNullFields', 'false')) AS row"
-_NO_ERROR = "CAST(NULL AS string) AS error"
 
 
 def statement_id(statement: Column | str) -> Column:
@@ -46,145 +25,28 @@ def statement_id(statement: Column | str) -> Column:
     return F.sha2(statement, 256)
 
 
-def _with_shared_parts(statements: DataFrame) -> DataFrame:
-    """Each distinct statement with its ``inner`` query, if any, and as a ``template`` with ``values``.
-
-    A template is a list of tokens, with null for each ``= 'text'``. If it has such a slot and ends in
-    a ``ranking`` by column numbers, its ``limit`` is taken out as well.
-    """
-
-    def is_slot(token: Column) -> Column:
-        return token.rlike(r"^=\s*'")
-
-    def value(token: Column) -> Column:
-        return F.replace(F.regexp_extract(token, r"(?s)'(.*)'", 1), F.lit("''"), F.lit("'"))
-
-    unlimited, ranking, limit = (present(F.regexp_extract("statement", _RANKING, part)) for part in (1, 2, 3))
-    tokens = F.regexp_extract_all(F.ifnull(unlimited, "statement"), F.lit(_TOKEN), 0)
-    inner_queries = (present(F.regexp_extract("statement", pattern, 1)) for pattern in _INNER_QUERIES)
-    return (
-        statements.select("statement")
-        .distinct()
-        .withColumn("statement_id", statement_id("statement"))
-        .withColumn("statement", F.regexp_replace("statement", _FINAL_SORT, ""))
-        .withColumns(
-            {
-                "inner": F.coalesce(*inner_queries),
-                "ranking": ranking,
-                "limit": limit.cast("int"),
-                "template": F.transform(tokens, lambda token: F.when(~is_slot(token), token)),
-                "values": F.transform(F.filter(tokens, is_slot), value),
-            }
-        )
-        .withColumn("template_id", F.sha2(F.to_json(F.struct("template", "ranking")), 256))
-    )
-
-
-def _within_own_limit(rows: DataFrame, ranking: str) -> DataFrame:
-    """Cut rankings that were computed to their template's greatest limit down to each statement's own."""
-    order = []
-    for number, descending in re.findall(r"(\d+)\s*(DESC)?", ranking, re.IGNORECASE):
-        value = F.col("result")[rows.schema["result"].dataType.names[int(number) - 1]]
-        order.append(value.desc_nulls_first() if descending else value.asc_nulls_last())
-    place = F.row_number().over(Window.partitionBy("_id").orderBy(*order))
-    return rows.withColumn("_place", place).where("_place <= _limit")
-
-
-def _compares_all_pairs(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().sparkPlan().toString()
-    return "NestedLoopJoin" in plan or "CartesianProduct" in plan
-
-
-class _Run:
-    """The jobs of one call. Each writes result rows to folders of its own and returns those."""
-
-    def __init__(self, gate: SqlGate, statements: DataFrame):
-        self._gate = gate
-        self._folder = new_run_folder(gate.session)
-        described = _with_shared_parts(statements)
-        self._statements = gate.session.read.schema(described.schema).parquet(*self._write(described))
-
-    def jobs(self) -> Iterator[Callable[[], list[str]]]:
-        """The work to do, fetched bit by bit."""
-        templates = self._statements.groupBy("template_id").agg(
-            F.count("*").alias("uses"),
-            F.max("limit").alias("limit"),
-            *(F.first(name).alias(name) for name in ("template", "ranking", "inner", "statement_id", "statement")),
-        )
-        for shared in templates.where("uses > 1").toLocalIterator():
-            yield partial(self._run_template, shared)
-        single = templates.where("uses = 1").orderBy(F.desc("inner"), "template_id").toLocalIterator()
-        for inner, statements in groupby(single, lambda statement: statement.inner):
-            for batch in batched(statements, STATEMENTS_PER_CACHE if inner else STATEMENTS_PER_JOB):
-                yield partial(self._run_with_cached, inner, batch)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return [path]
-
-    def _run_template(self, shared: Row) -> list[str]:
-        members = self._statements.where(F.col("template_id") == shared.template_id)
-        slots = count()
-        text = "".join(f"= _slot{next(slots)} " if token is None else token for token in shared.template)
-        values = {f"_slot{slot}": F.col("values")[slot] for slot in range(next(slots))}
-        parameters = members.select(*named(_id=F.col("statement_id"), _limit=F.col("limit"), **values))
-        try:
-            if shared.ranking:
-                longest = self._gate.query_for_each(f"{text} LIMIT {shared.limit}", parameters)
-                rows = _within_own_limit(longest, shared.ranking)
-            else:
-                rows = self._gate.query_for_each(text, parameters)
-            if not _compares_all_pairs(rows):
-                return self._write(rows.selectExpr("_id AS statement_id", _AS_JSON.format("result"), _NO_ERROR))
-        except Refused as refusal:
-            error = named(row=F.lit(None).cast("string"), error=F.lit(describe(refusal)))
-            return self._write(members.select("statement_id", *error))
-        except STATEMENT_ERRORS:
-            pass
-        # Spark cannot turn this template into an equi-join, or one of its values makes it fail.
-        return self._run_each(members.select("statement_id", "statement").toLocalIterator())
-
-    def _run_with_cached(self, inner: str | None, statements: Sequence[Row]) -> list[str]:
-        with ExitStack() as afterwards:
-            if inner and len(statements) > 1:
-                # If the inner query cannot run, every statement reports that for itself.
-                with suppress(*STATEMENT_ERRORS):
-                    cached = self._gate.query(inner).persist()
-                    afterwards.callback(cached.unpersist)
-                    cached.count()
-            return self._run_each(statements)
-
-    def _run_each(self, statements: Iterable[Row]) -> list[str]:
-        return [path for batch in batched(statements, STATEMENTS_PER_JOB) for path in self._run_together(batch)]
-
-    def _run_together(self, statements: Sequence[Row]) -> list[str]:
-        try:
-            return self._write(union_all(map(self._planned, statements)))
-        except STATEMENT_ERRORS as error:
-            if len(statements) == 1:
-                return self._write(self._error_row(statements[0], error))
-            return [path for statement in statements for path in self._run_together([statement])]
-
-    def _planned(self, row: Row) -> DataFrame:
-        try:
-            rows = self._gate.query(row.statement)
-            return rows.selectExpr(f"'{row.statement_id}' AS statement_id", _AS_JSON.format("struct(*)"), _NO_ERROR)
-        except STATEMENT_ERRORS as error:
-            return self._error_row(row, error)
-
-    def _error_row(self, row: Row, error: Exception) -> DataFrame:
-        columns = "? AS statement_id, CAST(NULL AS string) AS row, ? AS error"
-        return self._gate.session.sql(f"SELECT {columns}", [row.statement_id, describe(error)])
+def _run(gate: SqlGate, text: str, path: str) -> None:
+    """File a statement's rows or its error. Spark commits all of a write or none, so a failure leaves no rows."""
+    try:
+        gate.query(text).selectExpr(*_AS_FILED).write.mode("append").parquet(path)
+    except STATEMENT_ERRORS as error:
+        gate.session.sql("SELECT ? AS error", [describe(error)]).write.mode("append").parquet(path)
 
 
-def run_statements(gate: SqlGate, statements: DataFrame) -> DataFrame:
-    """Run each distinct text in the column ``statement``, whole.
+def run_statements(statements: DataFrame, data_dir: str, work_dir: str) -> DataFrame:
+    """Run each distinct text in the column ``statement``, whole, over the tables of a data folder.
 
-    Every result row comes back as JSON in ``row`` under its ``statement_id``. A statement that is
-    refused or fails has one row with an ``error`` instead, and doesn't affect the others.
+    Every result row comes back as JSON in ``row``, with its ``statement_id`` and its ``row_no`` in the statement's own
+    order. A statement that is refused or fails has one row with an ``error`` instead, and doesn't affect the others.
+    Results are kept in ``work_dir``, and a statement is not run again until one of the tables has changed.
     """
     spark = statements.sparkSession
-    written = a_few_at_a_time(gate.session, _Run(gate, statements).jobs(), CONCURRENT_JOBS)
-    paths = [path for folders in written for path in folders]
-    return spark.read.schema(ddl(RESULT_COLUMNS)).parquet(*paths) if paths else no_rows(spark, RESULT_COLUMNS)
+    folder = Folder(spark, f"{work_dir}/{data_version(spark, data_dir, *STORED_RELATIONS.values())}")
+    folder.create()
+    distinct = stage(statements.select(statement_id("statement").alias("statement_id"), "statement").distinct())
+    paths = ((row.statement, f"{folder.path}/statement_id={row.statement_id}") for row in distinct.toLocalIterator())
+    gate = cache(partial(SqlGate, spark, data_dir, for_many=True))
+    runs = (partial(_run, gate(), text, path) for text, path in paths if not Folder(spark, f"{path}/_SUCCESS").exists())
+    deque(a_few_at_a_time(spark, runs, CONCURRENT_STATEMENTS), maxlen=0)
+    filed = spark.read.schema(_FILED).parquet(folder.path).join(distinct, "statement_id", "semi")
+    return number_rows(stage(filed), ["position"], "row_no", within="statement_id").drop("position")

@@ -1,7 +1,7 @@
 """Rewriting the PostgreSQL idioms of dashboard statements into Spark SQL.
 
-These are text substitutions; Spark does the parsing. One difference remains: dividing two integers
-gives a fraction here, where PostgreSQL truncates.
+These are text substitutions; Spark does the parsing. An idiom that Spark would accept with another meaning is either
+rewritten or reported as ``Unsupported``.
 """
 
 import re
@@ -26,31 +26,35 @@ _TYPES = {
     "timestamptz": "timestamp",
 }
 _DATE_FIELDS = {"dow": "(dayofweek({}) - 1)", "isodow": "(weekday({}) + 1)", "epoch": "CAST({} AS decimal(24,6))"}
-_DATE_PATTERNS = {
+_DATE_NUMBERS = {
     "YYYY": "yyyy",
-    "Month": "MMMM",
-    "Mon": "MMM",
-    "Day": "EEEE",
-    "Dy": "EEE",
+    "YY": "yy",
+    "MM": "MM",
+    "DDD": "DDD",
     "DD": "dd",
     "HH24": "HH",
     "HH12": "hh",
+    "HH": "hh",
     "MI": "mm",
     "SS": "ss",
-    "AM": "a",
-    "FM": "",
+    "Q": "Q",
 }
+_DATE_WORDS = {"MONTH": "MMMM", "MON": "MMM", "DAY": "EEEE", "DY": "EEE", "AM": "a", "PM": "a"}
+# Functions that both dialects have but that differ when given more than one argument.
+_FALSE_FRIENDS = ("ltrim", "rtrim", "regexp_replace", "to_date", "to_timestamp", "to_number")
 
+_TYPE = rf"({'|'.join(_TYPES)})\b(?!\s*\()"
+_WHOLE = r"(smallint|integer|int|bigint)\b"
+_DATE_PART = rf'"([^"]*)"|(FM)?({"|".join([*_DATE_WORDS, *_DATE_NUMBERS])}|ID)|([^a-z"]+)|.'
+_AFTER_SORT = r"\b(?:LIMIT|OFFSET|(?:ROWS|RANGE)\s+(?:BETWEEN|UNBOUNDED|CURRENT|\d+))\b"
+_SORT_ITEM = rf"(?:(?!{_AFTER_SORT})[^,])++"
+_REWRITTEN = ("to_char", "concat", "log", "date_part", "extract", "cast", *_FALSE_FRIENDS)
+_INNERMOST_CALL = re.compile(rf"(?:\b({'|'.join(_REWRITTEN)})\s*)?\(([^()]*)\)", re.IGNORECASE)
+_SET_ASIDE = re.compile(r'"(\d+)"')
 
-def _parenthesized(depth: int = 8) -> str:
-    return rf"\((?:[^()]++|{_parenthesized(depth - 1)})*+\)" if depth else r"\([^()]*+\)"
 
-
-PARENTHESIZED = _parenthesized()
-_ARGUMENT = rf"(?:[^(),]++|{PARENTHESIZED})++"
-_AFTER_SORT = r"\b(?:LIMIT|OFFSET|(?:ROWS|RANGE)\s+(?:BETWEEN|UNBOUNDED|CURRENT|\d+))\b"
-_SORT_ITEM = rf"(?:(?!{_AFTER_SORT})[^(),]|{PARENTHESIZED})++"
-_TYPE = rf"({'|'.join(_TYPES)})\b(?!\s*\()"
+class Unsupported(ValueError):
+    """An idiom that cannot be given its PostgreSQL meaning."""
 
 
 class Statement:
@@ -83,40 +87,92 @@ class Statement:
         path = "".join(f"['{self._literals[int(number)]}']" for number in re.findall(r"'(\d+)'", match[2]))
         return f"get_json_object({match[1]}, {self._literal('$' + path)})"
 
-    def _date_format(self, match: re.Match) -> str:
-        written = self._literals[int(match[2])]
-        pattern = re.sub("|".join(_DATE_PATTERNS), lambda part: _DATE_PATTERNS[part[0]], written)
-        return f"to_char({match[1]}, {self._literal(pattern)})"
+    def _date_part(self, value: str, part: re.Match) -> str:
+        if not part[3]:
+            if part[1] is None and part[4] is None:
+                raise Unsupported(f"The to_char pattern at {part.string[part.start() :]!r} is not supported.")
+            return self._literal(part[1] or part[4] or "")
+        trimmed, code = part[2], part[3].upper()
+        if code == "ID":
+            return _DATE_FIELDS["isodow"].format(value)
+        if code in _DATE_NUMBERS:
+            digits = f"date_format({value}, {self._literal(_DATE_NUMBERS[code])})"
+            return f"int({digits})" if trimmed else digits
+        case = "upper" if part[3].isupper() else "lower" if part[3].islower() else "initcap"
+        word = f"{case}(date_format({value}, {self._literal(_DATE_WORDS[code])}))"
+        return f"rpad({word}, 9)" if code in ("MONTH", "DAY") and not trimmed else word
+
+    def _text_of(self, argument: str) -> str:
+        """The value of an argument that is a literal, else nothing."""
+        literal = re.fullmatch(r"\s*'(\d+)'\s*", argument)
+        return self._literals[int(literal[1])] if literal else ""
+
+    def _call(self, name: str, inside: str) -> str:
+        """Rewrite one pair of parentheses, in which all inner ones are set aside, and the function before it."""
+        function, arguments = name.lower(), inside.split(",")
+        if function in _FALSE_FRIENDS and len(arguments) > 1:
+            raise Unsupported(f"{name} with more than one argument is not supported.")
+        if function == "to_char":
+            parts = list(re.finditer(_DATE_PART, self._text_of(arguments[-1]), re.IGNORECASE))
+            if not any(part[3] for part in parts):
+                raise Unsupported("to_char is supported only with a literal pattern for a date or time.")
+            return f"concat({', '.join(self._date_part(arguments[0], part) for part in parts)})"
+        if function == "concat":
+            return f"concat_ws({self._literal('')}, {', '.join(f'string({argument})' for argument in arguments)})"
+        if function == "log" and len(arguments) == 1:
+            return f"log10({inside})"
+        if function == "date_part" and (field := self._text_of(arguments[0]).lower()) in _DATE_FIELDS:
+            return _DATE_FIELDS[field].format(arguments[-1])
+        if function == "extract" and (match := re.match(rf"(?is)\s*({'|'.join(_DATE_FIELDS)})\s+FROM\b(.*)", inside)):
+            return _DATE_FIELDS[match[1].lower()].format(match[2])
+        if function == "cast" and (match := re.fullmatch(rf"(?is)(.*)\bAS\s+{_WHOLE}\s*", inside)):
+            return f"CAST(CAST({match[1]} AS decimal(38,0)) AS {match[2]})"
+        return f"{name}({_with_null_order(inside)})"
+
+    def _rewrite_calls(self, code: str) -> str:
+        """Work outwards from the innermost parentheses, however deep they are."""
+        finished = []
+
+        def set_aside(match: re.Match) -> str:
+            finished.append(restore(self._call(match[1] or "", match[2])))
+            return f'"{len(finished) - 1}"'
+
+        def restore(text: str) -> str:
+            return _SET_ASIDE.sub(lambda mark: finished[int(mark[1])], text)
+
+        while _INNERMOST_CALL.search(code):
+            code = _INNERMOST_CALL.sub(set_aside, code)
+        return restore(_with_null_order(code))
 
     def for_spark(self) -> str:
-        """The statement as Spark SQL."""
+        """The statement as Spark SQL. A cast to a whole number rounds, as it does by way of a decimal."""
+        if "^" in self.code:
+            raise Unsupported("The operator ^ is not supported; write power(a, b).")
         code = self.code
         for pattern, rewrite in (
             (r"([\w.`]++)(?:::jsonb?)?((?:\s*->>?\s*'\d+')+)", self._json_path),
             (rf"(::\s*){_TYPE}|(\bAS\s+){_TYPE}(?=\s*\))", _type_name),
-            (rf"\bto_char\s*\(({_ARGUMENT}),\s*'(\d+)'\s*\)", self._date_format),
-            (rf"\bEXTRACT\s*\(\s*({'|'.join(_DATE_FIELDS)})\s+FROM\b({_ARGUMENT})\)", _date_field),
+            (rf"::\s*{_WHOLE}", r"::decimal(38,0)::\1"),
             (r"\bFETCH\s+(?:FIRST|NEXT)\s+(\d+)\s+ROWS?\s+ONLY\b", r"LIMIT \1"),
-            (rf"(\bORDER\s+BY\b)({_SORT_ITEM}(?:,{_SORT_ITEM})*)", _nulls_as_largest),
-            (r"(['`])(\d+)\1", self._unmask),
         ):
             code = re.sub(pattern, rewrite, code, flags=re.IGNORECASE)
-        return code
+        return re.sub(r"(['`])(\d+)\1", self._unmask, self._rewrite_calls(code))
 
 
 def _type_name(cast: re.Match) -> str:
     return (cast[1] or cast[3]) + _TYPES[(cast[2] or cast[4]).lower()]
 
 
-def _date_field(extract: re.Match) -> str:
-    return _DATE_FIELDS[extract[1].lower()].format(extract[2].strip())
-
+def _with_null_order(code: str) -> str:
+    """Spell out that nulls sort as the largest values."""
 
-def _nulls_as_largest(order_by: re.Match) -> str:
-    def explicit(match: re.Match) -> str:
-        last_word = "".join(match[0].upper().split()[-1:])
+    def explicit(item: re.Match) -> str:
+        last_word = "".join(item[0].upper().split()[-1:])
         if last_word in ("FIRST", "LAST"):
-            return match[0]
-        return f"{match[0].rstrip()} NULLS {'FIRST' if last_word == 'DESC' else 'LAST'} "
+            return item[0]
+        return f"{item[0].rstrip()} NULLS {'FIRST' if last_word == 'DESC' else 'LAST'} "
+
+    def each_item(order_by: re.Match) -> str:
+        return order_by[1] + re.sub(_SORT_ITEM, explicit, order_by[2], flags=re.IGNORECASE)
 
-    return order_by[1] + re.sub(_SORT_ITEM, explicit, order_by[2], flags=re.IGNORECASE)
+    return re.sub(rf"(\bORDER\s+BY\b)({_SORT_ITEM}(?:,{_SORT_ITEM})*)", each_item, code, flags=re.IGNORECASE)

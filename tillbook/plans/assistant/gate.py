@@ -1,9 +1,9 @@
 """Running SQL that someone else wrote, if all it does is read the five analytics relations."""
 
 import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.assistant.dialect import Statement
+from tillbook.plans.assistant.dialect import Statement, Unsupported
 from tillbook.plans.gold.views import both_views, publish
 from tillbook.session import concurrently, side_session
 from tillbook.sources.folders import checkpoint, stage
@@ -31,11 +31,11 @@ _SETTINGS = {
     "spark.sql.variable.substitute": "false",
     "spark.sql.parser.escapedStringLiterals": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.ui.explainMode": "simple",
 }
-_FEW_ORDERS = 200_000
 _NO_RELATIONS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+_WHOLE_TYPES = ("byte", "short", "integer", "long")
+_AS_WHOLE = "bigint(/* as in PostgreSQL */"
 _OTHER_RELATION = f"Only these relations may be read: {', '.join(RELATIONS)}."
 
 CATEGORY_ATTACH_RATES = """
@@ -55,7 +55,7 @@ class Refused(ValueError):
     """A statement that the gate doesn't let run."""
 
 
-STATEMENT_ERRORS = (Refused, PySparkException, Py4JJavaError)
+STATEMENT_ERRORS = (Refused, Unsupported, PySparkException, Py4JJavaError)
 
 
 class Outcome(NamedTuple):
@@ -90,16 +90,51 @@ def _relations_read(plan: JavaObject) -> Iterator[str]:
     children, subqueries = plan.children(), plan.subqueries()
     if children.isEmpty() and kind not in _NO_RELATIONS:
         yield kind
-    for plans in (children, subqueries):
-        for index in range(plans.size()):
-            yield from _relations_read(plans.apply(index))
+    for inner in chain(_each(children), _each(subqueries)):
+        yield from _relations_read(inner)
+
+
+def _each(sequence: JavaObject) -> Iterator[JavaObject]:
+    return map(sequence.apply, range(sequence.size()))
+
+
+def _is_whole(operand: JavaObject) -> bool:
+    """True if PostgreSQL sees a whole number where Spark has added a cast. Its sums of bigint and EXTRACTs are not."""
+    if operand.nodeName() != "Cast" or not operand.isTagsEmpty():
+        return False
+    value = operand.child()
+    is_numeric = value.nodeName() == "Extract" or (
+        value.nodeName() == "AggregateExpression"
+        and value.aggregateFunction().nodeName() == "Sum"
+        and value.aggregateFunction().child().dataType().typeName() == "long"
+    )
+    return value.dataType().typeName() in _WHOLE_TYPES and not is_numeric
+
+
+def _whole_results(expression: JavaObject) -> Iterator[tuple[int, int]]:
+    kind = expression.nodeName()
+    if kind == "SubtractDates" or (kind == "Divide" and all(map(_is_whole, _each(expression.children())))):
+        origin = expression.origin()
+        if origin.startIndex().isDefined():
+            yield origin.startIndex().get(), origin.stopIndex().get() + 1
+    for child in _each(expression.children()):
+        yield from _whole_results(child)
+
+
+def _whole_in_postgres(plan: JavaObject) -> Iterator[tuple[int, int]]:
+    """Where the SQL text divides whole numbers or subtracts dates, which only the resolved types can tell."""
+    if plan.nodeName() != "View":
+        for expression in _each(plan.expressions()):
+            yield from _whole_results(expression)
+        for inner in chain(_each(plan.children()), _each(plan.subqueries())):
+            yield from _whole_in_postgres(inner)
 
 
 class SqlGate:
     """A session of its own that offers the five relations to statements in the dashboard's dialect.
 
-    A gate ``for_many`` statements joins the two views once up front. Over few orders it also has
-    Spark skip whole-stage compilation, which would take longer than running a statement does.
+    A gate ``for_many`` statements joins the two views once up front and stores them in the order of time, so that
+    each statement is spared the joins and one about some days skips the rest.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, for_many: bool = False):
@@ -107,43 +142,38 @@ class SqlGate:
         tables = {table: read_table(self.session, data_dir, table) for table in STORED_RELATIONS.values()}
         views = both_views(tables)
         if for_many:
-            views = dict(zip(views, concurrently(spark, *(partial(stage, view) for view in views.values()))))
-            if views["ai_orders"].count() < _FEW_ORDERS:
-                self.session.conf.set("spark.sql.codegen.wholeStage", "false")
+            in_time_order = views["ai_orders"].sort("created_at"), views["ai_order_items"].sort("order_created_at")
+            views = dict(zip(views, concurrently(spark, *(partial(stage, view) for view in in_time_order))))
         publish({name: tables[table] for name, table in STORED_RELATIONS.items()} | views)
 
-    def _admit(self, text: str, before: str = "", after: str = "", own_view: str | None = None) -> DataFrame:
-        statement = Statement(text)
-        _screen(statement)
-        # Spark runs commands as soon as it has parsed them, but in parentheses only a query can stand.
+    def _resolve(self, sql: str) -> DataFrame:
         try:
-            rows = self.session.sql(f"{before}(\n{statement.for_spark()}\n){after}")
+            rows = self.session.sql(sql)
         except AnalysisException as error:
             if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
                 raise Refused(_OTHER_RELATION) from None
             raise
-        read = set(_relations_read(rows._jdf.queryExecution().analyzed())) - {own_view}
+        read = set(_relations_read(rows._jdf.queryExecution().analyzed()))
         if read - set(RELATIONS):
             raise Refused(_OTHER_RELATION)
         if not read:
             raise Refused(f"A statement must read at least one of: {', '.join(RELATIONS)}.")
         return rows
 
-    def query(self, text: str) -> DataFrame:
-        """The statement's rows, not yet computed. Raises ``Refused``, or Spark's error if it is invalid."""
-        return self._admit(text)
-
-    def query_for_each(self, text: str, parameters: DataFrame) -> DataFrame:
-        """Run a statement that mentions the columns of ``parameters`` for each of its rows, as one plan.
+    def _with_whole_results(self, sql: str) -> DataFrame:
+        rows = self._resolve(sql)
+        for start, end in _whole_in_postgres(rows._jdf.queryExecution().analyzed()):
+            if not (sql[:start].endswith(_AS_WHOLE) and sql[end] == ")"):
+                return self._with_whole_results(f"{sql[:start]} {_AS_WHOLE}{sql[start:end]}){sql[end:]}")
+        return rows
 
-        Each result row is the struct ``result`` next to the parameters that gave it.
-        """
-        view = f"parameters_{uuid.uuid4().hex}"
-        parameters.createTempView(view)
-        try:
-            return self._admit(text, f"SELECT p.*, struct(r.*) AS result FROM {view} p, LATERAL ", " r", view)
-        finally:
-            self.session.catalog.dropTempView(view)
+    def query(self, text: str) -> DataFrame:
+        """The statement's rows, not yet computed. Raises ``Refused``, ``Unsupported`` or Spark's error."""
+        statement = Statement(text)
+        _screen(statement)
+        # Spark runs commands as soon as it has parsed them, but in parentheses only a query can stand.
+        sql = f"(\n{statement.for_spark()}\n)"
+        return self._with_whole_results(sql) if re.search("[-/]", statement.code) else self._resolve(sql)
 
     def submit(self, text: str) -> Outcome:
         """Run any text to the end. A refusal or a failure comes back as an error message."""

@@ -1,100 +1,122 @@
-"""Reading every question of a chat log in its context, and against the names of sites and items."""
+"""Reading every question of a chat log in its context, and against the names of the asker's sites and of items."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import record
+from tillbook.functions.basics import or_empty, record
+from tillbook.functions.clock import utc_date
 from tillbook.functions.menu_text import MINOR_WORDS
-from tillbook.operators.merging import latest
 from tillbook.operators.ranking import number_rows
+from tillbook.operators.rows import pin, spread
 from tillbook.plans.assistant import wording
 from tillbook.plans.chat.conversations import CONTEXT_MESSAGES
 from tillbook.plans.chat.intake import MESSAGE_ORDER
-from tillbook.sources.folders import checkpoint
+from tillbook.sources.folders import checkpoint, stage
 
-_NAMES_A_PLACE = r"\b(at|en|did) (the )?\p{Lu}\p{L}+ \p{Lu}"
-_NAMES_A_DISH = r"\b(Is|Are|is|are) the \p{Lu}.* (worth|selling)\b"
 _TURN = ["conversation_id", "turn_no"]
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"(?U)\w+"), 0)
+def dish_name(item_name: Column | str) -> Column:
+    """An item's name in lower case and without its size."""
+    return F.trim(F.substring_index(F.lower(item_name), " (", 1))
 
 
 def _ways_to_name(item_name: str) -> Column:
-    """An item's name without its size, and its endings: 'Smoky Prawn Skillet (Large)' is also a 'prawn skillet'."""
-    name = F.trim(F.substring_index(F.lower(item_name), " (", 1))
+    """An item's dish name and its endings: 'Smoky Prawn Skillet (Large)' is also a 'prawn skillet'."""
     two_or_more_words = rf" (?!(?:{'|'.join(MINOR_WORDS)}) )(?=(\S+ .+))"
-    return F.array_prepend(F.regexp_extract_all(name, F.lit(two_or_more_words), 1), name)
+    endings = F.regexp_extract_all(dish_name(item_name), F.lit(two_or_more_words), 1)
+    return F.array_prepend(endings, dish_name(item_name))
 
 
 def _known_names(locations: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lower-cased names of all sites and items, with their ``words``."""
-    sites = locations.select(F.lower(F.trim("name")).alias("name"), F.lit(True).alias("is_site"))
-    items = lines.select("item_name").distinct().select(F.explode(_ways_to_name("item_name")), F.lit(False))
-    return checkpoint(sites.union(items).distinct().withColumn("words", _words("name")).where(F.size("words") > 0))
+    """Each ``name`` of a site, with its ``owner``, or of a dish, and the ``phrase`` that a question has for it.
+
+    A dish such as 'Toast', whose name has only words of the vocabulary, cannot be asked about by name.
+    """
+    sites = locations.select(F.lower(F.trim("name")).alias("name"), F.col("account_id").alias("owner"))
+    dishes = lines.select("item_name").distinct().select(F.explode(_ways_to_name("item_name")), F.lit(None))
+    names = sites.union(dishes).distinct().withColumn("phrase", wording.plain_text("name"))
+    is_distinctive = F.col("owner").isNotNull() | (F.size(wording.phrases("phrase", "unread")) > 0)
+    return checkpoint(pin(names, usable=is_distinctive & (F.col("phrase") != "")).where("usable"))
 
 
 def _named_things(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``sites`` and the longest ``item`` name in each question, by joining its runs of words to the names."""
+    """The ``names`` in each question, longest first, found by joining its runs of words to the known ones."""
 
     def runs_from(_: Column, start: Column) -> Column:
         return F.transform("name_sizes", lambda size: F.array_join(F.slice("words", start + 1, size), " "))
 
-    name_sizes = names.agg(F.collect_set(F.size("words"))).scalar()
-    runs = questions.withColumns({"words": _words("text"), "name_sizes": name_sizes}).select(
-        "message_id", F.explode(F.array_distinct(F.flatten(F.transform("words", runs_from)))).alias("phrase")
-    )
-    is_site = F.col("is_site")
+    name_sizes = names.agg(F.collect_set(F.size(F.split("phrase", " ")))).scalar()
+    runs = pin(questions, words=F.split("text", " ")).withColumn("name_sizes", name_sizes)
+    runs = runs.withColumn("phrase", F.explode(F.array_distinct(F.flatten(F.transform("words", runs_from)))))
     # Spark's size estimates ignore how many runs a question has, so it must not choose to broadcast them.
-    phrases = names.withColumn("phrase", F.array_join("words", " ")).hint("merge")
-    return (
-        runs.join(phrases, "phrase")
-        .groupBy("message_id")
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_site, F.col("name")))).alias("sites"),
-            F.max(F.when(~is_site, F.struct(F.length("name"), "name")))["name"].alias("item"),
+    found = runs.select("message_id", "account_id", "phrase").join(names.hint("merge"), "phrase")
+    is_site = F.col("owner").isNotNull()
+    entry = record(length=F.length("phrase"), is_site=is_site, phrase=F.col("phrase"), name=F.col("name"))
+    own = found.where(~is_site | (F.col("owner") == F.col("account_id")))
+    return own.groupBy("message_id").agg(F.sort_array(F.collect_set(entry), asc=False).alias("names"))
+
+
+def _with_names_marked(text: Column, names: Column) -> Column:
+    """The ``text`` with a mark for each name, and the ``sites`` and ``dishes`` that aren't part of a longer name."""
+
+    def mark(state: Column, entry: Column) -> Column:
+        phrase = F.format_string(" %s ", entry["phrase"])
+        found = F.when(state["text"].contains(phrase), entry["name"])
+        return record(
+            text=F.replace(state["text"], phrase, F.lit(f" {wording.NAME_MARK} ")),
+            sites=F.array_compact(F.array_append(state["sites"], F.when(entry["is_site"], found))),
+            dishes=F.array_compact(F.array_append(state["dishes"], F.when(~entry["is_site"], found))),
         )
-    )
+
+    nothing = F.array().cast("array<string>")
+    start = record(text=F.format_string(" %s ", text), sites=nothing, dishes=nothing)
+    return F.ifnull(F.aggregate(names, start, mark), start)
 
 
 def _own_requests(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """Replace each question's text by what it asks on its ``own``, and whether it ``follows`` up or says ``thanks``."""
-    own = F.col("own")
-    says_something = F.to_json(own, {"ignoreNullFields": "true"}) != "{}"
-    unknown_site = F.col("content").rlike(_NAMES_A_PLACE) & own["sites"].isNull() & own["site_kinds"].isNull()
-    unknown_dish = F.col("content").rlike(_NAMES_A_DISH) & own["item"].isNull()
-    return (
-        questions.join(_named_things(questions, names), "message_id", "left")
-        .withColumn("own", wording.request(F.col("sites"), F.col("item")))
-        .withColumn("own", F.when(says_something & ~unknown_site & ~unknown_dish, own))
-        .withColumns({"follows": wording.says(wording.FOLLOW_UP), "thanks": wording.says(wording.THANKS)})
-        .drop("content", "text", "sites", "item")
+    """What each question asks on its ``own``, its ``unread`` words, and if it ``follows`` up or is ``thanks``."""
+    text, marked, said, asked = map(F.col, ("text", "marked", "said", "asked"))
+    rows = spread(stage(questions.join(_named_things(questions, names), "message_id", "left")))
+    rows = pin(rows, marked=_with_names_marked(text, F.col("names")))
+    rows = pin(rows, said=wording.all_phrases(marked["text"]))
+    rows = pin(rows, asked=wording.request(text, said, marked["sites"], marked["dishes"], utc_date("created_at")))
+    asks_nothing = F.to_json(asked, {"ignoreNullFields": "true"}).eqNullSafe("{}")
+    return rows.select(
+        *questions.drop("text").columns,
+        F.when(~asks_nothing, asked).alias("own"),
+        said["unread"].alias("unread"),
+        wording.follows_up(text).alias("follows"),
+        (asks_nothing & wording.says_thanks(text)).alias("thanks"),
     )
 
 
 def _with_context(read: DataFrame) -> DataFrame:
-    """Complete each follow-up from the last full question that is still in the assistant's context."""
-    own, turn = F.col("own"), F.col("turn_no")
-    offered = read.where(~F.col("follows") & own.isNotNull()).select(
+    """Apply each question to the request that the questions still in the assistant's context have built up."""
+    turn, kind = F.col("turn_no"), read.schema["own"].dataType
+
+    def apply(earlier: Column, question: Column) -> Column:
+        own = question["own"]
+        completed = record(**{name: F.ifnull(own[name], earlier[name]) for name in kind.names})
+        return F.when(~question["follows"], own).when(earlier.isNotNull() & own.isNotNull(), completed)
+
+    offered = read.where(~F.col("thanks")).select(
         "conversation_id",
-        F.explode(F.sequence(turn + 1, turn + CONTEXT_MESSAGES - 1)).alias("turn_no"),
-        turn.alias("asked_at"),
-        own.alias("earlier"),
+        F.explode(F.sequence(turn, turn + CONTEXT_MESSAGES - 1)).alias("turn_no"),
+        record(asked_at=turn, follows=F.col("follows"), own=F.col("own")).alias("question"),
     )
-    completed = record(**{name: F.ifnull(own[name], f"earlier.{name}") for name in read.schema["own"].dataType.names})
-    request = F.when(~F.col("follows"), own).when(F.col("earlier").isNotNull(), completed)
-    in_context = read.join(latest(offered, _TURN, ["asked_at"]), _TURN, "left")
-    return in_context.withColumn("request", request).drop("turn_no", "own", "follows", "asked_at", "earlier")
+    built_up = F.aggregate(F.sort_array(F.collect_list("question")), F.lit(None).cast(kind), apply)
+    contexts = offered.groupBy(*_TURN).agg(built_up.alias("request"))
+    request = F.when(~F.col("thanks"), F.col("request"))
+    return read.join(contexts, _TURN, "left").withColumn("request", request).drop("turn_no", "own", "follows")
 
 
 def read_questions(messages: DataFrame, locations: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every 'user' message with its ``request``, which is null if none is recognised, and whether it is ``thanks``.
+    """Every 'user' message with its ``request``, the ``unread`` words that prevent one, and whether it is ``thanks``.
 
-    A follow-up such as "same again, but only card payments" takes what it leaves open from an
-    earlier question. A question about an unknown site or dish is not recognised, rather than
-    answered for all of them.
+    A follow-up such as "same again, but only card payments" takes what it leaves open from the questions before it.
+    Another owner's site is as unknown as one that doesn't exist.
     """
-    turns = number_rows(messages, MESSAGE_ORDER, "turn_no", within="conversation_id")
-    questions = turns.where(F.col("role") == "user").withColumn("text", F.lower("content"))
-    return _with_context(checkpoint(_own_requests(questions, _known_names(locations, lines))))
+    turns = number_rows(messages, MESSAGE_ORDER, "turn_no", within="conversation_id").where(F.col("role") == "user")
+    questions = turns.withColumn("text", wording.plain_text(or_empty("content"))).drop("content", "role")
+    return _with_context(stage(_own_requests(spread(stage(questions)), _known_names(locations, lines))))

@@ -1,14 +1,16 @@
 -- uses: logged_statements
+-- DuckDB's own parser finds the names. It serialises only queries, so a DELETE is read as one.
 SELECT relations, count(*) AS message_count, count(DISTINCT account_id) AS account_count, max(created_at) AS last_used,
        list_has_all(['locations', 'orders', 'order_items', 'ai_orders', 'ai_order_items'], relations) AS all_offered
 FROM (
     SELECT *, list_sort(list_distinct([
-        name FOR name IN regexp_extract_all(code, '\b(?:from|join)\s+["`]?([a-z_][\w.]*)', 1)
-        IF NOT list_contains(regexp_extract_all(code, '(\w+)\s+as\s*\(', 1), name)
+        name FOR name IN regexp_extract_all(tree, '"table_name":"([^"]+)"', 1)
+        IF NOT list_contains(regexp_extract_all(tree, '"key":"([^"]+)"', 1), name)
     ])) AS relations
-    FROM (SELECT *, regexp_replace(lower(text), '''[^'']*''|--[^\n]*|\(\s*\w+\s+from\b|\bdistinct\s+from\b', ' ', 'g')
-                    AS code
-          FROM logged_statements)
+    FROM (
+        SELECT *, json_serialize_sql(replace(replace(lower(text), 'delete from', 'from'), '`', '"'))::VARCHAR AS tree
+        FROM logged_statements
+    )
 )
 WHERE len(relations) > 0
 GROUP BY relations

@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import first_label, named, or_zero
+from tillbook.functions.basics import choose, first_label, named, or_zero, record
 from tillbook.functions.json_values import VARIANT, string
 from tillbook.operators.merging import lookup
 from tillbook.operators.rows import pin, readable_documents
 from tillbook.plans.assistant.bulk import run_statements, statement_id
-from tillbook.plans.assistant.gate import RELATIONS, WRITE_KEYWORDS, SqlGate
+from tillbook.plans.assistant.dialect import COMMENT, LITERAL
+from tillbook.plans.assistant.gate import RELATIONS, WRITE_KEYWORDS
 from tillbook.plans.gold.views import METADATA_COLUMNS
 from tillbook.sources.folders import checkpoint
 from tillbook.sources.warehouse import Warehouse, read_table
 
 _SPACE = r"\p{IsWhite_Space}"
-# Literals, comments, and the uses of FROM that name no relation, as in EXTRACT(HOUR FROM ...).
-_NO_RELATION_HERE = r"'[^']*'|--[^\n]*|\(\s*\w+\s+from\b|\bdistinct\s+from\b"
+_NAME = r"""(?:\w+|"[^"]*"|`[^`]*`)"""
+# A function's name comes with its opening parenthesis.
+_TOKEN = rf"distinct\s+from\b|(?:from|join|lateral|select|where)\b|{_NAME}(?:\.{_NAME})*+\(?|[(),]"
+_AFTER_FROM = "where group order having window limit offset fetch union intersect except returning set".split()
 
 
 def logged_statements(messages: DataFrame) -> DataFrame:
@@ -64,12 +67,16 @@ def sql_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audited(spark, data_dir).select("message_id", "verdict", "keyword")
 
 
+def metadata_key_uses(messages: DataFrame) -> DataFrame:
+    """A row each time that a logged statement reads a ``metadata_key``."""
+    keys = F.regexp_extract_all("statement", F.lit(rf"(?i:metadata){_SPACE}*->>{_SPACE}*'(\w+)'"), 1)
+    return logged_statements(messages).withColumn("metadata_key", F.explode(keys))
+
+
 def sql_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metadata keys logged statements read, to decide which deserve a column in ``ai_orders``."""
-    keys = F.regexp_extract_all("statement", F.lit(rf"(?i:metadata){_SPACE}*->>{_SPACE}*'(\w+)'"), 1)
     return (
-        logged_statements(read_table(spark, data_dir, "chat_messages"))
-        .withColumn("metadata_key", F.explode(keys))
+        metadata_key_uses(read_table(spark, data_dir, "chat_messages"))
         .groupBy("metadata_key")
         .agg(
             *named(
@@ -83,17 +90,48 @@ def sql_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _names_read(code: Column) -> Column:
+    """The names that follow FROM, JOIN or a comma of a FROM clause.
+
+    The state has a letter per open parenthesis: s in a select list, f in a FROM clause, and - elsewhere, as in
+    EXTRACT(HOUR FROM ...).
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        clauses, expected, names = state["clauses"], state["expected"], state["names"]
+        inner, outer = F.left(clauses, F.lit(1)), F.substr(clauses, F.lit(2))
+
+        def then(clause: Column | str, rest: Column, expects: Column | bool, found: Column = names) -> Column:
+            return record(clauses=F.concat(F.lit(clause), rest), expected=F.lit(expects), names=found)
+
+        return choose(
+            [
+                (token == "(", then(F.when(expected, "f").otherwise("-"), clauses, expected)),
+                (token.endswith("("), then("-", clauses, False)),
+                (token == ")", then("", outer, False)),
+                (token.isin("select", "with", "values", "delete"), then("s", outer, False)),
+                ((token == "from") & (inner == "s") | (token == "join"), then("f", outer, True)),
+                (token == ",", then(inner, outer, inner == "f")),
+                (token.isin(*_AFTER_FROM) & (inner == "f"), then("-", outer, False)),
+                (token.isin("lateral", "only") | ~expected, state),
+            ]
+        ).otherwise(then(inner, outer, False, F.array_append(names, F.translate(token, '"`', ""))))
+
+    start = record(clauses=F.lit("-"), expected=F.lit(False), names=F.array().cast("array<string>"))
+    return F.aggregate(F.regexp_extract_all(code, F.lit(_TOKEN), 0), start, step)["names"]
+
+
 def sql_relation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which relations logged statements name together, to decide which joins deserve a view of their own.
 
     ``all_offered`` is false where owners ask for data that the gate doesn't offer.
     """
-    code = F.regexp_replace(F.lower("statement"), _NO_RELATION_HERE, " ")
-    read = F.regexp_extract_all("code", F.lit(r'\b(?:from|join)\s+["`]?([a-z_][\w.]*)'), 1)
-    defined = F.regexp_extract_all("code", F.lit(r"\b(\w+)\s+as\s*\("), 1)
+    code = F.regexp_replace(F.lower("statement"), f"{LITERAL}|{COMMENT}", " ")
+    defined = F.regexp_extract_all(code, F.lit(r'\b(\w+)"?\s*(?:\([\w\s,]*\))?\s+as\s*(?:materialized\s*)?\('), 1)
+    relations = F.sort_array(F.array_except(_names_read(code), defined))
     return (
-        pin(logged_statements(read_table(spark, data_dir, "chat_messages")), code=code)
-        .groupBy(F.sort_array(F.array_except(read, defined)).alias("relations"))
+        pin(logged_statements(read_table(spark, data_dir, "chat_messages")), relations=relations)
+        .groupBy("relations")
         .agg(
             F.count("*").alias("message_count"),
             F.count_distinct("account_id").alias("account_count"),
@@ -108,14 +146,15 @@ def replay_logged_sql(spark: SparkSession, data_dir: str, output_dir: str | None
     """Run every logged statement that the dashboard allowed, and tell per message how it went.
 
     ``status`` is 'ok' with a ``row_count``, 'not_allowed' by the dashboard's check, 'refused' by the
-    gate, or 'failed'. All result rows are written as JSON to ``replay_results``, by ``statement_id``.
+    gate, or 'failed'. All result rows are written as JSON to ``replay_results``, by ``statement_id``
+    and ``row_no``. A rerun with the same ``output_dir`` runs only the statements that are new for these tables.
     """
     logged = checkpoint(_audited(spark, data_dir).select("message_id", "statement", "verdict"))
     allowed = F.col("verdict") == "allowed"
-    results = run_statements(SqlGate(spark, data_dir, for_many=True), logged.where(allowed))
+    warehouse = Warehouse(spark, output_dir)
+    results = run_statements(logged.where(allowed), data_dir, f"{warehouse.root}/statement_results")
     outcomes = (
-        Warehouse(spark, output_dir)
-        .replace("replay_results", results)
+        warehouse.replace("replay_results", results)
         .groupBy("statement_id")
         .agg(*named(rows=F.count("row"), error=F.max("error")))
     )

@@ -1,6 +1,7 @@
-"""Writing a request as SQL in the dashboard's dialect, and choosing the chart for its result.
+"""Deciding how a request is answered, and stating that as SQL in the dashboard's dialect.
 
-A statement returns the columns ``value`` and, if it breaks that down, ``label`` and ``series``.
+A plan names a ``measure`` and the dimensions that its result's ``label`` and ``series`` stand for. Its statement reads
+only the asker's own locations, and returns the same rows that ``figures`` computes for all plans at once.
 """
 
 from collections.abc import Mapping
@@ -8,47 +9,49 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import choose, first_label
+from tillbook.functions.basics import choose, first_label, or_zero
 from tillbook.model import COMPLETED
+from tillbook.operators.rows import pin
+from tillbook.plans.assistant.wording import FILTERS
 from tillbook.plans.sales.products import BEVERAGE_WORDS
 
-DEFAULT_CHART_PLACES = 20
+WHOLE_CENTS = "^-?[0-9]{1,18}$"
+TIMELINES = ("hour", "weekday", "day", "week", "month", "period")
 
-# @ stands for the prefix of the order's columns: "order_" in the view of order lines, else nothing.
+_COMMISSION = f"CASE WHEN regexp_like(o.metadata->>'commission', '{WHOLE_CENTS}') THEN o.metadata->>'commission' END"
 _ORDER_MEASURES = {
     "revenue": "ROUND(SUM(total_amount) / 100.0, 2)",
+    "tax": "ROUND(SUM(tax_amount) / 100.0, 2)",
     "tips": "ROUND(SUM(tip_amount) / 100.0, 2)",
-    "average": "ROUND(AVG(total_amount) / 100.0, 2)",
+    "commission": f"ROUND(SUM(COALESCE(({_COMMISSION})::bigint, 0)) / 100.0, 2)",
+    "average": "ROUND(SUM(total_amount) / (100.0 * COUNT(*)), 2)",
     "orders": "COUNT(*)",
-    "peak_hour": "mode() WITHIN GROUP (ORDER BY EXTRACT(HOUR FROM created_at))",
+    "peak_hour": "mode() WITHIN GROUP (ORDER BY EXTRACT(HOUR FROM o.created_at))",
 }
-_LINE_MEASURES = {
-    "revenue": "ROUND(SUM(total_price) / 100.0, 2)",
-    "units": "SUM(quantity)",
-    "orders": "COUNT(DISTINCT order_id)",
-}
-_TIMELINES = {
-    "hour": "to_char(@created_at, 'HH24:00')",
-    "weekday": "EXTRACT(ISODOW FROM @created_at) || to_char(@created_at, ' Dy')",
-    "day": "DATE(@created_at)",
-    "week": "DATE(date_trunc('week', @created_at))",
-}
-_GROUPS = {
+_LINE_MEASURES = {"revenue": "ROUND(SUM(total_price) / 100.0, 2)", "units": "SUM(quantity)"}
+_DIMENSIONS = {
+    "hour": "to_char(o.created_at, 'HH24:00')",
+    "weekday": "to_char(o.created_at, 'ID Dy')",
+    "day": "DATE(o.created_at)",
+    "week": "DATE(date_trunc('week', o.created_at))",
+    "month": "to_char(o.created_at, 'YYYY-MM')",
     "item": "item_name",
     "category": "category",
-    "payment": "payment_type",
-    "channel": "source_name",
+    "payment": "o.metadata->>'payment_type'",
+    "channel": "o.source_name",
     "method": "fulfillment_method",
-    "site": "location_name",
+    "site": "l.name",
+    "city": "l.city",
 }
-# The groups that a request compares when it lists several values in the given field.
-_COMPARABLE = {"method": "methods", "channel": "channels", "site": "sites", "kind": "site_kinds"}
-_SITE = "lower(trim(location_name))"
-_DISH = "' ' || trim(split_part(lower(item_name), ' (', 1))"
+_ORDERS = "orders o JOIN locations l USING (location_id)"
+_IS_KIND = "l.name ILIKE '%' || {} || '%'"
+_IS_DISH = "right(' ' || trim(split_part(lower(item_name), ' (', 1)), length({}) + 1) = ' ' || {}"
 _IS_BEVERAGE = " OR ".join(f"category ILIKE '%{word}%'" for word in BEVERAGE_WORDS)
 _TITLES = {
     "revenue": "Revenue ($)",
+    "tax": "Tax ($)",
     "tips": "Tips ($)",
+    "commission": "Commission ($)",
     "average": "Average order value ($)",
     "orders": "Orders",
     "units": "Units sold",
@@ -56,9 +59,42 @@ _TITLES = {
 }
 
 
-def _by_name(options: Mapping[str, str], name: Column) -> Column:
-    prefix = F.when(F.col("on_lines"), "order_").otherwise("")
-    return F.replace(choose((name == key, text) for key, text in options.items()), F.lit("@"), prefix)
+def _plan(requests: DataFrame) -> DataFrame:
+    """The requests that the tables can answer, with their fields as columns and the choices that follow from them."""
+    by, measure, label_by, series_by = map(F.col, ("by", "measure", "label_by", "series_by"))
+
+    def several(*fields: str) -> Column:
+        return sum(or_zero(F.array_size(field)) for field in fields) > 1
+
+    rivals = {name: several(name) for name in (*FILTERS, "dish")} | {
+        "site": several("site", "kind") & F.col("site").isNotNull(),
+        "kind": several("kind") & F.col("site").isNull(),
+        "period": several("periods"),
+    }
+    dimensions = F.array_distinct(F.array_compact(F.array(by, *(F.when(rivals[name], name) for name in rivals))))
+    implied = F.when(F.col("figure.status").isNotNull(), "orders").otherwise("revenue")
+    rows = pin(
+        requests.select("answer_id", "account_id", "request.*", "request.layout.*"),
+        dimensions=dimensions,
+        label_by=F.get(dimensions, 0),
+        series_by=F.get(dimensions, 1),
+        measure=F.coalesce("figure.measure", "hint", implied),
+        status=F.ifnull("figure.status", F.lit(COMPLETED)),
+        ranked=F.col("rank").isNotNull(),
+    )
+    about_products = F.ifnull(by.isin("item", "category") | F.col("drinks"), F.lit(False)) | F.col("dish").isNotNull()
+    rows = pin(rows, on_lines=about_products | (measure == "units"))
+    real_days = F.forall("periods", lambda period: F.ifnull(period["first"] <= period["last"], F.lit(False)))
+    return rows.where(
+        (F.size("dimensions") <= 2)
+        & (~F.col("on_lines") | measure.isin(*_LINE_MEASURES))
+        & F.when(F.col("ranked"), label_by.isNotNull() & series_by.isNull()).otherwise(F.col("count").isNull())
+        & F.ifnull(real_days, F.lit(True))
+    ).drop("figure", "hint", "layout", "by", "dimensions")
+
+
+def _by_name(options: Mapping[str, str], name: str) -> Column:
+    return choose((F.col(name) == key, text) for key, text in options.items())
 
 
 def _text(template: str, *values: Column) -> Column:
@@ -68,136 +104,106 @@ def _text(template: str, *values: Column) -> Column:
 
 
 def _quoted(value: Column) -> Column:
-    return _text("'{}'", F.replace(value, F.lit("'"), F.lit("''")))
+    return _text("'{}'", F.replace(value.cast("string"), F.lit("'"), F.lit("''")))
 
 
-def _each(values: Column, template: str, separator: str) -> Column:
-    """The template once per value, which takes the place of every {}."""
-    filled = F.transform(values, lambda value: _text(template, *[value] * template.count("{}")))
+def _each(values: str, template: str, separator: str) -> Column:
+    """The template once per value, which takes the place of every {} as a literal."""
+    filled = F.transform(values, lambda value: _text(template, *[_quoted(value)] * template.count("{}")))
     return F.array_join(filled, separator)
 
 
-def _among(column: str, values: Column) -> Column:
-    return _text(f"{column} IN ({{}})", F.array_join(F.transform(values, _quoted), ", "))
-
-
-def _within(day: Column, period: Column) -> Column:
-    first, last = (period[end].cast("string") for end in ("first", "last"))
-    return (
-        F.when(first == last, _text("{} = '{}'", day, first))
-        .when(last.isNull(), _text("{} >= '{}'", day, first))
-        .otherwise(_text("{} BETWEEN '{}' AND '{}'", day, first, last))
+def _conditions(period: Column) -> Column:
+    at_sites = F.concat_ws(" OR ", _each("site", "lower(trim(l.name)) = {}", " OR "), _each("kind", _IS_KIND, " OR "))
+    return F.concat_ws(
+        " AND ",
+        _text("l.account_id = {} AND status = {}", _quoted(F.col("account_id")), _quoted(F.col("status"))),
+        _text("DATE(o.created_at) BETWEEN {} AND {}", _quoted(period["first"]), _quoted(period["last"])),
+        _text("({})", F.nullif(at_sites, F.lit(""))),
+        *(_text(f"{_DIMENSIONS[name]} IN ({{}})", _each(name, "{}", ", ")) for name in FILTERS),
+        *(_text(f"({_DIMENSIONS[name]} IN ({{}})) IS NOT TRUE", _each(f"not_{name}", "{}", ", ")) for name in FILTERS),
+        _text("({})", _each("dish", _IS_DISH, " OR ")),
+        F.when(F.col("drinks"), f"({_IS_BEVERAGE})"),
+        F.when(F.col("label_by") == "item", "item_name <> ''"),
+        F.when(F.col("label_by") == "payment", f"{_DIMENSIONS['payment']} IS NOT NULL"),
     )
 
 
-def _at_sites(sites: Column, kinds: Column) -> Column:
-    only_site = _text(f"{_SITE} = {{}}", _quoted(F.get(sites, 0)))
-    by_name = F.when(F.size(sites) == 1, only_site).otherwise(_among(_SITE, sites))
-    by_kind = _each(kinds, "location_name ILIKE '%{}%'", " OR ")
-    return F.coalesce(_text("({} OR {})", by_name, by_kind), _text("({})", by_kind), by_name)
-
+def _select(period: Column) -> Column:
+    def dimension(role: str) -> Column:
+        named_by_request = {
+            "period": _quoted(period["name"]),
+            "kind": _text("CASE {} END", _each("kind", f"WHEN {_IS_KIND} THEN {{}}", " ")),
+            "dish": _text("CASE {} END", _each("dish", f"WHEN {_IS_DISH} THEN {{}}", " ")),
+        }
+        return _by_name(named_by_request | _DIMENSIONS, role)
 
-def _conditions(request: Column) -> Column:
-    """The WHERE clause. A single day, site or item is compared with =, so that such statements share a template."""
     on_lines = F.col("on_lines")
-    status = F.when(on_lines, "order_status").otherwise("status")
-    day = F.when(on_lines, "DATE(order_created_at)").otherwise("DATE(created_at)")
-    ending = _text(" {}", request["item"])
-    paid = _among("payment_type", request["payments"])
+    value = F.when(on_lines, _by_name(_LINE_MEASURES, "measure")).otherwise(_by_name(_ORDER_MEASURES, "measure"))
+    keys = F.when(F.col("series_by").isNotNull(), "1, 2").when(F.col("label_by").isNotNull(), "1")
     return F.concat_ws(
-        " AND ",
-        _text("{} IN ('{}')", status, F.ifnull(request["status"], F.lit(COMPLETED))),
-        F.when(~F.col("cut_from_all_days"), _within(day, request["period"])),
-        _at_sites(request["sites"], request["site_kinds"]),
-        _among("fulfillment_method", request["methods"]),
-        _among("source_name", request["channels"]),
-        F.when(on_lines, _text("order_id IN (SELECT order_id FROM ai_orders WHERE {})", paid)).otherwise(paid),
-        _text(f"right({_DISH}, {{}}) = {{}}", F.length(ending).cast("string"), _quoted(ending)),
-        F.when(request["drinks"], f"({_IS_BEVERAGE})"),
-        F.when(F.col("label_by") == "item", "item_name <> ''"),
-        F.when(F.col("label_by") == "payment", "payment_type IS NOT NULL"),
+        " ",
+        F.lit("SELECT"),
+        _text("{} AS label,", dimension("label_by")),
+        _text("{} AS series,", dimension("series_by")),
+        _text(f"{{}} AS value FROM {_ORDERS}", value),
+        F.when(on_lines, "JOIN order_items i USING (order_id)"),
+        _text("WHERE {}", _conditions(period)),
+        _text("GROUP BY {}", keys),
     )
 
 
-def _layout(request: Column) -> dict[str, Column]:
-    """Which view answers a request, and what its labels and series stand for."""
-    breakdown = request["breakdown"]
-    about_products = breakdown.isin("item", "category") | request["item"].isNotNull() | request["drinks"]
-    several = first_label({group: F.size(request[field]) > 1 for group, field in _COMPARABLE.items()})
-    compared = several.when(request["sites"].isNotNull() & request["site_kinds"].isNotNull(), "site")
-    over_time = F.ifnull(breakdown.isin(*_TIMELINES), F.lit(False))
-    label_by = F.ifnull(breakdown, compared)
-    return {
-        "on_lines": F.ifnull(about_products | (request["measure"] == "units"), F.lit(False)),
-        "measure": F.when(request.isNotNull(), F.ifnull(request["measure"], F.lit("revenue"))),
-        "label_by": label_by,
-        "series_by": F.when(over_time, compared),
-        "cut_from_all_days": label_by.eqNullSafe("day") & request["period"].isNotNull(),
-        "places": F.when(label_by.isNotNull() & ~over_time, F.ifnull(request["count"], F.lit(DEFAULT_CHART_PLACES))),
-    }
+def each_period() -> Column:
+    """A plan's periods, or one null for all time."""
+    return F.ifnull("periods", F.array(F.get("periods", 0)))
 
 
-def _statement(request: Column) -> Column:
-    """A daily breakdown picks its period from an inner query over all days, which other periods can share."""
-    on_lines, measure, label_by, series_by = map(F.col, ("on_lines", "measure", "label_by", "series_by"))
-    value = F.when(on_lines, _by_name(_LINE_MEASURES, measure)).otherwise(_by_name(_ORDER_MEASURES, measure))
-    site_kind = _text("CASE {} END", _each(request["site_kinds"], "WHEN location_name ILIKE '%{}%' THEN '{}'", " "))
+def is_ordered_by_value() -> Column:
+    """True for rankings and for breakdowns that have no order of their own."""
+    return F.col("ranked") | (~F.col("label_by").isin(*TIMELINES) & F.col("series_by").isNull())
 
-    def grouping(name: Column) -> Column:
-        return F.when(name == "kind", site_kind).otherwise(_by_name(_TIMELINES | _GROUPS, name))
 
-    keys = F.when(series_by.isNotNull(), "1, 2").when(label_by.isNotNull(), "1")
-    totals = F.concat_ws(
-        " ",
-        F.lit("SELECT"),
-        _text("{} AS label,", grouping(label_by)),
-        _text("{} AS series,", grouping(series_by)),
-        _text("{} AS value FROM {}", value, F.when(on_lines, "ai_order_items").otherwise("ai_orders")),
-        _text("WHERE {}", _conditions(request)),
-        _text("GROUP BY {}", keys),
-    )
-    days = _text("WITH days AS ({}) SELECT * FROM days WHERE {}", totals, _within(F.lit("label"), request["period"]))
-    by_value = F.when(request["lowest"], "2 ASC, 1").otherwise("2 DESC, 1")
-    ranking = F.concat_ws(" LIMIT ", by_value, request["count"].cast("string"))
-    order = _text("ORDER BY {}", F.when(F.col("places").isNotNull(), ranking).otherwise(keys))
-    unordered = F.when(F.col("cut_from_all_days"), days).otherwise(totals)
-    return F.when(value.isNotNull(), F.concat_ws(" ", unordered, order))
+def _statement() -> Column:
+    by_value = F.when(F.col("rank") == "bottom", "2, 1").otherwise("2 DESC, 1")
+    order = F.when(is_ordered_by_value(), by_value).when(F.col("label_by").isNotNull(), "1")
+    selects = F.array_join(F.transform(each_period(), _select), " UNION ALL ")
+    return F.concat_ws(" ", selects, _text("ORDER BY {}", order), _text("LIMIT {}", F.col("count").cast("string")))
 
 
 def _chart_type() -> Column:
     measure, label_by, has_series = F.col("measure"), F.col("label_by"), F.col("series_by").isNotNull()
+    over_time = label_by.isin("day", "week", "month") & ~F.col("ranked")
     return first_label(
         {
             "card": label_by.isNull(),
-            "table": measure == "peak_hour",
-            "line-multi": label_by.isin("day", "week") & has_series,
-            "line": label_by.isin("day", "week"),
+            "line-multi": over_time & has_series,
             "bar-grouped": has_series,
-            "pie": label_by.isin("payment", "channel") & (measure != "average"),
+            "table": measure == "peak_hour",
+            "line": over_time,
+            "pie": label_by.isin("payment", "channel") & (measure != "average") & F.col("count").isNull(),
             "bar-horizontal": label_by == "item",
         }
     ).otherwise("bar")
 
 
-def _title(request: Column) -> Column:
-    ranking = _text("({} {})", F.when(request["lowest"], "bottom").otherwise("top"), F.col("places").cast("string"))
-    measure, breakdown = _by_name(_TITLES, F.col("measure")), _text("by {}", F.col("label_by"))
-    dish = _text("for {}", F.initcap(request["item"]))
-    return F.concat_ws(" ", measure, request["status"], dish, breakdown, ranking)
+def _title() -> Column:
+    """Says how the question was read, down to its days."""
+    days = F.transform("periods", lambda period: F.concat_ws(" to ", period["first"], period["last"]))
+    return F.concat_ws(
+        " ",
+        _by_name(_TITLES, "measure"),
+        F.nullif(F.col("status"), F.lit(COMPLETED)),
+        _text("for {}", F.initcap(F.array_join("dish", ", "))),
+        _text("by {}", F.col("label_by")),
+        _text("({} {})", F.col("rank"), F.col("count").cast("string")),
+        _text("from {}", F.array_join(days, " and ")),
+    )
 
 
-def write_statements(questions: DataFrame) -> DataFrame:
-    """Turn each ``request`` into a ``statement``, which is null if the views cannot answer it, and a chart's settings.
+def plan_answers(requests: DataFrame) -> DataFrame:
+    """A plan with its ``statement``, ``chart_type`` and ``title`` for each ``answer_id``'s ``request``.
 
-    A statement has a limit only if one was asked for. A breakdown that isn't over time is charted
-    as a ranking of so many ``places``, from the top or else the ``lowest`` ones.
+    There is none for a request that makes no sense for the tables, such as tax by item, a date that doesn't exist,
+    or a ranking of nothing.
     """
-    request = F.col("request")
-    return questions.withColumns(_layout(request)).select(
-        *questions.columns,
-        _statement(request).alias("statement"),
-        _chart_type().alias("chart_type"),
-        _title(request).alias("title"),
-        "places",
-        request["lowest"].alias("lowest"),
-    )
+    return _plan(requests).withColumns({"statement": _statement(), "chart_type": _chart_type(), "title": _title()})

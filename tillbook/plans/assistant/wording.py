@@ -1,6 +1,7 @@
-"""Keyword rules that read a question as a request for a measure, a breakdown and filters.
+"""The vocabulary by which a question is read as a request for a figure, a breakdown and filters.
 
-The expressions read the columns ``text``, the lower-cased question, and ``created_at``.
+A question is cut into known phrases, the longest kinds first. Any word that is left over makes it unclear, so that a
+question is never answered as if it were a simpler one.
 """
 
 from collections.abc import Mapping
@@ -8,119 +9,162 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import choose, first_label, present, record
-from tillbook.functions.clock import utc_date
+from tillbook.functions.basics import first_label, record
 from tillbook.model import SOURCES
+from tillbook.plans.assistant.dates import NUMBER, PERIOD, number_in, period_days
 
-# The wording that stands for each value of a request. Where a request holds one value, the first
-# that fits is taken.
+# Stands in a question's text for the name of a site or an item.
+NAME_MARK = "@"
+
+# The wording for each value of a request.
 _MEASURES = {
-    "peak_hour": r"(peak|busiest) hours? (for|at|of|by|per) (each |every )?(location|site)",
-    "average": r"average (order|ticket|check)|order value",
-    "tips": r"tips?\b|propinas?\b",
-    "units": r"selling|sellers?\b|units\b|worth its place",
-    "orders": r"how many|orders\b|voids?\b|cancellations?\b|popular|busiest|pedidos\b",
-    "revenue": r"revenue|sales\b|takings\b|how much|how did|vendimos\b|ventas\b",
+    "peak_hour": r"(?:peak|busiest) hours?",
+    "average": r"average (?:order|ticket|check)(?: value| size)?|order value",
+    "units": r"(?:how many |number of )?(?:units|quantity)|items sold|how many (?:items|dishes)",
+    "orders": r"order count|(?:number of|how many)(?= (?:\S+ ){0,3}(?:orders|voids|cancellations)\b)|(?<=about )orders",
+    "tax": r"(?:sales )?tax(?:es)?",
+    "tips": r"(?:guests )?tips?|propinas?",
+    "commission": r"commissions?(?: paid| did we pay)?",
+    "revenue": r"revenue|sales|takings|vendimos|ventas",
+}
+# These decide the figure only if none is named.
+_HINTS = {
+    "units": r"selling|sellers?|how many|worth its place(?: on the menu)?",
+    "revenue": r"how much|how did|cuánto",
+    "orders": r"orders|so many|popular|busiest|pedidos",
 }
 _BREAKDOWNS = {
-    "hour": r"hourly|(by|per) hour",
-    "weekday": r"weekdays?\b|days? of the week",
-    "day": r"daily|(by|per) day|over time|trend|(plot|graph|chart)\b.*\bsince\b",
-    "week": r"weekly|(by|per) week\b|still worth",
-    "item": r"(items?|dish(es)?|products?)\b",
-    "category": r"categor(y|ies)",
-    "payment": r"payment (method|type)",
-    "channel": r"channels?\b",
-    "site": r"(by|each|every|per|which|all|best|top) (\d+ )?(location|site)s?\b|why\b",
+    "hour": r"hourly|hours?(?: of (?:the )?day)?",
+    "weekday": r"weekdays?|days? of (?:the )?week",
+    "day": r"daily|days?|over time|trends?",
+    "week": r"weekly|weeks?",
+    "month": r"monthly|months?",
+    "item": r"items?|dish(?:es)?|products?",
+    "category": r"categor(?:y|ies)",
+    "payment": r"payment (?:method|type)s?",
+    "method": r"fulfill?ment(?: (?:method|type)s?)?",
+    "channel": r"channels?|sources?",
+    "city": r"city|cities",
+    "site": r"locations?|sites?",
+}
+_IMPLIED_BREAKDOWNS = {"week": r"worth its place", "day": r"\b(?:plot|graph)\b.*\bsince\b", "site": r"^why\b"}
+_STATUSES = {"voided": r"void(?:s|ed)?", "cancelled": r"cancell?(?:ed|ations?)", "deleted": r"deleted"}
+_RANKS = {"top": r"top|best|highest|most", "bottom": r"bottom|worst|lowest|least|fewest|stop(?= selling)"}
+FILTERS = {
+    "payment": {"CARD": r"cards?|tarjeta", "CASH": r"cash|efectivo", "WALLET": r"wallets?"},
+    "method": {"DELIVERY": r"deliver(?:y|ies)", "PICKUP": r"pick ?up|take ?(?:out|away)", "DINE_IN": r"dine ?in"},
+    "channel": {source: source for source in SOURCES},
 }
-_STATUSES = {"voided": r"void(s|ed)?\b", "cancelled": r"cancel", "deleted": r"deleted\b"}
-_PAYMENTS = {"CARD": r"cards?\b|tarjeta", "CASH": r"cash\b|efectivo", "WALLET": r"wallets?\b"}
-_METHODS = {"DELIVERY": r"deliver(y|ies)", "PICKUP": r"pick[ -]?up|take[ -]?(out|away)", "DINE_IN": r"dine[ -]?in\b"}
-_CHANNELS = {source: rf"(from|on|via|through|and|vs|versus|against|compare) {source}\b" for source in SOURCES}
-_SITE_KINDS = {
-    kind: rf"(^|(the|at|in|and|vs|versus|between|me|our|for|against|compare) ){kind}\b"
-    for kind in ("downtown", "airport", "mall", "university")
+_SITE_KINDS = {kind: f"{kind}s?" for kind in ("downtown", "airport", "mall", "university")}
+_FILLER = """
+    a about across again against all an and are at be between break bring brings but by came can chart collect collected
+    come compare could did do does down during each en every for from generates get give good gracias graph great had
+    has have hello helps hey hi how i in instead is it just list look make many me morning my need now of on one only
+    our per please plot question quick s same see sell should show so sold still take tell thank thanks that the there
+    through to total us versus via vs was we were what which why with you
+""".split()
+
+
+def _any_of(*wordings: Mapping[str, str]) -> str:
+    return f"(?:{'|'.join(pattern for wording in wordings for pattern in wording.values())})"
+
+
+_FILTER_VALUE = rf"(?:paid (?:by|in|with) )?{_any_of(*FILTERS.values())}\b(?: payments?)?"
+_NEGATION = r"excluding|without|not counting|leaving out|other than|except(?: for)?|apart from|all (?:\w+ ){0,2}but|not"
+_KINDS = {
+    "period": PERIOD,
+    "dropped": rf"(?:{_NEGATION}) {_FILTER_VALUE}(?: orders)?(?: (?:and |or )?{_FILTER_VALUE}(?: orders)?)*+",
+    "kept": _FILTER_VALUE,
+    "measure": _any_of(_MEASURES),
+    "hint": _any_of(_HINTS),
+    "status": _any_of(_STATUSES),
+    "site_kind": rf"{_any_of(_SITE_KINDS)}(?: (?:location|site)s?)?",
+    "drinks": r"(?:beverage|drink|bebida)s?",
+    "breakdown": rf"(?<!\bon )(?:{_any_of(_BREAKDOWNS)})",
+    "rank": _any_of(_RANKS),
+    "count": rf"(?<=top |best |worst |bottom |which |the ){NUMBER}",
+    "filler": "|".join([NAME_MARK, *_FILLER]),
+    "unread": r"\S+",
 }
-_MONTHS = "january february march april may june july august september october november december".split()
+_PHRASE = "|".join(rf"({pattern})(?!\S)" for pattern in _KINDS.values())
+_GREETINGS = r"(?:(?:hi|hello|hey|good morning|quick one) )*+"
+_FOLLOW_UP = rf"^{_GREETINGS}(?:same|again|and|but|now|only|just|\w+ about|break that)\b"
 
-FOLLOW_UP = r"^\W*(same|again|and|but|now|only|just|(what|how) about)\b"
-THANKS = r"thank|gracias"
 
+def plain_text(text: Column | str) -> Column:
+    """The words of a text in lower case, with one space between them. Only dates keep their hyphens."""
+    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\d{4}-\d\d-\d\d|\w+"), 0), " ")
 
-def says(pattern: str) -> Column:
-    """True when the pattern fits from the start of some word of the question."""
-    return F.col("text").rlike(rf"(?U)(?<!\w)(?:{pattern})")
 
+def phrases(text: Column | str, kind: str) -> Column:
+    """The distinct phrases of one kind in a plain text."""
+    found = F.regexp_extract_all(text, F.lit(_PHRASE), list(_KINDS).index(kind) + 1)
+    return F.array_distinct(F.array_remove(found, ""))
 
-def _first_said(wording: Mapping[str, str]) -> Column:
-    return first_label({value: says(pattern) for value, pattern in wording.items()})
 
+def all_phrases(text: Column | str) -> Column:
+    """A struct with the phrases of each kind that means something."""
+    return record(**{kind: phrases(text, kind) for kind in _KINDS if kind != "filler"})
 
-def _unless_empty(values: Column) -> Column:
-    return F.when(F.size(values) > 0, values)
 
+def follows_up(text: Column) -> Column:
+    """True for a question that changes an earlier one."""
+    return text.rlike(_FOLLOW_UP)
 
-def _all_said(wording: Mapping[str, str]) -> Column:
-    said = F.array(*(F.when(says(pattern), value) for value, pattern in wording.items()))
-    return _unless_empty(F.array_compact(said))
 
+def says_thanks(text: Column) -> Column:
+    """True for thanks, with or without a question."""
+    return text.rlike(r"\b(?:thanks?|gracias|that helps)\b")
 
-def _number(pattern: str) -> Column:
-    return present(F.regexp_extract("text", pattern, 1)).try_cast("int")
 
+def _unless_empty(values: Column) -> Column:
+    return F.when(F.size(values) > 0, values)
 
-def _days(first: Column, last: Column | None = None) -> Column:
-    return record(first=first, last=first if last is None else last)
 
+def _meanings(said: Column, wording: Mapping[str, str]) -> Column:
+    """The values whose wording is in any of the phrases; null if there is none."""
+    text = F.array_join(said, ", ")
+    meant = (F.when(text.rlike(rf"(?U)\b(?:{pattern})\b"), value) for value, pattern in wording.items())
+    return _unless_empty(F.array_compact(F.array(*meant)))
 
-def _period() -> Column:
-    """The first and last day that is meant, counted from the day of asking. The last is null if it is open."""
-    today = utc_date("created_at")
-    monday, first_of_month, new_year = (F.trunc(today, unit) for unit in ("week", "month", "year"))
 
-    written = F.regexp_extract_all("text", F.lit(r"\d{4}-\d\d-\d\d"), 0).try_cast("array<date>")
-    first_written, last_written = F.array_min(written), F.array_max(written)
-    month_names = "|".join(_MONTHS)
-    month = F.array_position(F.lit(_MONTHS), F.regexp_extract("text", rf"({month_names}) \d", 1)).cast("int")
-    day_of_month = _number(rf"(?:{month_names}|\bon the) (\d\d?)(?:st|nd|rd|th)?\b")
+def _each_meaning(said: Column, wording: Mapping[str, str], otherwise: str | None = None) -> Column:
+    def meaning(phrase: Column) -> Column:
+        fits = {value: phrase.rlike(f"^(?:{pattern})$") for value, pattern in wording.items()}
+        return first_label(fits).otherwise(otherwise)
 
-    def most_recent(month_start: Column, months_back: int) -> Column:
-        now, before = (F.date_add(F.add_months(month_start, -back), day_of_month - 1) for back in (0, months_back))
-        return _days(F.when(now <= today, now).otherwise(before))
+    return F.array_distinct(F.transform(said, meaning))
 
-    return choose(
-        [
-            ((first_written == last_written) & says("since|desde"), _days(first_written, F.lit(None))),
-            (first_written.isNotNull(), _days(first_written, last_written)),
-            ((month > 0) & day_of_month.isNotNull(), most_recent(F.add_months(new_year, month - 1), 12)),
-            (day_of_month.isNotNull(), most_recent(first_of_month, 1)),
-            (says(r"today|hoy\b"), _days(today)),
-            (says(r"yesterday|ayer\b"), _days(today - 1)),
-            (says("this week"), _days(monday, today)),
-            (says("last week"), _days(monday - 7, monday - 1)),
-            (says("this month"), _days(first_of_month, today)),
-            (says("last month"), _days(F.add_months(first_of_month, -1), first_of_month - 1)),
-            (says("first week"), _days(new_year, new_year + 6)),
-        ]
-    )
 
+def request(text: Column, said: Column, sites: Column, items: Column, today: Column) -> Column:
+    """What a question asks for, given ``all_phrases`` that it ``said`` and the names in it.
 
-def request(sites: Column, item: Column) -> Column:
-    """What a question that names these sites and this item asks for; a field is null if it doesn't say."""
-    count = _number(r"\b(?:top|best|worst|bottom|which) (\d{1,3})\b")
-    other_kinds = F.filter(_all_said(_SITE_KINDS), lambda kind: ~F.concat_ws(" ", sites).contains(kind))
-    return record(
-        measure=_first_said(_MEASURES),
-        breakdown=_first_said(_BREAKDOWNS),
-        count=F.ifnull(count, F.when(says(r"which (location|site|category|item|dish)\b"), 1)),
-        lowest=F.when(says(r"stop selling|worst|least\b|lowest|bottom"), True),
-        status=_first_said(_STATUSES),
-        payments=_all_said(_PAYMENTS),
-        methods=_all_said(_METHODS),
-        channels=_all_said(_CHANNELS),
-        sites=_unless_empty(sites),
-        site_kinds=_unless_empty(other_kinds),
-        item=item,
-        drinks=F.when(says(r"(beverage|drink|bebida)s?\b"), True),
-        period=_period(),
+    A field is null if the question doesn't say. The request is null if a word was not read, or if several figures,
+    breakdowns, statuses or rankings are asked for.
+    """
+    # The phrases 'number of' (orders) and 'stop' (selling) were known only by the words around them.
+    measures = _each_meaning(said["measure"], _MEASURES, otherwise="orders")
+    ranks = _each_meaning(said["rank"], _RANKS, otherwise="bottom")
+    breakdowns, statuses = _each_meaning(said["breakdown"], _BREAKDOWNS), _each_meaning(said["status"], _STATUSES)
+    implied = first_label({breakdown: text.rlike(pattern) for breakdown, pattern in _IMPLIED_BREAKDOWNS.items()})
+    only_one = (F.size(ranks) > 0) & F.exists(said["breakdown"], lambda phrase: ~phrase.rlike(r"s\b|ly$"))
+    layout = record(
+        by=F.ifnull(F.get(breakdowns, 0), implied),
+        count=F.ifnull(number_in(F.get(said["count"], 0)), F.when(only_one, 1)),
+        rank=F.get(ranks, 0),
+    )
+    figure = record(measure=F.get(measures, 0), status=F.get(statuses, 0))
+    asked = record(
+        figure=F.when(F.size(measures) + F.size(statuses) > 0, figure),
+        hint=F.get(_meanings(said["hint"], _HINTS), 0),
+        layout=F.when(F.coalesce(layout["by"], layout["rank"], F.get(said["count"], 0)).isNotNull(), layout),
+        periods=_unless_empty(F.sort_array(F.transform(said["period"], lambda phrase: period_days(phrase, today)))),
+        **{name: _meanings(said["kept"], wording) for name, wording in FILTERS.items()},
+        **{f"not_{name}": _meanings(said["dropped"], wording) for name, wording in FILTERS.items()},
+        site=_unless_empty(sites),
+        kind=_meanings(said["site_kind"], _SITE_KINDS),
+        dish=_unless_empty(items),
+        drinks=F.when(F.size(said["drinks"]) > 0, True),
     )
+    single = F.greatest(*map(F.size, (measures, breakdowns, statuses, ranks, said["count"]))) <= 1
+    return F.when(single & (F.size(said["unread"]) == 0), asked)

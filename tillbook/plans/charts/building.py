@@ -1,68 +1,97 @@
-"""Charts and one-sentence summaries from the rows that statements return.
+"""Chart documents: any result as the JSON that the dashboard stores and draws.
 
-A statement's rows have a ``value`` and, if it is broken down, a ``label`` and a ``series``.
+A document holds its settings and its data points in order. A chart with more than ``PAGE_POINTS`` points goes on in
+further documents with the same settings, so no point is left out and no row grows without bound.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_empty, or_zero, record
+from tillbook.functions.basics import or_empty, record
+from tillbook.operators.ranking import number_rows
+from tillbook.operators.rows import listed
+from tillbook.plans.charts.documents import CHART_TYPES, KEY_SETTINGS
+
+PAGE_POINTS = 10_000
+
+# The roles that each type of chart needs a column for. A card may also have a ``change``.
+_NEEDED_ROLES = {
+    **dict.fromkeys(("bar", "bar-horizontal", "line"), ("xAxis", "yAxis")),
+    **dict.fromkeys(("bar-grouped", "line-multi"), ("xAxis", "series")),
+    "pie": ("nameKey", "valueKey"),
+    "card": ("label", "value"),
+    "table": ("columns",),
+}
+_CARD_ROLES = ("label", "value", "change")
 
-_ONLY_SERIES = "value"
+Roles = Mapping[str, str | Sequence[str]]
 
 
-def gather_points(cells: DataFrame, chart: str) -> DataFrame:
-    """Per value of the column ``chart``, its ``points`` by label, each with a value per series and their total.
+def settings_json(**settings: Column) -> Column:
+    """A document without its data. Null settings are left out."""
+    return F.to_json(record(**settings), {"ignoreNullFields": "true"})
 
-    A chart is one document, so its cells must be bounded, by a ranking's places or by the calendar.
+
+def paged_documents(charts: DataFrame, points: DataFrame, key: str, page_points: int = PAGE_POINTS) -> DataFrame:
+    """Add to each chart, which has a ``key`` and ``settings``, a ``page`` number and a ``document`` per page.
+
+    ``points`` has the ``key``, a ``point_no`` from 1 and the ``point`` as JSON. A chart without points has one page.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("point_no", "point")))["point"]
+    numbered = points.withColumn("page", F.ceil(F.col("point_no") / page_points)).repartition(key, "page")
+    pages = charts.join(numbered.groupBy(key, "page").agg(F.concat_ws(",", in_order).alias("data")), key, "left")
+    unclosed = F.substr("settings", F.lit(1), F.length("settings") - 1)
+    document = F.concat(unclosed, F.lit(',"page":'), "page", F.lit(',"data":['), or_empty("data"), F.lit("]}"))
+    return pages.fillna(1, ["page"]).withColumn("document", document).drop("data")
+
+
+def _check(result: DataFrame, chart_type: str, roles: Roles, other_columns: Sequence[str]) -> None:
+    if chart_type not in CHART_TYPES:
+        raise ValueError(f"Unknown chart type {chart_type!r}; expected one of {', '.join(CHART_TYPES)}.")
+    needed = _NEEDED_ROLES[chart_type]
+    if set(roles) - ({"change"} if chart_type == "card" else set()) != set(needed):
+        raise ValueError(f"A {chart_type} chart takes the roles {', '.join(needed)}; got {', '.join(roles)}.")
+    used = [name for names in roles.values() for name in ([names] if isinstance(names, str) else names)]
+    if absent := [name for name in (*used, *other_columns) if name not in result.columns]:
+        raise ValueError(f"The result has no column {absent[0]!r}; it has {', '.join(result.columns)}.")
+
+
+def _setting(result: DataFrame, role: str, names: str | Sequence[str]) -> Column:
+    if role in _CARD_ROLES:
+        return F.col("row")[names]
+    if role == "columns":
+        labels = {name: result.schema[name].metadata.get("label", name) for name in names}
+        return F.array(*(record(key=F.lit(name), label=F.lit(label)) for name, label in labels.items()))
+    return F.lit(names if role in KEY_SETTINGS else list(names))
+
+
+def build_documents(
+    result: DataFrame,
+    chart_type: str,
+    title: str,
+    roles: Roles,
+    subject: str | None = None,
+    order: Sequence[str] = (),
+    page_points: int = PAGE_POINTS,
+) -> DataFrame:
+    """A result as rows of ``chart_type``, ``subject``, ``page`` and ``document``; every row becomes a data point.
+
+    ``roles`` maps the type's settings, such as xAxis or series, to columns; a card shows its first point's values.
+    There is a chart per value of the column ``subject``, or else one, which has no data if the result is empty.
+    Points are sorted by ``order``, by default the axis or name. An unknown type or column raises ``ValueError``.
     """
-    entry = record(series=F.ifnull("series", F.lit(_ONLY_SERIES)), value=F.col("value"))
-    return (
-        cells.groupBy(chart, or_empty("label").alias("label"))
-        .agg(F.round(F.sum("value"), 2).alias("total"), F.sort_array(F.collect_list(entry)).alias("entries"))
-        .groupBy(chart)
-        .agg(F.sort_array(F.collect_list(F.struct("label", "total", "entries"))).alias("points"))
-    )
-
-
-def highest_first(points: Column) -> Column:
-    """The points in the order of a ranking."""
-    return F.array_sort(points, lambda left, right: F.signum(right["total"] - left["total"]).cast("int"))
-
-
-def chart_document(kind: Column, title: Column, points: Column) -> Column:
-    """A chart with the settings that its type needs; the others are null. A missing series value is 0."""
-    series = F.sort_array(F.array_distinct(F.flatten(points["entries"])["series"]))
-    single, has_axes = F.array_contains(series, _ONLY_SERIES), kind.rlike("^(bar|line)")
-
-    def data_point(point: Column) -> Column:
-        values = F.transform(series, lambda name: or_zero(F.map_from_entries(point["entries"])[name]).cast("variant"))
-        label = point["label"].cast("variant")
-        return F.map_from_arrays(F.array_prepend(series, "label"), F.concat(F.array(label), values))
-
-    columns = F.array(record(key=F.lit("label"), label=F.lit("Name")), record(key=F.lit(_ONLY_SERIES), label=title))
-    return record(
-        type=kind,
-        title=title,
-        data=F.transform(points, data_point),
-        xAxis=F.when(has_axes, "label"),
-        yAxis=F.when(has_axes & single, _ONLY_SERIES),
-        series=F.when(~single, series),
-        nameKey=F.when(kind == "pie", "label"),
-        valueKey=F.when(kind == "pie", _ONLY_SERIES),
-        value=F.when(kind == "card", points[0]["total"]),
-        label=F.when(kind == "card", title),
-        columns=F.when(kind == "table", columns),
-    )
-
-
-def summary(title: Column, points: Column) -> Column:
-    """A Markdown sentence that names the only point, or the highest and the lowest."""
-
-    def spoken(place: int) -> Column:
-        point = F.element_at(highest_first(points), place)
-        number = F.call_function("format_number", point["total"], F.lit("#,##0.##"))
-        return F.trim(F.format_string("%s **%s**", point["label"], number))
-
-    several = F.format_string("%s ranges from %s down to %s.", title, spoken(1), spoken(-1))
-    return F.when(F.size(points) > 1, several).otherwise(F.format_string("%s: %s.", title, spoken(1)))
+    _check(result, chart_type, roles, [*order, *filter(None, [subject])])
+    order = order or [roles[role] for role in ("xAxis", "nameKey") if role in roles]
+    owner = or_empty(F.col(subject).cast("string")) if subject else F.lit("")
+    rows = result.select(owner.alias("subject"), F.struct("*").alias("row"))
+    rows = rows.withColumn("point", F.to_json("row", {"ignoreNullFields": "false", "timeZone": "UTC"}))
+    points = number_rows(rows, [*(F.col("row")[name] for name in order), "point"], "point_no", within="subject")
+    charts = points.where(F.col("point_no") == 1)
+    if not subject:
+        charts = listed(result.sparkSession, "subject", [""]).join(charts, "subject", "left")
+    settings = {role: _setting(result, role, names) for role, names in roles.items()}
+    charts = charts.withColumn("settings", settings_json(type=F.lit(chart_type), title=F.lit(title), **settings))
+    documents = paged_documents(charts.select("subject", "settings"), points, "subject", page_points)
+    return documents.select(F.lit(chart_type).alias("chart_type"), "subject", "page", "document")
