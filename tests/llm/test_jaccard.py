@@ -59,11 +59,12 @@ def test_groups_equal_brute_force(spark, tiny_tiles):
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored_on_odd_rows(spark):
-    eight = prose(5, 8)
-    rows = [(7, f"{LONG_TEXT} more"), (8, "A\tB"), (9, "É"), (10, "é"), (11, text_of(eight)), (12, text_of(eight, ["x"]))]
+    eight = text_of(prose(5, 8))
+    rows = [(7, f"{LONG_TEXT} more"), (8, "A\tB"), (9, "É"), (10, "é"), (11, eight), (12, f"{eight} nine")]
     found = keyed(similar_groups(documents(spark, ODD_ROWS + rows)), "doc_id", "n_shingles", "component_id")
     alone = {1: 0, 2: 0, 3: 0, 4: 59_996, 5: 1, 6: 1, 9: 1, 10: 1, 11: 4}
-    assert found == {doc_id: (size, doc_id) for doc_id, size in alone.items()} | {7: (59_997, 4), 8: (1, 5), 12: (5, 11)}
+    linked = {7: (59_997, 4), 8: (1, 5), 12: (5, 11)}
+    assert found == {doc_id: (size, doc_id) for doc_id, size in alone.items()} | linked
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):

@@ -1,12 +1,13 @@
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_DOCUMENTS, ODD_ROWS, documents, prose, text_of
 from tests.support import assert_same_rows, dicts
+from tillbook.llm import tokens
 from tillbook.llm.packing import CutCosts, cheapest_cuts, pack_in_order
 from tillbook.llm.tokens import Vocabulary
 
@@ -32,7 +33,8 @@ def test_the_plan_is_as_cheap_as_the_best_of_all_plans(steps):
 
 
 def test_sequences_hold_every_token_once_and_in_order(spark, vocabulary, plain_ids):
-    more = {doc_id * 700: text_of(prose(doc_id, doc_id % 90), ["end."] * 3) for doc_id in range(-40, 200)} | {7: AWKWARD}
+    more = {doc_id * 700: text_of(prose(doc_id, doc_id % 90), ["end."] * 3) for doc_id in range(-40, 200)}
+    more[7] = AWKWARD
     texts = ODD_DOCUMENTS | more
     docs = documents(spark, [*ODD_ROWS, *more.items()])
     packed = pack_in_order(docs, vocabulary, capacity=300, block_bytes=9000)
@@ -68,3 +70,10 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
 
 def test_no_documents(spark, vocabulary):
     assert pack_in_order(documents(spark, []), vocabulary).isEmpty()
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(st.sampled_from(f"{AWKWARD} ,.'<sAÀÿß×") | st.characters(codec="utf-8")), min_size=1))
+def test_tokenising_word_by_word_gives_the_tokenizers_own_ids(vocabulary, plain_ids, texts):
+    encoded = tokens._encoder(vocabulary).encode([(0, text.encode()) for text in texts])
+    assert [doc.ids.tolist() for doc in encoded] == list(map(plain_ids, texts))

@@ -13,7 +13,8 @@ def data_folder(folder, docs, trusted: list[int], items: list[str]) -> str:
     whole = pa.int64()
     labels = {"doc_id": pa.array(trusted, whole), "quality": pa.array([1] * len(trusted), whole)}
     benchmark = {"item_id": pa.array(range(len(items)), whole), "text": pa.array(items, pa.string())}
-    for name, table in {"documents": docs.toArrow(), "labels": pa.table(labels), "benchmark": pa.table(benchmark)}.items():
+    tables = {"documents": docs.toArrow(), "labels": pa.table(labels), "benchmark": pa.table(benchmark)}
+    for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 

@@ -57,7 +57,8 @@ def test_only_whole_windows_of_earlier_documents_count_and_the_layout_stays(spar
 
 
 def test_odd_rows(spark):
-    found = keyed(remove_repeats(documents(spark, [*ODD_ROWS, (7, f"new {LONG_TEXT}")])), "doc_id", "n_words", "n_removed")
+    docs = documents(spark, [*ODD_ROWS, (7, f"new {LONG_TEXT}")])
+    found = keyed(remove_repeats(docs), "doc_id", "n_words", "n_removed")
     assert found == {doc_id: (len(text.split()), 0) for doc_id, text in ODD_DOCUMENTS.items()} | {7: (60_001, 60_000)}
 
 

@@ -79,7 +79,8 @@ def test_a_lookup_reads_only_the_blocks_of_its_key(spark, rows, tmp_path, settin
                 if not first <= b"com,example,hot)/" <= last:
                     blocks.seek(int(offset))
                     blocks.write(bytes(int(length)))
-    found = find_captures(urls(spark, "https://WWW.hot.example.com:443", "hot.example.com/", "zz.zz", None), str(tmp_path))
+    wanted = urls(spark, "https://WWW.hot.example.com:443", "hot.example.com/", "zz.zz", None)
+    found = find_captures(wanted, str(tmp_path))
     assert sorted(row["page_id"] for row in dicts(found)) == list(range(100, 140))
 
 

@@ -37,7 +37,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     high, low = F.xxhash64("position", "digest").cast("decimal(19,0)"), F.hash("position", "digest")
     terms = numbered.withColumn("term", high * 2**32 + low)
     rolled = sum_before(terms, ["position"], "term", "before", within="conv_id")
-    return checkpoint(rolled.select(*_TURN_KEY, "position", "before", (F.col("before") + F.col("term")).alias("through")))
+    return checkpoint(rolled.withColumn("through", F.col("before") + F.col("term")).drop("term"))
 
 
 def collapse_snapshots(logs: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def collapse_snapshots(logs: DataFrame) -> DataFrame:
     distinct = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = checkpoint(hashed.where(F.col("position") > 1).select(F.col("before").alias("hash")).distinct())
     kept = hashed.join(checkpoint(distinct.join(continued, "hash", "anti")), "conv_id")
-    return kept.join(turns.dropDuplicates(_TURN_KEY), _TURN_KEY).select("conv_id", "position", "role", "text", "n_copies")
+    worded = kept.join(turns.dropDuplicates(_TURN_KEY), _TURN_KEY)
+    return worded.select("conv_id", "position", "role", "text", "n_copies")
 
 
 def render_chats(turns: DataFrame, turn_format: str = TURN_FORMAT, part_turns: int = 256) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_empty, or_zero, record, using
+from tillbook.functions.basics import named, or_empty, or_zero, record, using
 from tillbook.llm.corpus import words_of
 from tillbook.operators.rows import pin, spread
 
@@ -32,7 +32,8 @@ def _ngram_buckets(text: Column | str, buckets: int) -> Column:
     tokens = F.regexp_extract_all(or_empty(text), F.lit(_WORD_OR_PUNCTUATION), 0)
 
     def singles_and_pairs(hashes: Column) -> Column:
-        pairs = F.transform(F.slice(hashes, 2, F.size(hashes)), lambda last, at: F.pmod(F.hash(hashes[at], last), buckets))
+        seconds = F.slice(hashes, 2, F.size(hashes))
+        pairs = F.transform(seconds, lambda second, at: F.pmod(F.hash(hashes[at], second), buckets))
         return F.concat(F.transform(hashes, lambda token: F.pmod(token, buckets)), pairs)
 
     return using(F.transform(tokens, lambda token: F.hash(token)), singles_and_pairs)
@@ -68,8 +69,8 @@ def fit_likelihood_ratio(
         bucket = F.explode(_ngram_buckets("text", buckets)).alias("bucket")
         return spread(docs.select("text")).select(bucket, F.lit(is_trusted).alias("is_trusted"))
 
-    both = ngrams(raw, False).union(ngrams(trusted, True)).groupBy("bucket")
-    counts = both.agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw")).collect()
+    totals = named(trusted=F.count_if("is_trusted"), raw=F.count_if(~F.col("is_trusted")))
+    counts = ngrams(raw, False).union(ngrams(trusted, True)).groupBy("bucket").agg(*totals).collect()
     trusted_total, raw_total = sum(row.trusted for row in counts), sum(row.raw for row in counts)
     log_ratios = [0] * buckets
     for row in counts if raw_total else ():
@@ -82,7 +83,7 @@ def _starts_of_repeats(windows: Column) -> Column:
     """In order, the positions of the values that occur more than once."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, at: own["key"].isin(*(F.get(ordered, at + side)["key"] for side in (-1, 1))))
+        return F.filter(ordered, lambda own, at: own.key.isin(F.get(ordered, at - 1).key, F.get(ordered, at + 1).key))
 
     numbered = F.transform(windows, lambda key, at: record(key=key, start=at))
     return F.sort_array(using(F.sort_array(numbered), with_equal_neighbour)["start"])

@@ -49,7 +49,7 @@ class Shard(NamedTuple):
 
 
 class _FreeRoom:
-    """Open sequences by their free room. Leaf r of the tree is r while some sequence has that room; nodes are maxima."""
+    """Open sequences by their free room. Leaf r is r while some sequence has that room; inner nodes are maxima."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
@@ -90,9 +90,8 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]
 
 
 def _packed(run: list[Encoded], capacity: int, pad_id: int) -> Shard:
-    segments = [
-        (doc.doc_id, start, doc.ids[start : start + capacity]) for doc in run for start in range(0, len(doc.ids), capacity)
-    ]
+    splits = ((doc, start) for doc in run for start in range(0, len(doc.ids), capacity))
+    segments = [(doc.doc_id, start, doc.ids[start : start + capacity]) for doc, start in splits]
     rows = best_fit_decreasing([len(ids) for *_, ids in segments], capacity)
     narrow = max(pad_id, *(doc.ids.max() for doc in run)) < 1 << 16
     matrix = np.full((len(rows), capacity), pad_id, "<u2" if narrow else ID_TYPE)

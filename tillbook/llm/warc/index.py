@@ -30,7 +30,7 @@ _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::
 
 
 def url_key(url: Column | str) -> Column:
-    """The key under which a site's pages sort together: 'http://www.Blog.Example.com/a?y&x' is 'com,example,blog)/a?x&y'.
+    """A key that sorts a site's pages together: 'http://www.Blog.Example.com/a?y&x' is 'com,example,blog)/a?x&y'.
 
     Case, scheme, user, a leading 'www', default ports, the fragment and the order of query arguments don't count.
     """
