@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
@@ -15,6 +15,9 @@ from tillbook.commands import COMMANDS
 from tillbook.entry_points import ENTRY_POINTS
 from tillbook.session import build_session
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+SALES_COMMANDS = {**COMMANDS, **ENTRY_POINTS}
+
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -47,18 +50,18 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
     output.add_argument("--save", metavar="PATH", help="write every row as Parquet to a new folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per command and entry point."""
+def build_parser(offered: Commands = SALES_COMMANDS) -> argparse.ArgumentParser:
+    """A parser with one subcommand per function."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Unify and analyse restaurant sales on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**COMMANDS, **ENTRY_POINTS}.items():
+    for name, function in offered.items():
         _add_command(commands, name, function)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Commands = SALES_COMMANDS) -> int:
     """Run one command and return the exit status."""
-    parameters = vars(build_parser().parse_args(arguments))
+    parameters = vars(build_parser(offered).parse_args(arguments))
     function, preview, as_json, path = (parameters.pop(name) for name in ("function", "show", "json", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
