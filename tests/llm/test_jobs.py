@@ -1,9 +1,12 @@
+import json
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tillbook import plain_sql
+from tillbook.cli import main
 from tillbook.llm import jobs
 
 
@@ -23,3 +26,8 @@ def test_sequences_have_little_padding(spark, sample_dir, job):
     lengths = job(spark, sample_dir).groupBy("sequence_id").agg(F.sum("length").alias("length"))
     longest, mean = lengths.agg(F.max("length"), F.avg("length")).first()
     assert 0.98 * 4096 < mean <= longest <= 4096
+
+
+def test_the_jobs_are_commands(spark, samples, capsys):
+    assert main(["maximal_chats", str(samples / "sf0.001"), "--json"], jobs.JOBS) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[0])["rendered"].startswith("<|im_start|>")

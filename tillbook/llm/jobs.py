@@ -93,3 +93,20 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents by chains of at least 80 percent Jaccard similarity on five-word shingles."""
     return jaccard.similar_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        document_languages,
+        token_shards,
+        packed_sequences,
+        benchmark_contamination,
+        maximal_chats,
+        document_quality,
+        repeated_passages,
+        archived_pages,
+        near_duplicate_groups,
+    )
+}
