@@ -18,11 +18,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_zero, record, using
-from tillbook.llm.corpus import id_and_bytes, one_row_per_id, words_of
+from tillbook.functions.basics import record, using
+from tillbook.llm.corpus import id_and_bytes, one_row_per_id, split_by_ids, words_of
 from tillbook.llm.hashing import over_windows, word_hashes
 from tillbook.llm.tasks import map_rows, unnest
-from tillbook.operators.merging import lookup
 from tillbook.operators.rows import spread
 from tillbook.sources.folders import Stage, scratch, stage
 
@@ -70,15 +69,22 @@ def _extend(window: int, shorter: int, length: int, doc_id: int, text: bytes, *p
     yield _probes(doc_id, word_hashes(text.split()), length, windows, starts)
 
 
-def _repeated(probes: DataFrame, step: Stage, with_earliest: bool) -> DataFrame:
+def _repeated(probes: DataFrame, keep: Stage, with_earliest: bool) -> DataFrame:
     """Per document, its probes that occur in another one too: in any other, or only in an earlier one."""
-    probes = step(unnest(probes))
-    holders = probes.groupBy(_KEY).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    repeated = lookup(probes, holders.where(F.col("earliest") < F.col("latest")), _KEY)
-    if not with_earliest:
-        repeated = repeated.where(F.col("doc_id") > F.col("earliest"))
-    in_order = F.sort_array(F.collect_list(F.struct("first", "last", "start"))).alias("probes")
-    return repeated.groupBy("doc_id").agg(in_order).select("doc_id", "probes.start", "probes.first", "probes.last")
+    with scratch(probes.sparkSession) as step:
+        probes = step(unnest(probes))
+        holders = probes.groupBy(_KEY).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+        repeated = probes.join(step(holders.where(F.col("earliest") < F.col("latest")).drop("latest")), _KEY)
+        if not with_earliest:
+            repeated = repeated.where(F.col("doc_id") > F.col("earliest"))
+        in_order = F.sort_array(F.collect_list(F.struct("first", "last", "start"))).alias("own")
+        return keep(repeated.groupBy("doc_id").agg(in_order).select("doc_id", "own.start", "own.first", "own.last"))
+
+
+def _later_copies(texts: DataFrame, step: Stage) -> DataFrame:
+    """The ids of the texts that a document with a smaller id has as a whole."""
+    digests = step(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    return digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "doc_id", "anti")
 
 
 def _spans(window: int) -> Column:
@@ -93,15 +99,13 @@ def _repeated_spans(texts: DataFrame, window: int, seed_length: int) -> DataFram
     lengths = level_lengths(window, seed_length)
     with scratch(texts.sparkSession) as step:
         seeds = map_rows(spread(texts), partial(_seed, window, lengths[0]), _PROBES)
-        suspects = step(texts.join(step(_repeated(seeds, step, with_earliest=True)), "doc_id"))
+        survivors = _repeated(seeds, step, with_earliest=True)
         # A later copy of a whole text loses all its windows and is nobody's earliest holder, so it skips the levels.
-        first_copies = step(suspects.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-        copies = suspects.drop("text").join(first_copies, "doc_id", "anti")
-        survivors = suspects.drop("text").join(first_copies, "doc_id", "semi")
+        copies, survivors = split_by_ids(survivors, _later_copies(texts, step))
         for shorter, length in pairwise(lengths):
-            candidates = suspects.select("doc_id", "text").join(survivors, "doc_id")
-            probes = map_rows(candidates, partial(_extend, window, shorter, length), _PROBES)
-            survivors = step(_repeated(probes, step, with_earliest=length < window))
+            suspects, _ = split_by_ids(texts, survivors)
+            probes = map_rows(suspects.join(survivors, "doc_id"), partial(_extend, window, shorter, length), _PROBES)
+            survivors = _repeated(probes, step, with_earliest=length < window)
             if survivors.isEmpty():
                 break
         return stage(survivors.unionByName(copies).select("doc_id", _spans(window).alias("spans")))
@@ -125,17 +129,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, seed_length: int = 13) ->
     are left out, and rows that share one are a single document.
 
     Returns per document ``doc_id``, its former ``n_words``, ``n_removed``, the removed ``spans`` (word positions
-    from 0, ``end`` exclusive; null if none) and the struct ``document``, the input row with what is left of its text.
+    from 0, ``end`` exclusive) and the struct ``document``, the input row with what is left of its text.
     """
     docs = one_row_per_id(docs)
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    text, spans = F.col("document.text"), F.col("spans")
-    removed = F.aggregate(spans, F.lit(0), lambda so_far, span: so_far + span["end"] - span["begin"])
-    rest = F.when(spans.isNull(), text).otherwise(_outside(text, spans))
-    return rows.join(_repeated_spans(id_and_bytes(docs), window, seed_length), "doc_id", "left").select(
-        "doc_id",
-        F.size(words_of(text)).cast("long").alias("n_words"),
-        or_zero(removed).cast("long").alias("n_removed"),
-        spans,
-        F.col("document").withField("text", rest).alias("document"),
-    )
+    found = _repeated_spans(id_and_bytes(docs), window, seed_length)
+    n_words = F.size(words_of("text")).cast("long").alias("n_words")
+    document = F.struct("*").alias("document")
+    touched, whole = (part.select("doc_id", n_words, document) for part in split_by_ids(docs, found))
+    rest = F.col("document").withField("text", _outside(F.col("document.text"), F.col("spans")))
+    rows = touched.join(found, "doc_id").withColumn("document", rest)
+    rows = rows.unionByName(whole.withColumn("spans", F.array().cast(found.schema["spans"].dataType)))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["begin"])
+    return rows.select("doc_id", "n_words", removed.alias("n_removed"), "spans", "document")
