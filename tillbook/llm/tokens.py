@@ -2,15 +2,19 @@
 
 import os
 import re
+import string
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain, groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,10 +27,16 @@ from tillbook.sources.folders import stage
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 8 << 20
 _IDS_PER_CELL = 1024
-_SENTENCE_END = r"""[.!?]["')\]]*\s|\n"""
-_ENCODED_AT_ONCE = 1 << 19
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_STOPS, _CLOSERS = ".!?", "\"')]"
+_SENTENCE_END = re.compile(rf"[{_STOPS}][{re.escape(_CLOSERS)}]*\s|\n", re.ASCII)
+_REMEMBERED_PIECES = 1_000_000
+
+# Letters that normalising only puts in lower case, and punctuation that starts no contraction or special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "").replace("<", "")
+# The byte-level alphabet: a byte that is no visible Latin-1 character gets the next free code point from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_ALPHABET = {byte: byte for byte in range(256)} | {byte: 256 + at for at, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -50,54 +60,75 @@ class Encoded(NamedTuple):
     sentence_ends: np.ndarray
 
 
+class _PieceIds(dict):
+    """The ids of a word, or of its letters or punctuation, as bytes. Each is tokenised when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.strip(_LETTERS):
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            ids = [token.id for token in self._merge(piece.encode().decode("latin-1").translate(_BYTE_ALPHABET))]
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. 'Word,' and 'word.' share the work for their letters."""
+        if len(self) > _REMEMBERED_PIECES:
+            self.clear()
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        halves = pc.if_else(is_plain, pc.utf8_lower(letters), words), pc.if_else(is_plain, marks, "")
+        pieces = pa.concat_arrays(halves).dictionary_encode()
+        distinct = pa.array(map(self.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = distinct.take(pieces.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"").cast(pa.large_binary())
+
+
 class _Encoder:
-    """Gives the tokenizer's ids for whole texts. If white space only separates words, each is tokenised once."""
+    """Gives exactly the tokenizer's ids for whole texts.
+
+    A tokenizer that marks the ends of words and ignores white space and case is asked once per distinct word, which
+    is several times faster. Whether it is of that kind is tried out on a sample.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        sample = " Words,  and\tlines.\n\n1 's "
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and (
-            self._tokenise(sample).ids == self._tokenise(sample.split()).ids
+        self._end, self._pieces = np.array([vocabulary.end_id], ID_TYPE), _PieceIds(self._tokenizer)
+        sample = [f" Words,  and\tlines.\n\n1 it's {_LETTERS}{_MARKS} "]
+        self._word_by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and np.array_equal(
+            next(self._from_words(sample))[0], next(self._from_texts(sample))[0]
         )
 
-    def _tokenise(self, text: str | list[str]):
-        return self._tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
-
-    def _learn(self, texts: Iterable[bytes]) -> None:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = set(chain.from_iterable(text.split() for text in texts)).difference(self._known)
-        for words in batched(unknown, _WORDS_PER_CALL):
-            encoding = self._tokenise([word.decode(errors="replace") for word in words])
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(words, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-
-    def _from_words(self, text: bytes) -> tuple[bytes, np.ndarray]:
-        ends = [match.end() for match in re.finditer(_SENTENCE_END.encode(), text)]
-        ids_of = self._known.__getitem__
-        sentences = [b"".join(map(ids_of, text[begin:end].split())) for begin, end in zip([0, *ends], [*ends, None])]
-        return b"".join(sentences), np.cumsum(list(map(len, sentences))) // ID_TYPE.itemsize
-
-    def _from_text(self, text: bytes) -> tuple[bytes, np.ndarray]:
-        decoded = text.decode(errors="replace")
-        encoding = self._tokenise(decoded)
-        ends = [match.end() for match in re.finditer(_SENTENCE_END, decoded, re.ASCII)]
-        token_ends = [end for _, end in encoding.offsets]
-        return np.array(encoding.ids, ID_TYPE).tobytes(), np.searchsorted(token_ends, ends, "right")
+    def _from_words(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        lines = pc.split_pattern(pa.array(texts, pa.string()), "\n")
+        spaced = pc.ascii_split_whitespace(lines.flatten())
+        words = spaced.flatten().dictionary_encode()
+        encoded = self._pieces.of_words(words.dictionary).take(words.indices)
+        before_word = np.append(0, pc.binary_length(encoded).to_numpy().cumsum() // ID_TYPE.itemsize)
+        ids = np.frombuffer(encoded.buffers()[2], ID_TYPE, before_word[-1])
+        before_line = before_word[spaced.offsets.to_numpy()]
+        unclosed = pc.ascii_rtrim(words.dictionary, _CLOSERS)
+        stops = pc.not_equal(pc.ascii_rtrim(unclosed, _STOPS), unclosed).take(words.indices)
+        ends = np.sort(np.append(before_line, before_word[1:][stops.to_numpy(zero_copy_only=False)]))
+        for begin, end in pairwise(before_line[lines.offsets.to_numpy()]):
+            yield ids[begin:end], ends[ends.searchsorted(begin) : ends.searchsorted(end)] - begin
+
+    def _from_texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text in texts:
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ends = [match.end() for match in _SENTENCE_END.finditer(text)]
+            yield np.array(encoding.ids, ID_TYPE), np.searchsorted([end for _, end in encoding.offsets], ends, "right")
 
     def encode(self, docs: Sequence[tuple[int, bytes]]) -> Iterator[Encoded]:
-        for batch in in_batches(docs, _ENCODED_AT_ONCE):
-            if self._by_word:
-                self._learn(text for _, text in batch)
-            for doc_id, text in batch:
-                ids, ends = self._from_words(text) if self._by_word else self._from_text(text)
-                ids = np.frombuffer(ids + self._end, ID_TYPE)
-                yield Encoded(doc_id, ids, ends[(ends > 0) & (ends < len(ids) - 1)])
+        texts = [text.decode(errors="replace") for _, text in docs]
+        encoded = self._from_words(texts) if self._word_by_word else self._from_texts(texts)
+        for (doc_id, _), (ids, ends) in zip(docs, encoded):
+            yield Encoded(doc_id, np.concatenate([ids, self._end]), ends[(ends > 0) & (ends < len(ids))])
 
 
 @lru_cache(maxsize=1)
