@@ -141,12 +141,14 @@ def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
 
     Sizes are summed per cell of neighbouring ids, and a cell's block follows from the bytes in all cells before it.
     """
-    texts = texts.withColumn("cell", F.col("doc_id") - F.pmod("doc_id", _IDS_PER_CELL))
+    spark, texts = texts.sparkSession, texts.withColumn("cell", F.col("doc_id") - F.pmod("doc_id", _IDS_PER_CELL))
     cells = texts.groupBy("cell").agg(F.sum(F.length("text") + 1).alias("size"))
     placed = sum_before(cells, ["cell"], "size", "before")
     blocks = stage(placed.select("cell", F.expr(f"before DIV {block_bytes:d}").alias("block")))
     rows = texts.join(blocks, "cell").select("block", "doc_id", "text")
-    return rows.repartition("block").sortWithinPartitions("block", "doc_id")
+    # Blocks are dealt out in turn, because hashing would give some tasks several times their share.
+    tasks = min((blocks.agg(F.max("block")).first()[0] or 0) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, (F.col("block") % tasks).cast("int")).sortWithinPartitions("block", "doc_id")
 
 
 def map_blocks(
