@@ -8,10 +8,10 @@ nothing, not even its like. Rows without an id are left out, and rows that share
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import id_and_bytes, one_row_per_id
+from tillbook.llm.corpus import id_and_bytes, one_row_per_id, split_by_ids
 from tillbook.llm.jaccard.families import form_families, in_packs, verified_links
 from tillbook.llm.jaccard.index import candidate_families
-from tillbook.llm.jaccard.sets import Similarity, distinct_sets, prefix_entries
+from tillbook.llm.jaccard.sets import Similarity, linkable_sets, prefix_entries, set_membership
 from tillbook.operators.components import connected_components
 from tillbook.operators.merging import lookup
 from tillbook.sources.folders import Stage, scratch, stage
@@ -19,8 +19,10 @@ from tillbook.sources.folders import Stage, scratch, stage
 
 def _join(docs: DataFrame, similarity: Similarity, step: Stage, every_link: bool) -> tuple[DataFrame, DataFrame]:
     """The documents' sets, and links between sets: all, or just enough to connect the same sets."""
-    membership, sets = distinct_sets(id_and_bytes(docs), similarity, step)
-    entries = step(prefix_entries(sets, similarity))
+    texts = id_and_bytes(docs)
+    membership = set_membership(texts, similarity, step)
+    sets = linkable_sets(texts, membership, similarity, step)
+    entries = prefix_entries(sets, similarity, step)
     members = form_families(entries, sets, similarity, step)
     candidates, packs = candidate_families(entries, members, similarity, step), step(in_packs(members, sets))
     if every_link:
@@ -63,5 +65,5 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group, the document with the smallest id, with all its columns."""
     docs = one_row_per_id(docs)
-    later = _groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    _, kept = split_by_ids(docs, _groups(docs, similarity).where(F.col("doc_id") != F.col("component_id")))
+    return kept

@@ -7,11 +7,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillbook.functions.basics import or_zero
+from tillbook.llm.corpus import split_by_ids
 from tillbook.llm.hashing import over_windows, word_hashes
-from tillbook.llm.tasks import map_rows
+from tillbook.llm.tasks import map_rows, unnest
 from tillbook.operators.merging import lookup
 from tillbook.operators.rows import spread
 from tillbook.sources.folders import Stage
@@ -46,55 +47,60 @@ class Similarity:
         return F.floor(size * (100 - self.percent) / 100)
 
 
-def _summary(similarity: Similarity, doc_id: int, text: bytes) -> Iterator[tuple]:
+def _fingerprint(similarity: Similarity, doc_id: int, text: bytes) -> Iterator[tuple]:
     shingles = similarity.shingles(text)
-    screened = shingles[shingles & 1023 < 1024 * _SCREEN_MARGIN * (100 - similarity.percent) / 100]
-    yield doc_id, len(shingles), xxh3_128_digest(shingles), screened
+    yield doc_id, len(shingles), xxh3_128_digest(shingles)
 
 
-def _may_have_partner(summaries: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
-    """The ids of distinct sets, without those proven to have more unshared shingles than a partner can lack.
+def set_membership(texts: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
+    """Every document's ``n_shingles`` and ``set_id``, the smallest id with an equal set. Empty sets equal nothing."""
+    schema = "doc_id long, n_shingles long, fingerprint binary"
+    summaries = step(map_rows(spread(texts), partial(_fingerprint, similarity), schema))
+    firsts = summaries.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    set_id = F.ifnull("first", "doc_id").alias("set_id")
+    return step(lookup(summaries, firsts, ["fingerprint"], "left").select("doc_id", "n_shingles", set_id))
 
-    The proof needs only the shingles in a fixed range of hashes, which are counted over all sets. It clears most of a
-    corpus for a fraction of the shuffle, and every other set goes on whole.
-    """
-    holders = summaries.select("doc_id", F.explode("screened").alias("shingle")).groupBy("shingle")
-    unshared = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets")).where(F.col("sets") == 1)
-    counted = summaries.select("doc_id", "size").join(step(unshared.groupBy("doc_id").count()), "doc_id", "left")
-    return counted.where(or_zero("count") <= similarity.spare(F.col("size"))).select("doc_id")
+
+def _screened(similarity: Similarity, doc_id: int, text: bytes) -> Iterator[tuple]:
+    shingles = similarity.shingles(text)
+    in_range = shingles & 1023 < 1024 * _SCREEN_MARGIN * (100 - similarity.percent) / 100
+    yield doc_id, xxh3_64_intdigest(shingles) >> 1, shingles[in_range]
 
 
-def distinct_sets(texts: DataFrame, similarity: Similarity, step: Stage) -> tuple[DataFrame, DataFrame]:
-    """Every document's ``n_shingles`` and ``set_id``, and the ``shingles`` of each set that may have a partner.
+def linkable_sets(texts: DataFrame, membership: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
+    """The ``shingles`` of each ``set_id``, unless it is proven to have more unshared ones than a partner can lack.
 
-    A set's id is the smallest ``doc_id`` that has it. Empty sets are equal to nothing.
+    The proof needs only the shingles in a fixed range of hashes, which are counted over all documents. It clears most
+    of a corpus for a fraction of the shuffle, and every other set goes on whole. Shingles are hashed anew for each
+    pass, because they would take more room than the texts.
     """
-    schema = "doc_id long, size long, fingerprint binary, screened array<long>"
-    summaries = step(map_rows(spread(texts), partial(_summary, similarity), schema))
-    firsts = step(summaries.where(F.col("size") > 0).groupBy("fingerprint").agg(F.min("doc_id").alias("set_id")))
-    membership = summaries.join(firsts, "fingerprint", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.ifnull("set_id", "doc_id").alias("set_id")
-    )
-    distinct = summaries.join(firsts.select(F.col("set_id").alias("doc_id")), "doc_id", "semi")
-    suspects = texts.join(_may_have_partner(distinct, similarity, step), "doc_id", "semi")
+    schema = "doc_id long, set_hash long, shingle array<long>"
+    holders = unnest(map_rows(spread(texts), partial(_screened, similarity), schema)).groupBy("shingle")
+    owners = holders.agg(F.min("doc_id").alias("set_id"), (F.min("set_hash") == F.max("set_hash")).alias("unshared"))
+    unshared = step(owners.where("unshared").groupBy("set_id").count())
+    distinct = membership.where(F.col("doc_id") == F.col("set_id")).join(unshared, "set_id", "left")
+    size = F.col("n_shingles")
+    suspects, _ = split_by_ids(texts, distinct.where((size > 0) & (or_zero("count") <= similarity.spare(size))))
     schema = "set_id long, shingles array<long>"
-    return membership, step(map_rows(suspects, lambda doc_id, text: [(doc_id, similarity.shingles(text))], schema))
+    return step(map_rows(suspects, lambda doc_id, text: [(doc_id, similarity.shingles(text))], schema))
 
 
-def prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def prefix_entries(sets: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
     """Rows of ``shingle``, ``set_id``, ``size``, ``position`` and ``rarity`` for each set's prefix.
 
     Shingles are ordered rarest first, and the first one that two linked sets share lies in both their prefixes. Those
     that no other set has take up positions but need no entry. ``rarity`` is lowest for a group's most typical set.
     """
     size = F.col("size")
-    members = sets.select("set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    frequencies = members.groupBy("shingle").count().where(F.col("count") > 1)
-    ordered = lookup(members, frequencies, ["shingle"]).groupBy("set_id", "size").agg(
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    members = sized.select("set_id", size, F.explode("shingles").alias("shingle"))
+    shared = members.join(step(members.groupBy("shingle").count().where(F.col("count") > 1)), "shingle")
+    ordered = shared.groupBy("set_id", "size").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
         (size - F.count("*")).alias("unshared"),
         (1 + F.sum(1 / F.col("count") - 1) / size).alias("rarity"),
     )
     length = F.greatest(similarity.spare(size) + 1 - F.col("unshared"), F.lit(0)).cast("int")
     entries = ordered.select("*", F.posexplode(F.slice("shared", 1, length)).alias("place", "shingle"))
-    return entries.select("shingle", "set_id", size, (F.col("unshared") + F.col("place")).alias("position"), "rarity")
+    position = (F.col("unshared") + F.col("place")).alias("position")
+    return step(entries.select("shingle", "set_id", size, position, "rarity"))
