@@ -66,7 +66,9 @@ def in_packs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows of ``family``, ``pack``, ``pivot`` and ``members``. A large family has as many packs as keep them small."""
     weight = F.sum(F.size("added") + F.size("dropped") + _MEMBER_WEIGHT)
     sizes = members.groupBy("family").agg(F.ceil(weight / _PACK_WEIGHT).alias("packs"))
-    packs = lookup(members, sizes, ["family"]).groupBy("family", F.pmod(F.xxhash64("set_id"), "packs").alias("pack"))
+    dealt = lookup(members, sizes, ["family"]).withColumn("pack", F.pmod(F.xxhash64("set_id"), "packs"))
+    # Left to itself, the aggregate would keep the join's partitioning, which has a whole family in one task.
+    packs = dealt.repartition("family", "pack").groupBy("family", "pack")
     packs = packs.agg(F.collect_list(F.struct("set_id", "added", "dropped")).alias("members"))
     return packs.join(sets.toDF("family", "pivot"), "family").select("family", "pack", "pivot", "members")
 
