@@ -38,6 +38,19 @@ def tiny_tiles(monkeypatch):
     monkeypatch.setattr(index, "_SEGMENT_ENTRIES", 4)
 
 
+@pytest.fixture
+def family_pairs(monkeypatch):
+    """Gets the number of candidate pairs of families in each join."""
+    counts = []
+
+    def counting(candidates, *arguments):
+        counts.append(candidates.count())
+        return families.verified_links(candidates, *arguments)
+
+    monkeypatch.setattr(join, "verified_links", counting)
+    return counts
+
+
 @pytest.mark.parametrize("similarity, vocabulary", [(Similarity(), 5000), (Similarity(60, 2), 12)])
 def test_pairs_equal_brute_force(spark, tiny_tiles, similarity, vocabulary):
     texts = drifting_copies(1, vocabulary)
@@ -49,13 +62,20 @@ def test_pairs_equal_brute_force(spark, tiny_tiles, similarity, vocabulary):
     assert sorted(tuple(row.values()) for row in found) == sorted(between_sets)
 
 
-def test_groups_equal_brute_force(spark, tiny_tiles):
-    texts = drifting_copies(2, 5000)
+def barely_unlinked_copies() -> dict[int, str]:
+    """Two or three changes each to a text that is itself absent: all are similar, and only a few are linked."""
+    draw, base = random.Random(3), prose(3, 130)
+    return {n: text_of(changed(base, *draw.sample(range(130), 3 - (n < 25)), mark=f"x{n}-")) for n in range(150)}
+
+
+@pytest.mark.parametrize("texts", [drifting_copies(2, 5000), barely_unlinked_copies()])
+def test_groups_equal_brute_force(spark, tiny_tiles, family_pairs, texts):
     expected = {doc_id: doc_id for doc_id in texts}
     for pair in plain_links(texts, Similarity()):
         kept, merged = sorted(expected[end] for end in pair)
         expected = {doc_id: kept if group == merged else group for doc_id, group in expected.items()}
     assert keyed(similar_groups(documents(spark, texts.items())), "doc_id", "component_id") == expected
+    assert family_pairs[0] < 10 * len(texts)
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored_on_odd_rows(spark):
@@ -67,20 +87,14 @@ def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored_on_odd_rows(s
     assert found == {doc_id: (size, doc_id) for doc_id, size in alone.items()} | linked
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    base, compared = prose(3, 120), []
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, family_pairs):
+    base = prose(3, 120)
     rows = [(number, text_of(changed(base, number % 120, mark=f"x{number}-"))) for number in range(2000)]
-
-    def counting(candidates, *arguments, **options):
-        compared.append(candidates.count())
-        return families.verified_links(candidates, *arguments, **options)
-
-    monkeypatch.setattr(join, "verified_links", counting)
     docs = documents(spark, [*rows, (5000, text_of(base[:70]))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert keyed(kept, "doc_id", "family") == {0: "extra", 5000: "extra"}
-    assert compared[0] < len(rows)
+    assert family_pairs[0] < len(rows)
 
 
 def test_a_block_is_skipped_from_the_first_entry_that_is_too_late():

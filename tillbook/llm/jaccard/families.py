@@ -1,12 +1,13 @@
-"""Answer-level skipping: sets that are linked to one pivot share its index entries and its computed overlaps.
+"""Answer-level skipping: sets that are highly similar to one pivot share its index entries and its computed overlaps.
 
 A member of a family is stored as the shingles that it has ``added`` to and ``dropped`` from the pivot. Its overlap
 with any other set is the pivot's overlap, corrected for those few shingles.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from itertools import chain, count
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,46 +28,60 @@ _PACK_WEIGHT, _MEMBER_WEIGHT = 1 << 16, 128
 _SHINGLES_AT_ONCE = 2048
 
 
-def _attach(entries: DataFrame, sets: DataFrame, similarity: Similarity, preference: Column) -> DataFrame:
-    """Offer each set the most preferred set on any of its lists as its pivot; keep those linked to their offer."""
+def _attach(entries: DataFrame, sets: DataFrame, closeness: Similarity, preference: Column) -> DataFrame:
+    """Offer each set the most preferred set on any of its lists as its pivot; keep those that are close to theirs."""
     offers = entries.groupBy("shingle").agg(F.min(record(order=preference, family=F.col("set_id"))).alias("offer"))
     chosen = lookup(entries, offers, ["shingle"]).groupBy("set_id").agg(F.min("offer")["family"].alias("family"))
     pairs = chosen.join(sets, "set_id").join(sets.toDF("family", "pivot"), "family")
     pairs = pin(pairs, added=F.array_except("shingles", "pivot"), dropped=F.array_except("pivot", "shingles"))
-    size, pivot_size = F.size("shingles").cast("long"), F.size("pivot")
-    linked = pairs.where(similarity.links(size - F.size("added"), size, pivot_size))
-    return linked.select("set_id", "family", "added", "dropped")
+    sized = pairs.withColumns({"size": F.size("shingles").cast("long"), "pivot_size": F.size("pivot")})
+    return sized.where(_is_near_pivot(closeness)).drop("shingles", "pivot")
 
 
-def form_families(entries: DataFrame, sets: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
-    """Each indexed set's ``family``, the id of a pivot that it equals or is linked to, and its differences from it.
+def _is_near_pivot(similarity: Similarity) -> Column:
+    return similarity.links(F.col("size") - F.size("added"), F.col("size"), F.col("pivot_size"))
+
 
-    The first pass offers the most typical sets. While lists stay crowded with sets that refused, further passes
-    offer them random ones, which mostly come from their largest group. Whatever is left is a family of its own, so
-    the choice of pivots changes the work of the join and never its result.
+def _attach_while_crowded(entries: DataFrame, sets: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
+    """The first pass offers the most typical sets as pivots. While lists stay crowded with sets that refused, further
+    passes offer them random ones, which mostly come from their largest group. Once that stops helping, the crowd is
+    similar but not linked, and sets may join a pivot that is about twice as far away as a link allows.
     """
-    attached, waiting, before = [], entries, float("inf")
-    for attempt in count():
-        preference = F.xxhash64(F.lit(attempt), "set_id") if attempt else F.col("rarity")
-        attached.append(step(_attach(waiting, sets, similarity, preference)))
+    loose = replace(similarity, percent=max(2 * similarity.percent - 100, 1))
+    attached, waiting, before, closenesses = [], entries, float("inf"), [similarity, loose]
+    while closenesses and before:
+        preference = F.xxhash64(F.lit(len(attached)), "set_id") if attached else F.col("rarity")
+        attached.append(step(_attach(waiting, sets, closenesses[0], preference)))
         refused = waiting.join(attached[-1], "set_id", "anti")
         crowded = refused.groupBy("shingle").count().where(F.col("count") > _CROWDED_LIST)
         waiting = step(lookup(refused, crowded, ["shingle"], "semi"))
-        left = waiting.count()
-        if not 0 < left < (1 - _LEAST_PROGRESS) * before:
-            break
+        if (left := waiting.count()) > (1 - _LEAST_PROGRESS) * before:
+            closenesses.pop(0)
         before = left
+    return union_all(attached)
+
+
+def form_families(entries: DataFrame, sets: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
+    """Each indexed set's ``family``, which is its pivot's id, whether it is ``linked`` to that, and how it differs.
+
+    A set without a pivot is a family of its own, so the choice of pivots changes the join's work and never its result.
+    """
+    attached = _attach_while_crowded(entries, sets, similarity, step).withColumn("linked", _is_near_pivot(similarity))
     nothing = F.array().cast("array<long>")
-    members = entries.select("set_id").distinct().join(union_all(attached), "set_id", "left")
-    alone = {"family": F.col("set_id"), "added": nothing, "dropped": nothing}
-    return step(members.withColumns({name: F.ifnull(name, value) for name, value in alone.items()}))
+    alone = {"family": F.col("set_id"), "linked": F.lit(True), "added": nothing, "dropped": nothing}
+    members = entries.select("set_id").distinct().join(attached, "set_id", "left")
+    return step(members.select("set_id", *(F.ifnull(name, value).alias(name) for name, value in alone.items())))
 
 
 def in_packs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows of ``family``, ``pack``, ``pivot`` and ``members``. A large family has as many packs as keep them small."""
+    """Rows of ``family``, ``pack``, ``pivot`` and ``members``. A large family has as many packs as keep them small.
+
+    Either all members of a pack are linked to the pivot or none is, which ``pack.linked`` tells.
+    """
     weight = F.sum(F.size("added") + F.size("dropped") + _MEMBER_WEIGHT)
-    sizes = members.groupBy("family").agg(F.ceil(weight / _PACK_WEIGHT).alias("packs"))
-    dealt = lookup(members, sizes, ["family"]).withColumn("pack", F.pmod(F.xxhash64("set_id"), "packs"))
+    sizes = members.groupBy("family", "linked").agg(F.ceil(weight / _PACK_WEIGHT).alias("packs"))
+    pack = record(linked=F.col("linked"), number=F.pmod(F.xxhash64("set_id"), "packs"))
+    dealt = lookup(members, sizes, ["family", "linked"]).withColumn("pack", pack)
     # Left to itself, the aggregate would keep the join's partitioning, which has a whole family in one task.
     packs = dealt.repartition("family", "pack").groupBy("family", "pack")
     packs = packs.agg(F.collect_list(F.struct("set_id", "added", "dropped")).alias("members"))
@@ -100,29 +115,52 @@ class _Changes(NamedTuple):
         return signs
 
 
-def _links(similarity: Similarity, one_is_enough: bool, pivot, members, other_pivot, other_members) -> Iterator[tuple]:
-    """The links between two packs. Only the pivots are intersected; all other overlaps follow from that."""
-    ours, theirs = _Changes.of(members), _Changes.of(other_members)
+def _overlaps(pivot: np.ndarray, ours: _Changes, other_pivot: np.ndarray, theirs: _Changes) -> np.ndarray:
+    """The shingles that each two members of two packs share. Only the pivots are intersected; the rest follows."""
     pivot_answers = len(np.intersect1d(pivot, other_pivot, assume_unique=True)) + theirs.gain(pivot)
     overlaps = pivot_answers + ours.gain(other_pivot)[:, None]
     changed_by_both = np.intersect1d(ours.shingle, theirs.shingle)
     for start in range(0, len(changed_by_both), _SHINGLES_AT_ONCE):
         shingles = changed_by_both[start : start + _SHINGLES_AT_ONCE]
         overlaps += (ours.matrix(shingles) @ theirs.matrix(shingles).T).astype(np.int64)
+    return overlaps
+
+
+def _spanning(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """At most one true cell per row and column of a matrix, which connect the rows and columns as all of them do."""
+    groups = np.arange(linked.shape[1])
+    for row in np.flatnonzero(linked.any(axis=1)):
+        columns = np.flatnonzero(linked[row])
+        met, firsts = np.unique(groups[columns], return_index=True)
+        groups[np.isin(groups, met)] = met[0]
+        yield from ((row, column) for column in columns[firsts])
+
+
+def _links(similarity: Similarity, every_link: bool, connected: bool, *tile) -> Iterator[tuple]:
+    """The links between two packs. If each pack is ``connected`` in itself, one link connects them both."""
+    pivot, members, other_pivot, other_members = tile
+    ours, theirs = _Changes.of(members), _Changes.of(other_members)
+    overlaps = _overlaps(pivot, ours, other_pivot, theirs)
     sizes, other_sizes = len(pivot) + ours.gain(), len(other_pivot) + theirs.gain()
     linked = similarity.links(overlaps, sizes[:, None], other_sizes)
     if ours.set_ids[0] in theirs.set_ids:
         linked &= ours.set_ids[:, None] < theirs.set_ids
-    for row, column in np.argwhere(linked)[: 1 if one_is_enough else None]:
+    for row, column in np.argwhere(linked) if every_link else islice(_spanning(linked), 1 if connected else None):
         overlap, ends = overlaps[row, column], sorted((ours.set_ids[row], theirs.set_ids[column]))
         yield *ends, overlap / (sizes[row] + other_sizes[column] - overlap)
 
 
-def verified_links(candidates: DataFrame, packs: DataFrame, similarity: Similarity, one_is_enough: bool) -> DataFrame:
-    """Rows of ``a``, ``b`` and ``jaccard`` for the linked members of each candidate ``family`` and ``other``."""
+def verified_links(candidates: DataFrame, packs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Links (``a``, ``b``, ``jaccard``) within families, and between each candidate ``family`` and ``other``.
+
+    Short of ``every_link``, these are just enough to connect what the members' links to their pivots do not.
+    """
     others = packs.toDF("other", "other_pack", "other_pivot", "other_members")
-    tiles = candidates.join(packs.select("family", "pack"), "family").join(others.select("other", "other_pack"), "other")
+    ours, theirs = packs.select("family", "pack"), others.select("other", "other_pack")
+    within = ours.where(F.lit(every_link) | ~F.col("pack.linked")).withColumn("other", F.col("family"))
+    tiles = candidates.join(ours, "family").unionByName(within).join(theirs, "other")
     tiles = tiles.where((F.col("family") != F.col("other")) | (F.col("pack") <= F.col("other_pack")))
     filled = tiles.join(packs, ["family", "pack"]).join(others, ["other", "other_pack"])
-    filled = filled.select("pivot", "members", "other_pivot", "other_members")
-    return map_rows(filled, partial(_links, similarity, one_is_enough), "a long, b long, jaccard double")
+    connected = F.col("pack.linked") & F.col("other_pack.linked")
+    filled = filled.select(connected.alias("connected"), "pivot", "members", "other_pivot", "other_members")
+    return map_rows(filled, partial(_links, similarity, every_link), "a long, b long, jaccard double")

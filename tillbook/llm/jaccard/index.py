@@ -75,7 +75,8 @@ def candidate_families(entries: DataFrame, members: DataFrame, similarity: Simil
         (F.min("family") < F.max("family")).alias("mixed"),
     )
     entries = step(entries.join(step(lists.where(F.col("mixed") & (F.col("n_indexed") > 0))), "shingle"))
-    probes, indexed = _segments(entries, "n_probes", "probes"), _segments(entries.where(is_indexed), "n_indexed", "indexed")
+    probes = _segments(entries, "n_probes", "probes")
+    indexed = _segments(entries.where(is_indexed), "n_indexed", "indexed")
     tiles = probes.join(indexed, "shingle").repartition("shingle", "probes_segment", "indexed_segment")
     scan = partial(_scan_lists, similarity)
     return step(map_partitions(tiles.select("probes", "indexed"), scan, "family long, other long").distinct())

@@ -25,11 +25,9 @@ def _join(docs: DataFrame, similarity: Similarity, step: Stage, every_link: bool
     entries = prefix_entries(sets, similarity, step)
     members = form_families(entries, sets, similarity, step)
     candidates, packs = candidate_families(entries, members, similarity, step), step(in_packs(members, sets))
-    if every_link:
-        within = members.select("family", F.col("family").alias("other")).distinct()
-        return membership, verified_links(candidates.union(within), packs, similarity, one_is_enough=False)
-    between = verified_links(candidates, packs, similarity, one_is_enough=True).select("a", "b")
-    return membership, between.union(members.where(F.col("set_id") != F.col("family")).select("set_id", "family"))
+    links = verified_links(candidates, packs, similarity, every_link)
+    to_pivots = members.where(F.col("linked") & (F.col("set_id") != F.col("family"))).select("set_id", "family")
+    return membership, links if every_link else links.select("a", "b").union(to_pivots)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -56,8 +54,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that chains of links reach.
 
-    The members of a family are connected through their pivot and are not compared with each other, so a huge group
-    of near copies costs work in proportion to its size.
+    Sets that are linked to the same pivot are not compared with each other, so a huge group of near copies
+    costs work in proportion to its size.
     """
     return _groups(one_row_per_id(docs), similarity)
 
