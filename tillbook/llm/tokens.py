@@ -29,7 +29,8 @@ BLOCK_BYTES = 8 << 20
 _IDS_PER_CELL = 1024
 _STOPS, _CLOSERS = ".!?", "\"')]"
 _SENTENCE_END = re.compile(rf"[{_STOPS}][{re.escape(_CLOSERS)}]*\s|\n", re.ASCII)
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECES = 300_000
+_ENCODED_AT_ONCE = 1 << 20
 
 # Letters that normalising only puts in lower case, and punctuation that starts no contraction or special token.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -125,10 +126,11 @@ class _Encoder:
             yield np.array(encoding.ids, ID_TYPE), np.searchsorted([end for _, end in encoding.offsets], ends, "right")
 
     def encode(self, docs: Sequence[tuple[int, bytes]]) -> Iterator[Encoded]:
-        texts = [text.decode(errors="replace") for _, text in docs]
-        encoded = self._from_words(texts) if self._word_by_word else self._from_texts(texts)
-        for (doc_id, _), (ids, ends) in zip(docs, encoded):
-            yield Encoded(doc_id, np.concatenate([ids, self._end]), ends[(ends > 0) & (ends < len(ids))])
+        for batch in in_batches(docs, _ENCODED_AT_ONCE):
+            texts = [text.decode(errors="replace") for _, text in batch]
+            encoded = self._from_words(texts) if self._word_by_word else self._from_texts(texts)
+            for (doc_id, _), (ids, ends) in zip(batch, encoded):
+                yield Encoded(doc_id, np.concatenate([ids, self._end]), ends[(ends > 0) & (ends < len(ids))])
 
 
 @lru_cache(maxsize=1)
