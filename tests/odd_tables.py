@@ -249,7 +249,7 @@ _STORED_ORDERS = [
     b.order("o9", "mall", 1, created_at=at("2025-01-10T18:00"), closed_at=at("2025-01-10T17:00")),
     b.order("o10", "mall", 2, created_at=at("2024-12-31T23:59:59.999999"), metadata='{"payment_type": ""}'),
     b.order("o11", status="Completed", source_order_id="spoiled"),
-    b.order("o12", status="open", metadata='{"commission": 12.0, "": 1}'),
+    b.order("o12", status="open", metadata='{"commission": 12.0, "": 1, "Old": true}'),
     *(
         b.order(f"lost-{status}", "mall", status=status, created_at=hours(3))
         for status in ("cancelled", "voided", "deleted")

@@ -85,6 +85,7 @@ ANSWERS = {
     "Revenue this week vs last month": ("bar", {"last month": 2.5, "this week": 78.5}),
     "Bottom two sites by revenue": ("bar", {"O'Hare Corner": 1, "University": 2.5}),
     "Which day had the highest number of voided orders?": ("bar", {"2025-01-02": 1}),
+    "How many latte from Jan 1 through Jan 3?": ("card", {"": 5}),
     "Units of latte vs fish taco": ("bar", {"latte": 5, "fish taco": 1}),
     "so " * 3000 + "how much fish taco?": ("card", {"": 5}),
 }
@@ -99,6 +100,7 @@ OUTCOMES = {
     "How much rent did we pay?": "unclear",
     "Sales on rainy days": "unclear",
     "Sales on weekdays": "unclear",
+    "How many sites do we have?": "unclear",
     "Revenue and tips": "unclear",
     "Tax by item": "unclear",
     "Sales on February 30": "unclear",

@@ -1,12 +1,14 @@
 """What the SQL gate runs and refuses. All statements are made up for these tests."""
 
 import json
+import re
 from collections import Counter
 
 import pytest
 
 from tests import builders as b
 from tests.support import as_json, assert_same_rows, dicts, in_duckdb, keyed, over_relations
+from tillbook import plain_sql
 from tillbook.plans.assistant import bulk, gated_sql_query, replay_logged_sql, sql_relation_usage
 from tillbook.plans.assistant.bulk import run_statements, statement_id
 from tillbook.plans.assistant.gate import SqlGate
@@ -133,6 +135,16 @@ def test_relations_are_found_in_lists_and_not_in_comments(spark, tables):
     }
 
 
+def test_relations_equal_those_that_a_real_parser_finds(spark, sample_dir, tables):
+    parsed = f"SELECT text, lower(json_serialize_sql(text)) AS tree FROM ({plain_sql.statement('logged_statements')})"
+    queries = [row for row in in_duckdb(sample_dir, parsed).to_pylist() if '"table_name"' in row["tree"]]
+    names = ([set(re.findall(f'"{key}":"(\\w+)"', row["tree"])) for key in ("table_name", "key")] for row in queries)
+    expected = Counter(tuple(sorted(read - defined)) for read, defined in names if read - defined)
+    messages = [b.message(str(number), metadata={"sql": row["text"]}) for number, row in enumerate(queries)]
+    usage = dicts(sql_relation_usage(spark, tables(chat_messages=messages)))
+    assert {tuple(row["relations"]): row["message_count"] for row in usage} == expected
+
+
 def test_replayed_rows_keep_their_order_and_are_reused_until_a_table_changes(spark, tables, tmp_path, monkeypatch):
     logged = b.message("m1", metadata={"sql": "SELECT total_amount FROM orders ORDER BY 1 DESC"})
     data_dir = tables(pos_orders=[b.order(f"o{n}", total=n * 7 % 50) for n in range(50)], chat_messages=[logged])

@@ -30,6 +30,11 @@ def test_returns_what_its_statement_says(spark, request, name, folder):
     assert actual.num_rows or folder == "empty_dir"
 
 
-@pytest.mark.parametrize("name", [name for name in ENTRY_POINTS if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in ENTRY_POINTS if name not in (*STATED, "chart_documents")])
 def test_estimates_and_answers_are_empty_for_empty_tables(spark, empty_dir, name):
     assert ENTRY_POINTS[name](spark, empty_dir).collect() == []
+
+
+def test_the_dashboard_of_empty_tables_has_only_the_first_weeks_zeros(spark, empty_dir):
+    points = ENTRY_POINTS["chart_documents"](spark, empty_dir).collect()
+    assert [(point.chart_type, point.dollars) for point in points] == [("line", 0)] * 7

@@ -27,7 +27,13 @@ _SPAN = "|".join(
         r"(?:the )?first week(?: of the year|(?! of| in))",
     )
 )
-PERIOD = rf"between (?:{_SPAN}) and (?:{_SPAN})|(?:since|desde) (?:{_SPAN})|(?:{_SPAN})(?: (?:to|until) (?:{_SPAN}))?"
+PERIOD = "|".join(
+    (
+        rf"between (?:{_SPAN}) and (?:{_SPAN})",
+        rf"(?:since|desde) (?:{_SPAN})",
+        rf"(?:{_SPAN})(?: (?:to|until|through) (?:{_SPAN}))?",
+    )
+)
 
 
 def number_in(phrase: Column) -> Column:

@@ -18,6 +18,7 @@ _SPACE = r"\p{IsWhite_Space}"
 _NAME = r"""(?:\w+|"[^"]*"|`[^`]*`)"""
 # A function's name comes with its opening parenthesis.
 _TOKEN = rf"distinct\s+from\b|(?:from|join|lateral|select|where)\b|{_NAME}(?:\.{_NAME})*+\(?|[(),]"
+_AROUND_NAME = r'^"?public"?\.|["`]'
 _AFTER_FROM = "where group order having window limit offset fetch union intersect except returning set".split()
 
 
@@ -115,7 +116,7 @@ def _names_read(code: Column) -> Column:
                 (token.isin(*_AFTER_FROM) & (inner == "f"), then("-", outer, False)),
                 (token.isin("lateral", "only") | ~expected, state),
             ]
-        ).otherwise(then(inner, outer, False, F.array_append(names, F.translate(token, '"`', ""))))
+        ).otherwise(then(inner, outer, False, F.array_append(names, F.regexp_replace(token, _AROUND_NAME, ""))))
 
     start = record(clauses=F.lit("-"), expected=F.lit(False), names=F.array().cast("array<string>"))
     return F.aggregate(F.regexp_extract_all(code, F.lit(_TOKEN), 0), start, step)["names"]

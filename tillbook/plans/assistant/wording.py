@@ -29,7 +29,7 @@ _MEASURES = {
 }
 # These decide the figure only if none is named.
 _HINTS = {
-    "units": r"selling|sellers?|how many|worth its place(?: on the menu)?",
+    "units": rf"selling|sellers?|how many {NAME_MARK}|worth its place(?: on the menu)?",
     "revenue": r"how much|how did|cuánto",
     "orders": r"orders|so many|popular|busiest|pedidos",
 }
@@ -59,7 +59,7 @@ _SITE_KINDS = {kind: f"{kind}s?" for kind in ("downtown", "airport", "mall", "un
 _FILLER = """
     a about across again against all an and are at be between break bring brings but by came can chart collect collected
     come compare could did do does down during each en every for from generates get give good gracias graph great had
-    has have hello helps hey hi how i in instead is it just list look make many me morning my need now of on one only
+    has have hello helps hey hi how i in instead is it just list look make me morning my need now of on one only
     our per please plot question quick s same see sell should show so sold still take tell thank thanks that the there
     through to total us versus via vs was we were what which why with you
 """.split()
