@@ -24,8 +24,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return whole.groupBy(key).agg(F.max_by("row", F.struct("content", F.to_json("row"))).alias("row")).select("row.*")
 
 
-def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` whose ``doc_id`` is ``listed``, and the others.
+def split_by_ids(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``key`` is ``listed``, and the others.
 
     The ids are packed into words of 64 bits, which makes a list of dense ids up to 64 times smaller. While it is
     under the session's broadcast threshold no text is shuffled; beyond that, Spark joins as usual.
@@ -35,9 +35,9 @@ def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFra
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, 64).cast("int"))
         return F.shiftright(doc_id.cast("long"), 6), bit
 
-    word, bit = word_and_bit(F.col("doc_id"))
+    word, bit = word_and_bit(F.col(key))
     packed = stage(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    word, bit = word_and_bit(docs["doc_id"])
+    word, bit = word_and_bit(docs[key])
     is_listed = (word == packed["word"]) & (bit.bitwiseAND(packed["bits"]) != 0)
     return docs.join(packed, is_listed, "semi"), docs.join(packed, is_listed, "anti")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import record
+from tillbook.llm.corpus import split_by_ids
 from tillbook.llm.jaccard.sets import Similarity
 from tillbook.llm.tasks import map_rows
 from tillbook.operators.merging import lookup
@@ -28,11 +29,18 @@ _PACK_WEIGHT, _MEMBER_WEIGHT = 1 << 16, 128
 _SHINGLES_AT_ONCE = 2048
 
 
-def _attach(entries: DataFrame, sets: DataFrame, closeness: Similarity, preference: Column) -> DataFrame:
+def _with_shingles(rows: DataFrame, sets: DataFrame, key: str, name: str, ids: DataFrame) -> DataFrame:
+    """Add the set that ``key`` names. Only the sets that ``ids`` lists under that key are shuffled."""
+    needed, _ = split_by_ids(sets.toDF(key, name), ids, key)
+    return rows.join(needed, key)
+
+
+def _attach(entries: DataFrame, sets: DataFrame, closeness: Similarity, preference: Column, step: Stage) -> DataFrame:
     """Offer each set the most preferred set on any of its lists as its pivot; keep those that are close to theirs."""
     offers = entries.groupBy("shingle").agg(F.min(record(order=preference, family=F.col("set_id"))).alias("offer"))
-    chosen = lookup(entries, offers, ["shingle"]).groupBy("set_id").agg(F.min("offer")["family"].alias("family"))
-    pairs = chosen.join(sets, "set_id").join(sets.toDF("family", "pivot"), "family")
+    best = F.min("offer")["family"].alias("family")
+    chosen = step(lookup(entries, offers, ["shingle"]).groupBy("set_id").agg(best))
+    pairs = _with_shingles(_with_shingles(chosen, sets, "set_id", "shingles", chosen), sets, "family", "pivot", chosen)
     pairs = pin(pairs, added=F.array_except("shingles", "pivot"), dropped=F.array_except("pivot", "shingles"))
     sized = pairs.withColumns({"size": F.size("shingles").cast("long"), "pivot_size": F.size("pivot")})
     return sized.where(_is_near_pivot(closeness)).drop("shingles", "pivot")
@@ -51,7 +59,7 @@ def _attach_while_crowded(entries: DataFrame, sets: DataFrame, similarity: Simil
     attached, waiting, before, closenesses = [], entries, float("inf"), [similarity, loose]
     while closenesses and before:
         preference = F.xxhash64(F.lit(len(attached)), "set_id") if attached else F.col("rarity")
-        attached.append(step(_attach(waiting, sets, closenesses[0], preference)))
+        attached.append(step(_attach(waiting, sets, closenesses[0], preference, step)))
         refused = waiting.join(attached[-1], "set_id", "anti")
         crowded = refused.groupBy("shingle").count().where(F.col("count") > _CROWDED_LIST)
         waiting = step(lookup(refused, crowded, ["shingle"], "semi"))
@@ -85,7 +93,7 @@ def in_packs(members: DataFrame, sets: DataFrame) -> DataFrame:
     # Left to itself, the aggregate would keep the join's partitioning, which has a whole family in one task.
     packs = dealt.repartition("family", "pack").groupBy("family", "pack")
     packs = packs.agg(F.collect_list(F.struct("set_id", "added", "dropped")).alias("members"))
-    return packs.join(sets.toDF("family", "pivot"), "family").select("family", "pack", "pivot", "members")
+    return _with_shingles(packs, sets, "family", "pivot", members).select("family", "pack", "pivot", "members")
 
 
 class _Changes(NamedTuple):

@@ -24,8 +24,10 @@ def _join(docs: DataFrame, similarity: Similarity, step: Stage, every_link: bool
     sets = linkable_sets(texts, membership, similarity, step)
     entries = prefix_entries(sets, similarity, step)
     members = form_families(entries, sets, similarity, step)
-    candidates, packs = candidate_families(entries, members, similarity, step), step(in_packs(members, sets))
-    links = verified_links(candidates, packs, similarity, every_link)
+    candidates = candidate_families(entries, members, similarity, step)
+    unsettled = members.where(F.lit(every_link) | ~F.col("linked")).select("family")
+    compared, _ = split_by_ids(members, unsettled.union(candidates.select(F.explode(F.array("*")))), "family")
+    links = verified_links(candidates, step(in_packs(compared, sets)), similarity, every_link)
     to_pivots = members.where(F.col("linked") & (F.col("set_id") != F.col("family"))).select("set_id", "family")
     return membership, links if every_link else links.select("a", "b").union(to_pivots)
 
