@@ -124,7 +124,7 @@ def _unless_empty(values: Column) -> Column:
 def _meanings(said: Column, wording: Mapping[str, str]) -> Column:
     """The values whose wording is in any of the phrases; null if there is none."""
     text = F.array_join(said, ", ")
-    meant = (F.when(text.rlike(rf"(?U)\b(?:{pattern})\b"), value) for value, pattern in wording.items())
+    meant = (F.when(text.rlike(rf"(?U)\b(?:{pattern})(?!\w)"), value) for value, pattern in wording.items())
     return _unless_empty(F.array_compact(F.array(*meant)))
 
 
