@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, ODD_ROWS, changed, documents, frame, prose, text_of
 from tests.support import dicts, keyed
+from tillbook.llm import tasks
 from tillbook.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 
 
@@ -44,6 +45,21 @@ def test_an_overlap_is_located_regardless_of_case_and_punctuation(spark):
     assert found == [{"doc_id": 1, "item_id": 9, "start": 7, "item_start": 10, "length": 25, "substitutions": 2}]
 
 
+def test_a_copy_of_the_whole_benchmark_is_not_read_once_per_item(spark, monkeypatch):
+    items = [prose(seed, 20) for seed in range(300)]
+    dump, decode, reads = text_of(*items), tasks._rows, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for row in decode(batches):
+            reads.add(sum(isinstance(value, bytes) and len(value) == len(dump) for value in row))
+            yield row
+
+    monkeypatch.setattr(tasks, "_rows", counting)
+    found = find_overlaps(documents(spark, [(1, dump)]), benchmark(spark, enumerate(map(text_of, items))))
+    assert keyed(found, "item_id", "start", "length") == {number: (20 * number, 20) for number in range(300)}
+    assert reads.value == 2
+
+
 def test_short_items_must_occur_whole_and_odd_rows_are_defined(spark):
     short = prose(5, 8)
     items = benchmark(spark, [(1, text_of(short)), (2, "a b"), (3, None), (4, ""), (None, LONG_TEXT[-200:])])

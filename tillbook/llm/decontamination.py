@@ -8,7 +8,8 @@ compared word by word. Words are runs of letters and digits, compared without re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import or_zero
 from tillbook.llm.corpus import id_and_bytes, one_row_per_id, split_by_ids, utf8
 from tillbook.llm.hashing import plain_words, word_hashes
-from tillbook.llm.tasks import map_rows, unnest
-from tillbook.operators.rows import spread
+from tillbook.llm.tasks import map_partitions, map_rows, unnest
+from tillbook.operators.rows import spread, union_all
 from tillbook.sources.folders import scratch, stage
 
 # 2**64 over the golden ratio, an odd multiplier that spreads bits well.
@@ -98,14 +99,22 @@ def _likely_hits(rule: OverlapRule, bloom: np.ndarray, doc_id: int, text: bytes)
             yield doc_id, seeds[positions].view(np.int64), positions
 
 
-def _verify(rule: OverlapRule, doc_id: int, item_id: int, text: bytes, item: np.ndarray, shifts) -> Iterator[tuple]:
-    """Compare the texts under each alignment that a seed suggests."""
-    words = word_hashes(plain_words(text)).view(np.int64)
+def _compare(rule: OverlapRule, words: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> Iterator[tuple]:
+    """Compare a document with an item under each alignment that a seed suggests."""
     for shift in shifts:
         low, high = max(shift, 0), min(shift + len(item), len(words))
         equal = words[low:high] == item[low - shift : high - shift]
         for begin, end in rule.stretches(equal, len(item)):
-            yield doc_id, item_id, low + begin, low + begin - shift, end - begin, np.sum(~equal[begin:end])
+            yield low + begin, low + begin - shift, end - begin, np.sum(~equal[begin:end])
+
+
+def _verify(rule: OverlapRule, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """A document's text comes first and its items stream past, so even a copy of the benchmark is hashed only once."""
+    for doc_id, own in groupby(rows, itemgetter(0)):
+        _, text, *_ = next(own)
+        words = word_hashes(plain_words(text)).view(np.int64)
+        for *_, item_id, item, shifts in own:
+            yield from ((doc_id, item_id, *overlap) for overlap in _compare(rule, words, item, shifts))
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -121,10 +130,10 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
         shifts = F.collect_set(F.col("position") - F.col("item_position")).alias("shifts")
         alignments = step(hits.join(seeds, "seed").groupBy("doc_id", "item_key").agg(shifts))
         suspects, _ = split_by_ids(texts, alignments)
-        pairs = alignments.join(items, "item_key").join(suspects, "doc_id")
-        pairs = pairs.select("doc_id", "item_id", "text", "words", "shifts")
+        aligned = alignments.join(items, "item_key").select("doc_id", "item_id", "words", "shifts")
+        rows = union_all([suspects, aligned]).repartition("doc_id").sortWithinPartitions("doc_id", F.isnull("text"))
         schema = "doc_id long, item_id long, start long, item_start long, length long, substitutions long"
-        return stage(map_rows(pairs, partial(_verify, rule), schema))
+        return stage(map_partitions(rows, partial(_verify, rule), schema))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
