@@ -162,6 +162,28 @@ def test_replayed_rows_keep_their_order_and_are_reused_until_a_table_changes(spa
     assert replayed() == [1, 0]
 
 
+def test_only_failures_that_are_not_the_statements_own_are_tried_again(spark, odd_dir, tmp_path, monkeypatch):
+    sound = "SELECT count(*) AS n FROM orders"
+    faulty = ["SELECT 1 / (total_amount - 900) FROM orders", "SELECT absent FROM orders", "SELECT 1 FROM accounts"]
+    statements = spark.createDataFrame([(text,) for text in (sound, *faulty)], "statement string")
+    query, asked = SqlGate.query, []
+
+    def losing_a_file_once(gate: SqlGate, text: str):
+        asked.append(text)
+        if text != sound or asked.count(sound) > 1:
+            return query(gate, text)
+        # A corrupt file, made up to stand for a fault of the storage.
+        (tmp_path / "cut-off.parquet").write_text("PAR1")
+        return gate.session.read.schema("n long").parquet(str(tmp_path / "cut-off.parquet"))
+
+    def errors() -> int:
+        return run_statements(statements, odd_dir, str(tmp_path / "results")).where("error IS NOT NULL").count()
+
+    monkeypatch.setattr(SqlGate, "query", losing_a_file_once)
+    assert [errors(), errors()] == [4, 3]
+    assert Counter(asked) == {sound: 2} | dict.fromkeys(faulty, 1)
+
+
 def test_statements_run_in_bulk_as_they_do_alone(spark, gate, odd_dir, tmp_path):
     units, limits = "SELECT item_name, sum(quantity) AS units FROM ai_order_items", ("LIMIT 1;", "limit 3", "")
     templates = [

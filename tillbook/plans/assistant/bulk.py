@@ -3,16 +3,21 @@
 from collections import deque
 from functools import cache, partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import number_rows
-from tillbook.plans.assistant.gate import STATEMENT_ERRORS, STORED_RELATIONS, SqlGate, describe
+from tillbook.operators.rows import union_all
+from tillbook.plans.assistant.dialect import Unsupported
+from tillbook.plans.assistant.gate import STATEMENT_ERRORS, STORED_RELATIONS, Refused, SqlGate, describe
 from tillbook.session import a_few_at_a_time
-from tillbook.sources.folders import Folder, stage
+from tillbook.sources.folders import Folder, new_run_folder, stage
 from tillbook.sources.warehouse import data_version
 
 CONCURRENT_STATEMENTS = 8
+# The SQLSTATE classes for an unsupported feature, a cardinality violation, a data exception and a syntax error.
+_OWN_FAULTS = ("0A", "21", "22", "42")
 _FILED = "position bigint, row string, error string, statement_id string"
 _AS_FILED = (
     "monotonically_increasing_id() AS position",
@@ -25,12 +30,20 @@ def statement_id(statement: Column | str) -> Column:
     return F.sha2(statement, 256)
 
 
-def _run(gate: SqlGate, text: str, path: str) -> None:
+def _would_recur(error: Exception) -> bool:
+    """Whether the fault lies with the statement or the data, rather than with executors or storage."""
+    if isinstance(error, PySparkException):
+        return (error.getSqlState() or "").startswith(_OWN_FAULTS)
+    return isinstance(error, (Refused, Unsupported))
+
+
+def _run(gate: SqlGate, text: str, name: str, kept_dir: str, passing_dir: str) -> None:
     """File a statement's rows or its error. Spark commits all of a write or none, so a failure leaves no rows."""
     try:
-        gate.query(text).selectExpr(*_AS_FILED).write.mode("append").parquet(path)
+        gate.query(text).selectExpr(*_AS_FILED).write.mode("append").parquet(f"{kept_dir}/{name}")
     except STATEMENT_ERRORS as error:
-        gate.session.sql("SELECT ? AS error", [describe(error)]).write.mode("append").parquet(path)
+        folder = kept_dir if _would_recur(error) else passing_dir
+        gate.session.sql("SELECT ? AS error", [describe(error)]).write.mode("append").parquet(f"{folder}/{name}")
 
 
 def run_statements(statements: DataFrame, data_dir: str, work_dir: str) -> DataFrame:
@@ -38,15 +51,19 @@ def run_statements(statements: DataFrame, data_dir: str, work_dir: str) -> DataF
 
     Every result row comes back as JSON in ``row``, with its ``statement_id`` and its ``row_no`` in the statement's own
     order. A statement that is refused or fails has one row with an ``error`` instead, and doesn't affect the others.
-    Results are kept in ``work_dir``, and a statement is not run again until one of the tables has changed.
+    Results are kept in ``work_dir``, and a statement is not run again until one of the tables has changed. Only a
+    failure that may be the cluster's is not kept, so the next call tries that statement again.
     """
     spark = statements.sparkSession
-    folder = Folder(spark, f"{work_dir}/{data_version(spark, data_dir, *STORED_RELATIONS.values())}")
-    folder.create()
+    kept = Folder(spark, f"{work_dir}/{data_version(spark, data_dir, *STORED_RELATIONS.values())}")
+    kept.create()
+    folders = kept.path, new_run_folder(spark)
     distinct = stage(statements.select(statement_id("statement").alias("statement_id"), "statement").distinct())
-    paths = ((row.statement, f"{folder.path}/statement_id={row.statement_id}") for row in distinct.toLocalIterator())
+    named = ((row.statement, f"statement_id={row.statement_id}") for row in distinct.toLocalIterator())
+    due = ((text, name) for text, name in named if not Folder(spark, f"{kept.path}/{name}/_SUCCESS").exists())
     gate = cache(partial(SqlGate, spark, data_dir, for_many=True))
-    runs = (partial(_run, gate(), text, path) for text, path in paths if not Folder(spark, f"{path}/_SUCCESS").exists())
+    runs = (partial(_run, gate(), text, name, *folders) for text, name in due)
     deque(a_few_at_a_time(spark, runs, CONCURRENT_STATEMENTS), maxlen=0)
-    filed = spark.read.schema(_FILED).parquet(folder.path).join(distinct, "statement_id", "semi")
-    return number_rows(stage(filed), ["position"], "row_no", within="statement_id").drop("position")
+    filed = union_all(spark.read.schema(_FILED).parquet(folder) for folder in folders)
+    asked = stage(filed.join(distinct, "statement_id", "semi"))
+    return number_rows(asked, ["position"], "row_no", within="statement_id").drop("position")
