@@ -42,6 +42,21 @@ def test_a_long_conversation_is_rendered_in_parts(spark):
     assert "".join(part["rendered"] for part in parts) == whole
 
 
+def test_prefixes_are_recognised_across_parts(spark):
+    chats = {1: "abcde", 2: "ab", 3: "abc", 4: "abcd", 5: "cd", 6: "cdabe", 7: "xbcd", 8: "abcde", 9: "e", 10: "ba"}
+    rows = [(conv_id, turn, "user", text) for conv_id, chat in chats.items() for turn, text in enumerate(chat)]
+    parts = dicts(collapse_snapshots(logs(spark, rows * 3), part_turns=2).orderBy("conv_id", "part"))
+    found = [(part["conv_id"], "".join(message["text"] for message in part["messages"])) for part in parts]
+    expected = {1: "ab cd e", 6: "cd ab e", 7: "xb cd", 9: "e", 10: "ba"}
+    assert found == [(conv_id, part) for conv_id, chat in expected.items() for part in chat.split()]
+    assert {part["conv_id"] for part in parts if part["n_copies"] == 2} == {1}
+
+
+def test_texts_are_shuffled_once(spark):
+    rendered = render_chats(collapse_snapshots(logs(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")])))
+    assert rendered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, None), (None, 0, "user", "lost")]
     rows += [(2, 0, "user", "x"), (2, 0, "user", "y"), (3, 5, "user", "y"), (3, 5, "user", "x"), (4, 0, "u", LONG_TEXT)]

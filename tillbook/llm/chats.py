@@ -5,17 +5,18 @@ longer. Rolling hashes over turn prefixes show which conversations are the begin
 keeps the rest. All of it is built-in Spark expressions, and no step needs a whole conversation in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.basics import or_empty
+from tillbook.functions.basics import or_empty, or_zero
 from tillbook.operators.ranking import number_rows, sum_before
-from tillbook.sources.folders import checkpoint
+from tillbook.sources.folders import Stage, scratch, stage
 
 TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 _UNNUMBERED = 2**63 - 1
 _TURN_KEY = ["conv_id", "turn", "digest"]
+_PART_KEY = ["conv_id", "part"]
 
 
 def _turns(logs: DataFrame) -> DataFrame:
@@ -28,48 +29,78 @@ def _turns(logs: DataFrame) -> DataFrame:
     return turns.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn's ``position``, and the hashes of its conversation ``before`` it and ``through`` it.
+def _with_parts(turns: DataFrame, part_turns: int, step: Stage) -> DataFrame:
+    """Add each turn's ``part``. Only conversations that may need a second one have their turns numbered for that."""
+    long_ones = step(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    keys = turns.join(long_ones, "conv_id", "semi").select(_TURN_KEY).distinct()
+    later = number_rows(keys, ["turn", "digest"], "position", within="conv_id").where(F.col("position") > part_turns)
+    parts = stage(later.select(*_TURN_KEY, F.floor((F.col("position") - 1) / part_turns).alias("part")))
+    return turns.join(parts, _TURN_KEY, "left").withColumn("part", or_zero("part"))
 
-    A prefix's hash is the sum of a 96-bit hash per (position, message), so it rolls on as a running sum.
+
+def _in_order(*fields: str) -> Column:
+    """A part's distinct turns. Repeated rows are merged before the shuffle."""
+    return F.sort_array(F.collect_set(F.struct("turn", "digest", *fields)))
+
+
+def _prefix_hashes(turns: DataFrame, step: Stage) -> DataFrame:
+    """Per part, the hashes of its conversation ``before`` each of its turns, and ``through`` the last one.
+
+    A prefix's hash is the sum of a 96-bit hash per (place, message), so it rolls on as a running sum: first within
+    each part, and then from part to part.
     """
-    numbered = number_rows(turns.select(_TURN_KEY).distinct(), ["turn", "digest"], "position", within="conv_id")
-    high, low = F.xxhash64("position", "digest").cast("decimal(19,0)"), F.hash("position", "digest")
-    terms = numbered.withColumn("term", high * 2**32 + low)
-    rolled = sum_before(terms, ["position"], "term", "before", within="conv_id")
-    return checkpoint(rolled.withColumn("through", F.col("before") + F.col("term")).drop("term"))
 
+    def term(digest: Column, at: Column) -> Column:
+        return F.xxhash64("part", at, digest).cast("decimal(19,0)") * 2**32 + F.hash("part", at, digest)
+
+    def roll(sums: Column, added: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + added)
+
+    sums = F.aggregate(F.transform("digests", term), F.array(F.lit(0).cast("decimal(38,0)")), roll)
+    digests = turns.groupBy(_PART_KEY).agg(_in_order()["digest"].alias("digests"))
+    parts = step(digests.select(*_PART_KEY, sums.alias("sums")))
+    totals = parts.select(*_PART_KEY, F.element_at("sums", -1).alias("total"))
+    shifted = parts.join(sum_before(totals, ["part"], "total", "shift", within="conv_id"), _PART_KEY)
+    before = F.transform(F.slice("sums", 1, F.size("sums") - 1), lambda own: F.col("shift") + own)
+    return step(shifted.select(*_PART_KEY, before.alias("before"), (F.col("shift") + F.col("total")).alias("through")))
 
-def collapse_snapshots(logs: DataFrame) -> DataFrame:
-    """The turns of the conversations that are not the beginning of a longer one; of equal ones, the smallest id's.
+
+def _maximal_parts(hashed: DataFrame, step: Stage) -> DataFrame:
+    """The parts of the conversations whose hash no other one continues, with their ``n_copies``."""
+    whole = hashed.groupBy("conv_id").agg(F.max_by("through", "part").alias("hash"))
+    distinct = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = hashed.select(F.explode("before").alias("hash")).distinct()
+    maximal = step(step(distinct).join(continued, "hash", "anti").drop("hash"))
+    return hashed.select(_PART_KEY).join(maximal, "conv_id")
+
+
+def collapse_snapshots(logs: DataFrame, part_turns: int = 256) -> DataFrame:
+    """The conversations that are not the beginning of a longer one; of equal ones, that with the smallest id.
 
     ``logs`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turn numbers only give the order: gaps don't matter,
     null comes last, and different messages under one number all stay, in the order of their hashes. Repeated rows
-    count once and rows without ``conv_id`` not at all. A null role is 'unknown' and a null text is empty.
+    count once and rows without ``conv_id`` not at all. A null role is 'unknown' and a null text is empty. Other
+    columns are ignored, and no logs give no rows.
 
-    Returns ``conv_id``, ``position`` (from 1), ``role``, ``text`` and ``n_copies``, how often that very conversation
-    was logged.
+    Returns ``conv_id``, ``part`` (from 0), ``n_copies`` (how often that very conversation was logged) and ``messages``,
+    an array of ``role`` and ``text``. A conversation of more than ``part_turns`` turns continues in further parts, so
+    that no row grows without bound.
     """
-    turns = _turns(logs)
-    hashed = _prefix_hashes(turns)
-    whole = hashed.groupBy("conv_id").agg(F.max_by("through", "position").alias("hash"))
-    distinct = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = checkpoint(hashed.where(F.col("position") > 1).select(F.col("before").alias("hash")).distinct())
-    kept = hashed.join(checkpoint(distinct.join(continued, "hash", "anti")), "conv_id")
-    worded = kept.join(turns.dropDuplicates(_TURN_KEY), _TURN_KEY)
-    return worded.select("conv_id", "position", "role", "text", "n_copies")
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn.")
+    with scratch(logs.sparkSession) as step:
+        turns = _with_parts(_turns(logs), part_turns, step)
+        kept = stage(_maximal_parts(_prefix_hashes(turns, step), step))
+    messages = F.transform(_in_order("role", "text"), lambda turn: turn.dropFields("turn", "digest"))
+    worded = turns.groupBy(_PART_KEY).agg(messages.alias("messages"))
+    return worded.join(kept, _PART_KEY).select(*_PART_KEY, "n_copies", "messages")
 
 
-def render_chats(turns: DataFrame, turn_format: str = TURN_FORMAT, part_turns: int = 256) -> DataFrame:
+def render_chats(chats: DataFrame, turn_format: str = TURN_FORMAT) -> DataFrame:
     """Write out the result of ``collapse_snapshots``; ``turn_format`` takes a turn's role and text.
 
-    Returns ``conv_id``, ``part`` (from 0), ``n_turns``, ``n_copies`` and ``rendered``. A conversation of more than
-    ``part_turns`` turns continues in further parts, so that no row grows without bound.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies`` and ``rendered``.
     """
-    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
-    message = F.struct("position", F.format_string(turn_format, "role", "text").alias("text"))
-    return turns.groupBy("conv_id", part).agg(
-        F.count("*").alias("n_turns"),
-        F.max("n_copies").alias("n_copies"),
-        F.concat_ws("", F.sort_array(F.collect_list(message))["text"]).alias("rendered"),
-    )
+    turns = F.transform("messages", lambda message: F.format_string(turn_format, message["role"], message["text"]))
+    n_turns = F.size("messages").cast("long").alias("n_turns")
+    return chats.select(*_PART_KEY, n_turns, "n_copies", F.concat_ws("", turns).alias("rendered"))
