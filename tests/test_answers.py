@@ -122,15 +122,16 @@ def data_dir(tables):
     turns += [("first", "C1", "Sales by site"), ("follow-up", "C1", FOLLOW_UP)]
     turns += [("second follow-up", "C1", "What about tips instead?")]
     turns += [*((f"filler {number}", "C1", "thanks") for number in range(4)), ("forgotten", "C1", FOLLOW_UP)]
+    messages = [
+        b.message(key, text, 48 + number / 100, conversation_id=conversation)
+        for number, (key, conversation, text) in enumerate(turns)
+    ]
     return tables(
         pos_locations=[*(b.location(site, name=site) for site in SITES), RIVAL],
         pos_orders=ORDERS,
         pos_order_items=LINES,
-        chat_conversations=[b.conversation(key) for key in ("C1", *questions)],
-        chat_messages=[
-            b.message(key, text, 48 + number / 100, conversation_id=conversation)
-            for number, (key, conversation, text) in enumerate(turns)
-        ],
+        chat_conversations=[*(b.conversation(key) for key in ("C1", *questions)), b.conversation("C3", "A3")],
+        chat_messages=[*messages, b.message("siteless", "Sales at Airport", 49, conversation_id="C3", account_id="A3")],
     )
 
 
@@ -158,6 +159,12 @@ def test_says_so_when_there_is_nothing_to_show(answers, question):
     assert answer["reply"]
 
 
+def test_an_account_without_sites_is_told_so(answers):
+    answer = answers["siteless"]
+    assert (answer["outcome"], answer["sql"], answer["chart"]) == ("no_sites", None, None)
+    assert answer["reply"].startswith("No site is connected")
+
+
 def test_a_comparison_over_time_has_one_series_per_side(answers):
     chart = json.loads(answers[COMPARISON]["chart"])
     assert (chart["type"], chart["series"]) == ("line-multi", ["DINE_IN", "PICKUP"])

@@ -22,6 +22,7 @@ from tillbook.sources.warehouse import Warehouse, read_table
 REPLY_PAGE_POINTS = 500
 _ONLY_SERIES = "value"
 _WELCOME = "You're welcome!"
+_NO_SITES = "No site is connected to your account yet, so I have no sales to look at."
 _NO_DATA = "I found no orders that match."
 _REFUSED = "I may not run the query that this would take."
 _UNCLEAR = "I'm not sure what to look up. Which figure would you like, for which of your sites and which period?"
@@ -90,10 +91,13 @@ def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, line
     """Add each question's ``outcome``, ``sql`` and ``reply``, with a row per ``page`` of its ``chart``.
 
     An answer is worked out once, however many questions ask for it, and only if its statement passes the read-only
-    check. That check looks at the statement's code, so a site may be called 'Grant Park'.
+    check. That check looks at the statement's code, so a site may be called 'Grant Park'. An account that owns no site
+    is told so, since no rewording would get it an answer.
     """
-    answer_id = F.sha2(F.to_json(F.struct("account_id", "request")), 256)
-    questions = stage(questions.withColumn("answer_id", answer_id))
+    answer_id, has_sites = F.sha2(F.to_json(F.struct("account_id", "request")), 256), F.isnotnull("has_sites")
+    owners = locations.select("account_id", F.lit(True).alias("has_sites")).distinct()
+    asked = lookup(questions, owners, ["account_id"], "left").select(*questions.columns, "has_sites")
+    questions = stage(asked.withColumns({"answer_id": answer_id, "request": F.when(has_sites, F.col("request"))}))
     requests = questions.where(F.col("request").isNotNull()).select("answer_id", "account_id", "request").distinct()
     plans = plan_answers(requests).withColumnRenamed("statement", "sql")
     plans = stage(with_textual_verdict(plans.withColumn("statement", F.regexp_replace("sql", "'[^']*'", "''"))))
@@ -104,6 +108,7 @@ def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, line
     unread = F.concat(F.lit(" I couldn't place: "), present(F.array_join("unread", ", ")), F.lit("."))
     outcomes = {
         "thanks": (F.col("thanks"), F.lit(_WELCOME)),
+        "no_sites": (~has_sites, F.lit(_NO_SITES)),
         "unclear": (F.col("sql").isNull(), F.concat(F.lit(_UNCLEAR), or_empty(unread))),
         "refused": (~allowed, F.lit(_REFUSED)),
         "no_data": (F.col("chart").isNull(), F.lit(_NO_DATA)),
@@ -114,7 +119,7 @@ def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, line
         "reply": choose(outcomes.values()),
         "page": F.ifnull("page", F.lit(1)),
     }
-    own_columns = questions.drop("answer_id", "request", "unread", "thanks").columns
+    own_columns = questions.drop("answer_id", "request", "unread", "thanks", "has_sites").columns
     return questions.join(answers, "answer_id", "left").withColumns(added).select(*own_columns, *_ANSWER)
 
 
