@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, ODD_ROWS, documents, prose, text_of
 from tests.support import dicts, keyed
+from tillbook.llm import corpus, substrings
 from tillbook.llm.substrings import level_lengths, remove_repeats
 
 
@@ -56,6 +57,43 @@ def test_only_whole_windows_of_earlier_documents_count_and_the_layout_stays(spar
     assert found[2][1]["spans"] == "extra"
 
 
+def test_a_long_copied_stretch_takes_no_row_per_word(spark, monkeypatch):
+    stretch, unnest, level_sizes = prose(1, 5000), substrings.unnest, []
+
+    def counting(probes):
+        level_sizes.append(unnest(probes).count())
+        return unnest(probes)
+
+    monkeypatch.setattr(substrings, "unnest", counting)
+    docs = documents(spark, [(doc_id, text_of([f"title{doc_id}"], stretch)) for doc_id in range(3)])
+    assert keyed(remove_repeats(docs), "doc_id", "n_removed") == {0: 0, 1: 5000, 2: 5000}
+    assert sum(level_sizes) < 1500
+
+
+@pytest.mark.parametrize("select, words", [("split_by_ids", 100), ("sieve_by_ids", 100), ("sieve_by_ids", 2)])
+def test_selecting_by_id_shuffles_no_text_whatever_the_threshold(spark, settings, monkeypatch, capsys, select, words):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(corpus, "_BROADCAST_WORDS", words)
+    docs = spark.range(-500, 500).selectExpr("id AS doc_id", "'text' AS text")
+    parts = getattr(corpus, select)(docs, docs.where("doc_id % 50 = 0"))
+    for part in parts:
+        part.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    chosen, others = (set(keyed(part, "doc_id", "text")) for part in parts)
+    listed = set(range(-500, 500, 50))
+    assert chosen > listed if words == 2 else chosen == listed
+    assert others == set(range(-500, 500)) - chosen
+
+
+def test_texts_that_pass_the_sieve_by_chance_stay_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "_BROADCAST_WORDS", 1)
+    copies = dict.fromkeys(range(1000, 9000, 100), text_of(prose(1, 60)))
+    own = {doc_id: f"  own {doc_id}" if doc_id % 2 else None for doc_id in range(40)}
+    found = keyed(remove_repeats(documents(spark, (copies | own).items())), "doc_id", "n_removed", "document")
+    expected = dict.fromkeys(copies, (60, "")) | {key: (0, text) for key, text in (own | {1000: copies[1000]}).items()}
+    assert {doc_id: (removed, document["text"]) for doc_id, (removed, document) in found.items()} == expected
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*ODD_ROWS, (7, f"new {LONG_TEXT}")])
     found = keyed(remove_repeats(docs), "doc_id", "n_words", "n_removed")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.basics import or_empty
 from tillbook.sources.folders import stage
 
+# 8 MB of words and their numbers, which hold 33 million dense ids.
+_BROADCAST_WORDS = 1 << 19
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name.parquet`` of a data folder."""
@@ -24,22 +27,43 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return whole.groupBy(key).agg(F.max_by("row", F.struct("content", F.to_json("row"))).alias("row")).select("row.*")
 
 
+def _word_and_bit(doc_id: Column, folded: bool) -> tuple[Column, Column]:
+    place = F.pmod(F.xxhash64(doc_id.cast("long")), 64 * _BROADCAST_WORDS) if folded else doc_id
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
+    return F.shiftright(place.cast("long"), 6), bit
+
+
+def _split(docs: DataFrame, listed: DataFrame, key: str, exact: bool) -> tuple[DataFrame, DataFrame]:
+    def pack(folded: bool) -> DataFrame:
+        word, bit = _word_and_bit(F.col(key), folded)
+        return stage(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+
+    packed = pack(folded=False)
+    fits = packed.count() <= _BROADCAST_WORDS
+    if folded := not (fits or exact):
+        packed = pack(folded)
+    word, bit = _word_and_bit(docs[key], folded)
+    is_listed = (word == packed["word"]) & (bit.bitwiseAND(packed["bits"]) != 0)
+    if fits or folded:
+        packed = F.broadcast(packed)
+    return docs.join(packed, is_listed, "semi"), docs.join(packed, is_listed, "anti")
+
+
 def split_by_ids(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` whose ``key`` is ``listed``, and the others.
 
-    The ids are packed into words of 64 bits, which makes a list of dense ids up to 64 times smaller. While it is
-    under the session's broadcast threshold no text is shuffled; beyond that, Spark joins as usual.
+    The ids are packed into words of 64 bits, which makes a list of dense ids up to 64 times smaller. Up to 8 MB of
+    them are broadcast whatever the session's threshold, so no text is shuffled; beyond that, Spark joins as usual.
     """
+    return _split(docs, listed, key, exact=True)
 
-    def word_and_bit(doc_id: Column) -> tuple[Column, Column]:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, 64).cast("int"))
-        return F.shiftright(doc_id.cast("long"), 6), bit
 
-    word, bit = word_and_bit(F.col(key))
-    packed = stage(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    word, bit = word_and_bit(docs[key])
-    is_listed = (word == packed["word"]) & (bit.bitwiseAND(packed["bits"]) != 0)
-    return docs.join(packed, is_listed, "semi"), docs.join(packed, is_listed, "anti")
+def sieve_by_ids(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``key`` may be ``listed``, to be joined with the list, and those that surely aren't.
+
+    No text is ever shuffled: a list that is too long to broadcast is hashed into 8 MB, which lets some others through.
+    """
+    return _split(docs, listed, key, exact=False)
 
 
 def utf8(text: Column | str) -> Column:

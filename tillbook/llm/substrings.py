@@ -8,6 +8,10 @@ Each full window is represented at the first level by the short window inside it
 there by a rule that looks at nothing outside it. Equal windows therefore meet at every level and no repeat is missed,
 while the first shuffle has about one row per twenty words. Such a stand-in is called a probe. It has a ``start`` and
 stands for the full windows that start from ``first`` to ``last``. Its key is the 64-bit hashes of its two halves.
+
+A first-level probe also has a hash of its ``passage``, the words that its full windows cover. If an earlier document
+has the same passage, all those windows are repeats and skip the other levels. So of a long copied stretch only the
+ends reach the last level, which takes a row per word.
 """
 
 from collections.abc import Iterator
@@ -19,14 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import record, using
-from tillbook.llm.corpus import id_and_bytes, one_row_per_id, split_by_ids, words_of
+from tillbook.llm.corpus import id_and_bytes, one_row_per_id, sieve_by_ids, words_of
 from tillbook.llm.hashing import over_windows, word_hashes
 from tillbook.llm.tasks import map_rows, unnest
 from tillbook.operators.rows import spread
 from tillbook.sources.folders import Stage, scratch, stage
 
 _PROBES = "doc_id long, head array<long>, tail array<long>, start array<int>, first array<int>, last array<int>"
+_SEEDS = f"{_PROBES}, passage array<long>"
 _KEY = ["head", "tail"]
+_PLACE = ["doc_id", "start", "first", "last"]
 _POSITION_BITS = 32
 
 
@@ -56,7 +62,11 @@ def _seed(window: int, length: int, doc_id: int, text: bytes) -> Iterator[tuple]
         hashes = over_windows(words, length)
         placed = hashes << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
         least = over_windows(placed, window - length + 1, np.minimum) % (1 << _POSITION_BITS)
-        yield _probes(doc_id, words, length, np.arange(len(least)), least.astype(np.int64))
+        *probes, firsts, lasts = _probes(doc_id, words, length, np.arange(len(least)), least.astype(np.int64))
+        packed, size = words.tobytes(), words.itemsize
+        bounds = zip(firsts.tolist(), (lasts + window).tolist())
+        passages = word_hashes([packed[begin * size : end * size] for begin, end in bounds])
+        yield *probes, firsts, lasts, passages.view(np.int64)
 
 
 def _extend(window: int, shorter: int, length: int, doc_id: int, text: bytes, *probes: np.ndarray) -> Iterator[tuple]:
@@ -69,22 +79,34 @@ def _extend(window: int, shorter: int, length: int, doc_id: int, text: bytes, *p
     yield _probes(doc_id, word_hashes(text.split()), length, windows, starts)
 
 
+def _with_earliest(probes: DataFrame, key: list[str], step: Stage, how: str = "inner") -> DataFrame:
+    """Join the probes whose ``key`` several documents have to the ``earliest`` of those."""
+    holders = probes.groupBy(key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    return probes.join(step(holders.where(F.col("earliest") < F.col("latest")).drop("latest")), key, how)
+
+
 def _repeated(probes: DataFrame, keep: Stage, with_earliest: bool) -> DataFrame:
-    """Per document, its probes that occur in another one too: in any other, or only in an earlier one."""
+    """The probes that occur in another document too: in any other, or only in an earlier one."""
     with scratch(probes.sparkSession) as step:
-        probes = step(unnest(probes))
-        holders = probes.groupBy(_KEY).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-        repeated = probes.join(step(holders.where(F.col("earliest") < F.col("latest")).drop("latest")), _KEY)
+        repeated = _with_earliest(step(unnest(probes)), _KEY, step)
         if not with_earliest:
             repeated = repeated.where(F.col("doc_id") > F.col("earliest"))
-        in_order = F.sort_array(F.collect_list(F.struct("first", "last", "start"))).alias("own")
-        return keep(repeated.groupBy("doc_id").agg(in_order).select("doc_id", "own.start", "own.first", "own.last"))
+        return keep(repeated.select(_PLACE))
+
 
+def _repeated_seeds(seeds: DataFrame, keep: Stage) -> tuple[DataFrame, DataFrame]:
+    """Of the seeds that occur in another document too, those whose passage an earlier one has, and the others."""
+    with scratch(seeds.sparkSession) as step:
+        repeated = step(_with_earliest(step(unnest(seeds)), _KEY, step).select(*_PLACE, "head", "passage"))
+        copied = F.ifnull(F.col("doc_id") > F.col("earliest"), F.lit(False)).alias("copied")
+        judged = keep(_with_earliest(repeated, ["passage", "head"], step, "left").select(*_PLACE, copied))
+    return judged.where("copied").select(_PLACE), judged.where(~F.col("copied")).select(_PLACE)
 
-def _later_copies(texts: DataFrame, step: Stage) -> DataFrame:
-    """The ids of the texts that a document with a smaller id has as a whole."""
-    digests = step(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
-    return digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "doc_id", "anti")
+
+def _by_document(probes: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("first", "last", "start"))).alias("own")
+    documents = probes.repartition("doc_id").groupBy("doc_id").agg(in_order)
+    return documents.select("doc_id", "own.start", "own.first", "own.last")
 
 
 def _spans(window: int) -> Column:
@@ -98,17 +120,15 @@ def _spans(window: int) -> Column:
 def _repeated_spans(texts: DataFrame, window: int, seed_length: int) -> DataFrame:
     lengths = level_lengths(window, seed_length)
     with scratch(texts.sparkSession) as step:
-        seeds = map_rows(spread(texts), partial(_seed, window, lengths[0]), _PROBES)
-        survivors = _repeated(seeds, step, with_earliest=True)
-        # A later copy of a whole text loses all its windows and is nobody's earliest holder, so it skips the levels.
-        copies, survivors = split_by_ids(survivors, _later_copies(texts, step))
+        seeds = map_rows(spread(texts), partial(_seed, window, lengths[0]), _SEEDS)
+        copies, survivors = _repeated_seeds(seeds, step)
         for shorter, length in pairwise(lengths):
-            suspects, _ = split_by_ids(texts, survivors)
-            probes = map_rows(suspects.join(survivors, "doc_id"), partial(_extend, window, shorter, length), _PROBES)
-            survivors = _repeated(probes, step, with_earliest=length < window)
             if survivors.isEmpty():
                 break
-        return stage(survivors.unionByName(copies).select("doc_id", _spans(window).alias("spans")))
+            suspects = sieve_by_ids(texts, survivors)[0].join(_by_document(survivors), "doc_id")
+            probes = map_rows(suspects, partial(_extend, window, shorter, length), _PROBES)
+            survivors = _repeated(probes, step, with_earliest=length < window)
+        return stage(_by_document(survivors.unionByName(copies)).select("doc_id", _spans(window).alias("spans")))
 
 
 def _outside(text: Column, spans: Column) -> Column:
@@ -135,9 +155,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, seed_length: int = 13) ->
     found = _repeated_spans(id_and_bytes(docs), window, seed_length)
     n_words = F.size(words_of("text")).cast("long").alias("n_words")
     document = F.struct("*").alias("document")
-    touched, whole = (part.select("doc_id", n_words, document) for part in split_by_ids(docs, found))
-    rest = F.col("document").withField("text", _outside(F.col("document.text"), F.col("spans")))
-    rows = touched.join(found, "doc_id").withColumn("document", rest)
-    rows = rows.unionByName(whole.withColumn("spans", F.array().cast(found.schema["spans"].dataType)))
+    touched, whole = (part.select("doc_id", n_words, document) for part in sieve_by_ids(docs, found))
+    text, spans = F.col("document.text"), F.col("spans")
+    rest = F.col("document").withField("text", F.when(spans.isNull(), text).otherwise(_outside(text, spans)))
+    no_spans = F.array().cast(found.schema["spans"].dataType)
+    rows = touched.join(found, "doc_id", "left").withColumns({"document": rest, "spans": F.ifnull(spans, no_spans)})
+    rows = rows.unionByName(whole.withColumn("spans", no_spans))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["begin"])
     return rows.select("doc_id", "n_words", removed.alias("n_removed"), "spans", "document")
