@@ -210,6 +210,26 @@ def test_statements_run_in_bulk_as_they_do_alone(spark, gate, odd_dir, tmp_path)
             assert as_json(json.loads(result["row"]) for result in own) == as_json(dicts(rows))
 
 
+def test_statements_that_differ_only_in_arguments_run_together_and_once(spark, gate, odd_dir, tmp_path, monkeypatch):
+    forms = [
+        "SELECT count(*), sum(quantity) / 2 AS half FROM ai_order_items WHERE location_name = '{0}' -- or = 'Mall'",
+        "SELECT item_name, count(*) AS n FROM ai_order_items WHERE location_name <> '{0}' GROUP BY 1"
+        " ORDER BY n DESC, 1 LIMIT {2};",
+        "SELECT order_id, metadata->>'payment_type' FROM orders WHERE created_at >= '{1}' ORDER BY 2 DESC, 1 LIMIT {2}",
+    ]
+    arguments = [("Downtown", "2025-01-02", 2), ("O''Hare", "2024-01-01", 9), ("", "2099-01-01", 0)]
+    texts = [form.format(*values) for form in forms for values in arguments]
+    statements = spark.createDataFrame([(text,) for text in texts], "statement string")
+    ids = keyed(statements.withColumn("id", statement_id("statement")), "statement", "id")
+    monkeypatch.setattr(bulk, "_run", None)
+    results = dicts(run_statements(statements, odd_dir, str(tmp_path)).orderBy("row_no"))
+    for text in texts:
+        own = [json.loads(row["row"]) for row in results if row["statement_id"] == ids[text]]
+        assert own == dicts(gate.query(text))
+    monkeypatch.setattr(bulk, "_file_form", None)
+    assert run_statements(statements, odd_dir, str(tmp_path)).count() == len(results)
+
+
 def test_the_replayed_log_returns_what_another_engine_does(spark, samples, tmp_path):
     data_dir = str(samples / "sf0.001")
     replayed = dicts(replay_logged_sql(spark, data_dir, str(tmp_path)))

@@ -1,21 +1,27 @@
 """Running a table of statements through the gate, each distinct one once per version of the data."""
 
+import uuid
 from collections import deque
+from collections.abc import Callable
+from contextlib import suppress
 from functools import cache, partial
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.merging import lookup
 from tillbook.operators.ranking import number_rows
 from tillbook.operators.rows import union_all
 from tillbook.plans.assistant.dialect import Unsupported
 from tillbook.plans.assistant.gate import STATEMENT_ERRORS, STORED_RELATIONS, Refused, SqlGate, describe
+from tillbook.plans.assistant.prepared import run_form, with_forms
 from tillbook.session import a_few_at_a_time
 from tillbook.sources.folders import Folder, new_run_folder, stage
 from tillbook.sources.warehouse import data_version
 
 CONCURRENT_STATEMENTS = 8
+_FEWEST_RUN_TOGETHER = 3
 # The SQLSTATE classes for an unsupported feature, a cardinality violation, a data exception and a syntax error.
 _OWN_FAULTS = ("0A", "21", "22", "42")
 _FILED = "position bigint, row string, error string, statement_id string"
@@ -46,6 +52,39 @@ def _run(gate: SqlGate, text: str, name: str, kept_dir: str, passing_dir: str) -
         gate.session.sql("SELECT ? AS error", [describe(error)]).write.mode("append").parquet(f"{folder}/{name}")
 
 
+def _filed(spark: SparkSession, *folders: str) -> DataFrame:
+    return spark.read.schema(_FILED).parquet(*folders)
+
+
+def _finished(spark: SparkSession, folder: Folder, name: str) -> bool:
+    return Folder(spark, f"{folder.path}/{name}/_SUCCESS").exists()
+
+
+def _filed_by_form(spark: SparkSession, folder: Folder) -> DataFrame:
+    return _filed(spark, *(f"{folder.path}/{name}" for name in folder.names() if _finished(spark, folder, name)))
+
+
+def _file_form(gate: SqlGate, form: Row, statements_dir: str, kept_dir: str) -> None:
+    """File the rows of a form's statements and a bare row for each, or nothing if any of them fails."""
+    with suppress(*STATEMENT_ERRORS):
+        statements = gate.session.read.parquet(f"{statements_dir}/form_id={form.form_id}")
+        rows = run_form(gate, form.form, form.example, form.most_rows, statements)
+        union_all([rows, statements.select("statement_id")]).write.parquet(f"{kept_dir}/{uuid.uuid4().hex}")
+
+
+def _run_by_form(statements: DataFrame, gate: Callable[[], SqlGate], kept_dir: str) -> None:
+    """Run and file together the statements that differ only in their arguments, where that is possible."""
+    spark = statements.sparkSession
+    statements = stage(with_forms(statements).dropna(subset=["form"]).withColumn("form_id", statement_id("form")))
+    summary = F.min("statement").alias("example"), F.max("row_limit").alias("most_rows"), F.count("*").alias("size")
+    forms = stage(statements.groupBy("form_id", "form").agg(*summary).where(F.col("size") >= _FEWEST_RUN_TOGETHER))
+    members = lookup(statements.drop("statement", "form"), forms.select("form_id"), ["form_id"], "semi")
+    members_dir = f"{new_run_folder(spark)}/statements"
+    members.hint("rebalance", "form_id").write.partitionBy("form_id").parquet(members_dir)
+    runs = (partial(_file_form, gate(), form, members_dir, kept_dir) for form in forms.toLocalIterator())
+    deque(a_few_at_a_time(spark, runs, CONCURRENT_STATEMENTS), maxlen=0)
+
+
 def run_statements(statements: DataFrame, data_dir: str, work_dir: str) -> DataFrame:
     """Run each distinct text in the column ``statement``, whole, over the tables of a data folder.
 
@@ -53,17 +92,24 @@ def run_statements(statements: DataFrame, data_dir: str, work_dir: str) -> DataF
     order. A statement that is refused or fails has one row with an ``error`` instead, and doesn't affect the others.
     Results are kept in ``work_dir``, and a statement is not run again until one of the tables has changed. Only a
     failure that may be the cluster's is not kept, so the next call tries that statement again.
+
+    Statements that differ only in their arguments run as one query. If that cannot be done or fails, each runs alone.
     """
     spark = statements.sparkSession
     kept = Folder(spark, f"{work_dir}/{data_version(spark, data_dir, *STORED_RELATIONS.values())}")
     kept.create()
     folders = kept.path, new_run_folder(spark)
     distinct = stage(statements.select(statement_id("statement").alias("statement_id"), "statement").distinct())
-    named = ((row.statement, f"statement_id={row.statement_id}") for row in distinct.toLocalIterator())
-    due = ((text, name) for text, name in named if not Folder(spark, f"{kept.path}/{name}/_SUCCESS").exists())
     gate = cache(partial(SqlGate, spark, data_dir, for_many=True))
+    by_form = Folder(spark, f"{kept.path}-by-form")
+    earlier = union_all([_filed(spark, kept.path), _filed_by_form(spark, by_form).where(F.isnull("row"))])
+    _run_by_form(distinct.join(earlier.select("statement_id").distinct(), "statement_id", "anti"), gate, by_form.path)
+    together = _filed_by_form(spark, by_form)
+    alone = stage(distinct.join(together.where(F.isnull("row")), "statement_id", "anti"))
+    named = ((row.statement, f"statement_id={row.statement_id}") for row in alone.toLocalIterator())
+    due = ((text, name) for text, name in named if not _finished(spark, kept, name))
     runs = (partial(_run, gate(), text, name, *folders) for text, name in due)
     deque(a_few_at_a_time(spark, runs, CONCURRENT_STATEMENTS), maxlen=0)
-    filed = union_all(spark.read.schema(_FILED).parquet(folder) for folder in folders)
+    filed = union_all([*(_filed(spark, folder) for folder in folders), together.where(F.isnotnull("row"))])
     asked = stage(filed.join(distinct, "statement_id", "semi"))
     return number_rows(asked, ["position"], "row_no", within="statement_id").drop("position")

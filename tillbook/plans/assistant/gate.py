@@ -1,6 +1,7 @@
 """Running SQL that someone else wrote, if all it does is read the five analytics relations."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -10,6 +11,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.plans.assistant.dialect import Statement, Unsupported
 from tillbook.plans.gold.views import both_views, publish
@@ -36,6 +38,7 @@ _SETTINGS = {
 _NO_RELATIONS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 _WHOLE_TYPES = ("byte", "short", "integer", "long")
 _AS_WHOLE = "bigint(/* as in PostgreSQL */"
+_CONVERTED_ARGUMENT = re.compile(r"cast\(outer\((\w+)#\d+\) as (\w+)\)")
 _OTHER_RELATION = f"Only these relations may be read: {', '.join(RELATIONS)}."
 
 CATEGORY_ATTACH_RATES = """
@@ -146,34 +149,53 @@ class SqlGate:
             views = dict(zip(views, concurrently(spark, *(partial(stage, view) for view in in_time_order))))
         publish({name: tables[table] for name, table in STORED_RELATIONS.items()} | views)
 
-    def _resolve(self, sql: str) -> DataFrame:
+    def _resolve(self, sql: str, *own_views: str) -> DataFrame:
         try:
             rows = self.session.sql(sql)
         except AnalysisException as error:
             if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
                 raise Refused(_OTHER_RELATION) from None
             raise
-        read = set(_relations_read(rows._jdf.queryExecution().analyzed()))
+        read = set(_relations_read(rows._jdf.queryExecution().analyzed())) - set(own_views)
         if read - set(RELATIONS):
             raise Refused(_OTHER_RELATION)
         if not read:
             raise Refused(f"A statement must read at least one of: {', '.join(RELATIONS)}.")
         return rows
 
-    def _with_whole_results(self, sql: str) -> DataFrame:
-        rows = self._resolve(sql)
+    def _with_whole_results(self, sql: str, *own_views: str) -> DataFrame:
+        rows = self._resolve(sql, *own_views)
         for start, end in _whole_in_postgres(rows._jdf.queryExecution().analyzed()):
             if not (sql[:start].endswith(_AS_WHOLE) and sql[end] == ")"):
-                return self._with_whole_results(f"{sql[:start]} {_AS_WHOLE}{sql[start:end]}){sql[end:]}")
+                return self._with_whole_results(f"{sql[:start]} {_AS_WHOLE}{sql[start:end]}){sql[end:]}", *own_views)
         return rows
 
-    def query(self, text: str) -> DataFrame:
-        """The statement's rows, not yet computed. Raises ``Refused``, ``Unsupported`` or Spark's error."""
+    def _checked(self, text: str, lead: str = "", alias: str = "", *own_views: str) -> DataFrame:
         statement = Statement(text)
         _screen(statement)
         # Spark runs commands as soon as it has parsed them, but in parentheses only a query can stand.
-        sql = f"(\n{statement.for_spark()}\n)"
-        return self._with_whole_results(sql) if re.search("[-/]", statement.code) else self._resolve(sql)
+        sql = f"{lead}(\n{statement.for_spark()}\n){alias}"
+        return (self._with_whole_results if re.search("[-/]", statement.code) else self._resolve)(sql, *own_views)
+
+    def query(self, text: str) -> DataFrame:
+        """The statement's rows, not yet computed. Raises ``Refused``, ``Unsupported`` or Spark's error."""
+        return self._checked(text)
+
+    def query_for_each(self, text: str, arguments: DataFrame, key: str) -> DataFrame:
+        """Like ``query``, once per row of ``arguments``, whose columns the text may use and whose ``key`` comes first.
+
+        ``arguments`` must belong to the gate's session.
+        """
+        view = f"arguments_{uuid.uuid4().hex}"
+
+        def joined(rows: DataFrame) -> DataFrame:
+            publish({view: rows})
+            return self._checked(text, f"SELECT {view}.{key}, result.* FROM {view}, LATERAL ", " result", view)
+
+        # Text that is compared with a time or a number is converted up front, or Spark would do so for every pair.
+        resolved = joined(arguments)._jdf.queryExecution().analyzed().toString()
+        kinds = {name: kind for name, kind in _CONVERTED_ARGUMENT.findall(resolved) if name in arguments.columns}
+        return joined(arguments.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()}))
 
     def submit(self, text: str) -> Outcome:
         """Run any text to the end. A refusal or a failure comes back as an error message."""
