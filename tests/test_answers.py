@@ -1,12 +1,14 @@
 """The assistant's answers against figures worked out by hand. All chat turns are made up for these tests."""
 
 import json
+import re
 
 import pytest
 
 from tests import builders as b
 from tests.support import dicts, keyed
 from tillbook.plans.assistant import answer_owner_questions, answer_question
+from tillbook.plans.assistant import answers as answering
 from tillbook.plans.assistant.gate import SqlGate
 from tillbook.plans.charts import chart_location_table
 from tillbook.plans.charts.documents import validate_charts
@@ -225,6 +227,22 @@ def test_a_long_breakdown_is_charted_whole_over_several_pages(spark, tables):
         assert pages[0]["reply"].endswith(f"Place 1200 **1,200** down to Place {last} **{last}**.")
 
 
+def test_points_are_neither_stored_nor_shuffled_on_their_way_to_pages(spark, data_dir, settings, monkeypatch, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stage, stored_columns = answering.stage, set()
+
+    def recording(rows):
+        stored_columns.update(rows.columns)
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(answering, "stage", recording)
+    answering.answer_messages(read_table(spark, data_dir, "chat_messages"), data_dir)
+    shuffle_keys = re.findall(r"Exchange \w+\((answer_id#\d+L?, .*)\d+\)", capsys.readouterr().out)
+    assert "chart" in stored_columns and "label" not in stored_columns
+    assert len([keys for keys in shuffle_keys if re.search("label|page", keys)]) == 1
+
+
 def test_the_scorecard_carries_its_column_labels(spark, odd_dir):
     scorecard = chart_location_table(spark, odd_dir)
     assert [column["key"] for column in table_columns(scorecard)] == scorecard.columns

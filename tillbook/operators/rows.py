@@ -10,6 +10,7 @@ from tillbook.functions.basics import record
 from tillbook.functions.json_values import Shape, json_object
 
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
+_LARGEST_BROADCAST_TABLE_BYTES = 48 << 20
 
 
 def pin(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -43,11 +44,22 @@ def with_fields(rows: DataFrame, text: str, shape: dict[str, Shape]) -> DataFram
     return rows.withColumn("fields", json_object(text, shape))
 
 
+def _estimated_bytes(stored: DataFrame) -> int:
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_if_small(part: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark some rows and columns of a ``stored`` table for broadcast, as long as that table has at most 48 MB.
+
+    This is for dimensions whose facts are so much larger that a broadcast pays far beyond the session's threshold.
+    """
+    return F.broadcast(part) if _estimated_bytes(stored) <= _LARGEST_BROADCAST_TABLE_BYTES else part
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Deal stored rows out over all cores if they are too few to fill them, before a step that multiplies them."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored if estimated_bytes >= cores * _SMALLEST_SCAN_TASK_BYTES else stored.repartition(cores)
+    return stored if _estimated_bytes(stored) >= cores * _SMALLEST_SCAN_TASK_BYTES else stored.repartition(cores)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

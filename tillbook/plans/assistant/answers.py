@@ -4,17 +4,16 @@ Every stage is a transformation of the table of all questions, and an owner's an
 use a language model instead of the vocabulary, give ``reply_to`` questions with a ``request`` that it filled in.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.basics import choose, first_label, or_empty, or_zero, present, record, stable_uuid
 from tillbook.operators.merging import lookup
-from tillbook.operators.ranking import number_rows
 from tillbook.plans.assistant.figures import compute_figures
 from tillbook.plans.assistant.questions import read_questions
 from tillbook.plans.assistant.sql_log import with_textual_verdict
 from tillbook.plans.assistant.statements import is_ordered_by_value, plan_answers
-from tillbook.plans.charts.building import paged_documents, settings_json
+from tillbook.plans.charts.building import page_data, page_document, settings_json
 from tillbook.plans.chat.intake import touch_conversations, valid_messages
 from tillbook.sources.folders import stage
 from tillbook.sources.warehouse import Warehouse, read_table
@@ -31,15 +30,20 @@ _ANSWER = ["outcome", "sql", "page", "chart", "reply"]
 
 
 def _points(plans: DataFrame, figures: DataFrame) -> DataFrame:
-    """Per ``answer_id`` and ``label``: its ``point_no``, its ``values`` by series and their ``total``."""
+    """Per ``answer_id`` and ``label``: its ``point_no``, its ``values`` by series and their ``total``.
+
+    Points far outnumber answers, and an answer has at most one per site, item or day of its account. So they stay
+    in their answer's partition from here until they are pages.
+    """
     entry = F.struct(F.ifnull("series", F.lit(_ONLY_SERIES)), "value")
     points = figures.groupBy("answer_id", or_empty("label").alias("label")).agg(
         F.round(F.sum("value"), 2).alias("total"), F.map_from_entries(F.collect_list(entry)).alias("values")
     )
     direction = F.when(F.col("rank") == "bottom", 1).when(is_ordered_by_value(), -1).otherwise(0)
-    points = stage(points.join(plans.select("answer_id", "count", direction.alias("direction")), "answer_id"))
-    numbered = number_rows(points, [F.col("direction") * F.col("total"), "label"], "point_no", within="answer_id")
-    return stage(numbered.where(F.col("count").isNull() | (F.col("point_no") <= F.col("count"))))
+    points = points.join(plans.select("answer_id", "count", direction.alias("direction")), "answer_id")
+    in_order = Window.partitionBy("answer_id").orderBy(F.col("direction") * F.col("total"), "label")
+    numbered = points.withColumn("point_no", F.row_number().over(in_order))
+    return numbered.where(F.col("count").isNull() | (F.col("point_no") <= F.col("count")))
 
 
 def _settings() -> Column:
@@ -72,19 +76,22 @@ def _summary() -> Column:
 
 def _charts(plans: DataFrame, points: DataFrame) -> DataFrame:
     """Each ``page`` of each answer that has data, as a ``chart`` document, with the answer's ``summary``."""
-    extent = points.groupBy("answer_id").agg(
-        F.count("*").alias("points"),
-        F.max(F.struct("total", "label")).alias("highest"),
-        F.min(F.struct("total", "label")).alias("lowest"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.map_keys("values")))))).alias("series"),
-    )
+    answer = Window.partitionBy("answer_id")
+    all_series = F.collect_set(F.sort_array(F.map_keys("values"))).over(answer)
+    extent = {
+        "points": F.count("*").over(answer),
+        "highest": F.max(F.struct("total", "label")).over(answer),
+        "lowest": F.min(F.struct("total", "label")).over(answer),
+        "series": F.sort_array(F.array_distinct(F.flatten(all_series))),
+    }
     values = F.transform("series", lambda name: or_zero(F.try_element_at("values", name)).cast("variant"))
     label = F.col("label").cast("variant")
     point = F.map_from_arrays(F.array_prepend("series", "label"), F.concat(F.array(label), values))
-    data = lookup(points, extent.select("answer_id", "series"), ["answer_id"]).withColumn("point", F.to_json(point))
-    charts = plans.join(extent, "answer_id").withColumns({"settings": _settings(), "summary": _summary()})
-    pages = paged_documents(charts, data, "answer_id", REPLY_PAGE_POINTS)
-    return pages.select("answer_id", "page", "summary", F.col("document").alias("chart"))
+    page = F.ceil(F.col("point_no") / REPLY_PAGE_POINTS).alias("page")
+    data = points.withColumns(extent).withColumn("point", F.to_json(point))
+    pages = data.groupBy("answer_id", page).agg(page_data(), *(F.first(name).alias(name) for name in extent))
+    charts = pages.join(plans, "answer_id").withColumn("settings", _settings())
+    return charts.select("answer_id", "page", _summary().alias("summary"), page_document().alias("chart"))
 
 
 def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -94,16 +101,19 @@ def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, line
     check. That check looks at the statement's code, so a site may be called 'Grant Park'. An account that owns no site
     is told so, since no rewording would get it an answer.
     """
-    answer_id, has_sites = F.sha2(F.to_json(F.struct("account_id", "request")), 256), F.isnotnull("has_sites")
+    request_id, has_sites = F.sha2(F.to_json(F.struct("account_id", "request")), 256), F.isnotnull("has_sites")
     owners = locations.select("account_id", F.lit(True).alias("has_sites")).distinct()
     asked = lookup(questions, owners, ["account_id"], "left").select(*questions.columns, "has_sites")
-    questions = stage(asked.withColumns({"answer_id": answer_id, "request": F.when(has_sites, F.col("request"))}))
-    requests = questions.where(F.col("request").isNotNull()).select("answer_id", "account_id", "request").distinct()
+    questions = stage(asked.withColumns({"request_id": request_id, "request": F.when(has_sites, F.col("request"))}))
+    requests = questions.where(F.col("request").isNotNull()).select("request_id", "account_id", "request").distinct()
+    # Every point carries its answer's id, so that is a number rather than the digest.
+    requests = stage(requests.withColumn("answer_id", F.monotonically_increasing_id()))
     plans = plan_answers(requests).withColumnRenamed("statement", "sql")
     plans = stage(with_textual_verdict(plans.withColumn("statement", F.regexp_replace("sql", "'[^']*'", "''"))))
     allowed = F.col("verdict") == "allowed"
     charts = _charts(plans, _points(plans, compute_figures(plans.where(allowed), locations, orders, lines)))
-    answers = stage(plans.select("answer_id", "sql", "verdict").join(charts, "answer_id", "left"))
+    stated = plans.select("answer_id", "sql", "verdict").join(requests.select("answer_id", "request_id"), "answer_id")
+    answers = stage(stated.join(charts, "answer_id", "left").drop("answer_id"))
 
     unread = F.concat(F.lit(" I couldn't place: "), present(F.array_join("unread", ", ")), F.lit("."))
     outcomes = {
@@ -119,8 +129,8 @@ def reply_to(questions: DataFrame, locations: DataFrame, orders: DataFrame, line
         "reply": choose(outcomes.values()),
         "page": F.ifnull("page", F.lit(1)),
     }
-    own_columns = questions.drop("answer_id", "request", "unread", "thanks", "has_sites").columns
-    return questions.join(answers, "answer_id", "left").withColumns(added).select(*own_columns, *_ANSWER)
+    own_columns = questions.drop("request_id", "request", "unread", "thanks", "has_sites").columns
+    return questions.join(answers, "request_id", "left").withColumns(added).select(*own_columns, *_ANSWER)
 
 
 def answer_messages(messages: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Computing the figures of all planned answers at once.
 
-The sales are summed once by everything that a question can ask about. For each account, that cube is then rolled up
-to each grain that its questions need, a grain being the set of dimensions that a question filters or breaks down by.
+For each account, the sales are rolled up to each grain that its questions need, a grain being the set of dimensions
+that a question filters or breaks down by.
 Questions join their own account's cells of their own grain, so no table is scanned per question.
 """
 
@@ -15,14 +15,14 @@ from tillbook.functions.basics import choose, named, or_empty, or_zero
 from tillbook.functions.clock import utc_date, utc_hour
 from tillbook.functions.money import dollars
 from tillbook.operators.merging import lookup
-from tillbook.operators.rows import union_all
+from tillbook.operators.rows import broadcast_if_small, union_all
 from tillbook.plans.assistant.questions import dish_name
 from tillbook.plans.assistant.statements import WHOLE_CENTS, each_period
 from tillbook.plans.assistant.wording import FILTERS
 from tillbook.plans.sales.products import BEVERAGE_WORDS
 
 _SUMS = ("orders", "revenue", "tax", "tips", "commission", "units")
-# Each dimension of the cube, with the breakdowns and then the request's filters that need it.
+# Each dimension of the sales, with the breakdowns and then the request's filters that need it.
 _DIMENSIONS = {
     "site": (["site"], ["site", "kind"]),
     "city": (["city"], []),
@@ -39,7 +39,7 @@ def _summed(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _cube(locations: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _facts(locations: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     commission = F.get_json_object("metadata", "$.commission")
     context = named(
         day=utc_date("created_at"),
@@ -62,7 +62,7 @@ def _cube(locations: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFram
     placed = orders.select("location_id", "status", *context, *per_order)
     facts = union_all([placed, sold.withColumn("on_lines", F.lit(True))])
     places = locations.select("location_id", "account_id", F.col("name").alias("site"), "city")
-    return _summed(facts, *facts.drop(*_SUMS).columns).join(places, "location_id")
+    return facts.join(broadcast_if_small(places, locations), "location_id")
 
 
 def _grain() -> Column:
@@ -113,10 +113,13 @@ def _label(role: str) -> Column:
 
 
 def compute_figures(plans: DataFrame, locations: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows of ``answer_id``, ``label``, ``series`` and ``value`` for all plans, before any ranking is cut."""
+    """Rows of ``answer_id``, ``label``, ``series`` and ``value`` for all plans, before any ranking is cut.
+
+    They are partitioned by ``answer_id``, so that further steps within an answer need no shuffle.
+    """
     plans, measure = plans.withColumn("grain", _grain()), F.col("measure")
     grains = plans.groupBy(*_SCOPE).agg(F.collect_set("grain").alias("grains"))
-    copies = lookup(_cube(locations, orders, lines), grains, _SCOPE).withColumn("grain", F.explode("grains"))
+    copies = lookup(_facts(locations, orders, lines), grains, _SCOPE).withColumn("grain", F.explode("grains"))
     coarsened = (F.when(F.col("grain")[name], F.col(name)).alias(name) for name in _DIMENSIONS)
     cells = _summed(copies, *_SCOPE, "grain", *coarsened)
     cells = cells.select(*_SCOPE, "grain", *_SUMS, F.struct(*_DIMENSIONS).alias("cell"))
@@ -124,12 +127,16 @@ def compute_figures(plans: DataFrame, locations: DataFrame, orders: DataFrame, l
 
     keys = ["answer_id", "measure", "label", "series"]
     labelled = wanted.withColumns({"label": _label("label_by"), "series": _label("series_by")})
-    hourly = _summed(labelled, *keys, F.col("cell.hour").alias("hour"))
-    values = {name: dollars(F.sum(name)) for name in ("revenue", "tax", "tips", "commission")} | {
-        "orders": F.sum("orders"),
-        "units": F.sum("units"),
-        "average": F.round(F.try_divide(dollars(F.sum("revenue")), F.sum("orders")), 2),
+    own_sum = choose((measure == name, F.col(name)) for name in _SUMS).when(measure == "average", F.col("revenue"))
+    hourly = labelled.groupBy(*keys, F.col("cell.hour").alias("hour")).agg(
+        *named(amount=F.sum(own_sum), orders=F.sum(F.when(measure.isin("average", "peak_hour"), F.col("orders"))))
+    )
+    amount = F.sum("amount")
+    values = dict.fromkeys(("revenue", "tax", "tips", "commission"), dollars(amount)) | {
+        "orders": amount,
+        "units": amount,
+        "average": F.round(F.try_divide(dollars(amount), F.sum("orders")), 2),
         "peak_hour": F.max_by("hour", F.struct("orders", -F.col("hour"))),
     }
     value = choose((measure == name, total.cast("double")) for name, total in values.items())
-    return hourly.groupBy(*keys).agg(value.alias("value")).drop("measure")
+    return hourly.repartition("answer_id").groupBy(*keys).agg(value.alias("value")).drop("measure")

@@ -34,17 +34,25 @@ def settings_json(**settings: Column) -> Column:
     return F.to_json(record(**settings), {"ignoreNullFields": "true"})
 
 
+def page_data() -> Column:
+    """Aggregates a page's JSON ``point``s into its ``data``, in the order of their ``point_no``."""
+    return F.concat_ws(",", F.sort_array(F.collect_list(F.struct("point_no", "point")))["point"]).alias("data")
+
+
+def page_document() -> Column:
+    """The document of one ``page`` of a chart, from its ``settings`` and ``data``."""
+    unclosed = F.substr("settings", F.lit(1), F.length("settings") - 1)
+    return F.concat(unclosed, F.lit(',"page":'), "page", F.lit(',"data":['), or_empty("data"), F.lit("]}"))
+
+
 def paged_documents(charts: DataFrame, points: DataFrame, key: str, page_points: int = PAGE_POINTS) -> DataFrame:
     """Add to each chart, which has a ``key`` and ``settings``, a ``page`` number and a ``document`` per page.
 
     ``points`` has the ``key``, a ``point_no`` from 1 and the ``point`` as JSON. A chart without points has one page.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("point_no", "point")))["point"]
     numbered = points.withColumn("page", F.ceil(F.col("point_no") / page_points)).repartition(key, "page")
-    pages = charts.join(numbered.groupBy(key, "page").agg(F.concat_ws(",", in_order).alias("data")), key, "left")
-    unclosed = F.substr("settings", F.lit(1), F.length("settings") - 1)
-    document = F.concat(unclosed, F.lit(',"page":'), "page", F.lit(',"data":['), or_empty("data"), F.lit("]}"))
-    return pages.fillna(1, ["page"]).withColumn("document", document).drop("data")
+    pages = charts.join(numbered.groupBy(key, "page").agg(page_data()), key, "left")
+    return pages.fillna(1, ["page"]).withColumn("document", page_document()).drop("data")
 
 
 def _check(result: DataFrame, chart_type: str, roles: Roles, other_columns: Sequence[str]) -> None:
