@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,20 @@ def test_a_load_shuffles_whole_stored_rows_once(spark, odd_dir, monkeypatch):
         assert shuffles_above_whole_scans(plans[table].executedPlan(), table) == [1]
 
 
+@pytest.mark.parametrize("job", [gold.gold_orders, gold.gold_order_items, load.conform_toast_orders])
+def test_orders_are_shuffled_by_location_only_if_the_locations_are_many(spark, odd_dir, monkeypatch, job):
+    by_location = r"SortMergeJoin .*location_id"
+    assert not re.search(by_location, plan(job(spark, odd_dir)))
+    monkeypatch.setattr("tillbook.operators.rows._LARGEST_BROADCAST_TABLE_BYTES", 0)
+    assert re.search(by_location, plan(job(spark, odd_dir)))
+
+
+def test_tables_are_stored_with_a_codec_that_shrinks_ids(spark, odd_dir, tmp_path):
+    Warehouse(spark, str(tmp_path)).replace("pos_orders", read_table(spark, odd_dir, "pos_orders"))
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.glob("**/*.parquet")}
+    assert codecs == {"ZSTD"}
+
+
 def test_a_document_is_parsed_once_however_many_rules_judge_it(spark, odd_dir):
     assert plan(load.conform_toast_items(spark, odd_dir)).count("from_json(") == 1
 

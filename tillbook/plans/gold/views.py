@@ -2,6 +2,7 @@
 
 Both are plain joins of scans. Spark prunes the columns a query leaves out, the metadata parse
 included, and splits the partition of a location or order that holds a large share of the rows.
+Locations are broadcast while their table is small, so that orders need not be shuffled to meet them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_values import TEXT
-from tillbook.operators.rows import with_fields
+from tillbook.operators.rows import broadcast_if_small, with_fields
 
 CLEAN_TABLES = ("pos_locations", "pos_orders", "pos_order_items")
 
@@ -51,7 +52,8 @@ _LINE_COLUMNS = (
 
 
 def _places(locations: DataFrame, *columns: str) -> DataFrame:
-    return locations.select("location_id", *(F.col(column).alias(f"location_{column}") for column in columns))
+    places = locations.select("location_id", *(F.col(column).alias(f"location_{column}") for column in columns))
+    return broadcast_if_small(places, locations)
 
 
 def orders_view(orders: DataFrame, locations: DataFrame, promoted: Sequence[str] = ()) -> DataFrame:

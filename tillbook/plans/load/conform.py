@@ -15,7 +15,7 @@ from tillbook.functions.clock import parse_instant
 from tillbook.functions.money import unit_price
 from tillbook.model import ITEM_KEY, LOCATION_KEY, ORDER_KEY, UNKNOWN_CATEGORY
 from tillbook.operators.merging import latest, lookup
-from tillbook.operators.rows import readable_documents
+from tillbook.operators.rows import broadcast_if_small, readable_documents
 from tillbook.plans.documents import VERSION_ORDER, latest_versions, read_parts
 from tillbook.sources.channels import square
 from tillbook.sources.channels.layout import ADDRESS_COLUMNS, DETAIL_TYPES
@@ -67,6 +67,7 @@ def judge_orders(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """
     stored = locations.select(*LOCATION_KEY, "updated_at", "location_id")
     location_ids = latest(stored, LOCATION_KEY, ["updated_at", "location_id"]).drop("updated_at")
+    location_ids = broadcast_if_small(location_ids, locations)
     bad_closing_time = F.col("header.closed_text").isNotNull() & F.col("closed_at").isNull()
     fault = first_label(
         {

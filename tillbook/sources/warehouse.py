@@ -27,6 +27,8 @@ from tillbook.sources.folders import Folder, new_run_folder
 SNAPSHOT = "snapshot"
 BATCH = "batch"
 _MONTH = "utc_month"
+# Most of a table's bytes are ids in hexadecimal digits, which Spark's default codec hardly shrinks.
+_COMPRESSION = "zstd"
 _MARKER = re.compile(r"(?P<folder>(?P<kind>[a-z]+)-(?P<number>\d+)-\w+)\.committed")
 
 Days = tuple[date, date]
@@ -76,9 +78,10 @@ class Table:
         version = self._new_version(kind, number)
         if time := TIME_COLUMNS.get(self.name):
             by_month = rows.withColumn(_MONTH, F.trunc(utc_date(time), "month"))
-            by_month.sortWithinPartitions(_MONTH, time).write.partitionBy(_MONTH).parquet(version.path)
+            writer = by_month.sortWithinPartitions(_MONTH, time).write.partitionBy(_MONTH)
         else:
-            rows.write.partitionBy(*self._partition_columns).parquet(version.path)
+            writer = rows.write.partitionBy(*self._partition_columns)
+        writer.parquet(version.path, compression=_COMPRESSION)
         return Draft(self.scan(version, rows.schema), partial(self._commit, version))
 
     def write(self, rows: DataFrame, kind: str = SNAPSHOT, number: int | None = None) -> DataFrame:
